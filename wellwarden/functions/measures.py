@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellwarden.functions.numbers import or_zero
+from wellwarden.functions.numbers import clamp, or_zero
 
 MINUTES_PER_DAY = 1440
 
 
 def availability_pct(downtime: Column) -> Column:
     """The share of a day not lost to downtime, from 0 to 100."""
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - downtime / MINUTES_PER_DAY)) * 100
+    return clamp(1 - downtime / MINUTES_PER_DAY, 0.0, 1.0) * 100
 
 
 def mttr_minutes(downtime: Column, repairs: Column) -> Column:

@@ -40,6 +40,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value held within bounds. Null stays null, which ``least`` and ``greatest`` would not leave it."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def hundredths(value: Column) -> Column:
     """The nearest whole number of hundredths, half to even. Sums of these are exact in any order."""
     return F.rint(value * 100)
@@ -53,6 +58,11 @@ def round2(value: Column) -> Column:
     return hundredths(value) / 100
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted mean of the group's non-null values."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group's values differ. Exact, unlike comparing a variance with zero."""
     return F.min(value) < F.max(value)
