@@ -8,22 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = [
-    "telemetry_readings",
-    "telemetry_messages",
-    "work_orders",
-    "failure_events",
-    "kpi_archive",
-    "kpi_requests",
-    "quality_rules",
-]
+from tests.made_up import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
     return connection.execute(sql)
 

@@ -1,0 +1,355 @@
+"""The command line. Each command is a function below, and each of its parameters an option.
+
+The exit status is 0 on success, 1 when quality rules fail, and 2 when an input is missing or an option is wrong.
+"""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wellwarden import queries, schemas
+from wellwarden.operators import cleaning, quality, reports
+from wellwarden.plans import bronze as bronze_jobs
+from wellwarden.plans import gold as gold_jobs
+from wellwarden.plans import publishing
+from wellwarden.plans import silver as silver_jobs
+from wellwarden.session import small_table, start_session
+from wellwarden.sources import layers, raw_files, serving, storage
+from wellwarden.streaming import events, ingest, live_tables
+from wellwarden.streaming.job import StreamJob
+from wellwarden.streaming.sources import FolderSource, TopicSource
+
+log = logging.getLogger("wellwarden")
+
+RULES_FAILED = 1
+BAD_INPUT = 2
+
+# The URL may hold a password, so it comes from the environment rather than from the command line.
+JDBC_URL_VARIABLE = "WELLWARDEN_JDBC_URL"
+
+
+def instant(text: str) -> datetime:
+    """An ISO date or time; without an offset it is UTC."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+_OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
+    "feed": (str, "telemetry as JSON Lines: a file, a folder or a pattern"),
+    "orders": (str, "work orders as CSV with a header"),
+    "failures": (str, "the failure log as JSON arrays"),
+    "bronze": (str, "the bronze folder"),
+    "silver": (str, "the silver folder"),
+    "gold": (str, "the gold folder"),
+    "kpis": (str, "gold, or any Parquet export of it"),
+    "rules": (str, "a Parquet table of declared rules"),
+    "data": (str, "a dataset folder"),
+    "name": (str, "the name of a query"),
+    "output": (str, "the folder to write"),
+    "sample": (str, "where to put a CSV sample of gold"),
+    "quarantine": (str, "where to set aside the rows that would fail the gate"),
+    "untimely": (str, "where to set aside messages more than an hour off"),
+    "table": (str, f"the serving table; in the database at ${JDBC_URL_VARIABLE} if set, else in Spark's catalog"),
+    "table_path": (str, "where a catalog table keeps its files"),
+    "now": (instant, "the present for time checks; by default the clock"),
+    "asset": (str, "only this asset"),
+    "start": (date.fromisoformat, "the first day"),
+    "end": (date.fromisoformat, "the last day"),
+    "limit": (int, "how many rows to show"),
+    "file_mb": (int, "the target size of a file's rows"),
+    "checkpoints": (str, "the folder for this job's checkpoints"),
+    "inbox": (str, "a folder of Parquet message files"),
+    "servers": (str, "Kafka bootstrap servers, instead of --inbox"),
+    "topic": (str, "the Kafka topic"),
+    "since": (instant, "skip messages received before this"),
+    "batch_size": (int, "the most files, or Kafka messages, in one batch"),
+    "every": (str, "keep running, with a batch this often, such as '30 seconds'"),
+}
+
+
+def _serving_table(
+    spark: SparkSession, table: str = serving.DEFAULT_TABLE, table_path: str | None = None
+) -> serving.ServingTable:
+    if url := os.environ.get(JDBC_URL_VARIABLE):
+        return serving.DatabaseTable(spark, url, table)
+    return serving.CatalogTable(spark, table, table_path)
+
+
+def _stream_job(spark: SparkSession, checkpoints: str, every: str | None = None) -> StreamJob:
+    return StreamJob(spark, checkpoints, every)
+
+
+def _message_stream(
+    spark: SparkSession,
+    inbox: str | None = None,
+    servers: str | None = None,
+    topic: str | None = None,
+    since: datetime | None = None,
+    batch_size: int | None = None,
+) -> DataFrame:
+    if inbox and not servers:
+        return FolderSource(inbox, since, batch_size).read(spark)
+    if servers and topic and not inbox:
+        return TopicSource(servers, topic, since, batch_size).read(spark)
+    raise ValueError("give either --inbox, or --servers and --topic")
+
+
+# Parameters that stand for several options, and what builds them.
+_BUILT = {"served": _serving_table, "job": _stream_job, "messages": _message_stream}
+
+
+def _show(rows: DataFrame, limit: int = reports.MAX_PAGE_ROWS) -> None:
+    rows.show(limit, truncate=False)
+
+
+def build_silver(spark: SparkSession, feed: str, silver: str) -> None:
+    """Clean the telemetry feed into batch silver."""
+    silver_jobs.build_silver(spark, feed, silver)
+
+
+def build_gold(spark: SparkSession, silver: str, orders: str, failures: str, gold: str, sample: str | None = None) -> None:
+    """Compute the daily KPIs per asset from silver, work orders and failures."""
+    gold_jobs.build_gold(spark, silver, orders, failures, gold, sample)
+
+
+def check(spark: SparkSession, silver: str, gold: str, now: datetime | None = None) -> bool:
+    """Run the quality gate on stored silver and gold."""
+    verdicts = publishing.run_gate(spark, silver, gold, now or datetime.now(UTC))
+    _show(small_table(spark, verdicts, quality.REPORT))
+    return not publishing.failed_rules(verdicts)
+
+
+def check_kpis(spark: SparkSession, kpis: str) -> bool:
+    """Check a KPI table from elsewhere before it is served."""
+    verdicts = quality.evaluate(layers.read_kpis(spark, kpis), quality.stored_kpi_rules()).collect()
+    _show(small_table(spark, verdicts, quality.REPORT))
+    return not publishing.failed_rules(verdicts)
+
+
+def check_rules(spark: SparkSession, rules: str, silver: str, kpis: str) -> bool:
+    """Evaluate declared rules on silver and stored KPIs. One that cannot be evaluated counts as failed."""
+    declared = spark.read.schema(schemas.QUALITY_RULES).parquet(storage.require(spark, rules, "rules"))
+    report = quality.run_declared_rules(declared, quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis)))
+    verdicts = report.orderBy("rule_id").collect()
+    _show(small_table(spark, verdicts, report.schema), quality.MAX_DECLARED_RULES)
+    return all(row.verdict == "pass" for row in verdicts)
+
+
+def load(kpis: str, served: serving.ServingTable) -> None:
+    """Replace the serving table by stored KPIs, without checking them."""
+    publishing.load_serving_table(kpis, served)
+
+
+def publish(
+    feed: str,
+    orders: str,
+    failures: str,
+    silver: str,
+    gold: str,
+    served: serving.ServingTable,
+    quarantine: str | None = None,
+    now: datetime | None = None,
+) -> bool:
+    """Build silver and gold from the raw inputs, and serve gold only if it passes the quality gate."""
+    deployment = publishing.Deployment(feed, orders, failures, silver, gold, quarantine)
+    return publishing.publish(deployment, served, now or datetime.now(UTC)).published
+
+
+def rebuild_silver(spark: SparkSession, bronze: str, silver: str) -> None:
+    """Replace streamed silver by replaying bronze."""
+    silver_jobs.rebuild_from_bronze(spark, bronze, silver)
+
+
+def merge_silver(spark: SparkSession, bronze: str, silver: str) -> None:
+    """Add bronze's new readings to batch silver, instead of keeping them in streamed silver."""
+    silver_jobs.merge_into_silver(silver_jobs.cleaned_bronze(spark, bronze), silver)
+
+
+def refresh_gold(spark: SparkSession, bronze: str, orders: str, failures: str, silver: str, gold: str) -> None:
+    """Add bronze's new readings to batch silver, and recompute the asset-days they touch."""
+    downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
+    gold_jobs.refresh_gold(silver_jobs.cleaned_bronze(spark, bronze), *downtime, silver, gold)
+
+
+def backfill_gold(spark: SparkSession, silver: str, orders: str, failures: str, gold: str, start: date, end: date) -> None:
+    """Recompute a range of days of gold, leaving the others as they are."""
+    downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
+    gold_jobs.backfill_gold(layers.read_dated_silver(spark, silver), *downtime, gold, start, end)
+
+
+def compact_bronze(spark: SparkSession, bronze: str, output: str, file_mb: int = bronze_jobs.TARGET_FILE_MB) -> None:
+    """Rewrite bronze's small files into a table laid out by arrival day."""
+    _show(bronze_jobs.compact_bronze(spark, bronze, output, file_mb).orderBy("arrival_date"))
+
+
+def encode(spark: SparkSession, feed: str, inbox: str) -> None:
+    """Turn the telemetry feed into messages that the streaming jobs can read."""
+    silver_jobs.publish_as_messages(raw_files.read_telemetry(spark, feed), inbox)
+
+
+def page(
+    served: serving.ServingTable,
+    asset: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    limit: int = reports.DEFAULT_PAGE_ROWS,
+) -> None:
+    """Show the newest served KPIs."""
+    _show(reports.kpi_page(served.read(), asset, start, end, limit))
+
+
+def summary(served: serving.ServingTable) -> None:
+    """Show total loss, mean availability and total downtime of the served KPIs."""
+    _show(reports.kpi_summary(served.read()))
+
+
+def top_loss(served: serving.ServingTable, limit: int = reports.TOP_ASSETS) -> None:
+    """Show the assets that lost the most production."""
+    _show(reports.top_loss_assets(served.read(), limit), limit)
+
+
+def dashboard(served: serving.ServingTable, gold: str, limit: int = reports.DEFAULT_PAGE_ROWS) -> None:
+    """Show the headline figures and the KPI table, from gold if the serving table is unreachable or empty."""
+    source, kpis = publishing.fetch_dashboard(served, gold)
+    print(f"source: {source or 'no KPIs are available'}")
+    _show(reports.headline_metrics(kpis))
+    _show(kpis.orderBy(*reports.newest_first(kpis, undated_first=False)), limit)
+
+
+def stream_ingest(job: StreamJob, messages: DataFrame, bronze: str, silver: str | None = None) -> None:
+    """Land the topic in bronze and, if given, in streamed silver."""
+    with job:
+        ingest.write_bronze(job, messages, bronze)
+        if silver:
+            ingest.write_silver(job, messages, silver)
+
+
+def stream_timely_silver(job: StreamJob, messages: DataFrame, silver: str, untimely: str) -> None:
+    """Land the topic in streamed silver with bounded state."""
+    with job:
+        ingest.write_timely_silver(job, messages, silver, untimely)
+
+
+def stream_dead_letters(job: StreamJob, messages: DataFrame, bronze: str, quarantine: str) -> None:
+    """Land acceptable messages in bronze, and set the others aside with a reason."""
+    with job:
+        ingest.route_dead_letters(job, messages, bronze, quarantine)
+
+
+def stream_kpis(job: StreamJob, messages: DataFrame, orders: str, failures: str, output: str) -> None:
+    """Keep a gold table of its own current from the topic."""
+    downtime = raw_files.read_work_orders(job.spark, orders), raw_files.read_failures(job.spark, failures)
+    with job:
+        live_tables.live_kpis(job, messages, *downtime, output)
+
+
+def stream_health(job: StreamJob, messages: DataFrame, output: str) -> None:
+    """Keep hourly figures on the topic's volume and lag."""
+    with job:
+        live_tables.feed_health(job, messages, output)
+
+
+def stream_latest(job: StreamJob, messages: DataFrame, output: str) -> None:
+    """Keep each asset's newest reading."""
+    with job:
+        live_tables.latest_state(job, messages, output)
+
+
+def stream_vibration_alerts(job: StreamJob, messages: DataFrame, output: str) -> None:
+    """Keep sliding windows of high vibration."""
+    with job:
+        live_tables.vibration_alerts(job, messages, output)
+
+
+def stream_sessions(job: StreamJob, messages: DataFrame, output: str) -> None:
+    """Keep each asset's periods of unbroken reporting."""
+    with job:
+        live_tables.reporting_sessions(job, messages, output)
+
+
+def stream_status_changes(job: StreamJob, messages: DataFrame, output: str) -> None:
+    """Append an event whenever an asset goes down or comes back."""
+    with job:
+        events.status_changes(job, messages, output)
+
+
+def stream_unexplained_down(job: StreamJob, messages: DataFrame, orders: str, output: str) -> None:
+    """Append an alert for each DOWN reading that no work order covers."""
+    with job:
+        events.unexplained_down(job, messages, raw_files.read_work_orders(job.spark, orders), output)
+
+
+def stream_confirmations(job: StreamJob, messages: DataFrame, failures: str, output: str) -> None:
+    """Keep, for each failure that arrives in a folder, the DOWN readings that confirm it."""
+    with job:
+        events.failure_confirmation(job, messages, raw_files.stream_failures(job.spark, failures), output)
+
+
+def list_queries() -> None:
+    """List the named queries."""
+    for name, function in queries.catalog().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, limit: int = 20) -> None:
+    """Run a named query over a dataset; write its result to a new Parquet folder, or show the first rows."""
+    if name not in (catalog := queries.catalog()):
+        raise ValueError(f"there is no query {name!r}; see list-queries")
+    result = catalog[name](spark, storage.require(spark, data, "dataset"))
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result, limit)
+
+
+COMMANDS = [
+    *(build_silver, build_gold, check, check_kpis, check_rules, load, publish),
+    *(rebuild_silver, merge_silver, refresh_gold, backfill_gold, compact_bronze, encode),
+    *(page, summary, top_loss, dashboard),
+    *(stream_ingest, stream_timely_silver, stream_dead_letters, stream_kpis, stream_health, stream_latest),
+    *(stream_vibration_alerts, stream_sessions, stream_status_changes, stream_unexplained_down, stream_confirmations),
+    *(list_queries, query),
+]
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in _BUILT:
+            _add_options(parser, _BUILT[name])
+        elif name != "spark":
+            kind, meaning = _OPTIONS[name]
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning, **presence)
+
+
+def _call(function: Callable, options: argparse.Namespace) -> object:
+    def argument(name: str) -> object:
+        if name == "spark":
+            return start_session()
+        return _call(_BUILT[name], options) if name in _BUILT else getattr(options, name)
+
+    return function(*map(argument, inspect.signature(function).parameters))
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    parser = argparse.ArgumentParser(prog="wellwarden", description="Equipment reliability analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        sub_parser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        sub_parser.set_defaults(command=command)
+        _add_options(sub_parser, command)
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        return RULES_FAILED if _call(options.command, options) is False else 0
+    except (FileNotFoundError, ValueError) as error:
+        log.error("%s", error)
+        return BAD_INPUT

@@ -22,6 +22,11 @@ def cleaned_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     return cleaning.build_silver(raw_files.read_telemetry(spark, feed_path), "arrival").select(schemas.SILVER.names)
 
 
+def cleaned_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Stored bronze cleaned; of each asset and instant, the first message."""
+    return cleaning.build_silver(layers.bronze(spark, bronze_path).read(), "message_seq")
+
+
 def build_silver(spark: SparkSession, feed_path: str, silver_path: str) -> DataFrame:
     """Clean a JSON Lines feed into batch silver, and return that as stored."""
     store_silver(cleaned_feed(spark, feed_path), silver_path)
@@ -31,7 +36,7 @@ def build_silver(spark: SparkSession, feed_path: str, silver_path: str) -> DataF
 def rebuild_from_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Replace streamed silver by replaying bronze, and return it as stored, with each winner's ``message_seq``."""
     table = AppendTable(spark, layers.streamed_silver(spark, silver_path).path, _REBUILT_SILVER)
-    table.replace(cleaning.build_silver(layers.bronze(spark, bronze_path).read(), "message_seq"))
+    table.replace(cleaned_bronze(spark, bronze_path))
     return table.read()
 
 
@@ -55,6 +60,6 @@ def merge_into_silver(readings: DataFrame, silver_path: str) -> DataFrame:
 
 
 def publish_as_messages(raw: DataFrame, inbox_path: str) -> None:
-    """Add numbered raw readings, as messages received now, to a folder that streaming jobs read."""
-    arrival = {"message_seq": F.col("line_no"), "broker_ts": F.current_timestamp()}
+    """Add raw readings, as messages received now, to a folder that streaming jobs read."""
+    arrival = {"message_seq": F.coalesce("line_no", F.monotonically_increasing_id()), "broker_ts": F.current_timestamp()}
     messages.encode(raw).withColumns(arrival).select(schemas.MESSAGES.names).write.mode("append").parquet(inbox_path)

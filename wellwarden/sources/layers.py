@@ -42,11 +42,21 @@ def streamed_silver(spark: SparkSession, silver_path: str) -> AppendTable:
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Batch and streamed silver stacked. A reading in both appears twice; finding neither is an error."""
+    return cleaning.union_silver(*_silver_parts(spark, silver_path)).drop("source", "event_date")
+
+
+def read_dated_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """``read_silver`` with ``event_date``, a filter on which skips the other days' folders of batch silver."""
+    parts = _silver_parts(spark, silver_path)
+    dated = [part if "event_date" in part.columns else cleaning.with_event_date(part) for part in parts]
+    return cleaning.union_silver(*dated).drop("source")
+
+
+def _silver_parts(spark: SparkSession, silver_path: str) -> list[DataFrame]:
     tables = [batch_silver(spark, silver_path), streamed_silver(spark, silver_path)]
-    parts = [table.read() for table in tables if table.exists()]
-    if not parts:
-        raise FileNotFoundError(f"no silver files under {silver_path}")
-    return cleaning.union_silver(*parts).select(schemas.SILVER.names)
+    if parts := [table.read() for table in tables if table.exists()]:
+        return parts
+    raise FileNotFoundError(f"no silver files under {silver_path}")
 
 
 def gold(spark: SparkSession, path: str) -> PartitionedTable:

@@ -52,6 +52,12 @@ def read_failures(spark: SparkSession, path: str, json_lines: bool = False) -> D
     return cleaning.type_failures(reader.json(storage.require(spark, path, "failure log")))
 
 
+def stream_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Typed failures as a stream, from JSON array files as they appear in a folder."""
+    reader = spark.readStream.schema(schemas.FAILURES).option("multiLine", True)
+    return cleaning.type_failures(reader.json(storage.require(spark, path, "failure log")))
+
+
 def write_failures(failures: DataFrame, path: str, rows_per_file: int = _FAILURES_PER_FILE) -> None:
     """Export untyped failures as files that each hold one indented JSON array."""
     element = F.to_json(F.struct(*schemas.FAILURES.names), {"pretty": "true", "ignoreNullFields": "false"})
