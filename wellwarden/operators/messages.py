@@ -26,7 +26,8 @@ def is_whole_object(text: Column, parsed: Column) -> Column:
     items = F.from_json(wrapped, "array<struct<seal: bigint>>", STRICT_JSON)
     sealed = F.get(items, 0).isNotNull() & F.get(items, 1)["seal"].eqNullSafe(seal)
     flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    return text.isNotNull() & F.is_valid_utf8(text) & ((parsed & flat) | sealed)
+    # With a plain "or", Spark would hoist the second parse as a common subexpression and run it on every row.
+    return text.isNotNull() & F.is_valid_utf8(text) & F.when(parsed & flat, flat).otherwise(sealed)
 
 
 def decode_with_verdict(messages: DataFrame, fields: Sequence[str] = tuple(schemas.TELEMETRY.names)) -> DataFrame:
