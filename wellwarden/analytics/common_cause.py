@@ -22,7 +22,8 @@ _SEARCHERS_PER_TASK = 256
 def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
     """Each linked asset with its group's lowest id and size, and its own number of ``links``."""
     links = materialize(linked_assets(failures, tolerance_seconds))
-    degrees = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    ends = links.select(F.explode(F.array("low", "high")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
     members = connected_components(links)
     sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
     grouped = join_per_key(members, sizes, "root").join(degrees, "node")
@@ -41,26 +42,25 @@ def linked_assets(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
 
         return (F.col("a.asset_id") != F.col("b.asset_id")) & (follows("a", "b") | follows("b", "a"))
 
-    def member(side: str) -> Column:
-        return F.struct(f"{side}.crowded_moments", f"{side}.asset_id", f"{side}.crowded_day")
-
-    tasks = F.ceil(F.col("crowd") / _SEARCHERS_PER_TASK)
-    searchers = present.where(F.col("day") != F.col("crowded_day")).withColumn("task", F.pmod(F.xxhash64("asset_id"), tasks))
+    members = [F.struct(f"{side}.crowded_moments", f"{side}.asset_id", f"{side}.crowded_day") for side in "ab"]
+    task = F.pmod(F.xxhash64("asset_id"), F.ceil(F.col("crowd") / _SEARCHERS_PER_TASK))
+    searchers = present.where(F.col("day") != F.col("crowded_day")).withColumn("task", task)
     searched = searchers.groupBy("moment").agg(F.collect_set("task").alias("tasks"))
     partners = present.join(searched, "moment").withColumn("task", F.explode("tasks")).drop("tasks")
     found = materialize(
         searchers.alias("a")
         .join(partners.alias("b"), ["moment", "task"])
         .where(coincide())
-        .groupBy(F.least(member("a"), member("b")).alias("quieter"), F.greatest(member("a"), member("b")).alias("busier"))
+        .groupBy(F.least(*members).alias("quieter"), F.greatest(*members).alias("busier"))
         .agg((F.min("a.day") < F.max("a.day")).alias("linked"))
     )
 
     undecided = found.where(~F.col("linked") & (F.col("quieter.crowded_day") == F.col("busier.crowded_day")))
     skipped = present.where(F.col("day") == F.col("crowded_day"))
+    busier_then = [F.col("busier.asset_id") == F.col("b.asset_id"), F.col("a.moment") == F.col("b.moment")]
     confirmed = (
         undecided.join(skipped.alias("a"), F.col("quieter.asset_id") == F.col("a.asset_id"))
-        .join(skipped.alias("b"), (F.col("busier.asset_id") == F.col("b.asset_id")) & (F.col("a.moment") == F.col("b.moment")))
+        .join(skipped.alias("b"), busier_then)
         .where(coincide())
     )
     ends = ["quieter.asset_id", "busier.asset_id"]
@@ -71,10 +71,11 @@ def linked_assets(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
 def _shared_moments(failures: DataFrame, seconds: int) -> DataFrame:
     """An asset's row for each moment in which, or right after which, it failed and was not alone."""
     own = times.period_number("failure_ts", seconds)
+    own_ts = F.when(F.col("moment") == own, F.col("failure_ts"))
     present = (
         failures.withColumn("moment", F.explode(F.array(own, own - 1)))
         .groupBy("moment", "asset_id")
-        .agg(F.min("failure_ts").alias("first_ts"), F.max(F.when(F.col("moment") == own, F.col("failure_ts"))).alias("last_own_ts"))
+        .agg(F.min("failure_ts").alias("first_ts"), F.max(own_ts).alias("last_own_ts"))
     )
     crowds = present.groupBy("moment").agg(F.count("*").alias("crowd"), F.count("last_own_ts").alias("starters"))
     shared = crowds.where((F.col("crowd") > 1) & (F.col("starters") > 0)).drop("starters")

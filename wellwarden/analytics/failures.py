@@ -1,4 +1,4 @@
-"""The failure log as a time series: gaps, survival, life models, responses, warning signs and shared causes.
+"""The failure log as a time series: gaps, survival, life models, responses and warning signs.
 
 These take distinct failures, so a failure logged twice, or under two types, counts once.
 """
@@ -122,7 +122,8 @@ def repair_response(failures: DataFrame, orders: DataFrame, within_hours: int =
         .agg(F.min(preference).alias("order"))
         .select("asset_id", "start_ts", "order.work_order_id", "order.end_ts")
     )
-    matched = timeline.as_of(failures, starts, _ASSET, "failure_ts", "start_ts", within_hours * times.HOUR, forward=True)
+    within = within_hours * times.HOUR
+    matched = timeline.as_of(failures, starts, _ASSET, "failure_ts", "start_ts", within, forward=True)
     return matched.select(
         *FAILURE_KEY,
         "work_order_id",
@@ -145,8 +146,8 @@ def pre_failure_conditions(failures: DataFrame, readings: DataFrame, hours: int
         "min_pressure_kpa": (F.min, F.col("pressure_kpa")),
         "last_reading_ts": (F.max, F.col("event_ts")),
     }
-    span = (-hours * times.HOUR, 0)
-    totals = timeline.fold_spans(failures, cleaning.running_only(readings), _ASSET, "failure_ts", "event_ts", span, parts)
+    running, span = cleaning.running_only(readings), (-hours * times.HOUR, 0)
+    totals = timeline.fold_spans(failures, running, _ASSET, "failure_ts", "event_ts", span, parts)
     return totals.select(
         *FAILURE_KEY,
         or_zero("readings").alias("readings"),
@@ -162,5 +163,7 @@ def confirmations(failures: DataFrame, down_readings: DataFrame, within_hours: i
     """For each failure, the number and the first of its asset's DOWN readings from then to some hours later."""
     parts = {"down_readings": (F.sum, F.lit(1)), "first_down_ts": (F.min, F.col("event_ts"))}
     span = (0, within_hours * times.HOUR)
-    totals = timeline.fold_spans(failures, down_readings, _ASSET, "failure_ts", "event_ts", span, parts, include_end=True)
+    totals = timeline.fold_spans(
+        failures, down_readings, _ASSET, "failure_ts", "event_ts", span, parts, include_end=True
+    )
     return totals.withColumn("down_readings", or_zero("down_readings"))

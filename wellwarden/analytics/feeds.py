@@ -10,6 +10,13 @@ from wellwarden.operators import cleaning, messages
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
+# A member whose value is simple text or a number, and the same with "0" or 0 for its value. \G makes each match
+# start where the last one ended, so none starts inside a string, and what follows anything unusual stays as it is.
+_MEMBER_NAME = r'[{,] ?"[^"\\]*+": ?'
+_PLAIN_VALUE = r'(?:(")[\w :.+-]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?=[,}]))'
+_PLAIN_MEMBER = rf"\G((?:{_MEMBER_NAME}null){{0,8}}+{_MEMBER_NAME}){_PLAIN_VALUE}"
+_BLANK_MEMBER = r"$1$2\0$2"
+
 
 def _parsed(raw: DataFrame) -> DataFrame:
     return cleaning.null_nan_sensors(cleaning.parse_timestamps(raw, "event_ts"))
@@ -70,31 +77,33 @@ def reconcile(file_silver: DataFrame, topic_silver: DataFrame) -> DataFrame:
 def field_census(topic: DataFrame) -> DataFrame:
     """Which top-level JSON members the payloads carry, with which types, how often and since when.
 
-    Read as a map of text, the string "1" and the number 1 look alike. So an ``s`` is first put at the start of
-    every string, after which the first character of a value tells its type.
+    Most messages differ only in their values. Plain values are therefore blanked, and each layout that remains is
+    counted first and parsed once.
     """
     text = F.col("payload").cast("string")
-    marked = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1'), "map<string, string>", messages.STRICT_JSON)
-    objects = topic.withColumn("members", computed_once(marked)).where(
-        messages.is_whole_object(text, F.isnotnull("members"))
+    layouts = (
+        topic.where(F.is_valid_utf8(text))
+        .groupBy(F.regexp_replace(text, _PLAIN_MEMBER, _BLANK_MEMBER).alias("layout"))
+        .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last"))
+    )
+    return (
+        _typed_members(layouts, F.col("layout"))
+        .groupBy("field_name", "json_type")
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .withColumn("in_schema", F.col("field_name").isin(schemas.TELEMETRY.names))
     )
 
-    def summed(rows: DataFrame, *keys: Column) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-        )
 
-    # Most messages share a few layouts, so they are counted by layout before the members are listed one by one.
-    layouts = summed(
-        objects.withColumns({"messages": F.lit(1), "first_seen": F.col("broker_ts"), "last_seen": F.col("broker_ts")}),
-        F.map_keys("members").alias("names"),
-        F.transform(F.map_values("members"), lambda value: F.left(value, F.lit(1))).alias("initials"),
-    )
-    name, index = F.col("name"), F.col("index")
-    is_last_of_its_name = F.array_position(F.reverse("names"), name) == F.size("names") - index
-    members = layouts.select("*", F.posexplode("names").alias("index", "name")).where(is_last_of_its_name)
+def _typed_members(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per ``field_name`` of each text that is a JSON object, with the ``json_type`` of its last value.
 
-    initial = F.col("initials")[index]
+    Read as a map of text, the string "1" and the number 1 look alike. So an ``s`` is first put at the start of
+    every string, after which the first character of a value tells its type.
+    """
+    marked = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1'), "map<string, string>", messages.STRICT_JSON)
+    names, name = F.map_keys("members"), F.col("name")
+    is_last_of_its_name = F.array_position(F.reverse(names), name) == F.size(names) - F.col("index")
+    initial = F.left("value", F.lit(1))
     json_type = (
         F.when(initial.isNull(), "null")
         .when(initial == "s", "string")
@@ -103,5 +112,10 @@ def field_census(topic: DataFrame) -> DataFrame:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    census = summed(members, F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-    return census.withColumn("in_schema", F.col("field_name").isin(schemas.TELEMETRY.names))
+    return (
+        rows.withColumn("members", computed_once(marked))
+        .where(messages.is_whole_object(text, F.isnotnull("members")))
+        .select("*", F.posexplode("members").alias("index", "name", "value"))
+        .where(is_last_of_its_name)
+        .withColumns({"field_name": F.substr(name, F.lit(2)), "json_type": json_type})
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.functions import measures, times
+from wellwarden.functions.columns import record
 from wellwarden.functions.numbers import or_zero
 from wellwarden.operators import cleaning, kpis, timeline
 from wellwarden.sources.scratch import materialize
@@ -57,11 +58,11 @@ def calendar_day_downtime(outages: DataFrame) -> DataFrame:
 
 def concurrent_repairs(outages: DataFrame) -> DataFrame:
     """Each day's peak and mean number of assets in an outage, by a sweep over the outages' starts and ends."""
-    begins = ["outage_start", F.lit(1), F.col("micros").cast("double")]
-    ends = ["outage_end", F.lit(-1), F.lit(0.0)]
+    begins = record(ts=F.col("outage_start"), assets=F.lit(1), micros=F.col("micros").cast("double"))
+    ends = record(ts=F.col("outage_end"), assets=F.lit(-1), micros=F.lit(0.0))
     steps = (
         _daily_pieces(outages)
-        .select("event_date", F.stack(F.lit(2), *begins, *ends).alias("ts", "assets", "micros"))
+        .select("event_date", F.inline(F.array(begins, ends)))
         .groupBy("event_date", "ts")
         .agg(F.sum("assets").alias("assets"), F.sum("micros").alias("micros"))
     )
@@ -108,10 +109,9 @@ def down_episodes(readings: DataFrame) -> DataFrame:
 def with_order_cover(readings: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``covered``, whether an order of the asset spans ``event_ts``, and ``last_order_end`` at or before it."""
     end, nothing = F.col("end_ts"), F.lit(None).cast("timestamp")
-    marks = orders.select(
-        "asset_id",
-        F.stack(F.lit(2), "start_ts", end, nothing, end, nothing, end).alias("event_ts", "covered_until", "last_order_end"),
-    )
+    opening = record(event_ts=F.col("start_ts"), covered_until=end, last_order_end=nothing)
+    closing = record(event_ts=end, covered_until=nothing, last_order_end=end)
+    marks = orders.select("asset_id", F.inline(F.array(opening, closing)))
     folds = {"covered_until": F.max, "last_order_end": F.max}
     marks = cleaning.keyed(marks).groupBy(*schemas.READING_KEY).agg(*(F.max(name).alias(name) for name in folds))
     merged = readings.withColumn("is_reading", F.lit(True)).unionByName(marks, allowMissingColumns=True)

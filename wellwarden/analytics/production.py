@@ -24,7 +24,8 @@ def daily_production(readings: DataFrame, max_hold_hours: int = 6) -> DataFrame:
     return (
         timeline.split_at_midnight(holds, "event_ts", "until")
         .groupBy(*schemas.KPI_KEY)
-        .agg(covered.alias("covered_hours"), produced.alias("produced_bbl"), (produced / covered).alias("weighted_rate_bbl_hr"))
+        .agg(covered.alias("covered_hours"), produced.alias("produced_bbl"))
+        .withColumn("weighted_rate_bbl_hr", F.col("produced_bbl") / F.col("covered_hours"))
     )
 
 

@@ -8,6 +8,7 @@ from wellwarden.functions import measures, times
 from wellwarden.functions.numbers import or_zero
 from wellwarden.operators import cleaning, kpis, ranking, timeline
 from wellwarden.operators.hot_keys import join_per_key
+from wellwarden.session import shuffle_partitions
 from wellwarden.sources.scratch import materialize
 
 
@@ -15,7 +16,8 @@ def audit_orders(orders: DataFrame, readings: DataFrame) -> DataFrame:
     """The orders that would distort the KPIs, each with its ``problems`` joined by commas."""
     repeated_ids = orders.groupBy("work_order_id").agg((F.count("*") > 1).alias("repeated")).where("repeated")
     known_assets = readings.select("asset_id", F.lit(True).alias("known")).distinct()
-    flagged = join_per_key(join_per_key(orders, repeated_ids, "work_order_id", "left"), known_assets, "asset_id", "left")
+    flagged = join_per_key(orders, repeated_ids, "work_order_id", "left")
+    flagged = join_per_key(flagged, known_assets, "asset_id", "left")
 
     minutes = F.col("downtime_minutes")
     problems = {
@@ -92,14 +94,15 @@ def mttr_confidence(
     resampling no longer grows with the data. All draws are hashes of the seed, so reruns agree.
     """
     timed = orders.where(F.isnotnull("issue_code") & (F.col("downtime_minutes") > 0))
-    repairs = ranking.numbered(timed.select("issue_code", "downtime_minutes"), [F.asc("issue_code"), F.asc("downtime_minutes")])
+    order = [F.asc("issue_code"), F.asc("downtime_minutes")]
+    repairs = ranking.numbered(timed.select("issue_code", "downtime_minutes"), order)
     sizes = repairs.groupBy("issue_code").agg(F.count("*").alias("repairs")).where(F.col("repairs") >= min_repairs)
 
     dealt = F.pmod(F.xxhash64(F.lit(seed), "position"), F.lit(lots))
-    code = ["issue_code", "repairs", "mean_minutes"]
+    lot = F.when(F.col("repairs") > lots, dealt).otherwise(F.col("position"))
     lots_by_code = (
         join_per_key(repairs, sizes, "issue_code")
-        .groupBy("issue_code", "repairs", F.when(F.col("repairs") > lots, dealt).otherwise(F.col("position")).alias("lot"))
+        .groupBy("issue_code", "repairs", lot.alias("lot"))
         .agg(F.sum("downtime_minutes").alias("minutes"), F.count("*").alias("size"))
         .groupBy("issue_code", "repairs")
         .agg(
@@ -107,14 +110,24 @@ def mttr_confidence(
             F.sort_array(F.collect_list(F.struct("lot", "minutes", "size"))).alias("lots"),
         )
     )
+    return (
+        _resampled_means(lots_by_code, resamples, seed)
+        .groupBy("issue_code", "repairs", "mean_minutes")
+        .agg(F.percentile("mean", 0.025).alias("low_minutes"), F.percentile("mean", 0.975).alias("high_minutes"))
+    )
+
+
+def _resampled_means(groups: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Each row's ``mean`` of minutes, once per resample of its ``lots``."""
+    keys = [name for name in groups.columns if name != "lots"]
+    # A few rows stand for millions of draws, so the resamples are shared out over the tasks before they are drawn.
+    tasks = min(shuffle_partitions(groups.sparkSession), resamples)
+    shares = groups.withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(tasks))))
     drawn = F.get("lots", F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), F.size("lots")).cast("int"))
-    means = (
-        lots_by_code.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    return (
+        shares.repartition(tasks, *keys, "first")
+        .withColumn("resample", F.explode(F.sequence("first", F.lit(resamples), F.lit(tasks))))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("lots"))))
-        .select(*code, "resample", drawn.alias("drawn"))
-        .groupBy(*code, "resample")
-        .agg((F.sum("drawn.minutes") / F.sum("drawn.size")).alias("mean"))
-    )
-    return means.groupBy(*code).agg(
-        F.percentile("mean", 0.025).alias("low_minutes"), F.percentile("mean", 0.975).alias("high_minutes")
+        .groupBy(*keys, "first", "resample")
+        .agg((F.sum(drawn["minutes"]) / F.sum(drawn["size"])).alias("mean"))
     )

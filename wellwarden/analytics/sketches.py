@@ -20,9 +20,11 @@ def sensor_quantiles(readings: DataFrame, rank_error: float = 0.002) -> DataFram
 
     def summary(sensor: str) -> Column:
         points = F.percentile_approx(sensor, list(ENVELOPE.values()), round(1 / rank_error))
-        return record(sensor=F.lit(sensor), samples=F.count(sensor), **{name: points[i] for i, name in enumerate(ENVELOPE)})
+        envelope = {name: points[index] for index, name in enumerate(ENVELOPE)}
+        return record(sensor=F.lit(sensor), samples=F.count(sensor), **envelope)
 
-    assets = cleaning.running_only(readings).groupBy("asset_id").agg(F.array(*map(summary, schemas.SENSORS)).alias("sensors"))
+    summaries = F.array(*map(summary, schemas.SENSORS))
+    assets = cleaning.running_only(readings).groupBy("asset_id").agg(summaries.alias("sensors"))
     return assets.select("asset_id", F.inline("sensors")).where(F.col("samples") > 0)
 
 
@@ -63,8 +65,12 @@ def chatty_assets(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     senders = materialize(raw.select("asset_id").dropna())
     total = senders.count()
     candidates = senders.stat.freqItems(["asset_id"], min_share / 2).first()[0]
-    counts = senders.where(F.col("asset_id").isin(candidates)).groupBy("asset_id").agg(F.count("*").alias("estimated_rows"))
-    return counts.where(F.try_divide("estimated_rows", F.lit(total)) >= min_share).withColumn("total_rows", F.lit(total).cast("long"))
+    return (
+        senders.where(F.col("asset_id").isin(candidates))
+        .groupBy("asset_id")
+        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
+        .where(F.try_divide("estimated_rows", "total_rows") >= min_share)
+    )
 
 
 def sample_per_asset(silver: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:

@@ -25,7 +25,7 @@ def levels() -> dict[str, Column]:
 
 
 def departure_features(departure: Column, limits: tuple[float, ...]) -> list[Column]:
-    """A departure's rise and fall, each capped at every limit. A linear model can bend there, and spikes are cut off."""
+    """A departure's rise and fall, each capped at every limit: a linear model bends there, and spikes are cut off."""
     known = or_zero(departure)
     return [clamp(known, *bounds) for limit in limits for bounds in ((0.0, limit), (-limit, 0.0))]
 

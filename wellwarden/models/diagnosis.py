@@ -25,15 +25,15 @@ _BURST_SECONDS = 30 * times.MINUTE
 
 def described_failures(readings: DataFrame, failure_log: DataFrame) -> DataFrame:
     """Each failure that had a running reading in the day before it, with its ``logged_type`` and ``features``."""
-    failures = cleaning.keyed(failure_log, "failure_ts").groupBy(*FAILURE_KEY).agg(F.min("failure_type").alias("logged_type"))
+    logged = cleaning.keyed(failure_log, "failure_ts")
+    failures = logged.groupBy(*FAILURE_KEY).agg(F.min("failure_type").alias("logged_type"))
     failures = timeline.with_preceding(
         failures, ["asset_id"], "failure_ts", lambda earlier: {"own_previous_ts": F.lag("failure_ts").over(earlier)}
     )
     levels = [level.alias(name) for name, level in condition.levels().items()]
     running = cleaning.running_only(readings)
-    last_seen = timeline.as_of(
-        failures, running.select(*schemas.READING_KEY, *levels), ["asset_id"], "failure_ts", "event_ts", times.DAY, same_instant=False
-    )
+    seen = running.select(*schemas.READING_KEY, *levels)
+    last_seen = timeline.as_of(failures, seen, ["asset_id"], "failure_ts", "event_ts", times.DAY, same_instant=False)
     compared = cleaning.with_event_date(last_seen).join(condition.daily_condition(running), schemas.KPI_KEY)
 
     features = [_recency("own_previous_ts", _BURST_SECONDS)]

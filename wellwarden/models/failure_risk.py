@@ -15,6 +15,7 @@ from wellwarden import schemas
 from wellwarden.functions import times
 from wellwarden.models import condition
 from wellwarden.operators import kpis
+from wellwarden.session import small_table
 from wellwarden.sources.scratch import materialize
 
 _HISTORY_DAYS = 28
@@ -50,8 +51,8 @@ def asset_days(readings: DataFrame, failures: DataFrame) -> DataFrame:
 def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
     """Add an average asset-day for each label, so that a model exists even if history is short or one-sided."""
     average = array_to_vector(F.array_repeat(F.lit(0.0), _FEATURE_COUNT)).alias("features")
-    prior = examples.sparkSession.range(1, numPartitions=1).select(average, F.explode(F.lit(list(labels))).alias("label"))
-    return examples.unionByName(prior, allowMissingColumns=True)
+    prior = small_table(examples.sparkSession, [[label] for label in labels], schemas.schema_of(label=schemas.NUMBER))
+    return examples.unionByName(prior.select(average, "label"), allowMissingColumns=True)
 
 
 def _fails_next_day() -> Column:

@@ -82,4 +82,5 @@ def _fit_load(hours: DataFrame, names: list[str]) -> Column:
     if examples.isEmpty():
         return F.lit(1.0)
     model = LinearRegression(regParam=1e-4, solver="normal").fit(examples)
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
+    return sum(terms, F.lit(model.intercept))

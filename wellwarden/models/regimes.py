@@ -30,8 +30,8 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
     values = [finite(F.col(name)) for name in schemas.SENSORS]
     spreads = [F.struct(or_zero(F.avg(value)), or_zero(F.when(varies(value), F.stddev_pop(value)))) for value in values]
     scales = complete.agg(*spreads).first()
-    standard = [or_zero(finite(F.try_divide(value - mean, F.lit(spread)))) for value, (mean, spread) in zip(values, scales)]
-    points = complete.withColumns(dict(zip(schemas.SENSORS, standard)))
+    standard = [F.try_divide(value - mean, F.lit(spread)) for value, (mean, spread) in zip(values, scales)]
+    points = complete.withColumns({name: or_zero(finite(value)) for name, value in zip(schemas.SENSORS, standard)})
 
     features = array_to_vector(F.array(*schemas.SENSORS))
     pooled, size = _pooled(points, regimes)
@@ -71,8 +71,8 @@ def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     for steps in (2, regimes, 4 * regimes):
-        models = side_by_side(pooled.sparkSession, *(partial(fit, steps * starts + seed, steps) for seed in range(starts)))
-        best = max(models, key=quality)
+        fits = [partial(fit, steps * starts + seed, steps) for seed in range(starts)]
+        best = max(side_by_side(pooled.sparkSession, *fits), key=quality)
         if quality(best)[0] >= expected:
             break
     return best

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellwarden.functions.numbers import clamp, is_finite, or_zero
@@ -33,10 +33,7 @@ def estimate_durations(orders: DataFrame, cutoff: datetime) -> DataFrame:
         fitted = join_per_key(fitted, effects, key, "left")
         fitted = fitted.withColumn("estimate", F.col("estimate") + or_zero("effect")).drop("effect")
 
+    predicted = F.exp(clamp(F.col("estimate"), -_MAX_LOG, _MAX_LOG))
     return fitted.where(F.col("start_ts") >= cutoff).select(
-        "work_order_id", "asset_id", "start_ts", "issue_code", minutes, _minutes(F.col("estimate")).alias("predicted_minutes")
+        "work_order_id", "asset_id", "start_ts", "issue_code", minutes, predicted.alias("predicted_minutes")
     )
-
-
-def _minutes(logarithm: Column) -> Column:
-    return F.exp(clamp(logarithm, -_MAX_LOG, _MAX_LOG))

@@ -26,7 +26,8 @@ def parse_timestamps(rows: DataFrame, *columns: str) -> DataFrame:
 
 def null_nan_sensors(readings: DataFrame) -> DataFrame:
     """Treat NaN as missing in whichever sensor columns are present."""
-    return readings.withColumns({name: numbers.without_nan(name) for name in schemas.SENSORS if name in readings.columns})
+    present = [name for name in readings.columns if name in schemas.SENSORS]
+    return readings.withColumns({name: numbers.without_nan(name) for name in present})
 
 
 def fill_temperature(readings: DataFrame) -> DataFrame:

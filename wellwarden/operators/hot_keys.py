@@ -19,7 +19,8 @@ _SPARE_STEPS = 200
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    amount, unit = re.match(r"(-?\d+)\s*([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
     return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
@@ -100,6 +101,7 @@ def _iterate_in_rows(
 
         return F.when(state["done"], state).otherwise(F.aggregate("items", zeros, add, lambda sums: step(state, sums)))
 
-    gathered = counted.groupBy(key).agg(start.alias("state"), F.collect_list(F.struct("value", "copies")).alias("items"))
+    items = F.collect_list(F.struct("value", "copies"))
+    gathered = counted.groupBy(key).agg(start.alias("state"), items.alias("items"))
     final = F.aggregate(F.sequence(F.lit(1), F.size("items") + _SPARE_STEPS), F.col("state"), advance)
     return gathered.select(key, computed_once(final).alias("state"))

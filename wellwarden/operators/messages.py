@@ -34,7 +34,8 @@ def decode_with_verdict(messages: DataFrame, fields: Sequence[str] = tuple(schem
     """Add the payload's reading ``fields``, and ``readable``: whether the payload is a JSON object at all."""
     text = F.col("payload").cast("string")
     found = F.col("_found")
-    rows = messages.withColumn("_found", F.from_json(text, StructType([schemas.TELEMETRY[f] for f in fields]), STRICT_JSON))
+    wanted = StructType([schemas.TELEMETRY[name] for name in fields])
+    rows = messages.withColumn("_found", F.from_json(text, wanted, STRICT_JSON))
     rows = rows.withColumn("_readable", is_whole_object(text, found[fields[0]].isNotNull()))
     accepted = dict.fromkeys(fields, F.col("_readable"))
 

@@ -190,6 +190,9 @@ def _declared_rule(declared: Row, schema: StructType) -> Rule | None:
     if declared.rule_type == "not_null":
         return not_null(name, value)
     if declared.rule_type == "between" and isinstance(kind, NumericType):
-        bounds = [None if bound is None or math.isnan(bound) else bound for bound in (declared.min_value, declared.max_value)]
-        return between(name, value, *bounds)
+        return between(name, value, _bound(declared.min_value), _bound(declared.max_value))
     return None
+
+
+def _bound(declared: float | None) -> float | None:
+    return None if declared is None or math.isnan(declared) else declared

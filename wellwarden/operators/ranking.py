@@ -24,7 +24,8 @@ def numbered(rows: DataFrame, order: Sequence[Column], cumulative: Mapping[str,
     cumulative = cumulative or {}
     # Breaking ties by the partition of origin lets a heap of identical rows span several blocks.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    placed = materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    places = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
 
     sums = [F.sum(column).alias(name) for name, column in cumulative.items()]
     totals = placed.groupBy("_block").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"), *sums)

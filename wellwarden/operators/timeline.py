@@ -26,10 +26,15 @@ Fold = Callable[[str], Column]
 
 
 def slice_seconds(spark: SparkSession) -> int:
-    """The width of a slice: as set, or so narrow that one day of one key spreads over all shuffle partitions."""
+    """The width of a slice: as set, or else narrower the more partitions the session shuffles into.
+
+    Narrow slices lighten the first level and burden the second. The two balance when the number of slices grows
+    with the square root of the data.
+    """
     if configured := spark.conf.get(SLICE_SETTING, None):
         return int(configured)
-    return max((width for width in _WIDTHS if width * shuffle_partitions(spark) <= times.DAY), default=_WIDTHS[0])
+    widest = times.DAY / math.sqrt(shuffle_partitions(spark))
+    return max((width for width in _WIDTHS if width <= widest), default=_WIDTHS[0])
 
 
 def _sliced(rows: DataFrame, time: str, width: int | None = None) -> DataFrame:
@@ -90,7 +95,10 @@ def with_preceding(
     placed = _sliced(rows, time).withColumns(
         {"_head": F.lag(time, reach).over(in_slice).isNull(), "_tail": F.lead(time, reach).over(in_slice).isNull()}
     )
-    inner = placed.withColumns(compute(in_slice)).where(~F.col("_head"))
+    # A slice of nothing but heads is left to the second level, rather than computed on both.
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    long_slices = placed.withColumn("_long", F.count("*").over(whole_slice) > reach).where("_long").drop("_long")
+    inner = (placed if reach == 1 else long_slices).withColumns(compute(in_slice)).where(~F.col("_head"))
     borders = placed.where(F.col("_head") | F.col("_tail"))
     heads = borders.withColumns(compute(Window.partitionBy(*keys).orderBy(order))).where("_head")
     return inner.unionByName(heads).drop(_SLICE, "_head", "_tail")

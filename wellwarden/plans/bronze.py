@@ -14,7 +14,9 @@ TARGET_FILE_MB = 256
 _COMPACTED = schemas.schema_of(schemas.BRONZE, arrival_date=schemas.DAY)
 
 
-def compact_bronze(spark: SparkSession, bronze_path: str, compacted_path: str, target_file_mb: int = TARGET_FILE_MB) -> DataFrame:
+def compact_bronze(
+    spark: SparkSession, bronze_path: str, compacted_path: str, target_file_mb: int = TARGET_FILE_MB
+) -> DataFrame:
     """Rewrite committed bronze into a folder of its own, by arrival day, and describe each day of the result.
 
     The target is the size of a file's rows in the shuffle; Parquet packs them tighter.

@@ -38,7 +38,9 @@ def build_gold(
     return table
 
 
-def refresh_gold(readings: DataFrame, orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
+def refresh_gold(
+    readings: DataFrame, orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str
+) -> DataFrame:
     """Merge cleaned readings into batch silver and recompute only the asset-days that gain one.
 
     Returns those asset-days with their ``change``, inserted or updated. Gold is written before silver: after a stop
@@ -61,7 +63,9 @@ def refresh_gold(readings: DataFrame, orders: DataFrame, failures: DataFrame, si
     return changes.select(*schemas.KPI_KEY, "change")
 
 
-def backfill_gold(silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str, first: date, last: date) -> None:
+def backfill_gold(
+    silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str, first: date, last: date
+) -> None:
     """Recompute the days from ``first`` to ``last`` and replace just those, emptying any that has no readings."""
     if first > last:
         raise ValueError(f"the range {first} to {last} is reversed")

@@ -99,7 +99,7 @@ def set_aside(readings: DataFrame, quarantine_path: str, now: datetime) -> DataF
 
 
 def fetch_dashboard(table: ServingTable, gold_path: str) -> tuple[str | None, DataFrame]:
-    """What the dashboard shows: the newest page from ``serving``, else all of gold as the ``fallback``, else nothing."""
+    """What the dashboard shows: the newest page of ``serving``, else all of gold as the ``fallback``, else nothing."""
     return serving.first_available(
         table.spark,
         {

@@ -61,5 +61,6 @@ def merge_into_silver(readings: DataFrame, silver_path: str) -> DataFrame:
 
 def publish_as_messages(raw: DataFrame, inbox_path: str) -> None:
     """Add raw readings, as messages received now, to a folder that streaming jobs read."""
-    arrival = {"message_seq": F.coalesce("line_no", F.monotonically_increasing_id()), "broker_ts": F.current_timestamp()}
+    sequence = F.coalesce("line_no", F.monotonically_increasing_id())
+    arrival = {"message_seq": sequence, "broker_ts": F.current_timestamp()}
     messages.encode(raw).withColumns(arrival).select(schemas.MESSAGES.names).write.mode("append").parquet(inbox_path)

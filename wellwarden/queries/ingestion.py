@@ -125,6 +125,16 @@ def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_SILVER_SQL = layers_sql.SILVER_SQL
 
 
+def read_stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything a silver folder holds once both feeds are stored in it."""
+    stage = Stage(spark, data_dir)
+    stage.prepare(stage.store_silver, stage.store_topic_silver)
+    return layers.read_silver(spark, stage.silver)
+
+
+READ_STORED_SILVER_SQL = layers_sql.STACKED_SILVER_SQL
+
+
 def union_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings of both feeds, stacked. A reading that came by both appears twice."""
     data = Inputs(spark, data_dir)

@@ -102,6 +102,15 @@ def expect_epoch_between(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPECT_EPOCH_BETWEEN_SQL = _report_sql(PARSED_FEED_SQL, "expect_silver_epoch")
 
 
+def check_availability_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored KPI rows have an availability that is missing or no percentage."""
+    rule = quality.between("gold_availability", F.col("availability_pct"), 0, 100, required=True)
+    return quality.evaluate(Inputs(spark, data_dir).stored_kpis(), [rule])
+
+
+CHECK_AVAILABILITY_RANGE_SQL = _report_sql(STORED_KPIS_SQL, "gold_availability")
+
+
 def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored KPI rows have an availability that is no percentage."""
     rule = quality.between("expect_gold_availability", F.col("availability_pct"), 0, 100)
@@ -322,7 +331,7 @@ def _both_feeds(data: Inputs, fields: list[str]) -> DataFrame:
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated assets and distinct readings of both feeds per day, per week and overall, from stored daily sketches."""
+    """Estimated assets and distinct readings of both feeds per day, per week and overall, from daily sketches."""
     stage = Stage(spark, data_dir)
     daily = sketches.daily_cardinality_sketches(_both_feeds(stage.data, schemas.READING_KEY))
     daily.write.parquet(stage.output)

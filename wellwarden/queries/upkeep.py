@@ -79,7 +79,8 @@ _IN_BACKFILL_SQL = f"event_date BETWEEN '{BACKFILL_FIRST}' AND '{BACKFILL_LAST}'
 BACKFILL_GOLD_RANGE_SQL = f"""
     SELECT *, true AS backfilled FROM ({_MERGED_GOLD_SQL}) WHERE {_IN_BACKFILL_SQL}
     UNION ALL
-    SELECT *, false FROM (FROM ({STORED_KPIS_SQL}) UNION ALL FROM ({GOLD_SQL})) WHERE ({_IN_BACKFILL_SQL}) IS NOT TRUE"""
+    SELECT *, false FROM (FROM ({STORED_KPIS_SQL}) UNION ALL FROM ({GOLD_SQL}))
+    WHERE ({_IN_BACKFILL_SQL}) IS NOT TRUE"""
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Silver has two sub-folders, so that rebuilding one feed never touches the other:
 
     <silver>/batch/event_date=.../   cleaned readings of the file feed
     <silver>/stream/<run>-<batch>/   cleaned readings of the topic
+
+Parquet files that another tool put directly into the silver folder are read along with them, and never written to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +56,12 @@ def read_dated_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def _silver_parts(spark: SparkSession, silver_path: str) -> list[DataFrame]:
     tables = [batch_silver(spark, silver_path), streamed_silver(spark, silver_path)]
-    if parts := [table.read() for table in tables if table.exists()]:
-        return parts
-    raise FileNotFoundError(f"no silver files under {silver_path}")
+    parts = [table.read() for table in tables if table.exists()]
+    if storage.exists(spark, loose_files := f"{silver_path}/*.parquet"):
+        parts.append(spark.read.schema(schemas.SILVER).parquet(loose_files))
+    if not parts:
+        raise FileNotFoundError(f"no silver files under {silver_path}")
+    return parts
 
 
 def gold(spark: SparkSession, path: str) -> PartitionedTable:

@@ -20,6 +20,8 @@ DEFAULT_TABLE = "kpis_by_asset_day"
 # The name becomes part of SQL text, so only a plain identifier is accepted.
 _TABLE_NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 
+_LOAD_ATTEMPTS = 3
+
 
 def _check_name(name: str) -> None:
     if not re.fullmatch(_TABLE_NAME, name):
@@ -69,15 +71,27 @@ class DatabaseTable:
         return self.spark.read.jdbc(self.url, self.name, properties={"fetchsize": "10000", **self.options})
 
     def replace(self, kpis: DataFrame) -> None:
-        """Drop and recreate the table, inserting in batches over a bounded number of connections."""
-        tuning = {"numPartitions": str(self.connections), "batchsize": "10000"}
-        kpis.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", {**tuning, **self.options})
+        """Drop and recreate the table, inserting in batches over a bounded number of connections.
+
+        A task whose executor is lost just after it commits runs again and inserts its rows twice. The rows are
+        therefore counted, and the load is repeated if their number is off.
+        """
+        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
+        expected = kpis.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            kpis.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", options)
+            if (loaded := self.read().count()) == expected:
+                return
+            log.warning("%s has %d rows instead of %d", self.name, loaded, expected)
+        raise RuntimeError(f"{self.name} has the wrong number of rows after {_LOAD_ATTEMPTS} loads")
 
 
 ServingTable = CatalogTable | DatabaseTable
 
 
-def first_available(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]]) -> tuple[str | None, DataFrame]:
+def first_available(
+    spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]]
+) -> tuple[str | None, DataFrame]:
     """The name and rows of the first source that can be reached and has any; no name and no rows if none does."""
     for name, read in sources.items():
         try:

@@ -1,6 +1,7 @@
 """The two ways tables are kept as plain Parquet: by partition, and as a series of committed appends."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellwarden.session import overriding, small_table
+from wellwarden.session import overriding, shuffle_partitions, small_table
 from wellwarden.sources import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -17,6 +18,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partitioned write costs per file as well as per byte, so even a small one is spread over all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A few dozen days hash unevenly into a few buckets; from this many, Spark can put together tasks of equal size.
+_MIN_WRITE_BUCKETS = 64
+
+# Readers here rely on the ``_SUCCESS`` file, which some clusters switch off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -72,24 +79,25 @@ class PartitionedTable:
         first, so that ``recover`` can finish an overwrite that was cut short.
         """
         self.recover()
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._staging)
+        rows.select(self.schema.names).write.mode("overwrite").parquet(self._change("rows"))
         emptied = set(replaced)
         if emptied:
             emptied = (emptied & self.partitions()) - self.partitions_of(self._staged())
-        self._note(change_id=change_id, pending=True, emptied=sorted(emptied))
+        plan = json.dumps({"change_id": change_id or uuid.uuid4().hex, "emptied": sorted(emptied)})
+        storage.write_note(self.spark, self._change("planned"), plan)
         self.recover()
 
     def recover(self) -> str | None:
         """Finish a pending overwrite, if any, and tell the id of the latest change."""
-        note = json.loads(storage.read_note(self.spark, self._journal) or "{}")
-        if note.get("pending"):
+        plan = json.loads(storage.read_note(self.spark, self._change("planned")) or "{}")
+        if plan and plan["change_id"] != storage.read_note(self.spark, self._change("applied")):
             staged = self._staged()
             self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
-            for name in note["emptied"]:
+            for name in plan["emptied"]:
                 staged.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(name))
             storage.write_note(self.spark, f"{self.path}/_SUCCESS", "")
-            self._note(change_id=note["change_id"])
-        return note.get("change_id")
+            storage.write_note(self.spark, self._change("applied"), plan["change_id"])
+        return plan.get("change_id")
 
     def merge(
         self,
@@ -101,10 +109,11 @@ class PartitionedTable:
 
         Repeating the latest ``change_id`` does nothing, which makes a retry safe even when ``combine`` adds up.
         """
-        touched = self.partitions_of(changes)
         latest = self.recover()
-        repeated = change_id is not None and change_id == latest
-        if not repeated and (touched or not self.exists()):
+        if change_id is not None and change_id == latest:
+            return
+        touched = self.partitions_of(changes)
+        if touched or not self.exists():
             self.replace_partitions(combine(self.read_partitions(touched), changes), change_id=change_id)
 
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
@@ -113,26 +122,20 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
+        buckets = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_BUCKETS)
+        balanced = rows.select(self.schema.names).hint("rebalance", buckets, self.partition)
+        writer = balanced.write.mode(mode).options(**_MARK_SUCCESS, **options).partitionBy(self.partition)
         with overriding(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            balanced.write.mode(mode).options(**options).partitionBy(self.partition).parquet(self.path)
+            writer.parquet(self.path)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"
 
     def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staging)
+        return self.spark.read.schema(self.schema).parquet(self._change("rows"))
 
-    def _note(self, **fields: object) -> None:
-        storage.write_note(self.spark, self._journal, json.dumps(fields))
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_latest_change/rows"
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_latest_change/state.json"
+    def _change(self, part: str) -> str:
+        return f"{self.path}/_latest_change/{part}"
 
 
 @dataclass(frozen=True)
@@ -162,11 +165,14 @@ class AppendTable:
 
     def add(self, rows: DataFrame, part: str) -> None:
         """Append rows under a name. A retry under the same name takes the place of the first attempt."""
-        rows.select(self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{part}")
+        self._write(rows, f"{self.path}/{part}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. Streams may go on appending afterwards."""
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self.path)
+        self._write(rows, self.path)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.select(self.schema.names).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
 
     def _marked(self, marker: str) -> list[str]:
         found = storage.glob(self.spark, f"{self.path}/{{{marker},*/{marker}}}")

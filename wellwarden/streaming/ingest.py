@@ -32,7 +32,7 @@ def ingest(job: StreamJob, topic: DataFrame, bronze_path: str, silver_path: str)
 
 
 def write_timely_silver(job: StreamJob, topic: DataFrame, silver_path: str, untimely_path: str) -> None:
-    """Like ``write_silver``, but remembering only two hours of keys. Other messages go to a bronze table of their own."""
+    """Like ``write_silver``, but remembering only two hours of keys. Other messages go to their own bronze table."""
     readings = cleaning.clean_values(dedupe.timed_readings(topic, *schemas.READING_VALUES))
     first = dedupe.first_arrivals(dedupe.timely(readings).drop("broker_ts"))
     job.append_batches("timely_silver", first, layers.streamed_silver(job.spark, silver_path))

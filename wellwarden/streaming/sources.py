@@ -1,4 +1,7 @@
-"""Where a stream comes from. Both sources give ``message_seq``, ``broker_ts`` and ``payload``, so either feeds any job."""
+"""Where a stream comes from.
+
+Both sources give ``message_seq``, ``broker_ts`` and ``payload``, so either can feed any job.
+"""
 
 import math
 import time
