@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with DuckDB's answer or with expected rows, regardless of row order."""
+"""Looking at results: rows against DuckDB's answer or expected ones in any order, plans, and written files."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -56,3 +58,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
     assert actual.dtypes == columns, f"{actual.dtypes} are not {columns}"
     assert_rows(actual, expected.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder: str | Path) -> set[Path]:
+    """The data files of a table. Spark names them anew in every write, so equal sets mean no rewrite."""
+    files = set(Path(folder).rglob("*.parquet"))
+    assert files, f"no files under {folder}"
+    return files

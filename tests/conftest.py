@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -46,3 +46,16 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A dataset without any rows."""
     return made_up.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tuned(spark: SparkSession) -> Callable[[Mapping[str, object]], SparkSession]:
+    """Makes a session with other SQL settings, leaving the shared one as it is."""
+
+    def with_settings(settings: Mapping[str, object]) -> SparkSession:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, str(value))
+        return session
+
+    return with_settings

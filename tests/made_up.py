@@ -3,12 +3,13 @@
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,14 @@ SCHEMAS = {
     "quality_rules": schemas.QUALITY_RULES,
 }
 
+# Inputs as the analyses take them, after parsing.
+READINGS = schemas.SILVER[:7]
+FAILURES = "asset_id string, failure_ts timestamp"
+ORDERS = (
+    "work_order_id string, asset_id string, start_ts timestamp, end_ts timestamp, issue_code string,"
+    " downtime_minutes double"
+)
+
 BAD_TIMES = [
     None,
     "",
@@ -74,6 +83,23 @@ def message(seq: int, received: datetime, asset: str, time: datetime | None = No
     return seq, received, json.dumps(reading).encode()
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stop_once(patch: pytest.MonkeyPatch, owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> None:
+    """Make a function raise ``Stopped`` instead of running, the first time that ``when`` holds for its arguments."""
+    original = getattr(owner, name)
+
+    def stopping(*arguments: object, **keywords: object) -> object:
+        if when(*arguments):
+            patch.setattr(owner, name, original)
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    patch.setattr(owner, name, stopping)
+
+
 def write_dataset(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write a dataset folder; tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -83,7 +83,8 @@ def field_census(topic: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     layouts = (
         topic.where(F.is_valid_utf8(text))
-        .groupBy(F.regexp_replace(text, _PLAIN_MEMBER, _BLANK_MEMBER).alias("layout"))
+        .withColumn("layout", computed_once(F.regexp_replace(text, _PLAIN_MEMBER, _BLANK_MEMBER)))
+        .groupBy("layout")
         .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last"))
     )
     return (

@@ -5,10 +5,12 @@ The exit status is 0 on success, 1 when quality rules fail, and 2 when an input
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +18,11 @@ from wellwarden import queries, schemas
 from wellwarden.operators import cleaning, quality, reports
 from wellwarden.plans import bronze as bronze_jobs
 from wellwarden.plans import gold as gold_jobs
-from wellwarden.plans import publishing
+from wellwarden.plans import landing, publishing
 from wellwarden.plans import silver as silver_jobs
 from wellwarden.session import small_table, start_session
 from wellwarden.sources import layers, raw_files, serving, storage
+from wellwarden.sources.dataset import Dataset
 from wellwarden.streaming import events, ingest, live_tables
 from wellwarden.streaming.job import StreamJob
 from wellwarden.streaming.sources import FolderSource, TopicSource
@@ -50,6 +53,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "rules": (str, "a Parquet table of declared rules"),
     "data": (str, "a dataset folder"),
     "name": (str, "the name of a query"),
+    "parameters": (json.loads, """the query's parameters as a JSON object, such as '{"now": "2026-01-31"}'"""),
     "output": (str, "the folder to write"),
     "sample": (str, "where to put a CSV sample of gold"),
     "quarantine": (str, "where to set aside the rows that would fail the gate"),
@@ -112,7 +116,9 @@ def build_silver(spark: SparkSession, feed: str, silver: str) -> None:
     silver_jobs.build_silver(spark, feed, silver)
 
 
-def build_gold(spark: SparkSession, silver: str, orders: str, failures: str, gold: str, sample: str | None = None) -> None:
+def build_gold(
+    spark: SparkSession, silver: str, orders: str, failures: str, gold: str, sample: str | None = None
+) -> None:
     """Compute the daily KPIs per asset from silver, work orders and failures."""
     gold_jobs.build_gold(spark, silver, orders, failures, gold, sample)
 
@@ -134,7 +140,8 @@ def check_kpis(spark: SparkSession, kpis: str) -> bool:
 def check_rules(spark: SparkSession, rules: str, silver: str, kpis: str) -> bool:
     """Evaluate declared rules on silver and stored KPIs. One that cannot be evaluated counts as failed."""
     declared = spark.read.schema(schemas.QUALITY_RULES).parquet(storage.require(spark, rules, "rules"))
-    report = quality.run_declared_rules(declared, quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis)))
+    tables = quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis))
+    report = quality.run_declared_rules(declared, tables)
     verdicts = report.orderBy("rule_id").collect()
     _show(small_table(spark, verdicts, report.schema), quality.MAX_DECLARED_RULES)
     return all(row.verdict == "pass" for row in verdicts)
@@ -176,7 +183,9 @@ def refresh_gold(spark: SparkSession, bronze: str, orders: str, failures: str, s
     gold_jobs.refresh_gold(silver_jobs.cleaned_bronze(spark, bronze), *downtime, silver, gold)
 
 
-def backfill_gold(spark: SparkSession, silver: str, orders: str, failures: str, gold: str, start: date, end: date) -> None:
+def backfill_gold(
+    spark: SparkSession, silver: str, orders: str, failures: str, gold: str, start: date, end: date
+) -> None:
     """Recompute a range of days of gold, leaving the others as they are."""
     downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
     gold_jobs.backfill_gold(layers.read_dated_silver(spark, silver), *downtime, gold, start, end)
@@ -290,17 +299,59 @@ def stream_confirmations(job: StreamJob, messages: DataFrame, failures: str, out
         events.failure_confirmation(job, messages, raw_files.stream_failures(job.spark, failures), output)
 
 
+def land(
+    spark: SparkSession,
+    data: str,
+    feed: str | None = None,
+    orders: str | None = None,
+    failures: str | None = None,
+    kpis: str | None = None,
+) -> None:
+    """Store raw files as the tables of a dataset, for the named queries to read."""
+    dataset = Dataset(spark, data)
+    if feed:
+        landing.land_feed(dataset, feed)
+    if orders:
+        landing.land_orders(dataset, orders)
+    if failures:
+        landing.land_failures(dataset, failures)
+    if kpis:
+        landing.land_kpis(dataset, kpis)
+
+
 def list_queries() -> None:
-    """List the named queries."""
+    """List the named queries with their parameters."""
     for name, function in queries.catalog().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        defaults = ", ".join(f"{keyword}={default}" for keyword, default in (function.__kwdefaults__ or {}).items())
+        print(f"{name}({defaults})\n    {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _typed_parameter(function: queries.Query, keyword: str, value: object) -> object:
+    """JSON has no dates or times, so text is parsed where the query wants one."""
+    if keyword not in (function.__kwdefaults__ or {}):
+        raise ValueError(f"{function.__name__} has no parameter {keyword!r}; see list-queries")
+    annotation = function.__annotations__[keyword]
+    wanted = get_args(annotation) or [annotation]
+    if isinstance(value, str) and datetime in wanted:
+        return instant(value)
+    if isinstance(value, str) and date in wanted:
+        return date.fromisoformat(value)
+    return value
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None, limit: int = 20) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    parameters: dict | None = None,
+    output: str | None = None,
+    limit: int = 20,
+) -> None:
     """Run a named query over a dataset; write its result to a new Parquet folder, or show the first rows."""
     if name not in (catalog := queries.catalog()):
         raise ValueError(f"there is no query {name!r}; see list-queries")
-    result = catalog[name](spark, storage.require(spark, data, "dataset"))
+    keywords = {key: _typed_parameter(catalog[name], key, value) for key, value in (parameters or {}).items()}
+    result = catalog[name](spark, storage.require(spark, data, "dataset"), **keywords)
     if output:
         result.write.parquet(output)
     else:
@@ -313,7 +364,7 @@ COMMANDS = [
     *(page, summary, top_loss, dashboard),
     *(stream_ingest, stream_timely_silver, stream_dead_letters, stream_kpis, stream_health, stream_latest),
     *(stream_vibration_alerts, stream_sessions, stream_status_changes, stream_unexplained_down, stream_confirmations),
-    *(list_queries, query),
+    *(land, list_queries, query),
 ]
 
 
@@ -341,7 +392,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wellwarden", description="Equipment reliability analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        sub_parser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        sub_parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub_parser.set_defaults(command=command)
         _add_options(sub_parser, command)
     options = parser.parse_args(arguments)

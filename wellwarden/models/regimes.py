@@ -64,7 +64,8 @@ def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int
     """The tightest of several fits, since one can get stuck. Seeding is widened until a fit leaves no regime empty."""
 
     def fit(seed: int, seeding_steps: int) -> KMeansModel:
-        search = KMeans(k=regimes, seed=seed, initSteps=seeding_steps, maxIter=100, tol=0.002)
+        # The block solver, which Spark would choose, fails when seeding finds fewer centres than asked for.
+        search = KMeans(k=regimes, seed=seed, initSteps=seeding_steps, maxIter=100, tol=0.002, solver="row")
         return search.setWeightCol("weight").setPredictionCol("regime").fit(pooled)
 
     def quality(model: KMeansModel) -> tuple[int, float]:

@@ -1,6 +1,7 @@
 """Named queries: each runs one job or analysis over a dataset folder, as ``query(spark, data_dir)``.
 
-Queries that write do so in a new scratch folder, and return what they read back from it.
+Dates and other parameters are optional keywords. Queries that write do so in a new scratch folder, and return what
+they read back from it.
 
 A constant named after a query, such as ``KPI_SUMMARY_SQL``, states the same result in plain DuckDB SQL over the
 dataset's tables. It is the specification the tests hold the query to; the library never runs it.

@@ -1,5 +1,7 @@
 """The failure log: intervals, survival, life models, responses, warning signs and shared causes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwarden.analytics import common_cause, failures
@@ -22,9 +24,9 @@ FAILURE_INTERVALS_SQL = f"""
     GROUP BY asset_id"""
 
 
-def failure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_survival_curve(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The fleet's chance of lasting a given time after a failure, counting assets that have not failed again yet."""
-    return failures.survival_curve(Inputs(spark, data_dir).failures(), NOW)
+    return failures.survival_curve(Inputs(spark, data_dir).failures(), now)
 
 
 FAILURE_SURVIVAL_CURVE_SQL = f"""
@@ -59,10 +61,10 @@ FAILURE_REPAIR_RESPONSE_SQL = f"""
         PARTITION BY f.asset_id, failure_ts ORDER BY start_ts, work_order_id NULLS LAST, end_ts NULLS LAST) = 1"""
 
 
-def pre_failure_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_failure_conditions(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """What each asset's sensors showed, while running, in the 24 hours before each of its failures."""
     data = Inputs(spark, data_dir)
-    return failures.pre_failure_conditions(data.failures(), data.readings())
+    return failures.pre_failure_conditions(data.failures(), data.readings(now))
 
 
 PRE_FAILURE_CONDITIONS_SQL = f"""

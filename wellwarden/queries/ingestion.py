@@ -1,5 +1,7 @@
 """Getting data in: raw files, message payloads, the cleaning steps one by one, and silver."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wellwarden import schemas
 from wellwarden.operators import cleaning, messages
 from wellwarden.plans import silver
 from wellwarden.queries import layers_sql
-from wellwarden.queries.inputs import Inputs
+from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.layers_sql import PARSED_FEED_SQL, instant_sql, present_sql
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers, raw_files
@@ -144,9 +146,9 @@ def union_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 UNION_SILVER_SQL = layers_sql.STACKED_SILVER_SQL
 
 
-def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_units(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Readings for sensor analysis: plausible times only, in Celsius and kilopascals, with no filled-in zeros."""
-    return Inputs(spark, data_dir).readings()
+    return Inputs(spark, data_dir).readings(now)
 
 
 NORMALIZE_UNITS_SQL = layers_sql.READINGS_SQL

@@ -9,7 +9,7 @@ from wellwarden.analytics import failures
 from wellwarden.operators import cleaning, kpis, messages
 from wellwarden.sources.dataset import Dataset
 
-# The present, as far as the queries are concerned. Jobs and operators take it as an argument.
+# The present for queries that are not given one. It is fixed, so that a query's result does not depend on the clock.
 NOW = datetime(2025, 4, 28, tzinfo=UTC)
 
 
@@ -28,9 +28,9 @@ class Inputs(Dataset):
         """The topic, cleaned; each key's first message wins."""
         return cleaning.build_silver(self.bronze(), "message_seq").select(schemas.SILVER.names)
 
-    def readings(self) -> DataFrame:
-        """The file feed as sensor analysis wants it."""
-        return cleaning.normalize_units(self.raw_readings(), NOW)
+    def readings(self, now: datetime) -> DataFrame:
+        """The file feed's year up to ``now``, as sensor analysis wants it."""
+        return cleaning.normalize_units(self.raw_readings(), now)
 
     def orders(self) -> DataFrame:
         """Work orders, typed."""

@@ -1,11 +1,13 @@
 """Work orders, outages and stoppages."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwarden.analytics import outages, repairs
 from wellwarden.operators import cleaning, kpis
 from wellwarden.queries import layers_sql
-from wellwarden.queries.inputs import Inputs
+from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.layers_sql import FAILURE_DAYS_SQL, ORDER_DAYS_SQL, ORDERS_SQL, READINGS_SQL, elapsed_sql
 
 _TELEMETRY_DAYS_SQL = layers_sql.telemetry_days_sql(layers_sql.SILVER_SQL)
@@ -99,9 +101,9 @@ CONCURRENT_REPAIRS_SQL = f"""
     FROM levels GROUP BY event_date"""
 
 
-def loss_per_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_per_outage(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Each outage priced at the rate the asset was producing just before it."""
-    return outages.loss_per_outage(maintenance_outages(spark, data_dir), Inputs(spark, data_dir).readings())
+    return outages.loss_per_outage(maintenance_outages(spark, data_dir), Inputs(spark, data_dir).readings(now))
 
 
 LOSS_PER_OUTAGE_SQL = f"""
@@ -113,9 +115,9 @@ LOSS_PER_OUTAGE_SQL = f"""
     GROUP BY o.asset_id, outage_start, outage_minutes"""
 
 
-def down_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def down_episodes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Stoppages as telemetry saw them: each run of DOWN readings, until the asset runs again."""
-    return outages.down_episodes(Inputs(spark, data_dir).readings())
+    return outages.down_episodes(Inputs(spark, data_dir).readings(now))
 
 
 DOWN_EPISODES_SQL = f"""
@@ -127,10 +129,10 @@ DOWN_EPISODES_SQL = f"""
     GROUP BY d.asset_id, r.event_ts"""
 
 
-def downtime_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def downtime_reconciliation(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Per asset-day, DOWN readings with and without a work order, and RUNNING readings during and outside one."""
     data = Inputs(spark, data_dir)
-    return outages.reconcile_downtime(data.readings(), data.orders())
+    return outages.reconcile_downtime(data.readings(now), data.orders())
 
 
 DOWNTIME_RECONCILIATION_SQL = f"""

@@ -5,54 +5,66 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwarden.models import anomalies, diagnosis, failure_risk, flow, regimes, repair_time
-from wellwarden.queries.inputs import Inputs
+from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.staging import Stage
 
 TRAINING_END = datetime(2025, 4, 1, tzinfo=UTC)
 FORECAST_START = datetime(2025, 4, 10, tzinfo=UTC)
 
 
-def failure_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_risk_forecast(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """Each asset-day's predicted chance of a failure on the next day, from a model that is stored and reloaded."""
     stage = Stage(spark, data_dir)
-    days = failure_risk.asset_days(stage.data.readings(), stage.data.failure_log())
-    failure_risk.train_risk_model(days, TRAINING_END, stage.output)
-    return failure_risk.score_risk(days, TRAINING_END, stage.output)
+    days = failure_risk.asset_days(stage.data.readings(now), stage.data.failure_log())
+    failure_risk.train_risk_model(days, cutoff, stage.output)
+    return failure_risk.score_risk(days, cutoff, stage.output)
 
 
-def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_useful_life(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """At the end of each day, the predicted hours until each asset's next failure."""
     data = Inputs(spark, data_dir)
-    return failure_risk.remaining_life(failure_risk.asset_days(data.readings(), data.failure_log()), TRAINING_END)
+    return failure_risk.remaining_life(failure_risk.asset_days(data.readings(now), data.failure_log()), cutoff)
 
 
-def failure_type_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_type_diagnosis(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """The likely type of each new failure, from the sensor behaviour that led up to it."""
     data = Inputs(spark, data_dir)
-    return diagnosis.diagnose(diagnosis.described_failures(data.readings(), data.failure_log()), TRAINING_END)
+    return diagnosis.diagnose(diagnosis.described_failures(data.readings(now), data.failure_log()), cutoff)
 
 
-def repair_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_duration_estimate(spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_END) -> DataFrame:
     """Each new work order's predicted downtime, as known when it is opened."""
-    return repair_time.estimate_durations(Inputs(spark, data_dir).orders(), TRAINING_END)
+    return repair_time.estimate_durations(Inputs(spark, data_dir).orders(), cutoff)
 
 
-def virtual_flow_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+def virtual_flow_meter(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """The production rate estimated from the other sensors, to stand in for a missing or doubtful meter."""
-    return flow.virtual_flow_meter(Inputs(spark, data_dir).readings(), TRAINING_END)
+    return flow.virtual_flow_meter(Inputs(spark, data_dir).readings(now), cutoff)
 
 
-def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_forecast(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, start: datetime = FORECAST_START
+) -> DataFrame:
     """Each asset's forecast daily mean production rate for one week."""
-    return flow.forecast_rates(Inputs(spark, data_dir).readings(), FORECAST_START)
+    return flow.forecast_rates(Inputs(spark, data_dir).readings(now), start)
 
 
-def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def operating_regimes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The fleet's readings clustered into six operating regimes by their four sensor values."""
     stage = Stage(spark, data_dir)
-    return regimes.operating_regimes(stage.data.readings(), centres_path=stage.output)
+    return regimes.operating_regimes(stage.data.readings(now), centres_path=stage.output)
 
 
-def multivariate_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_anomaly_score(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """How far each new running reading departs from its asset's normal joint sensor behaviour."""
-    return anomalies.anomaly_scores(Inputs(spark, data_dir).readings(), TRAINING_END)
+    return anomalies.anomaly_scores(Inputs(spark, data_dir).readings(now), cutoff)

@@ -1,5 +1,7 @@
 """Data quality: single rules, the gate, gated publishing, and audits of the feeds."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_NOT_NULL_SQL = _report_sql(PARSED_FEED_SQL, "silver_asset")
 
 
-def check_event_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_event_time_range(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """How many lines of the file feed have a missing or implausible time."""
-    rule = quality.between("silver_time", F.col("event_ts"), *times.plausible_range(NOW), required=True)
+    rule = quality.between("silver_time", F.col("event_ts"), *times.plausible_range(now), required=True)
     return _check_feed(spark, data_dir, rule)
 
 
@@ -93,9 +95,9 @@ def expect_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPECT_COMPOUND_UNIQUE_SQL = _report_sql(PARSED_FEED_SQL, "expect_silver_unique")
 
 
-def expect_epoch_between(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_epoch_between(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """How many lines of the file feed have a readable time that, in whole seconds, is implausible."""
-    rule = quality.epoch_between("expect_silver_epoch", "event_ts", *times.plausible_range(NOW))
+    rule = quality.epoch_between("expect_silver_epoch", "event_ts", *times.plausible_range(now))
     return _check_feed(spark, data_dir, rule)
 
 
@@ -120,9 +122,9 @@ def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPECT_BETWEEN_SQL = _report_sql(STORED_KPIS_SQL, "expect_gold_availability")
 
 
-def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_silver(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The three direct checks on the file feed's silver."""
-    return quality.evaluate(Inputs(spark, data_dir).silver(), quality.silver_checks(NOW))
+    return quality.evaluate(Inputs(spark, data_dir).silver(), quality.silver_checks(now))
 
 
 VALIDATE_SILVER_SQL = _report_sql(SILVER_SQL, *_SILVER_CHECKS)
@@ -136,10 +138,10 @@ def validate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_GOLD_SQL = _report_sql(layers_sql.GOLD_SQL, *_GOLD_CHECKS)
 
 
-def run_expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_expectation_suite(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The built-in expectation suites: silver's on the file feed, and gold's on the stored KPIs."""
     data = Inputs(spark, data_dir)
-    on_silver = quality.evaluate(data.silver(), quality.silver_expectations(NOW))
+    on_silver = quality.evaluate(data.silver(), quality.silver_expectations(now))
     return on_silver.unionByName(quality.evaluate(data.stored_kpis(), quality.gold_expectations()))
 
 
@@ -205,30 +207,30 @@ RUN_DECLARED_RULES_SQL = f"""
         USING (rule_id)"""
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The quality job: all ten rules on the stored silver of both feeds and on the gold built from it."""
     stage = Stage(spark, data_dir)
     stage.prepare(stage.store_silver, stage.store_topic_silver)
     stage.store_gold()
-    verdicts = publishing.run_gate(spark, stage.silver, stage.gold, NOW)
+    verdicts = publishing.run_gate(spark, stage.silver, stage.gold, now)
     return small_table(spark, verdicts, quality.REPORT).drop("checked_rows")
 
 
 QUALITY_GATE_SQL = f"SELECT rule, violations, passed FROM ({_gate_sql(layers_sql.STACKED_SILVER_SQL)})"
 
 
-def _deploy(stage: Stage, quarantine: str | None = None) -> tuple[ServingTable, publishing.Outcome]:
+def _deploy(stage: Stage, now: datetime, quarantine: str | None = None) -> tuple[ServingTable, publishing.Outcome]:
     table = stage.serving_table()
     stage.prepare(
         stage.export_feed, stage.export_orders, stage.export_failures, lambda: table.replace(stage.data.stored_kpis())
     )
     deployment = publishing.Deployment(stage.feed, stage.orders, stage.failures, stage.silver, stage.gold, quarantine)
-    return table, publishing.publish(deployment, table, NOW)
+    return table, publishing.publish(deployment, table, now)
 
 
-def publish_if_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_if_valid(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The deploy job against a serving table that holds the archive: whether it published, and what the tables hold."""
-    table, outcome = _deploy(Stage(spark, data_dir))
+    table, outcome = _deploy(Stage(spark, data_dir), now)
     return table.read().agg(
         F.lit(outcome.published).alias("published"),
         F.lit(",".join(outcome.failed_rules)).alias("failed_rules"),
@@ -253,10 +255,10 @@ PUBLISH_IF_VALID_SQL = f"""
     FROM report"""
 
 
-def publish_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_after_quarantine(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The serving table after a deployment that first sets aside the readings that would block it."""
     stage = Stage(spark, data_dir)
-    table, _ = _deploy(stage, quarantine=stage.output)
+    table, _ = _deploy(stage, now, quarantine=stage.output)
     return table.read()
 
 

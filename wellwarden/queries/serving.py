@@ -85,18 +85,28 @@ FILTER_BY_ASSET_SQL = f"""
         ORDER BY sum(round_even(production_loss_bbl * 100, 0)) DESC, asset_id LIMIT 1)"""
 
 
-def filter_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored KPIs of one month."""
-    return reports.filter_by_date_range(Inputs(spark, data_dir).stored_kpis(), REPORT_START, REPORT_END)
+def filter_by_date_range(
+    spark: SparkSession, data_dir: str, *, start: date = REPORT_START, end: date = REPORT_END
+) -> DataFrame:
+    """The stored KPIs of a range of days."""
+    return reports.filter_by_date_range(Inputs(spark, data_dir).stored_kpis(), start, end)
 
 
 FILTER_BY_DATE_RANGE_SQL = f"""
     SELECT * FROM ({STORED_KPIS_SQL}) WHERE event_date BETWEEN '{REPORT_START}' AND '{REPORT_END}'"""
 
 
-def kpi_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of one month's stored KPIs, newest first."""
-    return reports.kpi_page(Inputs(spark, data_dir).stored_kpis(), start=REPORT_START, end=REPORT_END)
+def kpi_page(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    asset_id: str | None = None,
+    start: date | None = REPORT_START,
+    end: date | None = REPORT_END,
+    limit: int = reports.DEFAULT_PAGE_ROWS,
+) -> DataFrame:
+    """One page of stored KPIs, newest first, optionally of one asset and a range of days."""
+    return reports.kpi_page(Inputs(spark, data_dir).stored_kpis(), asset_id, start, end, limit)
 
 
 KPI_PAGE_SQL = f"""

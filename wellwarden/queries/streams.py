@@ -103,16 +103,17 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INGEST_SQL = TOPIC_SILVER_SQL
 
 
-def stream_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_topic(spark: SparkSession, data_dir: str, *, lull_at: datetime = STOPPED_AT) -> DataFrame:
     """Ingest as it runs in production: open-ended, picking up messages that are published after it started.
 
-    A folder stands in for the broker, and the job is stopped once it has caught up. Returns each asset's rows.
+    A folder stands in for the broker. Messages are published before and after a lull, and the job is stopped once
+    it has caught up. Returns each asset's rows.
     """
     stage = Stage(spark, data_dir)
     topic = sources.FolderSource(storage.make_session_folder(spark, stage.inbox)).read(spark)
     with StreamJob(spark, stage.checkpoints, every="200 milliseconds") as job:
         ingest.ingest(job, topic, stage.bronze, stage.silver)
-        for arrivals in stage.messages_around(STOPPED_AT):
+        for arrivals in stage.messages_around(lull_at):
             arrivals.write.mode("append").parquet(stage.inbox)
             job.catch_up()
         job.stop()
@@ -125,11 +126,11 @@ STREAM_LIVE_TOPIC_SQL = f"""
     FROM ({PARSED_TOPIC_SQL}) GROUP BY asset_id"""
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, *, stopped_at: datetime = STOPPED_AT) -> DataFrame:
     """Each asset's bronze and silver rows when ingest is stopped midway, and after it resumes from its checkpoints."""
     stage = Stage(spark, data_dir)
     bronze = layers.bronze(spark, stage.bronze)
-    before, after = stage.messages_around(STOPPED_AT)
+    before, after = stage.messages_around(stopped_at)
     _ingest(stage, sources.replay(before, stage.inbox, _BY_RECEIPT, batches=2), stage.checkpoints)
     # Reading lists the committed files, so these two keep showing the tables as they are now.
     first = {"bronze_first": bronze.read(), "silver_first": layers.read_silver(spark, stage.silver)}
@@ -143,21 +144,23 @@ STREAM_RESUME_SQL = f"""
     FROM (SELECT *, broker_ts < TIMESTAMP '2025-04-22' AS early FROM ({PARSED_TOPIC_SQL})) GROUP BY asset_id"""
 
 
-def stream_checkpoint_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ingest misses and repeats per asset when it is stopped, and started six hours later with new checkpoints."""
+def stream_checkpoint_reset(
+    spark: SparkSession, data_dir: str, *, stopped_at: datetime = STOPPED_AT, restarted_at: datetime = RESTARTED_AT
+) -> DataFrame:
+    """What ingest misses and repeats per asset when it is stopped, and started again later with new checkpoints."""
     stage = Stage(spark, data_dir)
-    before, after = stage.messages_around(STOPPED_AT)
+    before, after = stage.messages_around(stopped_at)
     first, backlog = stage.prepare(
         lambda: sources.replay(before, f"{stage.inbox}/before", _BY_RECEIPT, batches=2),
         lambda: sources.replay(after, f"{stage.inbox}/after", _BY_RECEIPT, batches=2),
     )
     _ingest(stage, first, f"{stage.checkpoints}/stale")
-    _ingest(stage, replace(backlog, since=RESTARTED_AT), f"{stage.checkpoints}/fresh")
+    _ingest(stage, replace(backlog, since=restarted_at), f"{stage.checkpoints}/fresh")
 
     silver = layers.read_silver(spark, stage.silver)
     return _rows_per_asset(
         bronze_rows=layers.bronze(spark, stage.bronze).read(),
-        missed_messages=messages.decode(after.where(F.col("broker_ts") < RESTARTED_AT), ["asset_id"]),
+        missed_messages=messages.decode(after.where(F.col("broker_ts") < restarted_at), ["asset_id"]),
         silver_rows=silver,
         repeated_keys=silver.groupBy(*schemas.READING_KEY).count().where(F.col("count") > 1),
     )

@@ -61,16 +61,18 @@ REFRESH_GOLD_INCREMENTAL_SQL = f"""
         FROM ({MERGE_FEEDS_INTO_SILVER_SQL}) GROUP BY ALL) USING (asset_id, event_date)"""
 
 
-def backfill_gold_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI history, archive and gold together, after eleven of its days are recomputed from both feeds."""
+def backfill_gold_range(
+    spark: SparkSession, data_dir: str, *, start: date = BACKFILL_FIRST, end: date = BACKFILL_LAST
+) -> DataFrame:
+    """The KPI history, archive and gold together, after a range of its days is recomputed from both feeds."""
     stage = Stage(spark, data_dir)
     data = stage.data
     history = layers.gold(spark, stage.gold)
     history.replace(data.stored_kpis().unionByName(data.gold()))
 
     merged = cleaning.merge_silver(data.silver(), data.topic_silver())
-    gold.backfill_gold(merged, data.orders(), data.failure_log(), stage.gold, BACKFILL_FIRST, BACKFILL_LAST)
-    in_range = F.col("event_date").between(BACKFILL_FIRST, BACKFILL_LAST)
+    gold.backfill_gold(merged, data.orders(), data.failure_log(), stage.gold, start, end)
+    in_range = F.col("event_date").between(start, end)
     return history.read().withColumn("backfilled", F.coalesce(in_range, F.lit(False)))
 
 

@@ -24,7 +24,9 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(name: str = "wellwarden", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. The master and sizing come from ``spark-submit`` or ``settings``."""
+    """The active session as it is, or a new one, whose master and sizing come from ``spark-submit`` or ``settings``."""
+    if active := SparkSession.getActiveSession():
+        return active
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

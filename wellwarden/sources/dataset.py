@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellwarden import schemas
+from wellwarden.sources import storage
 
 
 @dataclass(frozen=True)
@@ -48,4 +49,4 @@ class Dataset:
         return self._scan("quality_rules", schemas.QUALITY_RULES)
 
     def _scan(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(storage.require(self.spark, self.path(table), "table"))

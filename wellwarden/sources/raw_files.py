@@ -34,10 +34,18 @@ def write_telemetry(readings: DataFrame, path: str) -> None:
     readings.write.json(path)
 
 
-def read_work_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Typed work orders from CSV. A header that disagrees with the schema is an error, not a silent mix-up."""
+def read_untyped_work_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Work orders from CSV, as written. A header that disagrees with the schema is an error, not a silent mix-up.
+
+    In a file whose lines end in CR LF, Spark reads that same break inside a value as LF.
+    """
     reader = spark.read.schema(schemas.WORK_ORDERS).options(multiLine=True, enforceSchema=False, **_CSV_DIALECT)
-    return cleaning.type_work_orders(reader.csv(storage.require(spark, path, "work orders")))
+    return reader.csv(storage.require(spark, path, "work orders"))
+
+
+def read_work_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Typed work orders from CSV."""
+    return cleaning.type_work_orders(read_untyped_work_orders(spark, path))
 
 
 def write_work_orders(orders: DataFrame, path: str) -> None:
@@ -46,10 +54,18 @@ def write_work_orders(orders: DataFrame, path: str) -> None:
     writer.options(quoteAll=True, maxRecordsPerFile=_ORDERS_PER_FILE, **_CSV_DIALECT).csv(path)
 
 
-def read_failures(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
-    """Typed failures from files that each hold one JSON array, or from JSON Lines, which can be split."""
-    reader = spark.read.schema(schemas.FAILURES).option("multiLine", not json_lines)
-    return cleaning.type_failures(reader.json(storage.require(spark, path, "failure log")))
+def read_untyped_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Failures as logged, from files that each hold one JSON array.
+
+    A path or pattern that ends in ``.jsonl`` is read as JSON Lines instead, which many tasks can share.
+    """
+    reader = spark.read.schema(schemas.FAILURES).option("multiLine", not path.endswith(".jsonl"))
+    return reader.json(storage.require(spark, path, "failure log"))
+
+
+def read_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Typed failures from the failure log."""
+    return cleaning.type_failures(read_untyped_failures(spark, path))
 
 
 def stream_failures(spark: SparkSession, path: str) -> DataFrame:
