@@ -15,7 +15,7 @@ from wellwarden.plans import bronze, gold, publishing, silver
 from wellwarden.queries import upkeep
 from wellwarden.sources import layers
 from wellwarden.sources.serving import CatalogTable
-from wellwarden.sources.tables import PartitionedTable
+from wellwarden.sources.tables import TimeSortedTable
 
 NOW = at("28")
 
@@ -82,7 +82,7 @@ def test_a_refresh_changes_only_the_asset_days_that_gain_a_reading(spark, lake,
 
 
 def test_a_refresh_stopped_between_gold_and_silver_can_be_rerun(spark, lake, arrivals, downtime, monkeypatch):
-    stop_once(monkeypatch, PartitionedTable, "append")
+    stop_once(monkeypatch, TimeSortedTable, "append")
     with pytest.raises(Stopped):
         gold.refresh_gold(arrivals, *downtime, *lake)
     gold.refresh_gold(arrivals, *downtime, *lake)

@@ -50,7 +50,12 @@ def test_filters_on_stored_layers_skip_other_days(spark, awkward):
     page = plan_of(reports.kpi_page(stage.store_gold().read(), "HOT", start=day))
     assert re.search(r"PartitionFilters: .*>= 2025-04-21", page) and "EqualTo(asset_id,HOT)" in page
     readings = plan_of(layers.read_dated_silver(spark, stage.silver).where(F.col("event_date") == day))
-    assert re.search(r"PartitionFilters: .*= 2025-04-21", readings)
+    assert "EqualTo(event_date,2025-04-21)" in readings
+
+
+def test_silver_is_in_time_order_without_a_sort_of_its_own(spark, fleet):
+    stored = layers.as_batch_silver(Inputs(spark, fleet).silver())
+    assert operators_of(stored.sortWithinPartitions("event_ts")) == operators_of(stored)
 
 
 def test_filters_do_not_make_spark_parse_again(spark, fleet):

@@ -1,7 +1,7 @@
 """Stored tables: what a write leaves alone, and what is left after one is cut short."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -69,6 +69,19 @@ def test_a_day_that_was_lost_in_mid_overwrite_comes_back(spark, days, monkeypatc
     assert_rows(days.read(), [(MONDAY, "P", 11), *STORED[1:]])
 
 
+@pytest.mark.parametrize("asked", [[], [None], [7], [3, 4, 5, 90, None], range(0, 100, 2)])
+def test_reading_around_some_days_misses_none_of_them(spark, tmp_path, asked):
+    def dated(numbers):
+        readings = [(str(number), None if number is None else at("01") + timedelta(number)) for number in numbers]
+        return layers.as_batch_silver(table(spark, schemas.SILVER, readings))
+
+    stored = layers.batch_silver(spark, str(tmp_path))
+    stored.replace(dated([None, *range(120)]))
+    found = {row.asset_id for row in stored.read_around(dated(asked)).collect()}
+    in_between = range(99) if len(asked) > 16 else []
+    assert set(map(str, asked)) <= found <= set(map(str, [*asked, *in_between]))
+
+
 def test_appends_count_once_and_only_when_committed(spark, tmp_path):
     appends = AppendTable(spark, str(tmp_path / "appends"), COUNTS)
     assert not appends.exists()

@@ -50,12 +50,12 @@ def refresh_gold(
     silver, gold = layers.batch_silver(spark, silver_path), layers.gold(spark, gold_path)
     gold.recover()
     unseen = materialize(unseen_readings(readings, silver_path))
-    days = silver.partitions_of(cleaning.keyed(unseen))
+    touched = materialize(cleaning.keyed(unseen).select(schemas.KPI_KEY).distinct())
 
-    touched = unseen.select(schemas.KPI_KEY).distinct()
-    telemetry = kpis.telemetry_daily(silver.read_partitions(days).unionByName(unseen))
+    telemetry = kpis.telemetry_daily(silver.read_around(touched).unionByName(unseen))
     recomputed = kpis.kpis_of_days(telemetry.join(touched, schemas.KPI_KEY, "left_semi"), orders, failures)
-    had_row = gold.read_partitions(days).select(*schemas.KPI_KEY, F.lit("updated").alias("change")).distinct()
+    stored = gold.read_partitions(gold.partitions_of(touched))
+    had_row = stored.select(*schemas.KPI_KEY, F.lit("updated").alias("change")).distinct()
     changes = materialize(recomputed.join(had_row, schemas.KPI_KEY, "left").fillna({"change": "inserted"}))
 
     gold.upsert(changes.drop("change"), schemas.KPI_KEY)

@@ -43,11 +43,10 @@ def rebuild_from_bronze(spark: SparkSession, bronze_path: str, silver_path: str)
 def unseen_readings(readings: DataFrame, silver_path: str) -> DataFrame:
     """The topic's cleaned readings whose key batch silver lacks, ready to be appended to it.
 
-    Only the stored keys of the days they fall on are read.
+    Only the stored keys around the days they fall on are read.
     """
-    table = layers.batch_silver(readings.sparkSession, silver_path)
     offered = materialize(layers.as_batch_silver(readings, layers.TOPIC_FEED))
-    stored = table.read_partitions(table.partitions_of(offered))
+    stored = layers.batch_silver(readings.sparkSession, silver_path).read_around(offered)
     same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in ("event_ts", "asset_id")]
     return offered.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 

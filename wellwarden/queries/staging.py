@@ -1,21 +1,26 @@
 """A scratch lake for one run of a query, into which a dataset is laid out the way the jobs expect to find it."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden.plans import gold, silver
 from wellwarden.queries.inputs import Inputs
-from wellwarden.session import side_by_side
-from wellwarden.sources import layers, raw_files, serving
+from wellwarden.session import side_by_side, stream_partitions
+from wellwarden.sources import layers, raw_files, serving, storage
 from wellwarden.sources.scratch import scratch_folder
 from wellwarden.sources.tables import PartitionedTable
 from wellwarden.streaming import sources
 from wellwarden.streaming.job import StreamJob
 
+# Every partition of a stream costs several files per batch, which fewer bytes of messages than this do not repay.
+_MIN_PARTITION_BYTES = 2**20
+
 
 class Stage:
     """The paths of a new, empty lake, and the steps that fill parts of it from ``data``, row for row."""
@@ -32,7 +37,6 @@ class Stage:
         self.silver = f"{self.root}/silver"
         self.gold = f"{self.root}/gold"
         self.output = f"{self.root}/output"
-        self.checkpoints = f"{self.root}/checkpoints"
 
     def prepare(self, *steps: Callable[[], object]) -> list:
         """Run independent steps at once, and return their results."""
@@ -65,18 +69,27 @@ class Stage:
 
     def topic(self, order: Sequence[str] = ("message_seq",)) -> DataFrame:
         """All messages, as a stream that delivers them in several batches."""
-        return sources.replay(self.data.messages(), self.inbox, order).read(self.spark)
+        return self.replay(self.data.messages(), self.inbox, order).read(self.spark)
+
+    def replay(self, rows: DataFrame, path: str, order: Sequence[str], batches: int = 3) -> sources.FolderSource:
+        """Rows added to a folder, as a source that delivers them in several batches."""
+        return sources.replay(rows, path, order, batches, files_per_batch=self._stream_partitions)
 
     def messages_around(self, moment: datetime) -> tuple[DataFrame, DataFrame]:
         """The messages received before a moment, and the rest."""
         earlier = F.col("broker_ts") < moment
         return self.data.messages().where(earlier), self.data.messages().where(~earlier)
 
-    def job(self) -> StreamJob:
-        """A streaming job that reads what is available and ends."""
-        return StreamJob(self.spark, self.checkpoints)
+    def job(self, checkpoints: str = "checkpoints", every: str | None = None) -> StreamJob:
+        """A streaming job with its checkpoints under that name. By default it reads what is available and ends."""
+        return StreamJob(self.spark, f"{self.root}/{checkpoints}", every, self._stream_partitions)
 
     def serving_table(self) -> serving.CatalogTable:
         """A serving table that does not exist yet, under a name no other run has."""
         name = f"{serving.DEFAULT_TABLE}_{uuid.uuid4().hex}"
         return serving.CatalogTable(self.spark, name, f"{self.root}/serving/{name}")
+
+    @cached_property
+    def _stream_partitions(self) -> int:
+        size = storage.size_in_bytes(self.spark, self.data.path("telemetry_messages"))
+        return min(stream_partitions(self.spark), 1 + math.ceil(size / _MIN_PARTITION_BYTES))

@@ -15,7 +15,6 @@ from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers, storage
 from wellwarden.sources.tables import AppendTable, PartitionedTable
 from wellwarden.streaming import dedupe, events, ingest, live_tables, sources
-from wellwarden.streaming.job import StreamJob
 
 STOPPED_AT = datetime(2025, 4, 22, tzinfo=UTC)
 RESTARTED_AT = datetime(2025, 4, 22, 6, tzinfo=UTC)
@@ -35,7 +34,7 @@ def _rows_of(table: PartitionedTable) -> DataFrame:
 
 
 def _ingest(stage: Stage, source: sources.FolderSource, checkpoints: str) -> None:
-    with StreamJob(stage.spark, checkpoints) as job:
+    with stage.job(checkpoints) as job:
         ingest.ingest(job, source.read(stage.spark), stage.bronze, stage.silver)
 
 
@@ -111,7 +110,7 @@ def stream_live_topic(spark: SparkSession, data_dir: str, *, lull_at: datetime =
     """
     stage = Stage(spark, data_dir)
     topic = sources.FolderSource(storage.make_session_folder(spark, stage.inbox)).read(spark)
-    with StreamJob(spark, stage.checkpoints, every="200 milliseconds") as job:
+    with stage.job(every="200 milliseconds") as job:
         ingest.ingest(job, topic, stage.bronze, stage.silver)
         for arrivals in stage.messages_around(lull_at):
             arrivals.write.mode("append").parquet(stage.inbox)
@@ -131,10 +130,10 @@ def stream_resume(spark: SparkSession, data_dir: str, *, stopped_at: datetime =
     stage = Stage(spark, data_dir)
     bronze = layers.bronze(spark, stage.bronze)
     before, after = stage.messages_around(stopped_at)
-    _ingest(stage, sources.replay(before, stage.inbox, _BY_RECEIPT, batches=2), stage.checkpoints)
+    _ingest(stage, stage.replay(before, stage.inbox, _BY_RECEIPT, batches=2), "checkpoints")
     # Reading lists the committed files, so these two keep showing the tables as they are now.
     first = {"bronze_first": bronze.read(), "silver_first": layers.read_silver(spark, stage.silver)}
-    _ingest(stage, sources.replay(after, stage.inbox, _BY_RECEIPT, batches=2), stage.checkpoints)
+    _ingest(stage, stage.replay(after, stage.inbox, _BY_RECEIPT, batches=2), "checkpoints")
     return _rows_per_asset(**first, bronze_rows=bronze.read(), silver_rows=layers.read_silver(spark, stage.silver))
 
 
@@ -151,11 +150,11 @@ def stream_checkpoint_reset(
     stage = Stage(spark, data_dir)
     before, after = stage.messages_around(stopped_at)
     first, backlog = stage.prepare(
-        lambda: sources.replay(before, f"{stage.inbox}/before", _BY_RECEIPT, batches=2),
-        lambda: sources.replay(after, f"{stage.inbox}/after", _BY_RECEIPT, batches=2),
+        lambda: stage.replay(before, f"{stage.inbox}/before", _BY_RECEIPT, batches=2),
+        lambda: stage.replay(after, f"{stage.inbox}/after", _BY_RECEIPT, batches=2),
     )
-    _ingest(stage, first, f"{stage.checkpoints}/stale")
-    _ingest(stage, replace(backlog, since=restarted_at), f"{stage.checkpoints}/fresh")
+    _ingest(stage, first, "stale_checkpoints")
+    _ingest(stage, replace(backlog, since=restarted_at), "fresh_checkpoints")
 
     silver = layers.read_silver(spark, stage.silver)
     return _rows_per_asset(
@@ -301,7 +300,7 @@ def stream_failure_confirmation(spark: SparkSession, data_dir: str) -> DataFrame
     """Each failure of the streamed log, with the DOWN readings of the next two hours that confirm it."""
     stage = Stage(spark, data_dir)
     topic, log = stage.prepare(
-        stage.topic, lambda: sources.replay(stage.data.raw_failures(), stage.failures, ["failure_ts"]).read(spark)
+        stage.topic, lambda: stage.replay(stage.data.raw_failures(), stage.failures, ["failure_ts"]).read(spark)
     )
     with stage.job() as job:
         table = events.failure_confirmation(job, topic, cleaning.type_failures(log), stage.output)

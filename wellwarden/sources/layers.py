@@ -2,7 +2,7 @@
 
 Silver has two sub-folders, so that rebuilding one feed never touches the other:
 
-    <silver>/batch/event_date=.../   cleaned readings of the file feed
+    <silver>/batch/                  cleaned readings of the file feed
     <silver>/stream/<run>-<batch>/   cleaned readings of the topic
 
 Parquet files that another tool put directly into the silver folder are read along with them, and never written to.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wellwarden import schemas
 from wellwarden.operators import cleaning, reports
 from wellwarden.sources import storage
-from wellwarden.sources.tables import AppendTable, PartitionedTable
+from wellwarden.sources.tables import AppendTable, PartitionedTable, TimeSortedTable
 
 FILE_FEED = "file"
 TOPIC_FEED = "topic"
@@ -27,9 +27,9 @@ def bronze(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schemas.BRONZE)
 
 
-def batch_silver(spark: SparkSession, silver_path: str) -> PartitionedTable:
-    """Cleaned readings by day, each marked with the feed it came from."""
-    return PartitionedTable(spark, f"{silver_path}/batch", _STORED_SILVER)
+def batch_silver(spark: SparkSession, silver_path: str) -> TimeSortedTable:
+    """Cleaned readings, each marked with its day and the feed it came from."""
+    return TimeSortedTable(spark, f"{silver_path}/batch", _STORED_SILVER)
 
 
 def as_batch_silver(readings: DataFrame, feed: str = FILE_FEED) -> DataFrame:
@@ -48,7 +48,7 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def read_dated_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """``read_silver`` with ``event_date``, a filter on which skips the other days' folders of batch silver."""
+    """``read_silver`` with ``event_date``, a filter on which reaches the files of batch silver."""
     parts = _silver_parts(spark, silver_path)
     dated = [part if "event_date" in part.columns else cleaning.with_event_date(part) for part in parts]
     return cleaning.union_silver(*dated).drop("source")

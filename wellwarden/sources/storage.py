@@ -36,6 +36,11 @@ def overlap(spark: SparkSession, *paths: str) -> bool:
     return any(inner.startswith(outer) for outer, inner in pairwise(folders))
 
 
+def is_on_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in the machine's own file system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files under a path."""
     system, location = _locate(spark, path)

@@ -1,10 +1,13 @@
-"""The two ways tables are kept as plain Parquet: by partition, and as a series of committed appends."""
+"""The ways tables are kept as plain Parquet: sorted by time, by partition, and as a series of committed appends."""
 
 import json
+import operator
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,58 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # Readers here rely on the ``_SUCCESS`` file, which some clusters switch off by default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Beyond this many ranges of days, a filter grows faster than the reading it saves.
+_MAX_DAY_RANGES = 16
+
+
+@dataclass(frozen=True)
+class TimeSortedTable:
+    """A Parquet folder of rows with ``event_ts`` and ``event_date``, in which each file is sorted by time.
+
+    Deduplication leaves its rows in that order, so storing them costs no second shuffle, as a folder per day would.
+    A filter on the day still skips most of the table, through the statistics of row groups and pages.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def exists(self) -> bool:
+        """Whether anything was written here. A written table may still have no rows."""
+        return storage.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        if not self.exists():
+            raise FileNotFoundError(f"no Parquet table at {self.path}")
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` fall on, and perhaps of some days in between."""
+        if not self.exists():
+            return small_table(self.spark, [], self.schema)
+        days = {row[0] for row in rows.select("event_date").distinct().collect()}
+        ranges = [F.col("event_date").between(*bounds) for bounds in _covering_ranges(sorted(days - {None}))]
+        return self.read().where(reduce(operator.or_, ranges, F.isnull("event_date") & (None in days)))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table."""
+        self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the stored files as they are."""
+        self._write(rows, "append")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        in_order = rows.select(self.schema.names).sortWithinPartitions("event_ts")
+        in_order.write.mode(mode).options(**_MARK_SUCCESS).parquet(self.path)
+
+
+def _covering_ranges(days: list[date]) -> Iterable[tuple[date, date]]:
+    """A few inclusive ranges that hold all of the sorted days, split at the widest gaps between them."""
+    gaps = sorted(pairwise(days), key=lambda gap: gap[1] - gap[0], reverse=True)[: _MAX_DAY_RANGES - 1]
+    return batched(sorted(chain(days[:1], *gaps, days[-1:])), 2)
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -63,11 +118,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files as they are."""
-        self._write(rows, "append")
+        self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, replaced: Iterable[str] = (), change_id: str | None = None) -> None:
         """Overwrite the partitions that have rows, and empty any other in ``replaced``.
@@ -89,7 +140,7 @@ class PartitionedTable:
         plan = json.loads(storage.read_note(self.spark, self._change("planned")) or "{}")
         if plan and plan["change_id"] != storage.read_note(self.spark, self._change("applied")):
             staged = self._staged()
-            self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+            self._overwrite(staged, "dynamic")
             for name in plan["emptied"]:
                 staged.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(name))
             storage.write_note(self.spark, f"{self.path}/_SUCCESS", "")
@@ -117,12 +168,12 @@ class PartitionedTable:
         """Insert the rows, replacing stored ones with the same non-null keys, which must fix the partition."""
         self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
-        writer = balanced.write.mode(mode).options(**_MARK_SUCCESS, **options).partitionBy(self.partition)
+        writer = balanced.write.mode("overwrite").options(partitionOverwriteMode=scope, **_MARK_SUCCESS)
         with overriding(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer.parquet(self.path)
+            writer.partitionBy(self.partition).parquet(self.path)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"

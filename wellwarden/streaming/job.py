@@ -20,6 +20,15 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a local disk, the default checkpoint manager starts several shell commands per file, and Hadoop already keeps a
+# checksum of each.
+_ON_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 0.2
 
 
@@ -27,16 +36,20 @@ class StreamJob:
     """A context in which streams are started; leaving it waits for them, and never leaves one running.
 
     With ``every``, such as ``"30 seconds"``, the job follows its source until one of its writes ends or fails.
-    Without, it reads what is available and ends. Each write has its own folder under ``checkpoints``.
+    Without, it reads what is available and ends. Each write has its own folder under ``checkpoints``, and splits its
+    state into ``partitions``, which Spark fixes when the checkpoint is first made.
 
     Appended output goes under the id of its checkpoint. Batches are numbered from zero again after a checkpoint is
     lost, and in one shared place the new ones would be skipped as written already, or overwrite the old.
     """
 
-    def __init__(self, spark: SparkSession, checkpoints: str, every: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, checkpoints: str, every: str | None = None, partitions: int | None = None
+    ) -> None:
         self.spark = spark
         self.checkpoints = checkpoints
         self.every = every
+        self.partitions = partitions or stream_partitions(spark)
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
@@ -96,8 +109,9 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
-        with overriding(self.spark, {**settings, "spark.sql.shuffle.partitions": str(stream_partitions(self.spark))}):
+        defaults = _STREAM_DEFAULTS | (_ON_DISK_DEFAULTS if storage.is_on_disk(self.spark, self.checkpoints) else {})
+        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
+        with overriding(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.partitions)}):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}"))
 
     def _wait(self) -> None:

@@ -77,7 +77,9 @@ class FolderSource:
         return stream if self.since is None else stream.where(F.col("broker_ts") >= self.since)
 
 
-def replay(rows: DataFrame, path: str, order: Sequence[str], batches: int = 3) -> FolderSource:
+def replay(
+    rows: DataFrame, path: str, order: Sequence[str], batches: int = 3, files_per_batch: int | None = None
+) -> FolderSource:
     """Add stored rows to a folder, as a source that delivers them in ``order`` over several batches.
 
     The rows are cut into ranges, one file each, and the files are dated in sequence after those already there.
@@ -85,9 +87,8 @@ def replay(rows: DataFrame, path: str, order: Sequence[str], batches: int = 3) -
     spark = rows.sparkSession
     pattern = f"{path}/part-*.parquet"
     earlier = storage.modified_millis(spark, pattern)
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        batches * stream_partitions(spark), *order, "_origin"
-    )
+    files = batches * (files_per_batch or stream_partitions(spark))
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
     ranges.drop("_origin").write.mode("append").parquet(path)
 
     added = [file for file in storage.glob(spark, pattern) if file not in earlier]
