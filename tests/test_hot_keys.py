@@ -78,3 +78,14 @@ def test_one_trip_of_a_large_fleet_links_only_those_that_also_failed_together_on
     again = [("1", at("22")), ("2", at("22") + timedelta(seconds=2)), ("3", at("22") + timedelta(seconds=4.000001))]
     groups = common_cause.common_cause_groups(table(spark, FAILURES, again).union(trip))
     assert_rows(groups, [("1", "1", 2, 1), ("2", "1", 2, 1)])
+
+
+def test_a_large_site_that_trips_twice_is_grouped_without_listing_its_billion_links(spark):
+    trips = [at("21 10:00"), at("22 10:00")]
+    site = spark.range(50_000).select(F.col("id").cast("string").alias("asset_id"), F.explode(F.lit(trips)))
+    delays = {"next door": 2, "down the line": 4}
+    others = [(asset, trip + timedelta(seconds=delay)) for asset, delay in delays.items() for trip in trips]
+    others += [(asset, at("23")) for asset in ("once at midnight", "its twin")]
+    groups = common_cause.common_cause_groups(table(spark, FAILURES, others).union(site))
+    expected = [("0", 50_002, 50_000, 50_000), ("0", 50_002, 50_001, 1), ("0", 50_002, 1, 1)]
+    assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)

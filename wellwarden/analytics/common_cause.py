@@ -1,10 +1,12 @@
 """Assets that keep failing together, which points to a shared cause such as one power supply.
 
-The links are pairs of assets, so some pairs must be formed. Three things keep them few and spread out:
+The links are pairs of assets, so some pairs must be formed. Four things keep them few and spread out:
 
 * An asset has one row per moment, a period as long as the tolerance, however many alarms it raises in it.
 * A link needs two days, so each asset searches for partners on all days but its most crowded one. One trip of
   the whole fleet therefore forms no pairs; that day is only checked for pairs already found on another.
+* Twins, assets whose shared failures fall on the very same instants, are one node. A site that logs the same trips
+  for all its assets therefore forms no pairs among them.
 * A crowded moment is searched by many tasks.
 """
 
@@ -12,29 +14,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellwarden.functions import times
+from wellwarden.functions.columns import record
+from wellwarden.functions.numbers import or_zero
 from wellwarden.operators.components import connected_components
 from wellwarden.operators.hot_keys import join_per_key
 from wellwarden.sources.scratch import materialize
 
 _SEARCHERS_PER_TASK = 256
+_BOTH_WAYS = [("low", "high"), ("high", "low")]
 
 
 def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
-    """Each linked asset with its group's lowest id and size, and its own number of ``links``."""
-    links = materialize(linked_assets(failures, tolerance_seconds))
-    ends = links.select(F.explode(F.array("low", "high")).alias("node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
-    members = connected_components(links)
-    sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
-    grouped = join_per_key(members, sizes, "root").join(degrees, "node")
-    return grouped.select(F.col("node").alias("asset_id"), F.col("root").alias("group_id"), "group_size", "links")
-
-
-def linked_assets(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
-    """The pairs (``low``, ``high``) that failed within the tolerance of each other on two or more UTC days."""
+    """Each linked asset with its group's lowest id and size, and its own number of ``links``.
+
+    Two assets are linked if they failed within the tolerance of each other on two or more UTC days.
+    """
     if times.DAY % tolerance_seconds:
         raise ValueError("the tolerance must divide a day")
-    present = materialize(_with_crowded_day(_shared_moments(failures, tolerance_seconds)))
+    present = materialize(_with_asset_summary(_shared_moments(failures, tolerance_seconds)))
+    assets = present.select("asset_id", "history", "recurs").distinct()
+    alike = assets.groupBy("history", "recurs")
+    nodes = materialize(alike.agg(F.min("asset_id").alias("node"), F.count("*").alias("twins")))
+    first_twins = nodes.select(F.col("node").alias("asset_id"), "twins")
+    links = materialize(_links(join_per_key(present, first_twins, "asset_id"), tolerance_seconds))
+
+    roots = connected_components(links.select(F.col("low.asset_id").alias("low"), F.col("high.asset_id").alias("high")))
+    members = _with_degree(nodes, links).join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    sizes = members.groupBy("group_id").agg(F.sum("twins").alias("group_size"))
+    grouped = join_per_key(assets, join_per_key(members, sizes, "group_id"), "history")
+    return grouped.select("asset_id", "group_id", "group_size", "links")
+
+
+def _with_degree(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes whose assets have ``links``: to all twins of each partner, and to their own if they recur."""
+    ends = [record(node=F.col(f"{one}.asset_id"), partners=F.col(f"{other}.twins")) for one, other in _BOTH_WAYS]
+    outside = links.select(F.inline(F.array(*ends))).groupBy("node").agg(F.sum("partners").alias("partners"))
+    degree = or_zero("partners") + F.when(F.col("recurs"), F.col("twins") - 1).otherwise(0)
+    return nodes.join(outside, "node", "left").withColumn("links", degree).where(F.col("links") > 0)
+
+
+def _links(present: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The linked pairs ``low`` and ``high``, each a struct with its ``asset_id`` and its number of ``twins``."""
 
     def coincide() -> Column:
         def follows(one: str, other: str) -> Column:
@@ -42,7 +62,8 @@ def linked_assets(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
 
         return (F.col("a.asset_id") != F.col("b.asset_id")) & (follows("a", "b") | follows("b", "a"))
 
-    members = [F.struct(f"{side}.crowded_moments", f"{side}.asset_id", f"{side}.crowded_day") for side in "ab"]
+    traits = ["crowded_moments", "asset_id", "crowded_day", "twins"]
+    members = [F.struct(*(f"{side}.{name}" for name in traits)) for side in "ab"]
     task = F.pmod(F.xxhash64("asset_id"), F.ceil(F.col("crowd") / _SEARCHERS_PER_TASK))
     searchers = present.where(F.col("day") != F.col("crowded_day")).withColumn("task", task)
     searched = searchers.groupBy("moment").agg(F.collect_set("task").alias("tasks"))
@@ -63,7 +84,7 @@ def linked_assets(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
         .join(skipped.alias("b"), busier_then)
         .where(coincide())
     )
-    ends = ["quieter.asset_id", "busier.asset_id"]
+    ends = [F.struct(f"{end}.asset_id", f"{end}.twins") for end in ("quieter", "busier")]
     pair = [F.least(*ends).alias("low"), F.greatest(*ends).alias("high")]
     return found.where("linked").select(pair).unionByName(confirmed.select(pair).distinct())
 
@@ -82,16 +103,28 @@ def _shared_moments(failures: DataFrame, seconds: int) -> DataFrame:
     return join_per_key(present, shared, "moment").withColumn("day", F.floor(F.col("moment") * seconds / times.DAY))
 
 
-def _with_crowded_day(present: DataFrame) -> DataFrame:
-    """Add each asset's most crowded day and its number of moments then. Drop assets seen on one day only."""
-    days = present.groupBy("asset_id", "day").agg(F.sum("crowd").alias("crowd"), F.count("*").alias("moments"))
+def _with_asset_summary(present: DataFrame) -> DataFrame:
+    """Add what is known of each row's asset, and drop the assets seen on one day only.
+
+    That is its most crowded day and its number of moments then, whether its own failures recur on another day, and
+    its ``history``: a 128-bit digest of all its rows, which twins have in common.
+    """
+    digests = {name: F.xxhash64(F.lit(name), "moment", "first_ts", "last_own_ts") for name in ("upper", "lower")}
+    days = present.groupBy("asset_id", "day").agg(
+        F.sum("crowd").alias("crowd"),
+        F.count("*").alias("moments"),
+        F.max("last_own_ts").alias("last_own_ts"),
+        *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
+    )
     calendar = Window.partitionBy("asset_id")
     top = F.max(F.struct("crowd", "day", "moments")).over(calendar)
-    ranked = days.select(
+    summaries = days.select(
         "asset_id",
         "day",
         top["day"].alias("crowded_day"),
         top["moments"].alias("crowded_moments"),
+        (F.count("last_own_ts").over(calendar) > 1).alias("recurs"),
+        record(**{name: F.bit_xor(name).over(calendar) for name in digests}).alias("history"),
         F.count("*").over(calendar).alias("days"),
     )
-    return present.join(ranked.where(F.col("days") > 1).drop("days"), ["asset_id", "day"])
+    return present.join(summaries.where(F.col("days") > 1).drop("days"), ["asset_id", "day"])

@@ -77,7 +77,8 @@ def weekly_worst_assets(kpis: DataFrame, assets: int = 10) -> DataFrame:
     lines = ranking.numbered(weekly, [F.asc("week_start"), F.desc("loss_bbl"), F.asc("asset_id")])
     first_lines = lines.groupBy("week_start").agg(F.min("position").alias("first_line"))
     place = (F.col("position") - F.col("first_line") + 1).cast("int")
-    places = lines.join(first_lines, "week_start").withColumn("position", place)
+    # One row per week, which the calendar bounds.
+    places = lines.join(F.broadcast(first_lines), "week_start").withColumn("position", place)
     week_before = places.select(
         F.date_add("week_start", 7).alias("week_start"), "asset_id", F.col("position").alias("previous_position")
     )

@@ -1,11 +1,12 @@
 """Positions in a total order, without sending the table through one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellwarden.functions.numbers import or_zero
+from wellwarden.session import small_table
 from wellwarden.sources.scratch import materialize
 
 
@@ -27,20 +28,20 @@ def numbered(rows: DataFrame, order: Sequence[Column], cumulative: Mapping[str,
     places = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = materialize(ordered.withColumns(places))
 
-    sums = [F.sum(column).alias(name) for name, column in cumulative.items()]
-    totals = placed.groupBy("_block").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"), *sums)
-    blocks = {row["_block"]: row for row in totals.collect()}
-
-    def per_block(name: str) -> list:
-        return [blocks[index][name] or 0 if index in blocks else 0 for index in range(max(blocks, default=0) + 1)]
-
-    def own(values: list) -> Column:
-        return F.lit(values)[F.col("_block")]
-
-    def before(name: str) -> Column:
-        return own(list(accumulate(per_block(name), initial=0)))
+    sums = [or_zero(F.sum(column)).alias(name) for name, column in cumulative.items()]
+    totals = placed.groupBy("_block").agg(F.min("_id").alias("_first"), F.count("*").alias("position"), *sums)
+    located = placed.join(F.broadcast(_totals_before(totals)), "_block")
 
     so_far = Window.partitionBy("_block").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = [(before(name) + F.sum(column).over(so_far)).alias(name) for name, column in cumulative.items()]
-    position = F.col("_id") - own(per_block("_first")) + before("_rows") + 1
-    return placed.select(position.alias("position"), *rows.columns, *running)
+    running = [(F.col(name) + F.sum(column).over(so_far)).alias(name) for name, column in cumulative.items()]
+    position = F.col("position") + F.col("_id") - F.col("_first") + 1
+    return located.select(position.alias("position"), *rows.columns, *running)
+
+
+def _totals_before(totals: DataFrame) -> DataFrame:
+    """Rows of a block, its first id and its totals, with each total replaced by that of all earlier blocks."""
+    offsets, earlier = [], [0] * (len(totals.columns) - 2)
+    for block, first_id, *own in sorted(totals.collect()):
+        offsets.append((block, first_id, *earlier))
+        earlier = [before + added for before, added in zip(earlier, own)]
+    return small_table(totals.sparkSession, offsets, totals.schema)

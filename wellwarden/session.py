@@ -48,10 +48,14 @@ def stream_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings inside the block, and put the earlier ones back afterwards.
+
+    Other threads see them meanwhile. A setting that one of those has already applied is left for it to put back.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    earlier = {name: value for name, value in current.items() if value != settings[name]}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -5,14 +5,14 @@ import operator
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellwarden.functions import times
 from wellwarden.session import overriding, small_table
 from wellwarden.sources import storage
 
@@ -52,11 +52,7 @@ class TimeSortedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall on, and perhaps of some days in between."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        days = {row[0] for row in rows.select("event_date").distinct().collect()}
-        ranges = [F.col("event_date").between(*bounds) for bounds in _covering_ranges(sorted(days - {None}))]
-        return self.read().where(reduce(operator.or_, ranges, F.isnull("event_date") & (None in days)))
+        return self.read().where(around_days_of(rows)) if self.exists() else small_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -71,10 +67,17 @@ class TimeSortedTable:
         in_order.write.mode(mode).options(**_MARK_SUCCESS).parquet(self.path)
 
 
-def _covering_ranges(days: list[date]) -> Iterable[tuple[date, date]]:
-    """A few inclusive ranges that hold all of the sorted days, split at the widest gaps between them."""
+def around_days_of(rows: DataFrame) -> Column:
+    """A filter that passes every ``event_date`` of the rows, as a few ranges that Parquet can check cheaply.
+
+    The ranges leave out the widest gaps between the days. Days in narrower gaps pass as well.
+    """
+    found = {row[0] for row in rows.select(F.unix_date("event_date")).distinct().collect()}
+    days = sorted(found - {None})
     gaps = sorted(pairwise(days), key=lambda gap: gap[1] - gap[0], reverse=True)[: _MAX_DAY_RANGES - 1]
-    return batched(sorted(chain(days[:1], *gaps, days[-1:])), 2)
+    bounds = [times.day_of_number(F.lit(day)) for day in sorted(chain(days[:1], *gaps, days[-1:]))]
+    ranges = [F.col("event_date").between(first, last) for first, last in batched(bounds, 2)]
+    return reduce(operator.or_, ranges, F.isnull("event_date") & (None in found))
 
 
 @dataclass(frozen=True)

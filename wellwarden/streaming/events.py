@@ -8,6 +8,7 @@ from wellwarden.analytics import failures, outages
 from wellwarden.functions import times
 from wellwarden.operators import cleaning, timeline
 from wellwarden.schemas import COUNT, DAY, FLAG, INSTANT, NUMBER, TEXT, schema_of
+from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import AppendTable, PartitionedTable
 from wellwarden.streaming import dedupe
 from wellwarden.streaming.job import StreamJob
@@ -74,11 +75,16 @@ def _down_instants(topic: DataFrame) -> DataFrame:
 
 
 def unexplained_down(job: StreamJob, topic: DataFrame, orders: DataFrame, path: str) -> AppendTable:
-    """Append an alert for each DOWN reading that no work order covers, once, however late it arrives."""
+    """Append an alert for each DOWN reading that no work order covers, once, however late it arrives.
+
+    The orders are taken as they are when the job starts.
+    """
     alerts = AppendTable(job.spark, path, _UNEXPLAINED)
+    spans = materialize(cleaning.keyed(orders, "end_ts").select("asset_id", "start_ts", "end_ts"))
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
-        alerts.add(outages.with_order_cover(batch, orders).where(~F.col("covered")), label)
+        relevant = spans.join(batch.select(_ASSET).distinct(), _ASSET, "left_semi")
+        alerts.add(outages.with_order_cover(batch, relevant).where(~F.col("covered")), label)
 
     job.process("unexplained_down", dedupe.first_arrivals(_down_instants(topic)), raise_alerts)
     return alerts

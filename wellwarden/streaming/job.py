@@ -1,5 +1,6 @@
 """The writes of one streaming job: their checkpoints, their sinks and their shared fate."""
 
+import threading
 import uuid
 from collections.abc import Callable
 from typing import Self
@@ -31,6 +32,9 @@ _ON_DISK_DEFAULTS = {
 
 _POLL_SECONDS = 0.2
 
+# A stream copies the session's settings as it starts, so streams that need different ones take turns.
+_starting = threading.Lock()
+
 
 class StreamJob:
     """A context in which streams are started; leaving it waits for them, and never leaves one running.
@@ -111,7 +115,7 @@ class StreamJob:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         defaults = _STREAM_DEFAULTS | (_ON_DISK_DEFAULTS if storage.is_on_disk(self.spark, self.checkpoints) else {})
         settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
-        with overriding(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.partitions)}):
+        with _starting, overriding(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.partitions)}):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}"))
 
     def _wait(self) -> None:

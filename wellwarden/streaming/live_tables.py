@@ -13,7 +13,7 @@ from wellwarden.functions.numbers import or_zero, without_nan
 from wellwarden.operators import cleaning, kpis
 from wellwarden.schemas import COUNT, DAY, FLAG, INSTANT, NUMBER, TEXT, schema_of
 from wellwarden.sources.scratch import materialize
-from wellwarden.sources.tables import PartitionedTable
+from wellwarden.sources.tables import PartitionedTable, around_days_of
 from wellwarden.streaming import dedupe
 from wellwarden.streaming.job import StreamJob
 
@@ -75,7 +75,7 @@ def live_kpis(job: StreamJob, topic: DataFrame, orders: DataFrame, failures: Dat
     being read again.
     """
     table = PartitionedTable(job.spark, path, _LIVE_GOLD)
-    downtime = materialize(kpis.downtime_daily(orders, failures))
+    downtime = materialize(kpis.downtime_daily(orders, failures).sortWithinPartitions("event_date"))
     rate = without_nan("production_rate_bbl_hr")
     totals = {"total_events": F.count("*"), "rate_sum": or_zero(F.sum(rate)), "rate_count": F.count(rate)}
 
@@ -88,7 +88,7 @@ def live_kpis(job: StreamJob, topic: DataFrame, orders: DataFrame, failures: Dat
             .agg(*(F.sum(name).alias(name) for name in totals))
             .withColumn("avg_prod_rate", F.try_divide("rate_sum", "rate_count"))
         )
-        return kpis.with_measures(kpis.join_daily(days, downtime))
+        return kpis.with_measures(kpis.join_daily(days, downtime.where(around_days_of(readings))))
 
     readings = cleaning.keyed(dedupe.timed_readings(topic, "production_rate_bbl_hr")).drop("broker_ts")
     first = cleaning.with_event_date(dedupe.first_arrivals(readings))
