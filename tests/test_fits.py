@@ -91,7 +91,8 @@ def test_change_points_take_the_best_cut_each_time(spark):
     series |= {"constant": [0.1] * 30, "short": [1.0] * 4 + [9.0] * 5, "tie": [0.0] * 5 + [4.0] + [8.0] * 5, "": [7.0]}
     days = {asset: [(at("01") + 2 * step * DAY, rate) for step, rate in enumerate(series[asset])] for asset in series}
     readings = [(asset, time, None, None, None, rate, "RUNNING") for asset in days for time, rate in days[asset]]
-    readings += [("constant", at("02"), None, None, None, 500.0, "DOWN"), ("", at("02"), 1.0, 1.0, 1.0, None, "RUNNING")]
+    readings += [("constant", at("02"), None, None, None, 500.0, "DOWN")]
+    readings += [("", at("02"), 1.0, 1.0, 1.0, None, "RUNNING")]
     expected = [(asset, *period) for asset in days for period in periods_by_trying_every_cut(days[asset])]
     assert len(expected) > 2 * len(series)
     assert_rows(production.change_points(table(spark, READINGS, readings)), expected)

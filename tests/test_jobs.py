@@ -90,6 +90,21 @@ def test_a_refresh_stopped_between_gold_and_silver_can_be_rerun(spark, lake, arr
     assert layers.read_silver(spark, lake[0]).count() == 6
 
 
+def test_amended_orders_and_late_failures_revise_only_their_asset_days(spark, lake):
+    stored = layers.gold(spark, lake[1])
+    archived = ("P", date(2025, 4, 1), 0.0, 45.0, 45.0, 96.88, 7.5, 1, 0, 24)
+    stored.upsert(table(spark, schemas.GOLD, [archived]), schemas.KPI_KEY)
+    untouched = files_under(f"{lake[1]}/event_date=2025-04-22")
+
+    reassigned = table(spark, ORDERS, [("J1", "Q", at("21 08:00"), None, None, 120.0)])
+    failures = table(spark, FAILURES, [("Q", at("21 07:00")), ("silent", at("21 07:00"))])
+    revised = gold.revise_gold(reassigned, failures, *lake)
+    assert_rows(revised.select("asset_id", "downtime_minutes", "mtbf_minutes"), [("P", 0.0, 0.0), ("Q", 120.0, 1320.0)])
+    assert_rows(losses(stored.read()), [("P", 1, 24, 7.5), ("P", 21, 1, 0.0), ("Q", 21, 1, 20.0), ("P", 22, 1, 0.0)])
+    assert files_under(f"{lake[1]}/event_date=2025-04-22") == untouched
+    assert gold.revise_gold(reassigned, failures, *lake).isEmpty()
+
+
 def test_a_backfill_replaces_its_days_and_no_others(spark, lake, arrivals, downtime):
     untouched = files_under(f"{lake[1]}/event_date=2025-04-21")
     gold.backfill_gold(arrivals, *downtime, lake[1], date(2025, 4, 22), date(2025, 4, 24))

@@ -171,7 +171,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
     earlier = CUTOFF - timedelta(microseconds=1)
     readings = [(asset, earlier, *point.tolist(), None, "RUNNING") for asset in history for point in history[asset]]
     readings += [(asset, time, *later[time].tolist(), None, "RUNNING") for asset in history for time in later]
-    readings += [("usual", earlier, 500.0, 9.0, 1.0, None, "DOWN"), ("usual", at("09"), 70.0, None, 1.0, 1.0, "RUNNING")]
+    readings += [("usual", earlier, 500.0, 9.0, 1.0, None, "DOWN")]
+    readings += [("usual", at("09"), 70.0, None, 1.0, 1.0, "RUNNING")]
 
     def verdict(asset, point):
         if asset not in ("usual", "just enough"):

@@ -166,6 +166,7 @@ def test_a_topic_is_joined_at_its_latest_message_unless_a_time_is_given():
 
 def test_broker_records_become_messages_in_the_order_of_their_offsets(spark):
     records = [(0, 7, at("21"), b"a"), (1, 7, at("21"), b"b"), (0, 8, at("21"), None)]
-    messages = sources.as_messages(table(spark, "partition int, offset long, timestamp timestamp, value binary", records))
+    as_the_connector_gives_them = "partition int, offset long, timestamp timestamp, value binary"
+    messages = sources.as_messages(table(spark, as_the_connector_gives_them, records))
     assert messages.schema == schemas.MESSAGES
     assert [row.payload for row in messages.orderBy("message_seq").collect()] == [b"a", b"b", None]

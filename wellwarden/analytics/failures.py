@@ -1,4 +1,4 @@
-"""The failure log as a time series: gaps, survival, life models, responses and warning signs.
+"""The failure log as a time series: gaps, bursts, survival, life models, responses and warning signs.
 
 These take distinct failures, so a failure logged twice, or under two types, counts once.
 """
@@ -26,6 +26,11 @@ def distinct_failures(log: DataFrame) -> DataFrame:
     return cleaning.keyed(log, "failure_ts").select(FAILURE_KEY).distinct()
 
 
+def failures_with_type(log: DataFrame) -> DataFrame:
+    """Distinct failures with their ``failure_type``: the lowest, if several were logged."""
+    return cleaning.keyed(log, "failure_ts").groupBy(*FAILURE_KEY).agg(F.min("failure_type").alias("failure_type"))
+
+
 def _with_gap(failures: DataFrame, unit: int) -> DataFrame:
     following = timeline.with_next_time(failures, _ASSET, "failure_ts")
     return following.select(*FAILURE_KEY, times.elapsed("failure_ts", "next_ts", unit).alias("gap"))
@@ -54,6 +59,14 @@ def failure_intervals(failures: DataFrame) -> DataFrame:
     )
 
 
+def bursts(failures: DataFrame, max_pause_minutes: int = 10, min_failures: int = 3) -> DataFrame:
+    """Chains of an asset's failures in quick succession. Most are one fault that keeps alarming, and distort MTBF."""
+    spans = timeline.as_spans(failures, _ASSET, "failure_ts")
+    chains = timeline.sessions(spans, _ASSET, max_pause_minutes * times.MINUTE).withColumnRenamed("samples", "failures")
+    minutes = times.elapsed("first_ts", "last_ts", times.MINUTE)
+    return chains.where(F.col("failures") >= min_failures).withColumn("minutes", minutes)
+
+
 def survival_curve(failures: DataFrame, observed_until: datetime) -> DataFrame:
     """The fleet's Kaplan-Meier chance of lasting so many hours after a failure. A last spell is censored."""
     spells = timeline.with_next_time(failures.where(F.col("failure_ts") < observed_until), _ASSET, "failure_ts")

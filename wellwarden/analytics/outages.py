@@ -88,6 +88,41 @@ def loss_per_outage(outages: DataFrame, readings: DataFrame, max_age_hours: int
     return priced.withColumn("loss_bbl", measures.production_loss_bbl(F.col("outage_minutes"), F.col("rate_bbl_hr")))
 
 
+def loss_by_failure_type(priced_outages: DataFrame, failures: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Downtime and loss by cause. An outage is ``unplanned`` if its asset failed shortly before, and takes that type.
+
+    Outages come from ``loss_per_outage``; those that it could not price add minutes but no loss.
+    """
+    outages = materialize(priced_outages.select("asset_id", "outage_start", "outage_minutes", "loss_bbl"))
+    caused = timeline.as_of(outages, failures, _ASSET, "outage_start", "failure_ts", within_hours * times.HOUR)
+    return caused.groupBy(F.isnotnull("failure_ts").alias("unplanned"), "failure_type").agg(
+        F.count("*").alias("outages"),
+        F.count("loss_bbl").alias("priced_outages"),
+        F.sum("outage_minutes").alias("outage_minutes"),
+        or_zero(F.sum("loss_bbl")).alias("loss_bbl"),
+    )
+
+
+def repair_effect(outages: DataFrame, readings: DataFrame, hours: int = 24) -> DataFrame:
+    """Each outage's mean running vibration in the hours before and after it. A rise suggests a botched repair."""
+    period_ends = F.array("outage_start", times.shifted("outage_end", hours * times.HOUR))
+    outage = ["asset_id", "outage_start", "outage_end"]
+    periods = materialize(outages.select(*outage, F.posexplode(period_ends).alias("side", "until")))
+
+    running = cleaning.running_only(readings).where(F.isnotnull("vibration_mm_s"))
+    parts = {"samples": (F.sum, F.lit(1)), "total": (F.sum, F.col("vibration_mm_s"))}
+    probes = periods.select("asset_id", "until").distinct()
+    totals = timeline.fold_spans(probes, running, _ASSET, "until", "event_ts", (-hours * times.HOUR, 0), parts)
+
+    before, after = (F.max(F.when(F.col("side") == side, F.col("total") / F.col("samples"))) for side in (0, 1))
+    change = F.try_divide(after - before, before) * 100
+    return (
+        periods.join(totals, ["asset_id", "until"])
+        .groupBy(*outage)
+        .agg(before.alias("vibration_before"), after.alias("vibration_after"), change.alias("change_pct"))
+    )
+
+
 def _with_known_status(readings: DataFrame) -> DataFrame:
     known = readings.where(F.col("status").isin(schemas.RUNNING, schemas.DOWN))
     return known.select(*schemas.READING_KEY, (F.col("status") == schemas.DOWN).alias("down"))

@@ -2,11 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
-from wellwarden.functions import times
+from wellwarden.functions import measures, times
 from wellwarden.operators import cleaning, kpis, timeline
 
 RATE = "production_rate_bbl_hr"
@@ -34,6 +34,29 @@ def daily_rates(readings: DataFrame) -> DataFrame:
     return kpis.by_asset_day(readings.where(F.isnotnull(RATE))).agg(F.avg(RATE).alias("rate"))
 
 
+def effectiveness(readings: DataFrame, orders: DataFrame, benchmark_days: int = 30) -> DataFrame:
+    """Availability times performance per asset-day with a running rate, and the barrels lost by running slowly.
+
+    Gold prices only the time an asset stood still. Performance compares the day's mean running rate with the best
+    one the asset showed in the trailing ``benchmark_days``.
+    """
+    trailing = Window.partitionBy("asset_id").orderBy(F.unix_date("event_date")).rangeBetween(1 - benchmark_days, 0)
+    rates = daily_rates(cleaning.running_only(readings).where(F.col(RATE) >= 0))
+    days = kpis.join_daily(rates, kpis.work_orders_daily(orders)).withColumn("best", F.max("rate").over(trailing))
+
+    availability = measures.availability_pct(F.col("downtime_minutes"))
+    performance = F.try_divide("rate", "best")
+    return days.select(
+        *schemas.KPI_KEY,
+        F.col("rate").alias("running_rate_bbl_hr"),
+        F.col("best").alias("best_rate_bbl_hr"),
+        availability.alias("availability_pct"),
+        (performance * 100).alias("performance_pct"),
+        (performance * availability).alias("effectiveness_pct"),
+        ((F.col("best") - F.col("rate")) * 24 * availability / 100).alias("slow_running_loss_bbl"),
+    )
+
+
 def change_points(readings: DataFrame, min_days: int = 5, max_cost_share: float = 0.7) -> DataFrame:
     """Periods of steady running output per asset, by binary segmentation of its daily rates.
 

@@ -183,6 +183,12 @@ def refresh_gold(spark: SparkSession, bronze: str, orders: str, failures: str, s
     gold_jobs.refresh_gold(silver_jobs.cleaned_bronze(spark, bronze), *downtime, silver, gold)
 
 
+def revise_gold(spark: SparkSession, orders: str, failures: str, silver: str, gold: str) -> None:
+    """Recompute the asset-days whose orders or failures have changed since gold was built."""
+    downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
+    log.info("revised %d asset-days", gold_jobs.revise_gold(*downtime, silver, gold).count())
+
+
 def backfill_gold(
     spark: SparkSession, silver: str, orders: str, failures: str, gold: str, start: date, end: date
 ) -> None:
@@ -360,7 +366,7 @@ def query(
 
 COMMANDS = [
     *(build_silver, build_gold, check, check_kpis, check_rules, load, publish),
-    *(rebuild_silver, merge_silver, refresh_gold, backfill_gold, compact_bronze, encode),
+    *(rebuild_silver, merge_silver, refresh_gold, revise_gold, backfill_gold, compact_bronze, encode),
     *(page, summary, top_loss, dashboard),
     *(stream_ingest, stream_timely_silver, stream_dead_letters, stream_kpis, stream_health, stream_latest),
     *(stream_vibration_alerts, stream_sessions, stream_status_changes, stream_unexplained_down, stream_confirmations),

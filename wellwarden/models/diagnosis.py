@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
-from wellwarden.analytics.failures import FAILURE_KEY
+from wellwarden.analytics.failures import FAILURE_KEY, failures_with_type
 from wellwarden.functions import times
 from wellwarden.functions.numbers import or_zero
 from wellwarden.models import condition
@@ -25,8 +25,7 @@ _BURST_SECONDS = 30 * times.MINUTE
 
 def described_failures(readings: DataFrame, failure_log: DataFrame) -> DataFrame:
     """Each failure that had a running reading in the day before it, with its ``logged_type`` and ``features``."""
-    logged = cleaning.keyed(failure_log, "failure_ts")
-    failures = logged.groupBy(*FAILURE_KEY).agg(F.min("failure_type").alias("logged_type"))
+    failures = failures_with_type(failure_log).withColumnRenamed("failure_type", "logged_type")
     failures = timeline.with_preceding(
         failures, ["asset_id"], "failure_ts", lambda earlier: {"own_previous_ts": F.lag("failure_ts").over(earlier)}
     )

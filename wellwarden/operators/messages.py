@@ -24,10 +24,10 @@ def is_whole_object(text: Column, parsed: Column) -> Column:
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     items = F.from_json(wrapped, "array<struct<seal: bigint>>", STRICT_JSON)
-    sealed = F.get(items, 0).isNotNull() & F.get(items, 1)["seal"].eqNullSafe(seal)
-    flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    # With a plain "or", Spark would hoist the second parse as a common subexpression and run it on every row.
-    return text.isNotNull() & F.is_valid_utf8(text) & F.when(parsed & flat, flat).otherwise(sealed)
+    sealed = text.rlike(r"^\s*\{") & F.get(items, 1)["seal"].eqNullSafe(seal)
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    flat = text.endswith("}") & ~all_but_last_byte.contains("}")
+    return text.isNotNull() & F.is_valid_utf8(text) & ((parsed & flat) | sealed)
 
 
 def decode_with_verdict(messages: DataFrame, fields: Sequence[str] = tuple(schemas.TELEMETRY.names)) -> DataFrame:

@@ -258,6 +258,30 @@ def runs(
     )
 
 
+def sessions(spans: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """Join a key's spans, each ``samples`` from ``first_ts`` to ``last_ts``, that are at most ``pause`` seconds apart.
+
+    A single instant is a span too. Spans that begin within one slice as long as the pause always belong together, so
+    the first level is a plain aggregation.
+    """
+    joined = _folded({"first_ts": F.min, "last_ts": F.max, "samples": F.sum})
+    pieces = _sliced(spans, "first_ts", pause).groupBy(_SLICE, *keys).agg(*joined)
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    silence = times.elapsed(F.max("last_ts").over(_up_to(in_order, -1)), "first_ts")
+    return (
+        pieces.withColumn("_opens", silence > pause)
+        .withColumn("_session", F.count_if("_opens").over(in_order))
+        .groupBy(*keys, "_session")
+        .agg(*joined)
+        .drop("_session")
+    )
+
+
+def as_spans(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each row as a span of one sample, as ``sessions`` takes them."""
+    return rows.select(*keys, F.col(time).alias("first_ts"), F.col(time).alias("last_ts"), F.lit(1).alias("samples"))
+
+
 def split_at_midnight(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """One row per UTC ``event_date`` that an interval covers, cut to that day. Intervals have a positive length."""
     last_instant = times.shifted(end, -1 / times.MICROS)

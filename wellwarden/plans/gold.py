@@ -1,4 +1,4 @@
-"""Jobs that build gold in full, refresh the asset-days that changed, or redo a range of days."""
+"""Jobs that build gold in full, recompute the asset-days whose inputs changed, or redo a range of days."""
 
 from datetime import date, timedelta
 
@@ -10,7 +10,7 @@ from wellwarden.operators import cleaning, kpis
 from wellwarden.plans.silver import unseen_readings
 from wellwarden.sources import layers, raw_files
 from wellwarden.sources.scratch import materialize
-from wellwarden.sources.tables import PartitionedTable
+from wellwarden.sources.tables import PartitionedTable, around_days_of
 
 
 def store_gold(silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str) -> PartitionedTable:
@@ -63,6 +63,26 @@ def refresh_gold(
     return changes.select(*schemas.KPI_KEY, "change")
 
 
+def revise_gold(orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
+    """Recompute the stored asset-days whose orders or failures were added, amended or withdrawn, and return them.
+
+    They are found by comparing gold with the current rollups, so silver is read only around their days. A row whose
+    readings are no longer in silver, such as one from an archive, stays as it is.
+    """
+    spark = orders.sparkSession
+    gold = layers.gold(spark, gold_path)
+    gold.recover()
+    figures = F.struct("downtime_minutes", "repair_count", "failure_count")
+    stored = gold.read().select(*schemas.KPI_KEY, figures.alias("stored"))
+    current = kpis.join_daily(stored, kpis.downtime_daily(orders, failures))
+    stale = materialize(current.where(F.col("stored") != figures).drop("stored").distinct())
+
+    telemetry = kpis.telemetry_daily(layers.read_dated_silver(spark, silver_path).where(around_days_of(stale)))
+    revised = materialize(kpis.with_measures(stale.join(telemetry, schemas.KPI_KEY)).select(schemas.GOLD.names))
+    gold.upsert(revised, schemas.KPI_KEY)
+    return revised
+
+
 def backfill_gold(
     silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str, first: date, last: date
 ) -> None:

@@ -1,4 +1,4 @@
-"""The failure log: intervals, survival, life models, responses, warning signs and shared causes."""
+"""The failure log: intervals, bursts, survival, life models, responses, warning signs and shared causes."""
 
 from datetime import datetime
 
@@ -24,6 +24,22 @@ FAILURE_INTERVALS_SQL = f"""
     GROUP BY asset_id"""
 
 
+def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm floods: three or more failures of one asset, each within ten minutes of the one before."""
+    return failures.bursts(Inputs(spark, data_dir).failures())
+
+
+FAILURE_BURSTS_SQL = f"""
+    WITH failures AS MATERIALIZED ({FAILURES_SQL}),
+    ends AS (
+        SELECT asset_id, failure_ts AS last_ts FROM failures
+        QUALIFY ({_NEXT_FAILURE_SQL} <= failure_ts + to_minutes(10)) IS NOT TRUE)
+    SELECT f.asset_id, min(failure_ts) AS first_ts, last_ts, count(*) AS failures,
+           {elapsed_sql("min(failure_ts)", "last_ts", 60)} AS minutes
+    FROM failures f ASOF JOIN ends e ON e.asset_id = f.asset_id AND failure_ts <= last_ts
+    GROUP BY f.asset_id, last_ts HAVING count(*) >= 3"""
+
+
 def failure_survival_curve(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The fleet's chance of lasting a given time after a failure, counting assets that have not failed again yet."""
     return failures.survival_curve(Inputs(spark, data_dir).failures(), now)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwarden.analytics import outages, repairs
+from wellwarden.analytics import failures, outages, repairs
 from wellwarden.operators import cleaning, kpis
 from wellwarden.queries import layers_sql
 from wellwarden.queries.inputs import NOW, Inputs
@@ -115,6 +115,37 @@ LOSS_PER_OUTAGE_SQL = f"""
     GROUP BY o.asset_id, outage_start, outage_minutes"""
 
 
+def loss_by_failure_type(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Planned against unplanned downtime, and what each type of failure cost."""
+    causes = failures.failures_with_type(Inputs(spark, data_dir).failure_log())
+    return outages.loss_by_failure_type(loss_per_outage(spark, data_dir, now=now), causes)
+
+
+LOSS_BY_FAILURE_TYPE_SQL = f"""
+    SELECT failure_ts IS NOT NULL AS unplanned, failure_type, count(*) AS outages, count(loss_bbl) AS priced_outages,
+           sum(outage_minutes) AS outage_minutes, coalesce(sum(loss_bbl), 0) AS loss_bbl
+    FROM (SELECT o.*, failure_ts, failure_type FROM ({LOSS_PER_OUTAGE_SQL}) o LEFT JOIN ({layers_sql.FAILURE_LOG_SQL}) f
+            ON f.asset_id = o.asset_id AND failure_ts BETWEEN outage_start - INTERVAL 24 HOUR AND outage_start
+          QUALIFY row_number() OVER (
+              PARTITION BY o.asset_id, outage_start ORDER BY failure_ts DESC, failure_type NULLS LAST) = 1)
+    GROUP BY ALL"""
+
+
+def repair_effect(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Whether maintenance helped: running vibration in the day before each outage against that in the day after."""
+    return outages.repair_effect(maintenance_outages(spark, data_dir), Inputs(spark, data_dir).readings(now))
+
+
+REPAIR_EFFECT_SQL = f"""
+    SELECT o.asset_id, outage_start, outage_end,
+           avg(vibration_mm_s) FILTER (event_ts < outage_start) AS vibration_before,
+           avg(vibration_mm_s) FILTER (event_ts >= outage_end) AS vibration_after,
+           100 * (vibration_after / nullif(vibration_before, 0) - 1) AS change_pct
+    FROM ({MAINTENANCE_OUTAGES_SQL}) o LEFT JOIN (FROM ({READINGS_SQL}) WHERE status = 'RUNNING') r
+      ON r.asset_id = o.asset_id AND event_ts >= outage_start - to_hours(24) AND event_ts < outage_end + to_hours(24)
+    GROUP BY o.asset_id, outage_start, outage_end"""
+
+
 def down_episodes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Stoppages as telemetry saw them: each run of DOWN readings, until the asset runs again."""
     return outages.down_episodes(Inputs(spark, data_dir).readings(now))

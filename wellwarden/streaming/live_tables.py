@@ -4,13 +4,13 @@ A batch rewrites only the partitions it touches. Where it adds to stored figures
 label, so a batch that is replayed after a stop is not counted twice.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.functions import times
 from wellwarden.functions.numbers import or_zero, without_nan
-from wellwarden.operators import cleaning, kpis
+from wellwarden.operators import cleaning, kpis, timeline
 from wellwarden.schemas import COUNT, DAY, FLAG, INSTANT, NUMBER, TEXT, schema_of
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import PartitionedTable, around_days_of
@@ -143,27 +143,10 @@ def reporting_sessions(job: StreamJob, topic: DataFrame, path: str, max_pause_ho
         first_open = batch.agg(times.utc_day(times.shifted(F.min("event_ts"), -pause)).cast("string")).first()[0]
         open_days = {day for day in table.partitions() if first_open and day >= first_open}
         stored = table.read_partitions(open_days).drop("event_date")
-        # Readings within one period of the pause's length are always in one session.
-        periods = batch.groupBy("asset_id", times.period_number("event_ts", pause))
-        pieces = periods.agg(*_session("event_ts", "event_ts", F.lit(1))).select(stored.columns)
-        sessions = _joined_up(stored.unionByName(pieces), pause)
+        spans = timeline.as_spans(batch, ["asset_id"], "event_ts").union(stored)
+        sessions = timeline.sessions(spans, ["asset_id"], pause).toDF(*stored.columns)
         table.replace_partitions(cleaning.with_event_date(sessions, "session_end"), open_days, label)
 
     instants = dedupe.timely(dedupe.timed_readings(topic)).select(schemas.READING_KEY)
     job.process("reporting_sessions", dedupe.first_arrivals(instants), extend)
     return table
-
-
-def _session(start: str, end: str, readings: Column) -> list[Column]:
-    return [F.min(start).alias("session_start"), F.max(end).alias("session_end"), F.sum(readings).alias("readings")]
-
-
-def _joined_up(pieces: DataFrame, pause: int) -> DataFrame:
-    in_order = Window.partitionBy("asset_id").orderBy("session_start")
-    heard_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", times.elapsed(heard_until, "session_start") > pause)
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("asset_id", "session")
-        .agg(*_session("session_start", "session_end", F.col("readings")))
-    )
