@@ -29,7 +29,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
     (tmp_path / "orders.csv").write_text(",".join(schemas.WORK_ORDERS.names) + "\nJ1,P,2031-05-01 08:00:00,,RESEAL,90")
     (tmp_path / "failures").mkdir()
     (tmp_path / "failures" / "log.json").write_text('[{"asset_id": "P", "failure_ts": "2031-05-01T07:45:00Z"}]')
-    monkeypatch.delenv(cli.JDBC_URL_VARIABLE, raising=False)
+    monkeypatch.delenv(cli.options.JDBC_URL_VARIABLE, raising=False)
     places = {"lake": tmp_path, "table": f"kpis_{uuid.uuid4().hex}"}
 
     def run_command(line, *more, status=0):

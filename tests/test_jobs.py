@@ -61,6 +61,16 @@ def test_each_feed_is_rebuilt_without_touching_the_other(spark, lake, tmp_path):
     assert_rows(layers.read_silver(spark, silver_path).select("asset_id"), [("R",), ("T",)])
 
 
+def test_a_mistyped_target_wipes_nothing(spark, lake, arrivals, downtime, tmp_path):
+    stored = files_under(tmp_path)
+    for target in (tmp_path, min(stored)):
+        with pytest.raises(ValueError, match="will not be overwritten"):
+            gold.store_gold(arrivals, *downtime, str(target))
+    with pytest.raises(ValueError, match="must be apart"):
+        gold.build_gold(spark, lake[0], "orders", "failures", lake[1], sample_path=lake[1])
+    assert files_under(tmp_path) == stored
+
+
 def test_merging_twice_adds_each_new_key_once(lake, arrivals):
     expected = [("P", "file", 10.0)] * 2 + [("Q", "file", 10.0), (None, "file", 10.0)]
     expected += [("P", "topic", 30.0), ("P", "topic", 8.0)]
@@ -128,7 +138,7 @@ def test_compaction_splits_a_day_beyond_the_target_size(spark, tmp_path):
     layers.bronze(spark, str(tmp_path / "bronze")).add(rows, "part")
     day = bronze.compact_bronze(spark, str(tmp_path / "bronze"), str(tmp_path / "compacted"), target_file_mb=1).first()
     assert day.row_count == 40_000 and day.file_count > 1
-    with pytest.raises(ValueError, match="apart from bronze"):
+    with pytest.raises(ValueError, match="must be apart"):
         bronze.compact_bronze(spark, str(tmp_path / "bronze"), str(tmp_path))
 
 

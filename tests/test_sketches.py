@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of, run_sql
 from wellwarden import schemas
 from wellwarden.analytics import sketches
-from wellwarden.queries import layers_sql, quality, sensors
+from wellwarden.queries import feeds, layers_sql, sensors
 from wellwarden.queries.inputs import Inputs
 
 BOTH_FEEDS_SQL = f"""
@@ -46,7 +46,7 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
             for period in [("day", time.date()), ("week", time.date() - timedelta(time.weekday())), ("all", None)]:
                 periods[period].append((asset, time))
 
-    rows = rows_of(quality.approx_feed_cardinality(spark, data_dir))
+    rows = rows_of(feeds.approx_feed_cardinality(spark, data_dir))
     assert len(rows) == len(periods)
     for level, start, raw_rows, assets, readings in rows:
         keys = periods[level, start]
@@ -58,7 +58,7 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
 def test_every_chatty_asset_is_found(spark, data_dir):
     counts = Counter(asset for asset, _ in run_sql(BOTH_FEEDS_SQL, data_dir).fetchall() if asset is not None)
     expected = [(asset, count, counts.total()) for asset, count in counts.items() if 100 * count >= counts.total()]
-    assert_rows(quality.approx_chatty_assets(spark, data_dir), expected)
+    assert_rows(feeds.approx_chatty_assets(spark, data_dir), expected)
 
 
 def test_an_asset_on_the_threshold_is_found_among_countless_others(spark):

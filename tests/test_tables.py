@@ -107,8 +107,9 @@ def test_gold_is_read_as_stored_kpis(spark, tmp_path, rows):
 
 
 def test_folders_overlap_only_if_one_holds_the_other(spark):
-    assert storage.overlap(spark, "/lake/bronze", "file:/lake/bronze/compacted")
-    assert not storage.overlap(spark, "/lake/bronze", "/lake/bronze-compacted")
+    storage.require_apart(spark, "/lake/bronze", "/lake/bronze-compacted", None)
+    with pytest.raises(ValueError, match="must be apart"):
+        storage.require_apart(spark, "/lake/bronze", "file:/lake/bronze/compacted")
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

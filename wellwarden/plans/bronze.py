@@ -21,8 +21,7 @@ def compact_bronze(
 
     The target is the size of a file's rows in the shuffle; Parquet packs them tighter.
     """
-    if storage.overlap(spark, bronze_path, compacted_path):
-        raise ValueError("the compacted table needs a folder apart from bronze")
+    storage.require_apart(spark, bronze_path, compacted_path)
     bronze = layers.bronze(spark, bronze_path).read()
     table = PartitionedTable(spark, compacted_path, _COMPACTED, "arrival_date")
     with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_file_mb}m"}):

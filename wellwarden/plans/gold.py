@@ -1,5 +1,6 @@
 """Jobs that build gold in full, recompute the asset-days whose inputs changed, or redo a range of days."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 from wellwarden import schemas
 from wellwarden.operators import cleaning, kpis
 from wellwarden.plans.silver import unseen_readings
-from wellwarden.sources import layers, raw_files
+from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import PartitionedTable, around_days_of
 
+log = logging.getLogger(__name__)
+
 
 def store_gold(silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str) -> PartitionedTable:
     """Make the KPIs of these inputs the whole gold table."""
     table = layers.gold(silver.sparkSession, gold_path)
     table.replace(kpis.kpis_by_asset_day(silver, orders, failures))
+    log.info("wrote gold to %s", gold_path)
     return table
 
 
@@ -29,6 +33,7 @@ def build_gold(
     sample_path: str | None = None,
 ) -> PartitionedTable:
     """Replace gold from stored silver and the raw orders and failures, optionally with a CSV sample of it."""
+    storage.require_apart(spark, silver_path, gold_path, sample_path)
     silver = layers.read_silver(spark, silver_path)
     orders = raw_files.read_work_orders(spark, orders_path)
     failures = raw_files.read_failures(spark, failures_path)

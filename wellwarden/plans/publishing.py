@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellwarden.functions import times
 from wellwarden.operators import quality, reports
 from wellwarden.plans import gold, silver
-from wellwarden.sources import layers, serving
+from wellwarden.sources import layers, serving, storage
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.serving import ServingTable
 
@@ -73,6 +73,7 @@ def publish(deployment: Deployment, table: ServingTable, now: datetime) -> Outco
     anywhere can simply be started again.
     """
     spark = table.spark
+    storage.require_apart(spark, deployment.feed, deployment.silver, deployment.gold, deployment.quarantine)
     readings = silver.cleaned_feed(spark, deployment.feed)
     if deployment.quarantine:
         readings = set_aside(readings, deployment.quarantine, now)
@@ -93,6 +94,7 @@ def set_aside(readings: DataFrame, quarantine_path: str, now: datetime) -> DataF
         .when(F.isnull("event_ts"), "bad_time")
         .when(~F.col("event_ts").between(*times.plausible_range(now)), "out_of_range")
     )
+    storage.replaceable(readings.sparkSession, quarantine_path)
     sorted_out = materialize(readings.withColumn("reason", reason))
     sorted_out.where(F.isnotnull("reason")).write.mode("overwrite").parquet(quarantine_path)
     return sorted_out.where(F.isnull("reason")).drop("reason")

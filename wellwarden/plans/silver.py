@@ -1,5 +1,7 @@
 """Jobs that build, rebuild and extend silver."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from wellwarden.sources import layers, raw_files
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 _REBUILT_SILVER = schemas.schema_of(schemas.schema_of(message_seq=schemas.COUNT), schemas.SILVER)
 
 
 def store_silver(readings: DataFrame, silver_path: str) -> None:
     """Make cleaned readings the batch silver. Streamed silver is left alone."""
     layers.batch_silver(readings.sparkSession, silver_path).replace(layers.as_batch_silver(readings))
+    log.info("wrote batch silver under %s", silver_path)
 
 
 def cleaned_feed(spark: SparkSession, feed_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ AREAS = [
     "gold",
     "serving",
     "quality",
+    "feeds",
     "upkeep",
     "maintenance",
     "failures",

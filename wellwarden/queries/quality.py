@@ -1,4 +1,4 @@
-"""Data quality: single rules, the gate, gated publishing, and audits of the feeds."""
+"""Data quality: single rules, declared rules, the gate and gated publishing."""
 
 from datetime import datetime
 
@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
-from wellwarden.analytics import feeds, sketches
 from wellwarden.functions import times
 from wellwarden.functions.numbers import or_zero
-from wellwarden.operators import cleaning, messages, quality
+from wellwarden.operators import cleaning, quality
 from wellwarden.plans import publishing
 from wellwarden.queries import layers_sql
 from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.layers_sql import PARSED_FEED_SQL, PLAUSIBLE_SQL, SILVER_SQL, STORED_KPIS_SQL, present_sql
 from wellwarden.queries.staging import Stage
 from wellwarden.session import small_table
-from wellwarden.sources import layers
 from wellwarden.sources.serving import ServingTable
 
 # The rows that break each rule. ``copy`` numbers the rows of one key, and ``copies`` counts them.
@@ -39,8 +37,6 @@ _SILVER_EXPECTATIONS = ["expect_silver_asset", "expect_silver_epoch", "expect_si
 _GOLD_CHECKS = ["gold_asset", "gold_availability"]
 _GOLD_EXPECTATIONS = ["expect_gold_asset", "expect_gold_availability"]
 
-_VALUES = ", ".join(schemas.READING_VALUES)
-
 
 def _report_sql(table: str, *rules: str) -> str:
     key = "asset_id, event_ts" if "silver" in rules[0] else "asset_id, event_date"
@@ -263,83 +259,3 @@ def publish_after_quarantine(spark: SparkSession, data_dir: str, *, now: datetim
 
 
 PUBLISH_AFTER_QUARANTINE_SQL = layers_sql.gold_sql(f"FROM ({SILVER_SQL}) WHERE {PLAUSIBLE_SQL}")
-
-
-def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that the file feed holds more than once, and whether the copies disagree."""
-    return feeds.duplicate_keys(Inputs(spark, data_dir).raw_readings())
-
-
-DUPLICATE_READING_KEYS_SQL = f"""
-    SELECT asset_id, event_ts, count(*) AS copies, count(DISTINCT ({_VALUES})) AS versions,
-           min(line_no) AS first_line_no, max(line_no) AS last_line_no
-    FROM ({PARSED_FEED_SQL}) GROUP BY asset_id, event_ts HAVING copies > 1"""
-
-
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset, an account of every raw reading that cleaning drops or alters."""
-    return feeds.cleaning_audit(Inputs(spark, data_dir).raw_readings())
-
-
-CLEANING_AUDIT_SQL = f"""
-    SELECT asset_id, count(*) AS raw_rows, count(*) FILTER (event_ts IS NULL) AS bad_time_rows,
-           count(*) FILTER (kept) AS silver_rows, count(*) FILTER (NOT kept) AS dropped_rows,
-           count(*) FILTER (kept AND temperature_c IS NULL) AS filled_temperatures,
-           count(*) FILTER (kept AND pressure_kpa < 0) AS nulled_pressures,
-           count(*) FILTER (kept AND asset_id IS NOT NULL AND event_ts IS NOT NULL) AS gold_readings
-    FROM (SELECT *, line_no = min(line_no) OVER (PARTITION BY asset_id, event_ts) AS kept FROM ({PARSED_FEED_SQL}))
-    GROUP BY asset_id"""
-
-
-def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the readings in one feed only, in both alike, and in both with different values."""
-    data = Inputs(spark, data_dir)
-    return feeds.reconcile(data.silver(), data.topic_silver())
-
-
-RECONCILE_FEEDS_SQL = f"""
-    WITH stacked AS (
-        SELECT *, 'file' AS feed FROM ({SILVER_SQL}) UNION ALL SELECT *, 'topic' FROM ({layers_sql.TOPIC_SILVER_SQL}))
-    SELECT CAST(event_ts AS DATE) AS event_date,
-           count(*) FILTER (feeds = ['file']) AS file_only,
-           count(*) FILTER (feeds = ['topic']) AS topic_only,
-           count(*) FILTER (len(feeds) = 2 AND versions = 1) AS both_equal,
-           count(*) FILTER (versions = 2) AS both_different
-    FROM (SELECT event_ts, list(feed) AS feeds, count(DISTINCT ({_VALUES})) AS versions FROM stacked
-          WHERE asset_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY asset_id, event_ts)
-    GROUP BY ALL"""
-
-
-def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift on the topic: which JSON members arrive, with which types, and since when."""
-    return feeds.field_census(Inputs(spark, data_dir).messages())
-
-
-PAYLOAD_FIELD_CENSUS_SQL = f"""
-    WITH members AS (
-        SELECT message_seq, broker_ts, unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind,
-               generate_subscripts(json_keys(body), 1) AS place
-        FROM ({layers_sql.MESSAGE_BODIES_SQL}))
-    SELECT field_name,
-           CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
-                ELSE lower(kind) END AS json_type,
-           count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
-           field_name IN {tuple(schemas.TELEMETRY.names)} AS in_schema
-    FROM (FROM members QUALIFY place = max(place) OVER (PARTITION BY message_seq, field_name)) GROUP BY ALL"""
-
-
-def _both_feeds(data: Inputs, fields: list[str]) -> DataFrame:
-    return data.raw_readings().select(fields).unionByName(messages.decode(data.messages(), fields).select(fields))
-
-
-def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated assets and distinct readings of both feeds per day, per week and overall, from daily sketches."""
-    stage = Stage(spark, data_dir)
-    daily = sketches.daily_cardinality_sketches(_both_feeds(stage.data, schemas.READING_KEY))
-    daily.write.parquet(stage.output)
-    return sketches.cardinality_by_period(spark.read.schema(daily.schema).parquet(stage.output))
-
-
-def approx_chatty_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets that send at least 1% of all rows of both feeds."""
-    return sketches.chatty_assets(_both_feeds(Inputs(spark, data_dir), ["asset_id"]))

@@ -79,6 +79,7 @@ def read_kpis(spark: SparkSession, path: str) -> DataFrame:
 
 def write_gold_sample(kpis: DataFrame, path: str) -> None:
     """Export the first few KPI rows as one CSV file with a header, for a quick look."""
+    storage.replaceable(kpis.sparkSession, path)
     reports.gold_sample(kpis).write.mode("overwrite").csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

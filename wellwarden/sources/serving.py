@@ -47,7 +47,8 @@ class CatalogTable:
 
     def replace(self, kpis: DataFrame) -> None:
         """Drop the earlier rows and serve these."""
-        kpis.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self._path())
+        path = storage.replaceable(self.spark, self._path())
+        kpis.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=path)
 
     def _path(self) -> str:
         return self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}"

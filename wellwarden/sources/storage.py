@@ -29,11 +29,22 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def overlap(spark: SparkSession, *paths: str) -> bool:
-    """Whether any of the paths is, or lies inside, another."""
-    located = [_locate(spark, path) for path in paths]
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, if it is free or holds what Spark wrote. A mistyped target must not wipe a folder of other things."""
+    system, location = _locate(spark, path)
+    in_use = system.isFile(location) or exists(spark, f"{path}/[^_.]*")
+    if in_use and not exists(spark, f"{path}/{{_SUCCESS,_temporary,_latest_change}}"):
+        raise ValueError(f"{path} holds something other than a table, and will not be overwritten")
+    return path
+
+
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse paths of which one is, or lies inside, another. Those not given are ignored."""
+    located = [_locate(spark, path) for path in paths if path]
     folders = sorted(system.makeQualified(location).toString().rstrip("/") + "/" for system, location in located)
-    return any(inner.startswith(outer) for outer, inner in pairwise(folders))
+    for outer, inner in pairwise(folders):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must be apart from {outer}")
 
 
 def is_on_disk(spark: SparkSession, path: str) -> bool:

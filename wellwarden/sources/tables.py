@@ -121,8 +121,13 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
+        storage.replaceable(self.spark, self.path)
         self._overwrite(rows, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the stored files as they are. A retry adds them again."""
+        rows.select(self.schema.names).write.mode("append").partitionBy(self.partition).parquet(self.path)
+
     def replace_partitions(self, rows: DataFrame, replaced: Iterable[str] = (), change_id: str | None = None) -> None:
         """Overwrite the partitions that have rows, and empty any other in ``replaced``.
 

@@ -21,7 +21,7 @@ _CHANGES = schema_of(
 )
 _STATUSES = schema_of(asset_id=TEXT, status=TEXT, since_ts=INSTANT, event_ts=INSTANT, shard=COUNT)
 _UNEXPLAINED = schema_of(asset_id=TEXT, event_ts=INSTANT, last_order_end=INSTANT)
-_EVIDENCE = schema_of(asset_id=TEXT, event_ts=INSTANT, is_failure=FLAG, day=COUNT)
+_EVIDENCE = schema_of(asset_id=TEXT, event_ts=INSTANT, is_failure=FLAG, day=COUNT, week=COUNT)
 _CONFIRMED = schema_of(asset_id=TEXT, failure_ts=INSTANT, down_readings=COUNT, first_down_ts=INSTANT, event_date=DAY)
 
 
@@ -99,17 +99,18 @@ def failure_confirmation(
     deduplicated into one table in the checkpoint, and each batch recounts the days of failures that it can affect.
     """
     table = PartitionedTable(job.spark, path, _CONFIRMED)
-    evidence = AppendTable(job.spark, f"{job.checkpoints}/failure_confirmation/evidence", _EVIDENCE)
+    evidence = PartitionedTable(job.spark, f"{job.checkpoints}/failure_confirmation/evidence", _EVIDENCE, "week")
     is_failure, day = F.col("is_failure"), F.col("day")
 
-    def recount(batch: DataFrame, label: str) -> None:
-        evidence.add(batch, label)
+    def recount(batch: DataFrame, _: str) -> None:
+        evidence.append(batch.withColumn("week", F.floor(day / 7)))
         reaches_back_to = times.period_number(times.shifted("event_ts", -within_hours * times.HOUR), times.DAY)
         affected = batch.select(F.explode(F.sequence(F.when(is_failure, day).otherwise(reaches_back_to), day)))
         days = {row[0] for row in affected.distinct().collect()}
         later_days = {number + ahead for number in days for ahead in range(within_hours // 24 + 2)}
 
-        seen = evidence.read()
+        # A replayed batch has appended its rows twice.
+        seen = evidence.read_partitions(str(number // 7) for number in later_days).distinct()
         logged = seen.where(is_failure & day.isin(days)).select("asset_id", F.col("event_ts").alias("failure_ts"))
         counted = failures.confirmations(logged, seen.where(~is_failure & day.isin(later_days)), within_hours)
         table.replace_partitions(cleaning.with_event_date(counted, "failure_ts"))
