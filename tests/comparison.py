@@ -2,12 +2,14 @@
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.made_up import SCHEMAS
@@ -24,11 +26,14 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants as naive UTC whatever the machine's zone."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return [tuple(map(_plain, row)) for row in zip(*columns)]
+    columns = frame.toArrow().columns
+    naive = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in columns]
+    return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in naive))]
 
 
 def _plain(value: object) -> object:
+    if isinstance(value, list):
+        return tuple(value)
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 
 
@@ -46,11 +51,12 @@ def _alike(left: object, right: object, tolerance: float) -> bool:
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
-    found = sorted(rows_of(actual), key=_sort_key)
-    wanted = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
-    for left, right in zip(found, wanted):
+    found, wanted = Counter(rows_of(actual)), Counter(tuple(map(_plain, row)) for row in expected)
+    # Identical rows cancel out; those that remain must pair up within the tolerance.
+    unmatched = [sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found)]
+    for left, right in zip(*unmatched):
         assert all(_alike(a, b, tolerance) for a, b in zip(left, right, strict=True)), f"{left} is not {right}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert found.total() == wanted.total(), f"{found.total()} rows instead of {wanted.total()}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:

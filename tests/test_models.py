@@ -190,8 +190,9 @@ def test_a_days_outlook_is_the_same_without_the_days_after_it(spark, awkward, tm
         data = Inputs(spark, awkward)
         readings = data.readings(NOW).where(F.col("event_ts") < until)
         days = failure_risk.asset_days(readings, data.failure_log().where(F.col("failure_ts") < until))
-        failure_risk.train_risk_model(days, CUTOFF, str(tmp_path / "model"))
-        risk = failure_risk.score_risk(days, CUTOFF, str(tmp_path / "model"))
+        model_path = str(tmp_path / f"until-{until.day}")
+        failure_risk.train_risk_model(days, CUTOFF, model_path)
+        risk = failure_risk.score_risk(days, CUTOFF, model_path)
         both = risk.join(failure_risk.remaining_life(days, CUTOFF), schemas.KPI_KEY)
         return both.where(F.col("event_date") == CUTOFF.date()).select("asset_id", "risk", "predicted_hours")
 

@@ -1,7 +1,9 @@
 """The serving table, in Spark's catalog and over JDBC. Derby runs in memory inside Spark's process."""
 
+import os
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -82,9 +84,11 @@ def test_a_load_that_inserted_rows_twice_is_repeated(spark, tmp_path, monkeypatc
     assert_rows(served.read(), KPIS)
 
 
-def test_served_files_are_found_by_a_catalog_that_does_not_know_them(spark, tmp_path):
-    catalog_table(spark, tmp_path).replace(table(spark, schemas.GOLD, KPIS))
-    assert_rows(catalog_table(spark, tmp_path).read(), KPIS)
+@pytest.mark.parametrize("spelling", [os.path.abspath, os.path.relpath])
+def test_served_files_are_found_by_a_catalog_that_does_not_know_them(spark, tmp_path, spelling):
+    folder = Path(spelling(tmp_path))
+    catalog_table(spark, folder).replace(table(spark, schemas.GOLD, KPIS))
+    assert_rows(catalog_table(spark, folder).read(), KPIS)
 
 
 @pytest.mark.parametrize("name", ["", "1st", "kpis; DROP TABLE kpis", "other.kpis", "kpis\n", "kpí"])

@@ -100,6 +100,13 @@ def test_silver_includes_plain_files_and_fills_in_their_absent_columns(spark, tm
     assert_rows(readings, [("P", at("21"), None, "DOWN"), ("P", at("21"), 5.0, None)])
 
 
+def test_half_written_batch_silver_is_an_error_even_beside_streamed_silver(spark, tmp_path):
+    layers.streamed_silver(spark, str(tmp_path)).add(table(spark, schemas.SILVER, [("P", at("21"))]), "batch")
+    (tmp_path / "batch" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="completely written"):
+        layers.read_silver(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], [("P", None)], [("P", MONDAY), ("P", None)]], ids=["none", "undated", "both"])
 def test_gold_is_read_as_stored_kpis(spark, tmp_path, rows):
     layers.gold(spark, str(tmp_path / "gold")).replace(table(spark, schemas.GOLD, rows))

@@ -60,10 +60,10 @@ def _fails_next_day() -> Column:
 
 
 def train_risk_model(days: DataFrame, cutoff: datetime, model_path: str) -> None:
-    """Fit and store a logistic model of failing tomorrow, from the days whose tomorrow ended by the cut-off."""
+    """Store in a new folder a logistic model of failing tomorrow, from the days whose tomorrow ended by the cut-off."""
     known = days.where(times.shifted("day_end", times.DAY) <= cutoff)
     examples = _with_prior(known.select("features", _fails_next_day().cast("double").alias("label")), 0.0, 1.0)
-    LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(examples).write().overwrite().save(model_path)
+    LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(examples).save(model_path)
 
 
 def score_risk(days: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:

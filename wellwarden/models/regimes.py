@@ -21,7 +21,7 @@ _MIN_CELLS_PER_REGIME = 500
 
 
 def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6, starts: int = 3) -> DataFrame:
-    """The ``regime`` of every reading that has all four values. The centres are stored in the sensors' own units.
+    """The ``regime`` of every reading that has all four values. A new folder gets the centres, in sensor units.
 
     Readings are first pooled into small cells, each weighted by its count. Every reading contributes, but the
     repeated passes of k-means then run over a table that hardly grows with the data.
@@ -44,7 +44,7 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
         (regime, *(mean + spread * float(value) for value, (mean, spread) in zip(centre, scales)))
         for regime, centre in enumerate(centres)
     ]
-    small_table(readings.sparkSession, in_own_units, CENTRES).write.mode("overwrite").parquet(centres_path)
+    small_table(readings.sparkSession, in_own_units, CENTRES).write.parquet(centres_path)
     return assigned.select(*schemas.READING_KEY, "regime")
 
 

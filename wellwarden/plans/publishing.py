@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden.functions import times
-from wellwarden.operators import quality, reports
+from wellwarden.operators import paging, quality, reports
 from wellwarden.plans import gold, silver
 from wellwarden.sources import layers, serving, storage
 from wellwarden.sources.scratch import materialize
@@ -100,6 +100,15 @@ def set_aside(readings: DataFrame, quarantine_path: str, now: datetime) -> DataF
     return sorted_out.where(F.isnull("reason")).drop("reason")
 
 
+def answer_request_log(requests: DataFrame, kpis: DataFrame, rejected_path: str) -> DataFrame:
+    """The page of every valid request. The others are written to a new folder, and their number is logged."""
+    rejected = paging.rejected_requests(requests)
+    rejected.write.parquet(rejected_path)
+    if count := rejected.count():
+        log.warning("rejected %d requests whose limit is out of range; see %s", count, rejected_path)
+    return paging.answer_requests(requests, kpis)
+
+
 def fetch_dashboard(table: ServingTable, gold_path: str) -> tuple[str | None, DataFrame]:
     """What the dashboard shows: the newest page of ``serving``, else all of gold as the ``fallback``, else nothing."""
     return serving.first_available(

@@ -13,13 +13,19 @@ FORECAST_START = datetime(2025, 4, 10, tzinfo=UTC)
 
 
 def failure_risk_forecast(
-    spark: SparkSession, data_dir: str, *, now: datetime = NOW, cutoff: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = NOW,
+    cutoff: datetime = TRAINING_END,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each asset-day's predicted chance of a failure on the next day, from a model that is stored and reloaded."""
     stage = Stage(spark, data_dir)
     days = failure_risk.asset_days(stage.data.readings(now), stage.data.failure_log())
-    failure_risk.train_risk_model(days, cutoff, stage.output)
-    return failure_risk.score_risk(days, cutoff, stage.output)
+    model_path = model_path or stage.output
+    failure_risk.train_risk_model(days, cutoff, model_path)
+    return failure_risk.score_risk(days, cutoff, model_path)
 
 
 def remaining_useful_life(
@@ -57,10 +63,12 @@ def production_forecast(
     return flow.forecast_rates(Inputs(spark, data_dir).readings(now), start)
 
 
-def operating_regimes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def operating_regimes(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, centres_path: str | None = None
+) -> DataFrame:
     """The fleet's readings clustered into six operating regimes by their four sensor values."""
     stage = Stage(spark, data_dir)
-    return regimes.operating_regimes(stage.data.readings(now), centres_path=stage.output)
+    return regimes.operating_regimes(stage.data.readings(now), centres_path or stage.output)
 
 
 def multivariate_anomaly_score(

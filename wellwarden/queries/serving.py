@@ -1,6 +1,5 @@
 """Stored KPIs: loading the serving table, and the pages, summaries and rankings asked of it."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from wellwarden.queries.layers_sql import STORED_KPIS_SQL, round2_sql
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers
 
-log = logging.getLogger(__name__)
-
 REPORT_START, REPORT_END = date(2025, 1, 1), date(2025, 1, 31)
 
 
@@ -114,12 +111,11 @@ KPI_PAGE_SQL = f"""
     FROM ({FILTER_BY_DATE_RANGE_SQL}) k QUALIFY position <= 100"""
 
 
-def kpi_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page for every logged request. How many are rejected is logged; ``rejected_page_requests`` lists them."""
-    data = Inputs(spark, data_dir)
-    if rejected := paging.rejected_requests(data.kpi_requests()).count():
-        log.warning("rejected %d requests with a limit outside 1 to %d", rejected, reports.MAX_PAGE_ROWS)
-    return paging.answer_requests(data.kpi_requests(), data.stored_kpis())
+def kpi_page_requests(spark: SparkSession, data_dir: str, *, rejected_path: str | None = None) -> DataFrame:
+    """The page for every logged request. Rejected requests are reported in a table of their own."""
+    stage = Stage(spark, data_dir)
+    data = stage.data
+    return publishing.answer_request_log(data.kpi_requests(), data.stored_kpis(), rejected_path or stage.output)
 
 
 KPI_PAGE_REQUESTS_SQL = f"""

@@ -51,7 +51,9 @@ class CatalogTable:
         kpis.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=path)
 
     def _path(self) -> str:
-        return self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}"
+        # The catalog would take a relative location to lie inside the warehouse, unlike every other path.
+        warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
+        return storage.absolute(self.spark, self.location or f"{warehouse}/{self.name.lower()}")
 
 
 @dataclass(frozen=True)

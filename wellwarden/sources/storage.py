@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _locate(spark, pattern)
@@ -40,8 +46,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
 def require_apart(spark: SparkSession, *paths: str | None) -> None:
     """Refuse paths of which one is, or lies inside, another. Those not given are ignored."""
-    located = [_locate(spark, path) for path in paths if path]
-    folders = sorted(system.makeQualified(location).toString().rstrip("/") + "/" for system, location in located)
+    folders = sorted(absolute(spark, path).rstrip("/") + "/" for path in paths if path)
     for outer, inner in pairwise(folders):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must be apart from {outer}")

@@ -41,18 +41,18 @@ class TimeSortedTable:
     schema: StructType
 
     def exists(self) -> bool:
-        """Whether anything was written here. A written table may still have no rows."""
-        return storage.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether a write was ever begun here."""
+        return storage.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The whole table."""
-        if not self.exists():
-            raise FileNotFoundError(f"no Parquet table at {self.path}")
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The whole table. One whose write was cut short is an error, rather than a table with rows missing."""
+        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
+            raise FileNotFoundError(f"no completely written Parquet table at {self.path}")
+        return self._scan()
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall on, and perhaps of some days in between."""
-        return self.read().where(around_days_of(rows)) if self.exists() else small_table(self.spark, [], self.schema)
+        return self._scan().where(around_days_of(rows)) if self.exists() else small_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -62,6 +62,9 @@ class TimeSortedTable:
         """Add rows, leaving the stored files as they are."""
         self._write(rows, "append")
 
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         in_order = rows.select(self.schema.names).sortWithinPartitions("event_ts")
         in_order.write.mode(mode).options(**_MARK_SUCCESS).parquet(self.path)
