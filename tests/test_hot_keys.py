@@ -7,12 +7,13 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, plan_of, rows_of
-from tests.made_up import FAILURES, at, table
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.made_up import FAILURES, at, table, write_dataset
 from wellwarden.analytics import common_cause
 from wellwarden.operators import ranking
 from wellwarden.operators.components import connected_components
 from wellwarden.operators.hot_keys import join_per_key
+from wellwarden.queries import failures
 
 
 @pytest.fixture
@@ -89,3 +90,13 @@ def test_a_large_site_that_trips_twice_is_grouped_without_listing_its_billion_li
     groups = common_cause.common_cause_groups(table(spark, FAILURES, others).union(site))
     expected = [("0", 50_002, 50_000, 50_000), ("0", 50_002, 50_001, 1), ("0", 50_002, 1, 1)]
     assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)
+
+
+def test_twins_around_midnight_are_grouped_as_if_every_pair_were_compared(spark, tmp_path):
+    dice, log = random.Random(5), []
+    for history in range(160):
+        midnights = [at("01") + timedelta(days=3 * (history // 4) + dice.randrange(3)) for _ in range(3)]
+        instants = [midnight + timedelta(seconds=dice.randint(-8, 8) / 2) for midnight in midnights]
+        log += [(f"{twin}-{history}", time.isoformat()) for twin in range(dice.randint(1, 3)) for time in instants]
+    data_dir = write_dataset(tmp_path, failure_events=log)
+    assert_matches_sql(failures.common_cause_groups(spark, data_dir), failures.COMMON_CAUSE_GROUPS_SQL, data_dir)

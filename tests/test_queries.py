@@ -1,6 +1,8 @@
 """Every query that has a SQL specification returns exactly what DuckDB makes of it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +56,8 @@ def test_query_matches_its_sql(comparisons, case):
 
 def test_every_query_says_what_it_returns():
     assert [name for name, query in CATALOG.items() if not query.__doc__] == []
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(CATALOG)

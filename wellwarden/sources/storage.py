@@ -39,7 +39,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
     """The path, if it is free or holds what Spark wrote. A mistyped target must not wipe a folder of other things."""
     system, location = _locate(spark, path)
     in_use = system.isFile(location) or exists(spark, f"{path}/[^_.]*")
-    if in_use and not exists(spark, f"{path}/{{_SUCCESS,_temporary,_latest_change}}"):
+    if in_use and not exists(spark, f"{path}/{{_SUCCESS,_temporary,_latest_change,part-*}}"):
         raise ValueError(f"{path} holds something other than a table, and will not be overwritten")
     return path
 
