@@ -60,7 +60,7 @@ RECONCILE_FEEDS_SQL = f"""
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift on the topic: which JSON members arrive, with which types, and since when."""
-    return feeds.field_census(Inputs(spark, data_dir).messages())
+    return feeds.field_census(Inputs(spark, data_dir).payloads())
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""
@@ -77,7 +77,7 @@ PAYLOAD_FIELD_CENSUS_SQL = f"""
 
 
 def _both_feeds(data: Inputs, fields: list[str]) -> DataFrame:
-    return data.raw_readings().select(fields).unionByName(messages.decode(data.messages(), fields).select(fields))
+    return data.raw_readings().select(fields).unionByName(messages.decode(data.payloads(), fields).select(fields))
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from wellwarden import schemas
 from wellwarden.analytics import failures
 from wellwarden.operators import cleaning, kpis, messages
+from wellwarden.sources import storage
 from wellwarden.sources.dataset import Dataset
 
 # The present for queries that are not given one. It is fixed, so that a query's result does not depend on the clock.
 NOW = datetime(2025, 4, 28, tzinfo=UTC)
 
+# Spark gives a scanning task at least 4 MB, so with fewer bytes per core than this, most cores would stay idle.
+_SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
+
 
 class Inputs(Dataset):
     """A dataset's tables, and the layers that follow from them without anything being stored."""
@@ -20,9 +24,15 @@ class Inputs(Dataset):
         """The file feed, cleaned."""
         return cleaning.build_silver(self.raw_readings()).select(schemas.SILVER.names)
 
+    def payloads(self) -> DataFrame:
+        """The messages, for parsing. That costs far more than a shuffle, so a small table is spread over all cores."""
+        stored, cores = self.messages(), self.spark.sparkContext.defaultParallelism
+        size = storage.size_in_bytes(self.spark, self.path("telemetry_messages"))
+        return stored.repartition(cores, "message_seq") if size < cores * _SPREAD_BELOW_BYTES_PER_CORE else stored
+
     def bronze(self) -> DataFrame:
         """The topic, decoded."""
-        return messages.decode(self.messages())
+        return messages.decode(self.payloads())
 
     def topic_silver(self) -> DataFrame:
         """The topic, cleaned; each key's first message wins."""
