@@ -1,42 +1,56 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds edges, and
-the number of passes grows with the logarithm of a chain's length rather than with the length.
+the number of passes grows with the logarithm of a chain's length rather than with the length. The centre of a large
+star is salted in every join, so no task receives a whole component.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellwarden.sources.scratch import materialize
+from wellwarden.operators.hot_keys import salted_join, ways_to_split
+from wellwarden.session import shuffle_partitions
+from wellwarden.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``low``, ``high``), where low < high, with the lowest node it reaches as ``root``."""
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _is_stars(edges):
-            return edges.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("root")).distinct()
+    passes = Relay(edges.sparkSession)
+    edges = passes.write(edges.select("low", "high").distinct())
+    while (hubs := _hubs_if_unfinished(edges)) is not None:
+        edges = passes.write(_small_star(_large_star(edges, hubs), hubs))
+    return edges.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("root")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", name)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Mapping[object, int]) -> DataFrame:
     """Reconnect each node's higher neighbours to the lowest node around it."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "left", hubs)
     return joined.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Mapping[object, int]) -> DataFrame:
     """Reconnect each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = salted_join(edges, _lowest_neighbours(edges, "high"), "high", "inner", hubs)
     return joined.select(F.col("lowest").alias("low"), moved.alias("high")).distinct()
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that hangs from a lower one has no other edge."""
+def _hubs_if_unfinished(edges: DataFrame) -> dict[object, int] | None:
+    """The nodes to salt in the next pass, or None once every node that hangs from a lower one has no other edge."""
+    spark = edges.sparkSession
+    partitions, total = shuffle_partitions(spark), edges.count()
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("hangs").alias("hangs"))
-    return degrees.where((F.col("hangs") == 1) & (F.col("edges") > 1)).isEmpty()
+    degree = F.count("*")
+    nodes = ends.groupBy("node").agg(degree.alias("edges"), ((F.max("hangs") == 1) & (degree > 1)).alias("unfinished"))
+    # Hubs number fewer than twice the partitions, so the limit leaves room for an unfinished node if there is one.
+    notable = nodes.where(F.col("unfinished") | (F.col("edges") * partitions > total))
+    largest = notable.orderBy(F.desc("edges")).limit(2 * partitions).collect()
+    if not any(row.unfinished for row in largest):
+        return None
+    return ways_to_split(spark, [(row.node, row.edges) for row in largest], total)

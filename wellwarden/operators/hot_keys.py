@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wellwarden import schemas
 from wellwarden.functions.columns import computed_once
 from wellwarden.session import shuffle_partitions, small_table
-from wellwarden.sources.scratch import materialize, materialize_sized
+from wellwarden.sources.scratch import Relay, materialize, materialize_sized
 
 IN_ROW_SETTING = "spark.wellwarden.inRowValues"
 _DEFAULT_IN_ROW_VALUES = 50_000
 
-_SPARE_STEPS = 200
+# Keys that need more steps than this take the rest as distributed aggregations.
+_IN_ROW_STEPS = 1_000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -25,7 +26,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows with a table of one row per key, such as a model per asset.
+    """Join many rows with a table of one row, or a bounded few, per key, such as a model per asset.
 
     The table is written and measured. Within the session's broadcast limit, Spark broadcasts it. Beyond that, each
     key with more than one shuffle partition's share of the rows is salted over as many as it needs.
@@ -36,19 +37,35 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
         return rows.join(per_key, key, how)
 
     # Fewer keys than there are partitions can exceed one partition's share, which bounds this list.
-    partitions = shuffle_partitions(spark)
-    largest = rows.rollup(key).count().orderBy(F.desc("count")).limit(partitions + 1).collect()
+    largest = rows.rollup(key).count().orderBy(F.desc("count")).limit(shuffle_partitions(spark) + 1).collect()
     total = max((count for _, count in largest), default=0)
-    hot = [(name, math.ceil(partitions * count / total)) for name, count in largest if partitions * count > total]
-    hot_schema = schemas.schema_of(**{key: rows.schema[key].dataType}, _ways=schemas.COUNT)
-    ways_by_key = F.broadcast(small_table(spark, hot, hot_schema))
+    return salted_join(rows, per_key, key, how, ways_to_split(spark, largest, total))
+
 
-    ways = F.coalesce("_ways", F.lit(1))
-    # The partition of origin splits even identical rows, and is the same when a task is retried.
-    salt = F.pmod(F.spark_partition_id(), F.when(F.isnull(key), partitions).otherwise(ways))
-    salted = rows.join(ways_by_key, key, "left").withColumn("_salt", salt)
-    copied = per_key.join(ways_by_key, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copied.drop("_ways"), [key, "_salt"], how).drop("_salt")
+def ways_to_split(spark: SparkSession, counts: Iterable[tuple[object, int]], total: int) -> dict[object, int]:
+    """For each key with more than one shuffle partition's share of ``total`` rows, how many partitions it fills."""
+    partitions = shuffle_partitions(spark)
+    hot = ((name, count) for name, count in counts if name is not None and partitions * count > total)
+    return {name: math.ceil(partitions * count / total) for name, count in hot}
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str, hot: Mapping[object, int], strategy: str | None = None
+) -> DataFrame:
+    """Join on a key, splitting the rows of each ``hot`` key that many ways. ``strategy`` is an optional join hint."""
+    spark = rows.sparkSession
+    ways = F.lit(1)
+    if hot:
+        hot_schema = schemas.schema_of(**{key: rows.schema[key].dataType}, _ways=schemas.COUNT)
+        ways_by_key = F.broadcast(small_table(spark, list(hot.items()), hot_schema))
+        rows, per_key = rows.join(ways_by_key, key, "left"), per_key.join(ways_by_key, key, "left")
+        ways = F.coalesce("_ways", ways)
+
+    # The partition of origin splits even identical rows. Every salt meets a copy, so any salt gives the same result.
+    salt = F.pmod(F.spark_partition_id(), F.when(F.isnull(key), shuffle_partitions(spark)).otherwise(ways))
+    salted = rows.withColumn("_salt", salt).drop("_ways")
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+    return salted.join(copied.hint(strategy) if strategy else copied, [key, "_salt"], how).drop("_salt")
 
 
 def iterate_per_key(
@@ -61,28 +78,36 @@ def iterate_per_key(
     """Refine a ``state`` struct per key from sums over its ``value`` column, until its ``done`` field is true.
 
     Equal values are first counted into ``copies``. ``start`` aggregates ``value`` and ``copies`` into the first
-    state, ``terms(state, value)`` names what to sum, and ``step(state, sums)`` gives the next state. A key may take
-    as many steps as it has distinct values, and two hundred more.
+    state, ``terms(state, value)`` names what to sum, and ``step(state, sums)`` gives the next state. There is no
+    limit on the steps, so ``step`` must come to an end by itself.
 
-    A key with a bounded number of distinct values takes all its steps within one row. Larger keys take each step
-    as a distributed aggregation of the same expressions.
+    A key with a bounded number of distinct values takes its steps within one row. Larger keys, and any that are
+    still unfinished then, take each step as a distributed aggregation of the same expressions.
     """
-    limit = int(values.sparkSession.conf.get(IN_ROW_SETTING, str(_DEFAULT_IN_ROW_VALUES)))
+    spark = values.sparkSession
+    limit = int(spark.conf.get(IN_ROW_SETTING, str(_DEFAULT_IN_ROW_VALUES)))
     counted = materialize(values.groupBy(key, "value").agg(F.count("*").alias("copies")))
-    large = counted.groupBy(key).count().where(F.col("count") > limit).select(key)
+    started = counted.groupBy(key).agg(start.alias("state"), F.count("*").alias("distinct_values"))
+    large = started.where(F.col("distinct_values") > limit).select(key, "state")
     if large.isEmpty():
-        return _iterate_in_rows(counted, key, start, terms, step)
+        states = _iterate_in_rows(counted, key, start, terms, step)
+    else:
+        small = join_per_key(counted, large.select(key), key, "left_anti")
+        states = _iterate_in_rows(small, key, start, terms, step).unionByName(large)
+
+    states, state = materialize(states), F.col("state")
+    remaining = states.where(~state["done"])
+    if remaining.isEmpty():
+        return states
 
-    in_rows = _iterate_in_rows(join_per_key(counted, large, key, "left_anti"), key, start, terms, step)
-    counted = materialize(join_per_key(counted, large, key))
-    state = F.col("state")
+    counted = materialize(join_per_key(counted, remaining.select(key), key))
     sums = F.struct(*(F.sum(term * F.col("copies")).alias(name) for name, term in terms(state, F.col("value")).items()))
-    states = materialize(counted.groupBy(key).agg(start.alias("state")))
-    while not (unfinished := states.where(~state["done"])).isEmpty():
+    passes = Relay(spark)
+    while not (unfinished := remaining.where(~state["done"])).isEmpty():
         stepped = join_per_key(counted, unfinished, key).groupBy(key, "state").agg(sums.alias("sums"))
         stepped = stepped.select(key, step(state, F.col("sums")).alias("state"))
-        states = materialize(states.where(state["done"]).unionByName(stepped))
-    return in_rows.unionByName(states)
+        remaining = passes.write(remaining.where(state["done"]).unionByName(stepped))
+    return states.where(state["done"]).unionByName(remaining)
 
 
 def _iterate_in_rows(
@@ -103,5 +128,5 @@ def _iterate_in_rows(
 
     items = F.collect_list(F.struct("value", "copies"))
     gathered = counted.groupBy(key).agg(start.alias("state"), items.alias("items"))
-    final = F.aggregate(F.sequence(F.lit(1), F.size("items") + _SPARE_STEPS), F.col("state"), advance)
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(_IN_ROW_STEPS)), F.col("state"), advance)
     return gathered.select(key, computed_once(final).alias("state"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,17 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a written table, which cuts their lineage and fixes their values."""
     return materialize_sized(rows)[0]
+
+
+class Relay:
+    """Scratch space for a loop: two tables written in turn, so that its passes do not pile up on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        folder = scratch_folder(spark)
+        self._paths = cycle([f"{folder}/even", f"{folder}/odd"])
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The result stays readable during the next write, but not the one after."""
+        path = next(self._paths)
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
