@@ -1,16 +1,12 @@
 """Byte-pair encoding and decoding of whole texts with a tokenization automaton.
 
-The merges of a published tokenizer file are compiled once and broadcast; their size depends on the file alone. The
-file's own normaliser and splitter cut a text into words, the automaton's tables turn each word into ids, and decoding
-emits the labels of those arcs. Neither direction shuffles.
+The merges of a published tokenizer file are compiled once and broadcast; their size depends on the file alone. Texts
+are cut into words, the automaton's tables turn each distinct word into ids, and decoding emits the labels of those
+arcs. Neither direction shuffles.
 """
 
-import json
-import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import count
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,71 +14,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
-from tokenizers import Tokenizer
 
 from wellwarden.llm.bpe_automaton import compile_merges
-from wellwarden.llm.tasks import Memo, decoded, share, utf8, with_computed
+from wellwarden.llm.bpe_words import WordSplitter, read_settings
+from wellwarden.llm.tasks import decoded, share, utf8, with_computed
 from wellwarden.schemas import TEXT, schema_of
 
 ENCODED = schema_of(token_ids=ArrayType(IntegerType()))
 DECODED = schema_of(decoded_text=TEXT)
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No word of a supported tokenizer crosses the end of such a run, so runs can be encoded and remembered one by one.
-_RUN = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-
 # The bytes that a byte-level vocabulary writes as themselves. The others take the characters from U+0100 on.
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-_SUPPORTED_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
+# The more text is encoded together, the more of its words are repeats.
+_BYTES_AT_ONCE = 12 * 2**20
 
 
 class Encoder:
     """The compiled form of a byte-level BPE file of the ``tokenizers`` library, with or without word-end marks."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        settings = _read_settings(tokenizer_file)
+        settings = read_settings(tokenizer_file)
         model, vocabulary = settings["model"], settings["model"]["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self.automaton = compile_merges(merges, max(vocabulary.values()) + 1)
+        self._automaton = compile_merges(merges, max(vocabulary.values()) + 1)
+        self._splitter = WordSplitter(settings)
 
         suffix = model.get("end_of_word_suffix") or ""
-        self._inner = {character: vocabulary[character] for character in _byte_characters()}
-        self._final = {character: vocabulary[character + suffix] for character in _byte_characters()}
-        self._added = {token["content"]: array("i", [token["id"]]).tobytes() for token in settings["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        splitter = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
-        self._runs, self._words = Memo(self._encode_run), Memo(self._encode_word)
+        self._inner = np.array([vocabulary[character] for character in _byte_characters()], np.int32)
+        self._final = np.array([vocabulary[character + suffix] for character in _byte_characters()], np.int32)
+        self._added = pa.array([token["content"] for token in settings["added_tokens"]], pa.string())
+        self._added_ids = pa.array([[token["id"]] for token in settings["added_tokens"]], pa.list_(pa.int32()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(self._encode_parts(text)) for text in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
-
-    def _encode_parts(self, text: str) -> Iterator[bytes]:
-        for part in self._added_pattern.split(text):
-            yield self._added.get(part) or b"".join(map(self._runs.__getitem__, _RUN.findall(part)))
+        return _through_distinct(self._splitter.runs([text.encode() for text in texts]), self._encode_runs)
 
-    def _encode_run(self, run: str) -> bytes:
-        normal = self._normalizer.normalize_str(run) if self._normalizer is not None else run
-        return b"".join([self._words[word] for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)])
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        words = pa.array(self._splitter.words(runs.to_numpy(zero_copy_only=False).tolist()), pa.list_(pa.binary()))
+        added = self._added_ids.take(pc.index_in(runs, self._added))
+        return pc.coalesce(added, _through_distinct(words, self._encode_words))
 
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
-        return array("i", self.automaton.path(symbols)).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        octets = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        symbols = self._inner[octets]
+        symbols[ends - 1] = self._final[octets[ends - 1]]
+        return self._automaton.paths(symbols, np.append(0, ends))
 
 
 class Decoder:
     """The arc labels of a tokenizer file: bytes if it names a byte-level decoder, else the tokens as it writes them."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        settings = _read_settings(tokenizer_file)
+        settings = read_settings(tokenizer_file)
         self._spells_bytes = settings["decoder"] is not None
         byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
         tokens = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -110,7 +96,11 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     no ids. Repeated rows stay, and an empty table gives an empty result. The file is read where the job is started.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
-    return with_computed(docs, utf8(text), lambda texts: [encoder.value.encode(decoded(texts))], ENCODED)
+
+    def token_ids(texts: pa.Array) -> list[pa.ListArray]:
+        return [encoder.value.encode(decoded(texts))]
+
+    return with_computed(docs, utf8(text), token_ids, ENCODED, _BYTES_AT_ONCE)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -128,27 +118,8 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in _VISIBLE_BYTES else next(spare)) for byte in range(256)]
 
 
-def _steps(step: dict | None) -> Iterator[dict]:
-    if step:
-        yield step
-        for inner in step.get("normalizers", []) + step.get("pretokenizers", []):
-            yield from _steps(inner)
-
-
-def _read_settings(tokenizer_file: str) -> dict:
-    """The file's content. Options that would make these results differ from the library's are refused."""
-    settings = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    model, splits = settings["model"], list(_steps(settings["pre_tokenizer"]))
-    supported = (
-        model.get("type") == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and any(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits)
-        and any(step["type"] == "Split" or step.get("use_regex") for step in splits)
-        and all(step["type"] in _SUPPORTED_STEPS for step in [*_steps(settings["normalizer"]), *splits])
-        and all(step["type"] == "ByteLevel" for step in _steps(settings["decoder"]))
-        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        and not (settings["normalizer"] and any(token["normalized"] for token in settings["added_tokens"]))
-    )
-    if not supported:
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    return settings
+def _through_distinct(lists: pa.ListArray, encode_items: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of its items one after the other. Equal items are encoded once."""
+    items = lists.flatten().dictionary_encode()
+    ids = encode_items(items.dictionary).take(items.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.flatten())

@@ -10,70 +10,109 @@ and in a suitable order of labels each gadget closes one interval of them. A sta
 interval bounds.
 """
 
-from array import array
-from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 START = 0
+NONE = -1
+
+# Walking fewer words than this side by side costs more than walking each alone.
+_FEWEST_ABREAST = 8
 
 Merge = tuple[int, int, int]
 
 
+@dataclass(frozen=True)
+class Labels:
+    """What the tokens spell: their ``lengths``, the next ``shorter`` token that each begins with, and a trie.
+
+    The trie's edge ``node * size + symbol`` leads to its entry in ``nodes``. A node below ``size`` spells that token.
+    """
+
+    lengths: np.ndarray
+    shorter: np.ndarray
+    edges: pa.Array
+    nodes: np.ndarray
+
+    def longest(self, symbols: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """For every position, the longest token that begins there and stays within its word."""
+        size, longest = len(self.lengths), symbols.copy()
+        inside = np.ones(len(symbols) + 1, bool)
+        inside[word_ends] = False
+        starts, nodes, depth = np.arange(len(symbols)), symbols.astype(np.int64), 1
+        while (going := inside[starts + depth]).any():
+            starts, nodes = starts[going], nodes[going]
+            edges = pc.index_in(nodes * size + symbols[starts + depth], self.edges).fill_null(NONE).to_numpy()
+            starts, nodes, depth = starts[edges != NONE], self.nodes[edges[edges != NONE]], depth + 1
+            longest[starts[nodes < size]] = nodes[nodes < size]
+        return longest
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
     """The transition tables.
 
     ``destinations`` gives the state that a token's arcs reach, and ``columns`` the token's place in the order of
-    labels. ``bounds[rows[state]:rows[state + 1]]`` alternates the first closed and the first open column of a state.
-    ``trie`` leads from a node and a symbol to the next node; a node below ``len(columns)`` spells that token.
+    labels. Counting through the columns state by state, ``bounds`` lists where arcs cease and resume in turn.
     """
 
-    destinations: array
-    columns: array
-    rows: array
-    bounds: array
-    trie: Mapping[int, int]
+    destinations: np.ndarray
+    columns: np.ndarray
+    bounds: np.ndarray
+    labels: Labels
 
-    def step(self, state: int, token: int) -> int | None:
-        """The state after a token, or None if no such arc leaves the state."""
-        closed = bisect_right(self.bounds, self.columns[token], self.rows[state], self.rows[state + 1]) % 2
-        return None if closed else self.destinations[token]
+    def has_arc(self, states: np.ndarray | int, tokens: np.ndarray | int) -> np.ndarray:
+        """Whether an arc with the token's label leaves the state."""
+        return self.bounds.searchsorted(states * (len(self.columns) + 1) + self.columns[tokens], "right") % 2 == 0
 
-    def path(self, symbols: Sequence[int]) -> list[int]:
-        """The labels of the one path that spells the symbols.
+    def paths(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """For each word ``symbols[offsets[i]:offsets[i + 1]]``, the labels of the one path that spells it.
 
-        Longer labels are tried first. Only one path reaches any position, so none is visited twice and the time is
-        linear in the word's length.
+        Longer labels are tried first, and a dead end takes the last one back. Only one path reaches any position, so
+        none is entered twice and the time is linear in a word's length.
         """
-        if not symbols:
-            return []
-        taken, state, position, options = [], START, 0, self._labels_at(symbols, 0)
-        while True:
-            if not options:
-                _, state, options = taken.pop()
-                continue
-            token, position = options.pop()
-            reached = self.step(state, token)
-            if reached is not None:
-                taken.append((token, state, options))
-                if position == len(symbols):
-                    return [token for token, _, _ in taken]
-                state, options = reached, self._labels_at(symbols, position)
-
-    def _labels_at(self, symbols: Sequence[int], start: int) -> list[tuple[int, int]]:
-        """The tokens that begin at a position, shortest first, with where they end."""
-        size, node = len(self.columns), symbols[start]
-        found = [(node, start + 1)]
-        for position in range(start + 1, len(symbols)):
-            node = self.trie.get(node * size + symbols[position])
-            if node is None:
-                break
-            if node < size:
-                found.append((node, position + 1))
-        return found
+        longest = np.append(self.labels.longest(symbols, offsets[1:]), NONE)
+        taken = np.full(len(symbols) + 1, NONE, np.int32)
+        spans = np.column_stack([offsets[:-1], offsets[1:]])[np.diff(offsets) > 0]
+        for start, end in self._walk_abreast(spans, longest, taken).tolist():
+            self._walk_alone(start, end, longest, taken)
+        ends = np.flatnonzero(taken != NONE)
+        return pa.ListArray.from_arrays(pa.array(ends.searchsorted(offsets, "right"), pa.int32()), taken[ends])
+
+    def _walk_alone(self, start: int, end: int, longest: np.ndarray, taken: np.ndarray) -> None:
+        """Note each label of a word's path in ``taken``, at the position where the label ends."""
+        taken[start + 1 : end + 1] = NONE
+        position, token = start, longest[start]
+        while position < end:
+            if token == NONE:
+                token, taken[position] = taken[position], NONE
+                position, token = position - self.labels.lengths[token], self.labels.shorter[token]
+            elif position == start or self.has_arc(self.destinations[taken[position]], token):
+                position += self.labels.lengths[token]
+                taken[position], token = token, longest[position]
+            else:
+                token = self.labels.shorter[token]
+
+    def _walk_abreast(self, spans: np.ndarray, longest: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """The same steps for many words at once. Returns the spans of the last few, which it leaves unfinished."""
+        positions = spans[:, 0].astype(np.int64)
+        tokens = longest[positions]
+        while len(spans) >= _FEWEST_ABREAST:
+            stuck = tokens == NONE
+            states = np.where(positions == spans[:, 0], START, self.destinations[taken[positions]])
+            moving = self.has_arc(states, tokens) & ~stuck
+            tokens[stuck] = taken[positions[stuck]]
+            taken[positions[stuck]] = NONE
+            positions += self.labels.lengths[tokens] * (moving.astype(np.int8) - stuck)
+            taken[positions[moving]] = tokens[moving]
+            tokens = np.where(moving, longest[positions], self.labels.shorter[tokens])
+            unfinished = positions < spans[:, 1]
+            spans, positions, tokens = spans[unfinished], positions[unfinished], tokens[unfinished]
+        return spans
 
 
 def compile_merges(merges: Sequence[Merge], size: int) -> TokenAutomaton:
@@ -90,9 +129,8 @@ def compile_merges(merges: Sequence[Merge], size: int) -> TokenAutomaton:
         first_open.append(until)
         destinations[left] = len(originals) - 1
 
-    rows, bounds = _tabulate(np.unique(destinations), *map(np.array, (originals, first_closed, first_open)), size)
-    tables = (array("i", np.asarray(table, np.int32).tobytes()) for table in (destinations, columns, rows, bounds))
-    return TokenAutomaton(*tables, _spelling_trie(merges, size))
+    bounds = _tabulate(np.unique(destinations), *map(np.array, (originals, first_closed, first_open)), size)
+    return TokenAutomaton(np.array(destinations), np.array(columns), bounds, _spell_labels(merges, size))
 
 
 def _require_proper(merges: Sequence[Merge]) -> None:
@@ -126,8 +164,8 @@ def _order_labels(merges: Sequence[Merge], size: int) -> tuple[list[int], list[i
 
 def _tabulate(
     states: np.ndarray, originals: np.ndarray, first_closed: np.ndarray, first_open: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the reachable states: the union of the intervals closed in each and in all it was copied from."""
+) -> np.ndarray:
+    """The bounds of the reachable states: the union of the intervals closed in each and in all it was copied from."""
     width = size + 1
     starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     gadgets = states
@@ -139,18 +177,22 @@ def _tabulate(
 
     starts, ends = np.sort(np.concatenate(starts)), np.sort(np.concatenate(ends))
     apart = starts[1:] > ends[:-1]
-    bounds = np.column_stack([np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])]).ravel()
-    return np.searchsorted(bounds, np.arange(len(originals) + 1) * width), bounds % width
+    return np.column_stack([np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])]).ravel()
 
 
-def _spelling_trie(merges: Sequence[Merge], size: int) -> dict[int, int]:
-    spellings: dict[int, tuple[int, ...]] = {}
+def _spell_labels(merges: Sequence[Merge], size: int) -> Labels:
+    spellings = [(token,) for token in range(size)]
     for left, right, merged in merges:
-        spellings[merged] = spellings.get(left, (left,)) + spellings.get(right, (right,))
+        spellings[merged] = spellings[left] + spellings[right]
 
-    trie: dict[int, int] = {}
-    for token, (node, *middle, last) in sorted(spellings.items(), key=lambda item: len(item[1])):
+    trie, shorter = {}, np.full(size, NONE)
+    for token in sorted((merged for _, _, merged in merges), key=lambda merged: len(spellings[merged])):
+        node, *middle, last = spellings[token]
+        shorter[token] = node
         for symbol in middle:
             node = trie.setdefault(node * size + symbol, size + len(trie))
+            if node < size:
+                shorter[token] = node
         trie[node * size + last] = token
-    return trie
+    lengths = np.array([len(spelling) for spelling in spellings])
+    return Labels(lengths, shorter, pa.array(list(trie), pa.int64()), np.array(list(trie.values()), np.int64))
