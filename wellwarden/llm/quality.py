@@ -10,7 +10,6 @@ The classifier is linear in how far a text's statistics lie above and below thos
 
 import math
 import zlib
-from collections.abc import Callable
 from dataclasses import dataclass
 from operator import eq
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wellwarden.llm.descent import descend, sigmoid
 from wellwarden.llm.sampling import bounded_sample
 from wellwarden.llm.tasks import utf8, with_computed
 from wellwarden.schemas import NUMBER, schema_of
@@ -43,7 +43,6 @@ STATISTICS = [*_BYTE_KINDS, "length", "word_length", "distinct_words", "stutter"
 _SPAN_WORDS = 100
 _MIN_SPREAD = 0.01
 _WEIGHT_DECAY = 1e-4
-_FIT_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,7 @@ class QualityModel:
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """From 0 to 1 for each row of statistics."""
-        return _sigmoid((_deviations(statistics, self.centre, self.spread) * self.weights).sum(axis=1))
+        return sigmoid((_deviations(statistics, self.centre, self.spread) * self.weights).sum(axis=1))
 
 
 def text_statistics(text: bytes) -> np.ndarray:
@@ -138,7 +137,7 @@ def fit_model(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
 
     start = _tell_apart(good, mixed)
     start[-1] -= np.quantile(mixed @ start, 1 - prior)
-    return QualityModel(centre, spread, _descend(gradient, start), prior)
+    return QualityModel(centre, spread, descend(gradient, start, _WEIGHT_DECAY), prior)
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -168,13 +167,9 @@ def _deviations(statistics: np.ndarray, centre: np.ndarray, spread: np.ndarray)
     return np.hstack([np.tanh(outside / 4), np.ones((len(statistics), 1))])
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
-
-
 def _passed(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean score of the rows, which is their sigmoid loss if they are bad, and its gradient."""
-    scores = _sigmoid(rows @ weights)
+    scores = sigmoid(rows @ weights)
     return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
 
@@ -182,16 +177,6 @@ def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of positive against unlabelled rows, which ranks rows as the true classes would."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-(good @ weights)) @ good / len(good)
-
-    return _descend(gradient, np.zeros(good.shape[1]))
-
+        return sigmoid(mixed @ weights) @ mixed / len(mixed) - sigmoid(-(good @ weights)) @ good / len(good)
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Full-batch Adam with weight decay."""
-    mean, variance = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, _FIT_STEPS + 1):
-        slope = gradient(weights) + _WEIGHT_DECAY * weights
-        mean, variance = 0.9 * mean + 0.1 * slope, 0.99 * variance + 0.01 * slope**2
-        weights = weights - 0.05 * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
-    return weights
+    return descend(gradient, np.zeros(good.shape[1]), _WEIGHT_DECAY)

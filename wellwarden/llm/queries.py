@@ -106,7 +106,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 def simhash_duplicates(spark: SparkSession, data_dir: str, max_distance: int = 2, shingle_words: int = 3) -> DataFrame:
     """Every document's SimHash in hex, and its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), max_distance, shingle_words)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-PIECE_ROWS = 1024
 PIECE_LENGTH = 2**20
 
 
@@ -28,7 +27,11 @@ def decoded(texts: pa.Array) -> list[str]:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: StructType
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    schema: StructType,
+    piece_length: int = PIECE_LENGTH,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a binary or array column, a piece at a time.
 
@@ -42,21 +45,21 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def computed(values: pa.Array) -> pa.Array:
-        parts = [as_structs(values[piece]) for piece in pieces(values)]
+        parts = [as_structs(values[piece]) for piece in pieces(values, piece_length)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     replaced = [rows[name] for name in rows.columns if name.lower() in schema.names]
     return rows.select("*", F.inline(F.array(computed(source)))).drop(*replaced)
 
 
-def pieces(values: pa.Array) -> Iterator[slice]:
-    """Slices within the bounds on rows and length. A longer value is a slice of its own."""
+def pieces(values: pa.Array, length: int = PIECE_LENGTH) -> Iterator[slice]:
+    """Slices of at most ``length`` bytes or elements, and a row per 1024 of those. A longer value stands alone."""
     length_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.concatenate([[0], np.cumsum(length_of(values).fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < len(values):
-        fitting = int(np.searchsorted(ends, ends[start] + PIECE_LENGTH, side="right")) - 1 - start
-        count = min(max(fitting, 1), PIECE_ROWS)
+        fitting = int(np.searchsorted(ends, ends[start] + length, side="right")) - 1 - start
+        count = max(min(fitting, length // 1024), 1)
         yield slice(start, start + count)
         start += count
 
@@ -72,22 +75,3 @@ class _WithCode:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (cloudpickle.dumps(self.model),)
-
-
-class Memo(dict):
-    """A function's results by word. Long words are not kept and a full memo starts afresh, which bounds its memory."""
-
-    LONGEST_WORD = 48
-    CAPACITY = 400_000
-
-    def __init__(self, function: Callable) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, word: str) -> object:
-        value = self.function(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[word] = value
-        return value

@@ -8,56 +8,71 @@ over the texts without a shuffle.
 import heapq
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
+from wellwarden.llm.descent import descend
 from wellwarden.llm.sampling import sample_documents
-from wellwarden.llm.tasks import Memo, decoded, share, utf8, with_computed
+from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
 from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, WORD_CLASSES, Symbol, clause_machine
 from wellwarden.schemas import COUNT, NUMBER, TEXT, schema_of
 from wellwarden.sources.scratch import materialize
 
 # English insults and their weights. The second group also has harmless uses, so alone it counts for little.
 BUILT_IN_INSULTS = {
-    **dict.fromkeys("asshole bastard bitch cretin dumbass idiot imbecile jerk loser moron scum scumbag".split(), 0.6),
-    **dict.fromkeys("clown disgusting dumb fool garbage pathetic stupid trash ugly useless worthless".split(), 0.3),
+    **dict.fromkeys("asshole bastard bitch cretin dumbass idiot imbecile jerk loser moron scum scumbag".split(), 0.8),
+    **dict.fromkeys("clown disgusting dumb fool garbage pathetic stupid trash ugly useless worthless".split(), 0.4),
 }
 
 CLAUSE = schema_of(start=COUNT, end=COUNT, kind=TEXT, weight=NUMBER)
 SCORES = schema_of(score=NUMBER, clauses=ArrayType(CLAUSE))
 
-# Only so many clauses count towards a score, so that a book is not condemned for many mild ones.
-DECIDING_CLAUSES = 3
+# The weight that makes a text toxic is 1 for a short one and grows with the square root of its length, so that a book
+# is not condemned for a few mild words. It stays below the weight of one threat.
+_TYPICAL_LENGTH = 2000
+_HIGHEST_BAR = 7.0
+_STEEPNESS = 6
 
 _TOKEN = re.compile(r"""\w+(?:['’]\w+)?|[\n!",.:;?«»“”„]""")
 _STEM_LENGTHS = range(4, 9)
-_LONGEST_TERM = 48
+_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_COUNTED_AT_ONCE = 2**24
 
-# How often a document with a true insult is labelled clean all the same.
+# The share of toxic documents expected among those with an insult, and of labels expected to be wrong.
+_INSULT_PRECISION = 0.9
 _LABEL_NOISE = 0.01
-# The log-likelihood ratio that makes a term a candidate, and the price of one unit of its weight.
+# The log-likelihood ratio that makes a term a candidate. The less of it a term has, the more its weight costs.
 _MIN_EVIDENCE = 6.0
-_WEIGHT_PENALTY = 0.3
-_FIT_STEPS = 300
+_WEIGHT_PRICE = 30.0
+_HEAVIEST_TERM = 4.0
+
+# A span, and the token, kind and factor of each match in it.
+Clause = tuple[int, int, list[tuple[str, str, float]]]
 
 
 class ClauseMatcher:
     """The grammar with a lexicon of insults. A term that ends in ``*`` is a stem; the weights of a word's terms add."""
 
     def __init__(self, insults: Mapping[str, float]) -> None:
-        self._insults = {term.casefold(): weight for term, weight in insults.items()}
+        self._insults = {_folded(term): weight for term, weight in insults.items()}
         self._stem_lengths = sorted({len(term) - 1 for term in self._insults if term.endswith("*")})
         self._classes = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         self._classes["\n"] = Symbol.LINE
         self._machine = clause_machine()
-        self._symbols = Memo(self._symbol)
+        self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in [*self._insults, *WORD_CLASSES[Symbol.HARM].split()]:
+            self._triggers.add_word(term.removesuffix("*"))
+        self._triggers.make_automaton()
 
     def clauses(self, text: str) -> list[dict]:
         """The matched clauses: their spans in code points, the kind of their heaviest match, and their weights."""
@@ -74,13 +89,23 @@ class ClauseMatcher:
             factors.update(dict.fromkeys(self._terms(token) if kind == "insult" else (), factor))
         return heapq.nlargest(limit, factors.items(), key=lambda item: (self._insults[item[0]], item[0]))
 
-    def _matches(self, text: str) -> Iterator[tuple[int, int, list[tuple[str, str, float]]]]:
-        # No arc matches before an insult or a violent verb was read, and most texts have neither.
-        if {Symbol.INSULT, Symbol.HARM}.isdisjoint(map(self._symbols.__getitem__, _TOKEN.findall(text))):
-            return
+    def _matches(self, text: str) -> Iterator[Clause]:
+        """The machine starts afresh on each line and matches nothing without a trigger, so other lines are skipped."""
+        offset = 0
+        for line in text.split("\n") if self._is_triggered(text) else ():
+            if self._is_triggered(line):
+                yield from self._run_machine(line, offset)
+            offset += len(line) + 1
+
+    def _is_triggered(self, text: str) -> bool:
+        """Whether a word begins like an insult or a violent verb."""
+        folded = " " + _folded(text)
+        return any(not folded[end - length].isalpha() for end, length in self._triggers.iter(folded))
+
+    def _run_machine(self, line: str, offset: int) -> Iterator[Clause]:
         state, start, matches = 0, None, []
-        for token in _TOKEN.finditer(text + "\n"):
-            symbol = self._symbols[token[0]]
+        for token in _TOKEN.finditer(line + "\n"):
+            symbol = self._symbol(token[0])
             state, kind, factor = self._machine[state][symbol]
             if start is None:
                 start = token.start()
@@ -88,7 +113,7 @@ class ClauseMatcher:
                 matches.append((token[0], kind, factor))
             elif symbol in CLAUSE_ENDS:
                 if matches:
-                    yield start, token.start(), matches
+                    yield offset + start, offset + token.start(), matches
                 start, matches = None, []
 
     def _symbol(self, token: str) -> Symbol:
@@ -106,15 +131,16 @@ class ClauseMatcher:
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = BUILT_IN_INSULTS, text: str = "text") -> DataFrame:
     """Add ``clauses``, every matched clause of the whole text, and a ``score`` from 0 to 1.
 
-    The score is ``1 - exp(-w)`` for the summed weight of the heaviest clauses. A null or empty text has no clauses
-    and scores 0. Rows are scored one by one, so repeated rows stay and an empty table gives an empty result.
+    The score passes 0.5 when the clauses together outweigh the bar for the text's length. A null or empty text has
+    no clauses and scores 0. Repeated rows stay, and an empty table gives an empty result.
     """
     matcher = share(docs.sparkSession, ClauseMatcher(insults))
 
-    def scores(texts: pa.Array) -> tuple[list, list]:
-        clauses = [matcher.value.clauses(whole) for whole in decoded(texts)]
-        weights = [sum(heapq.nlargest(DECIDING_CLAUSES, (clause["weight"] for clause in own))) for own in clauses]
-        return [1 - math.exp(-weight) for weight in weights], clauses
+    def scores(piece: pa.Array) -> tuple[np.ndarray, list]:
+        texts = decoded(piece)
+        clauses = [matcher.value.clauses(whole) for whole in texts]
+        weights = np.array([sum(clause["weight"] for clause in own) for own in clauses])
+        return _score(weights / [_bar(whole) for whole in texts]), clauses
 
     return with_computed(docs, utf8(text), scores, SCORES)
 
@@ -133,7 +159,7 @@ def learn_insults(
 
     At most ``max_examples`` labelled keys are drawn by hash. Up to ``max_terms`` terms that are rare in the clean
     ones become candidates. Their weights maximise the likelihood of the labels under the grammar, from the
-    ``terms_per_example`` likeliest candidates of each toxic example, so a word that only accompanies real insults
+    ``terms_per_example`` likeliest candidates of each example, so a word that only accompanies real insults
     gets none. Null keys and labels are ignored, and a key with both labels is toxic. Without examples of both
     kinds, nothing is learned.
     """
@@ -144,34 +170,50 @@ def learn_insults(
     if not candidates:
         return dict(BUILT_IN_INSULTS)
 
-    matcher = share(docs.sparkSession, ClauseMatcher({row.term: row.evidence for row in candidates}))
+    matcher = share(docs.sparkSession, ClauseMatcher(candidates))
 
-    def exposures(piece: pa.Array) -> list[list]:
-        return [[matcher.value.exposures(whole, terms_per_example) for whole in decoded(piece)]]
+    def exposures(piece: pa.Array) -> tuple[list, list]:
+        wholes = decoded(piece)
+        terms = [matcher.value.exposures(whole, terms_per_example) for whole in wholes]
+        return terms, [round(_bar(whole), 1) for whole in wholes]
 
-    exposed = with_computed(examples.where("toxic"), F.col("text"), exposures, schema_of(terms=MapType(TEXT, NUMBER)))
+    exposed = with_computed(examples, F.col("text"), exposures, schema_of(terms=MapType(TEXT, NUMBER), bar=NUMBER))
+    pattern = F.struct("toxic", "bar", F.map_entries("terms").alias("terms"))
     # Copies of a document expose the same terms, and count once.
-    patterns = exposed.groupBy("key").agg(F.max(F.map_entries("terms")).alias("terms")).select("terms").distinct()
-    learned = _fit_weights(sorted(row.terms for row in patterns.collect()), {row.term: row.clean for row in candidates})
+    patterns = exposed.where(F.size("terms") > 0).groupBy("key").agg(F.max(pattern).alias("pattern"))
+    learned = _fit_weights(sorted(patterns.select("pattern.*").distinct().collect()), candidates)
     return BUILT_IN_INSULTS | {term: max(weight, BUILT_IN_INSULTS.get(term, 0)) for term, weight in learned.items()}
 
 
+def _bar(text: str) -> float:
+    return min(math.sqrt(1 + len(text) / _TYPICAL_LENGTH), _HIGHEST_BAR)
+
+
+def _score(weight_over_bar: np.ndarray) -> np.ndarray:
+    return 1 - 1 / (1 + weight_over_bar**_STEEPNESS)
+
+
 def _folded(text: str) -> str:
     return text.casefold().replace("’", "'")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of a batch each word occurs."""
-    schema = pa.schema({"word": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+    """In how many toxic and clean documents of a piece each word occurs."""
     for batch in batches:
-        toxic, clean = Counter(), Counter()
-        for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            (toxic if is_toxic else clean).update(set(_TOKEN.findall(_folded(text.as_py().decode(errors="replace")))))
-        words = [word for word in toxic.keys() | clean.keys() if len(word) <= _LONGEST_TERM and word.isalpha()]
-        yield pa.record_batch([words, [toxic[word] for word in words], [clean[word] for word in words]], schema)
-
-
-def _candidate_terms(examples: DataFrame, limit: int) -> list:
+        for piece in pieces(batch["text"], _COUNTED_AT_ONCE):
+            spaced = [_folded(text).encode().translate(_PUNCTUATION_TO_SPACE) for text in decoded(batch["text"][piece])]
+            lists = pc.ascii_split_whitespace(pa.array(spaced).cast(pa.string()))
+            words = lists.flatten().dictionary_encode()
+            distinct = len(words.dictionary)
+            uses = np.sort(lists.value_parent_indices().to_numpy() * distinct + words.indices.to_numpy())
+            owners, numbers = np.divmod(uses[np.diff(uses, prepend=-1) != 0], distinct)
+            is_toxic = batch["toxic"][piece].to_numpy(zero_copy_only=False)[owners]
+            toxic, clean = (np.bincount(numbers[chosen], minlength=distinct) for chosen in (is_toxic, ~is_toxic))
+            usable = pc.and_(pc.utf8_is_alpha(words.dictionary), pc.less(pc.utf8_length(words.dictionary), 50))
+            yield pa.record_batch({"word": words.dictionary, "toxic": toxic, "clean": clean}).filter(usable)
+
+
+def _candidate_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     """The terms whose documents are far likelier if the term insults than if it is an ordinary word."""
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     counted = examples.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, clean long")
@@ -180,28 +222,35 @@ def _candidate_terms(examples: DataFrame, limit: int) -> list:
     if not toxic or not clean:
         return []
 
-    usual = toxic / (toxic + clean)
-    per_toxic, per_clean = math.log((1 - _LABEL_NOISE) / usual), math.log(_LABEL_NOISE / (1 - usual))
+    usual = min(toxic / (toxic + clean), 0.5)
+    per_toxic, per_clean = math.log(_INSULT_PRECISION / usual), math.log((1 - _INSULT_PRECISION) / (1 - usual))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
     spelled = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
     terms = spelled.groupBy("term").agg(*sums, F.count("*").alias("forms"))
     # A stem that was seen in one form says no more than that word does.
     terms = terms.where(~F.col("term").endswith("*") | (F.col("forms") > 1))
-    rated = terms.select("term", "clean", (F.col("toxic") * per_toxic + F.col("clean") * per_clean).alias("evidence"))
-    return rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(limit).collect()
+    rated = terms.select("term", (F.col("toxic") * per_toxic + F.col("clean") * per_clean).alias("evidence"))
+    likeliest = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(limit)
+    return dict(likeliest.collect())
 
 
-def _fit_weights(toxic_examples: list[list], clean_counts: Mapping[str, int]) -> dict[str, float]:
-    """Penalised maximum likelihood for ``P(toxic) = 1 - exp(-sum of weight * factor)``, by multiplicative steps."""
-    numbers = {term: number for number, term in enumerate(clean_counts)}
-    entries = [(row, numbers[term], factor) for row, terms in enumerate(toxic_examples) for term, factor in terms]
-    if not entries:
+def _fit_weights(examples: list[Row], evidence: Mapping[str, float]) -> dict[str, float]:
+    """Maximum likelihood with a price on every weight, by descent on the weights' logarithms."""
+    if not examples:
         return {}
+    numbers = {term: number for number, term in enumerate(evidence)}
+    entries = [(row, numbers[term], factor / own.bar) for row, own in enumerate(examples) for term, factor in own.terms]
     rows, terms, factors = map(np.array, zip(*entries))
-    costs = np.array(list(clean_counts.values())) + _WEIGHT_PENALTY
-    weights = np.full(len(numbers), 0.1)
-    for _ in range(_FIT_STEPS):
-        totals = np.bincount(rows, weights[terms] * factors).clip(1e-9, 50)
-        gains = np.bincount(terms, factors / np.expm1(totals)[rows], len(numbers))
-        weights *= (gains / costs).clip(0.01, 100) ** 0.1
-    return {term: round(float(weight), 4) for term, weight in zip(numbers, weights) if weight >= 0.05}
+    toxic = np.array([own.toxic for own in examples])
+    prices = _WEIGHT_PRICE / np.array(list(evidence.values()))
+
+    def gradient(logarithms: np.ndarray) -> np.ndarray:
+        weights = np.exp(logarithms)
+        totals = np.bincount(rows, weights[terms] * factors)
+        scores = _score(totals)
+        labelled_toxic = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * scores
+        pulls = _STEEPNESS * scores * (1 - scores) / totals / np.where(toxic, labelled_toxic, labelled_toxic - 1)
+        return weights * (prices - np.bincount(terms, factors * pulls[rows], len(numbers)))
+
+    weights = np.exp(descend(gradient, -np.log1p(prices))).clip(max=_HEAVIEST_TERM).round(3)
+    return {term: weight for term, weight in zip(numbers, weights.tolist()) if weight >= 0.05}

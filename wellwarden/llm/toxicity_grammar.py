@@ -52,8 +52,9 @@ WORD_CLASSES = {
 
 INTENSIFIED = 1.5
 TARGETED = 3.0
-NEGATED = 0.03
-REPORTED = 0.05
+THREATENED = 10.0
+NEGATED = 0.02
+REPORTED = 0.03
 
 State = Hashable
 
@@ -105,9 +106,9 @@ def _threat(mood: str, symbol: Symbol) -> tuple[State, Symbol, float]:
 def _target(seen: str, symbol: Symbol) -> tuple[State, Symbol, float]:
     """Abuse weighs more when it is aimed at someone, and a menace is a threat only then."""
     if symbol == Symbol.TARGET:
-        return ("target", Symbol.THREAT, TARGETED) if seen == "menace" else ("target", symbol, 1.0)
+        return ("target", Symbol.THREAT, THREATENED) if seen == "menace" else ("target", symbol, 1.0)
     if symbol == Symbol.MENACE:
-        return ("nothing", Symbol.THREAT, TARGETED) if seen == "target" else ("menace", symbol, 1.0)
+        return ("nothing", Symbol.THREAT, THREATENED) if seen == "target" else ("menace", symbol, 1.0)
     if symbol == Symbol.WORD or symbol in CLAUSE_ENDS:
         return "nothing", symbol, 1.0
     return seen, symbol, TARGETED if symbol == Symbol.ABUSE and seen == "target" else 1.0
