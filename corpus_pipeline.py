@@ -14,8 +14,8 @@ from wellwarden.sources.scratch import materialize
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 MAX_TOXICITY = 0.5
-# A little over twice the spread of the cosine between unrelated profiles.
-MIN_LANGUAGE_SCORE = 0.05
+# Low enough that a text of a word or two passes. Unrelated profiles have cosines of 0, give or take 0.02.
+MIN_LANGUAGE_SCORE = 0.04
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
