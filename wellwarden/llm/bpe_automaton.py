@@ -56,8 +56,8 @@ class Labels:
 class TokenAutomaton:
     """The transition tables.
 
-    ``destinations`` gives the state that a token's arcs reach, and ``columns`` the token's place in the order of
-    labels. Counting through the columns state by state, ``bounds`` lists where arcs cease and resume in turn.
+    ``destinations`` gives the state that a token's arcs reach, if it has any, and ``columns`` its place in the order
+    of labels. Counting through the columns state by state, ``bounds`` lists where arcs cease and resume in turn.
     """
 
     destinations: np.ndarray
@@ -67,7 +67,8 @@ class TokenAutomaton:
 
     def has_arc(self, states: np.ndarray | int, tokens: np.ndarray | int) -> np.ndarray:
         """Whether an arc with the token's label leaves the state."""
-        return self.bounds.searchsorted(states * (len(self.columns) + 1) + self.columns[tokens], "right") % 2 == 0
+        bounds_passed = self.bounds.searchsorted(states * (len(self.columns) + 1) + self.columns[tokens], "right")
+        return (bounds_passed % 2 == 0) & (self.destinations[tokens] != NONE)
 
     def paths(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """For each word ``symbols[offsets[i]:offsets[i + 1]]``, the labels of the one path that spells it.
@@ -91,7 +92,7 @@ class TokenAutomaton:
             if token == NONE:
                 token, taken[position] = taken[position], NONE
                 position, token = position - self.labels.lengths[token], self.labels.shorter[token]
-            elif position == start or self.has_arc(self.destinations[taken[position]], token):
+            elif self.has_arc(START if position == start else self.destinations[taken[position]], token):
                 position += self.labels.lengths[token]
                 taken[position], token = token, longest[position]
             else:
@@ -129,7 +130,11 @@ def compile_merges(merges: Sequence[Merge], size: int) -> TokenAutomaton:
         first_open.append(until)
         destinations[left] = len(originals) - 1
 
-    bounds = _tabulate(np.unique(destinations), *map(np.array, (originals, first_closed, first_open)), size)
+    gadgets = [np.array(table) for table in (originals, first_closed, first_open)]
+    bounds = _tabulate(np.unique(destinations), *gadgets, size)
+    for (left, right, merged), too_late in zip(merges, _already_closed(*gadgets)[1:].tolist()):
+        if too_late or NONE in (destinations[left], destinations[right]):
+            destinations[merged] = NONE
     return TokenAutomaton(np.array(destinations), np.array(columns), bounds, _spell_labels(merges, size))
 
 
@@ -162,6 +167,18 @@ def _order_labels(merges: Sequence[Merge], size: int) -> tuple[list[int], list[i
     return columns, [columns[right] + width for (_, right, _), width in zip(merges, reversed(closed_widths))]
 
 
+def _already_closed(originals: np.ndarray, first_closed: np.ndarray, first_open: np.ndarray) -> np.ndarray:
+    """Per gadget, whether earlier ones had ruled out its pair of tokens, so that it adds no arc."""
+    closed = np.zeros(len(originals), bool)
+    gadgets, earlier = np.arange(len(originals)), originals
+    while (copied := earlier != START).any():
+        gadgets, earlier = gadgets[copied], earlier[copied]
+        column = first_closed[gadgets]
+        closed[gadgets[(first_closed[earlier] <= column) & (column < first_open[earlier])]] = True
+        earlier = originals[earlier]
+    return closed
+
+
 def _tabulate(
     states: np.ndarray, originals: np.ndarray, first_closed: np.ndarray, first_open: np.ndarray, size: int
 ) -> np.ndarray:
