@@ -149,6 +149,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """
     if min(len(good), len(mixed)) < 2:
         return 0.5
+    good, mixed = map(np.random.default_rng(0).permutation, (good, mixed))
     halves = [(half, _tell_apart(good[1 - half :: 2], mixed[1 - half :: 2])) for half in (0, 1)]
     good_scores, mixed_scores = (
         np.sort(np.concatenate([rows[half::2] @ weights for half, weights in halves])) for rows in (good, mixed)
