@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.made_up import SCHEMAS
 
@@ -72,6 +73,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def files_under(folder: str | Path) -> set[Path]:
     """The data files of a table. Spark names them anew in every write, so equal sets mean no rewrite."""
     files = set(Path(folder).rglob("*.parquet"))

@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,3 +61,9 @@ def tuned(spark: SparkSession) -> Callable[[Mapping[str, object]], SparkSession]
         return session
 
     return with_settings
+
+
+@pytest.fixture
+def as_if_large(tuned: Callable[[Mapping[str, object]], SparkSession]) -> SparkSession:
+    """A session that treats every table as too large to broadcast or to gather into fewer tasks."""
+    return tuned({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})

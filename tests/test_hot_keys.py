@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, largest_share, plan_of, rows_of
 from tests.made_up import FAILURES, at, table, write_dataset
 from wellwarden.analytics import common_cause
 from wellwarden.operators import ranking
@@ -16,12 +16,6 @@ from wellwarden.operators.hot_keys import join_per_key
 from wellwarden.queries import failures
 
 
-@pytest.fixture
-def as_if_large(tuned):
-    """A session that treats every table as too large to broadcast or to gather into fewer tasks."""
-    return tuned({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
-
-
 def lopsided(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, (F.col("id") % 200).cast("string"))
     return spark.range(0, 6000, numPartitions=24).select(key.alias("key"))
@@ -31,11 +25,6 @@ def per_key(spark):
     return table(spark, "key string, value int", [("hot", 1), ("7", 2), ("unused", 3), (None, 4)])
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(as_if_large, how):
     rows, values = lopsided(as_if_large), per_key(as_if_large)
