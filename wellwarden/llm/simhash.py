@@ -75,6 +75,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 1
     while masks:
         covers = ((_long(mask), F.array(*map(_long, covering_masks(max_distance, mask)))) for mask in masks)
         hashed = pending.select("fingerprint", F.explode(F.create_map(*chain(*covers))[F.col("mask")]).alias("mask"))
+        if pairs is not None:
+            # Different masks can grow into the same one, and a bucket of repeats would never shrink.
+            hashed = hashed.distinct()
         hashed = hashed.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         # Nearly all buckets of a corpus hold one fingerprint, and end here.
         shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
