@@ -5,7 +5,7 @@ are cut into words, the automaton's tables turn each distinct word into ids, and
 arcs. Neither direction shuffles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from wellwarden.llm.bpe_automaton import compile_merges
 from wellwarden.llm.bpe_words import WordSplitter, read_settings
-from wellwarden.llm.tasks import decoded, share, utf8, with_computed
+from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
 from wellwarden.schemas import TEXT, schema_of
 
 ENCODED = schema_of(token_ids=ArrayType(IntegerType()))
@@ -27,7 +27,7 @@ DECODED = schema_of(decoded_text=TEXT)
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
 # The more text is encoded together, the more of its words are repeats.
-_BYTES_AT_ONCE = 12 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
 
 
 class Encoder:
@@ -113,6 +113,30 @@ def decode(docs: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
     return with_computed(docs, F.col(token_ids), lambda lists: [decoder.value.decode(lists)], DECODED)
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """Replace each text by the ``token_ids`` of ``encode`` and the ``decoded_text`` that ``decode`` makes of them.
+
+    Both are several times as large as the text. They are made in one Python worker and handed back a piece at a
+    time, which takes far less memory than the two steps in a row.
+    """
+    coders = share(docs.sparkSession, (Encoder(tokenizer_file), Decoder(tokenizer_file)))
+    others = docs.drop(text, *ENCODED.names, *DECODED.names).schema
+    result = schema_of(others, ENCODED, DECODED)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = coders.value
+        for batch in batches:
+            for piece in pieces(batch[0], _BYTES_AT_ONCE):
+                texts, *carried = batch[piece].columns
+                ids = encoder.encode(decoded(texts))
+                for part in pieces(ids):
+                    spelled = pa.array(decoder.decode(ids[part]), pa.string())
+                    yield pa.record_batch([*(column[part] for column in (*carried, ids)), spelled], result.names)
+
+    kept = (F.col(f"`{name.replace('`', '``')}`").alias(f"other_{place}") for place, name in enumerate(others.names))
+    return docs.select(utf8(text).alias("text"), *kept).mapInArrow(convert, result)
+
+
 def _byte_characters() -> list[str]:
     spare = count(0x100)
     return [chr(byte if byte in _VISIBLE_BYTES else next(spare)) for byte in range(256)]

@@ -55,7 +55,7 @@ def dataset_prototypes(spark: SparkSession, data_dir: str) -> language.Prototype
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and SHA-256 digests of the ids and of the text they decode to.
+    """Replace the text by ``token_ids``, ``n_tokens``, and SHA-256 digests of the ids and of what they decode to.
 
     The tokenizer is by default ``DEFAULT_TOKENIZER`` in the folder that ``$TOKENIZER_DIR`` names.
     """
@@ -65,7 +65,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded_text", 256),
     }
-    return bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file).withColumns(digests).drop("decoded_text")
+    return bpe.round_trip(docs, tokenizer_file).withColumns(digests).drop("decoded_text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoding."""
-    docs = round_trip(read_table(spark, data_dir, "documents"), tokenizer_file)
+    docs = round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file)
     return docs.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
