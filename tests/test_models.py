@@ -133,8 +133,10 @@ def test_the_forecast_beats_the_last_rate(spark, large_fleet):
     assert error_ratio(days.actual_rate, days.forecast_rate, days.last_rate) <= 0.95
 
 
-def test_regimes_are_tight_and_their_centres_are_stored_in_sensor_units(spark, fleet, tmp_path):
-    readings = Inputs(spark, fleet).readings(NOW)
+@pytest.mark.parametrize(("scale", "outliers"), [("sf0.01", []), ("sf0.1", []), ("sf0.01", [1e9])])
+def test_regimes_are_tight_and_their_centres_are_stored_in_sensor_units(spark, data_root, tmp_path, scale, outliers):
+    extreme = table(spark, READINGS, [("outlier", at("21"), *[value] * 4) for value in outliers])
+    readings = Inputs(spark, str(data_root / scale)).readings(NOW).union(extreme)
     rows = as_pandas(regimes.operating_regimes(readings, str(tmp_path / "centres")).join(readings, schemas.READING_KEY))
     values = rows[schemas.SENSORS]
     points = (values - values.mean()) / values.std(ddof=0)

@@ -1,6 +1,11 @@
 """Work orders: what is wrong with them, what gold misses of them, what they cost and how well they fix things."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
@@ -8,7 +13,6 @@ from wellwarden.functions import measures, times
 from wellwarden.functions.numbers import or_zero
 from wellwarden.operators import cleaning, kpis, ranking, timeline
 from wellwarden.operators.hot_keys import join_per_key
-from wellwarden.session import shuffle_partitions
 from wellwarden.sources.scratch import materialize
 
 
@@ -85,49 +89,53 @@ def repeat_repairs(orders: DataFrame, within_hours: int = 7 * 24) -> DataFrame:
 
 
 def mttr_confidence(
-    orders: DataFrame, min_repairs: int = 5, resamples: int = 1000, lots: int = 1000, seed: int = 0
+    orders: DataFrame, min_repairs: int = 5, resamples: int = 1000, block_size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Each issue code's mean repair time with a 95% bootstrap percentile interval.
 
-    A code with up to ``lots`` repairs is resampled repair by repair. A larger one is dealt at random into that many
-    lots, and the lots' totals are resampled. Every repair still counts and the mean spreads just as widely, but the
-    resampling no longer grows with the data. All draws are hashes of the seed, so reruns agree.
+    Every resample draws n of a code's n repairs with replacement, however many there are. The repairs are cut into
+    blocks that each make their own share of the draws, so no task holds a whole code. Reruns agree.
     """
     timed = orders.where(F.isnotnull("issue_code") & (F.col("downtime_minutes") > 0))
     order = [F.asc("issue_code"), F.asc("downtime_minutes")]
     repairs = ranking.numbered(timed.select("issue_code", "downtime_minutes"), order)
-    sizes = repairs.groupBy("issue_code").agg(F.count("*").alias("repairs")).where(F.col("repairs") >= min_repairs)
-
-    dealt = F.pmod(F.xxhash64(F.lit(seed), "position"), F.lit(lots))
-    lot = F.when(F.col("repairs") > lots, dealt).otherwise(F.col("position"))
-    lots_by_code = (
-        join_per_key(repairs, sizes, "issue_code")
-        .groupBy("issue_code", "repairs", lot.alias("lot"))
-        .agg(F.sum("downtime_minutes").alias("minutes"), F.count("*").alias("size"))
-        .groupBy("issue_code", "repairs")
-        .agg(
-            (F.sum("minutes") / F.sum("size")).alias("mean_minutes"),
-            F.sort_array(F.collect_list(F.struct("lot", "minutes", "size"))).alias("lots"),
-        )
+    codes = repairs.groupBy("issue_code").agg(
+        F.count("*").alias("repairs"), F.avg("downtime_minutes").alias("mean_minutes"), F.min("position").alias("first")
     )
+    code = ["issue_code", "repairs", "mean_minutes"]
+    sums = _resampled_sums(resamples, block_size, seed)("minutes", "block", "repairs")
+    mean = F.col("total") / F.col("repairs")
     return (
-        _resampled_means(lots_by_code, resamples, seed)
-        .groupBy("issue_code", "repairs", "mean_minutes")
-        .agg(F.percentile("mean", 0.025).alias("low_minutes"), F.percentile("mean", 0.975).alias("high_minutes"))
+        join_per_key(repairs, codes.where(F.col("repairs") >= min_repairs), "issue_code")
+        .groupBy(*code, F.floor((F.col("position") - F.col("first")) / block_size).alias("block"))
+        .agg(F.sort_array(F.collect_list("downtime_minutes")).alias("minutes"))
+        .select(*code, F.posexplode(sums).alias("resample", "drawn"))
+        .groupBy(*code, "resample")
+        .agg(F.sum("drawn").alias("total"))
+        .groupBy(*code)
+        .agg(F.percentile(mean, 0.025).alias("low_minutes"), F.percentile(mean, 0.975).alias("high_minutes"))
     )
 
 
-def _resampled_means(groups: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Each row's ``mean`` of minutes, once per resample of its ``lots``."""
-    keys = [name for name in groups.columns if name != "lots"]
-    # A few rows stand for millions of draws, so the resamples are shared out over the tasks before they are drawn.
-    tasks = min(shuffle_partitions(groups.sparkSession), resamples)
-    shares = groups.withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(tasks))))
-    drawn = F.get("lots", F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), F.size("lots")).cast("int"))
-    return (
-        shares.repartition(tasks, *keys, "first")
-        .withColumn("resample", F.explode(F.sequence("first", F.lit(resamples), F.lit(tasks))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("lots"))))
-        .groupBy(*keys, "first", "resample")
-        .agg((F.sum(drawn["minutes"]) / F.sum(drawn["size"])).alias("mean"))
-    )
+def _resampled_sums(resamples: int, block_size: int, seed: int) -> Callable[..., Column]:
+    """A function of a block's minutes, its number and its code's repairs: the sum drawn from it in each resample.
+
+    The draws are shared out by halving the range of blocks again and again, each time binomially. All blocks of a
+    range seed that split alike, so their shares are multinomial and add up to n without the blocks ever meeting.
+    """
+
+    def of_block(minutes: np.ndarray, block: int, repairs: int) -> np.ndarray:
+        low, high, draws = 0, math.ceil(repairs / block_size), np.full(resamples, repairs)
+        while high - low > 1:
+            middle = (low + high) // 2
+            share = (middle - low) * block_size / (min(high * block_size, repairs) - low * block_size)
+            lower = np.random.default_rng([seed, repairs, low, high]).binomial(draws, share)
+            low, high, draws = (low, middle, lower) if block < middle else (middle, high, draws - lower)
+        drawn = np.random.default_rng([seed, repairs, low, high]).choice(minutes, draws.sum())
+        return np.bincount(np.repeat(np.arange(resamples), draws), drawn, resamples)
+
+    @F.pandas_udf("array<double>")
+    def sums(minutes: pd.Series, blocks: pd.Series, repairs: pd.Series) -> pd.Series:
+        return pd.Series(list(map(of_block, minutes, blocks, repairs)), dtype=object)
+
+    return sums

@@ -3,6 +3,7 @@
 Both models learn from one row per asset-day, so a busy asset weighs no more than a quiet one.
 """
 
+import sys
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,7 +22,6 @@ from wellwarden.sources.scratch import materialize
 _HISTORY_DAYS = 28
 _DEPARTURE_LIMITS = (0.1, 0.4)
 _FEATURE_COUNT = 2 + 3 * 2 * len(_DEPARTURE_LIMITS)
-_MAX_LIFE_HOURS = 10 * 365 * 24
 
 
 def asset_days(readings: DataFrame, failures: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def remaining_life(days: DataFrame, cutoff: datetime) -> DataFrame:
     """For each day from the cut-off on, the median hours to the next failure, and the hours it really took.
 
     The model is a Weibull regression. A training day whose next failure had not come by the cut-off is censored
-    there, which is all that was known then; leaving it out would make sound assets look short-lived.
+    there, which is all that was known then; leaving it out would make sound assets look short-lived. A prediction
+    that overflows is the largest finite number.
     """
     observed = F.coalesce(F.col("next_failure_ts") < cutoff, F.lit(False))
     lasted = times.elapsed("day_end", F.least("next_failure_ts", F.lit(cutoff)), times.HOUR)
@@ -91,6 +92,6 @@ def remaining_life(days: DataFrame, cutoff: datetime) -> DataFrame:
     model = regression.fit(_with_prior(examples, 24.0, 24.0 * _HISTORY_DAYS).fillna({"observed": 1.0}))
     return model.transform(days.where(F.col("day_end") > cutoff)).select(
         *schemas.KPI_KEY,
-        F.least(vector_to_array(F.col("median"))[0], F.lit(_MAX_LIFE_HOURS)).alias("predicted_hours"),
+        F.least(vector_to_array(F.col("median"))[0], F.lit(sys.float_info.max)).alias("predicted_hours"),
         times.elapsed("day_end", "next_failure_ts", times.HOUR).alias("actual_hours"),
     )

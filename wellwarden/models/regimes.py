@@ -15,16 +15,11 @@ from wellwarden.sources.scratch import materialize
 
 CENTRES = schemas.schema_of(regime=IntegerType(), **dict.fromkeys(schemas.SENSORS, schemas.NUMBER))
 
-# A cell's width in standard deviations, and the fewest cells per regime that still trace its borders well.
-_CELL_WIDTH = 0.2
-_MIN_CELLS_PER_REGIME = 500
-
 
 def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6, starts: int = 3) -> DataFrame:
     """The ``regime`` of every reading that has all four values. A new folder gets the centres, in sensor units.
 
-    Readings are first pooled into small cells, each weighted by its count. Every reading contributes, but the
-    repeated passes of k-means then run over a table that hardly grows with the data.
+    K-means is fitted on all distinct points, each weighted by its number of readings.
     """
     complete = materialize(readings.select(*schemas.READING_KEY, *schemas.SENSORS).dropna())
     values = [finite(F.col(name)) for name in schemas.SENSORS]
@@ -34,9 +29,9 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
     points = complete.withColumns({name: or_zero(finite(value)) for name, value in zip(schemas.SENSORS, standard)})
 
     features = array_to_vector(F.array(*schemas.SENSORS))
-    pooled, size = _pooled(points, regimes)
+    pooled = materialize(points.groupBy(*schemas.SENSORS).agg(F.count("*").alias("weight")))
     centres, assigned = [], points.withColumn("regime", F.lit(0))
-    if size:
+    if size := pooled.count():
         model = _best_clustering(pooled.withColumn("features", features), regimes, min(regimes, size), starts)
         centres, assigned = model.clusterCenters(), model.transform(points.withColumn("features", features))
 
@@ -48,18 +43,6 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
     return assigned.select(*schemas.READING_KEY, "regime")
 
 
-def _pooled(points: DataFrame, regimes: int) -> tuple[DataFrame, int]:
-    """Weighted cells and their number; or the distinct points, if outliers squeeze the rest into too few cells."""
-    weight = F.count("*").alias("weight")
-    cell = [F.floor(F.col(name) / _CELL_WIDTH) for name in schemas.SENSORS]
-    cells = points.groupBy(*cell).agg(weight, *(F.avg(name).alias(name) for name in schemas.SENSORS))
-    pooled = materialize(cells.select("weight", *schemas.SENSORS))
-    if (size := pooled.count()) >= _MIN_CELLS_PER_REGIME * regimes:
-        return pooled, size
-    pooled = materialize(points.groupBy(*schemas.SENSORS).agg(weight))
-    return pooled, pooled.count()
-
-
 def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int) -> KMeansModel:
     """The tightest of several fits, since one can get stuck. Seeding is widened until a fit leaves no regime empty."""
 
