@@ -22,6 +22,8 @@ SCHEMAS = {
     "telemetry_messages": schemas.MESSAGES,
     "work_orders": schemas.WORK_ORDERS,
     "failure_events": schemas.FAILURES,
+    "work_order_changes": schemas.ORDER_CHANGES,
+    "failure_changes": schemas.FAILURE_CHANGES,
     "kpi_archive": schemas.KPI_EXPORT,
     "kpi_requests": schemas.KPI_REQUESTS,
     "quality_rules": schemas.QUALITY_RULES,
@@ -110,7 +112,7 @@ def write_dataset(folder: Path, **tables: Sequence[Sequence]) -> str:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
-    """All seven tables, on a coarse grid of times so that instants keep meeting each other and the rules' bounds."""
+    """All nine tables, on a coarse grid of times so that instants keep meeting each other and the rules' bounds."""
     dice = _Dice(seed)
     readings = [dice.reading(dice.time_text(dice.instant())) for _ in range(1500)]
     for step in range(400):
@@ -135,6 +137,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "kpi_archive": archive + archive[:30] + [archive[0]] * 100,
         "kpi_requests": [dice.request(number) for number in range(120)],
         "quality_rules": [dice.rule(number) for number in range(60)],
+        "work_order_changes": dice.journal(orders),
+        "failure_changes": dice.journal(failures),
     }
 
 
@@ -195,6 +199,15 @@ class _Dice(random.Random):
         kind = self.choice(["BEARING", "BEARING", "SEAL", "seal", ' "x"\n\\ é', "", None])
         return [self.choice(_ASSETS + ["UNHEARD"]), self.time_text(moment), kind]
 
+    def journal(self, records: list) -> list:
+        changes = []
+        for seq in self.sample(range(-50, 2000), 500):
+            key = self.choice([0, self.randrange(80), self.randrange(80)])
+            recorded = self.choice([*_DAYS, datetime(2025, 4, 17)]) + self.choice([0, 0, 1, -1]) * _TICK
+            deleted = self.choice([False, False, False, None, True])
+            changes.append([seq, recorded.replace(tzinfo=UTC), key, deleted, *self.choice(records[key::80])])
+        return changes
+
     def day(self) -> date:
         return self.choice([date(2024, 12, 28), date(2025, 1, 29), date(2025, 4, 17)]) + timedelta(self.randrange(6))
 

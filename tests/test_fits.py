@@ -6,13 +6,16 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import FAILURES, ORDERS, READINGS, at, table
 from wellwarden.analytics import failures, production, repairs, sensors
-from wellwarden.operators.hot_keys import IN_ROW_SETTING
+from wellwarden.functions.columns import record
+from wellwarden.operators.hot_keys import IN_ROW_SETTING, iterate_per_key
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
+SIZES = (80, 1001, 4000, 50_000)
 
 
 @pytest.fixture(params=[50_000, 30], ids=["within rows", "distributed"])
@@ -20,6 +23,16 @@ def session(request, tuned):
     return tuned({IN_ROW_SETTING: request.param})
 
 
+def test_a_fit_that_needs_very_many_steps_is_still_finished(spark):
+    def step(state, sums):
+        return record(steps=state["steps"] + 1, done=state["steps"] + 1 >= sums["needed"])
+
+    values = table(spark, "key string, value double", [("quick", 3.0), ("slow", 1002.0)])
+    start = record(steps=F.lit(0), done=F.lit(False))
+    fitted = iterate_per_key(values, "key", start, lambda _, value: {"needed": value}, step)
+    assert_rows(fitted.select("key", "state.*"), [("quick", 3, True), ("slow", 1002, True)])
+
+
 def weibull_by_bisection(gaps):
     logs = np.log(gaps / gaps.max())
     low, high = 1e-3, 1e12
@@ -101,7 +114,7 @@ def test_change_points_take_the_best_cut_each_time(spark):
 def test_confidence_intervals_match_a_plain_bootstrap_and_repeat(spark):
     dice = np.random.default_rng(4)
     minutes = {"few": [10.0, 20.0, 45.0, 50.0, 300.0], "constant": [30.0] * 6}
-    minutes |= {f"{count} repairs": dice.lognormal(4, 1, count).round().clip(1).tolist() for count in (80, 1001, 4000)}
+    minutes |= {f"{count} repairs": dice.lognormal(4, 1, count).round().clip(1).tolist() for count in SIZES}
     rows = [(code, value) for code, values in minutes.items() for value in values]
     rows += [("few", 0.0), ("few", -5.0), ("few", None), *[("too few", 9.0)] * 4, *[(None, 9.0)] * 5]
     orders = table(spark, ORDERS, [(None, None, None, None, *row) for row in rows])
@@ -110,6 +123,7 @@ def test_confidence_intervals_match_a_plain_bootstrap_and_repeat(spark):
     assert {row[0] for row in intervals} == set(minutes)
     for code, count, mean, low, high in intervals:
         assert (count, mean) == (len(minutes[code]), pytest.approx(np.mean(minutes[code])))
-        bounds = np.percentile(dice.choice(minutes[code], (4000, count)).mean(axis=1), [0.5, 6, 94, 99.5])
+        values, copies = np.unique(minutes[code], return_counts=True)
+        bounds = np.percentile(dice.multinomial(count, copies / count, 4000) @ values / count, [0.5, 6, 94, 99.5])
         assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3], code
     assert_rows(repairs.mttr_confidence(orders.repartition(3)), intervals)

@@ -13,9 +13,9 @@ from tests.made_up import FAILURES, ORDERS, Stopped, at, stop_once, table
 from wellwarden import schemas
 from wellwarden.plans import bronze, gold, publishing, silver
 from wellwarden.queries import upkeep
-from wellwarden.sources import layers
+from wellwarden.sources import layers, storage
 from wellwarden.sources.serving import CatalogTable
-from wellwarden.sources.tables import TimeSortedTable
+from wellwarden.sources.tables import PartitionedTable
 
 NOW = at("28")
 
@@ -92,7 +92,7 @@ def test_a_refresh_changes_only_the_asset_days_that_gain_a_reading(spark, lake,
 
 
 def test_a_refresh_stopped_between_gold_and_silver_can_be_rerun(spark, lake, arrivals, downtime, monkeypatch):
-    stop_once(monkeypatch, TimeSortedTable, "append")
+    stop_once(monkeypatch, PartitionedTable, "append")
     with pytest.raises(Stopped):
         gold.refresh_gold(arrivals, *downtime, *lake)
     gold.refresh_gold(arrivals, *downtime, *lake)
@@ -100,6 +100,41 @@ def test_a_refresh_stopped_between_gold_and_silver_can_be_rerun(spark, lake, arr
     assert layers.read_silver(spark, lake[0]).count() == 6
 
 
+def test_a_refresh_beside_streamed_silver_equals_a_full_rebuild(spark, lake, downtime):
+    streamed = [("P", at("21 01:00"), 40.0), ("P", at("21 02:00"), 40.0)]
+    silver.store_streamed_silver(readings(spark, *streamed), lake[0])
+    gold.store_gold(layers.read_silver(spark, lake[0]), *downtime, lake[1])
+    gold.refresh_gold(readings(spark, *streamed, ("P", at("21 03:00"), 30.0)), *downtime, *lake)
+    assert_rows(losses(layers.gold(spark, lake[1]).read()), [("P", 21, 4, 30.0), ("Q", 21, 1, 0.0), ("P", 22, 1, 0.0)])
+    assert layers.read_silver(spark, lake[0]).count() == 7
+
+
+def test_jobs_on_one_day_open_no_silver_file_of_another(spark, lake, downtime):
+    silver.store_streamed_silver(readings(spark, ("S", at("21"), 1.0), ("S", at("22"), 1.0)), lake[0])
+    for file in files_under(lake[0]):
+        if file.parent.name != "event_date=2025-04-21":
+            file.write_bytes(b"corrupted for the test")
+
+    silver.merge_into_silver(readings(spark, ("P", at("21 01:00"), 20.0)), lake[0])
+    gold.refresh_gold(readings(spark, ("P", at("21 02:00"), 30.0)), *downtime, *lake)
+    gold.backfill_gold(*downtime, *lake, date(2025, 4, 21), date(2025, 4, 21))
+    expected = [("P", 21, 3, 20.0), ("Q", 21, 1, 0.0), ("S", 21, 1, 0.0), ("P", 22, 1, 0.0)]
+    assert_rows(losses(layers.gold(spark, lake[1]).read()), expected)
+
+
+def test_journal_changes_revise_their_days_once_even_after_a_stop(spark, lake, monkeypatch):
+    states = [(1, at("21"), 7, None, "J1", "P"), (2, at("25"), 7, None, "J1", "Q")]
+    moved = table(spark, schemas.ORDER_CHANGES, [(*row, "2025-04-21 08:00:00", None, None, 60.0) for row in states])
+    journals = moved, table(spark, schemas.FAILURE_CHANGES, [])
+    untouched = files_under(f"{lake[1]}/event_date=2025-04-22")
+    stop_once(monkeypatch, storage, "write_note", lambda _, path, text: path.endswith("applied"))
+    with pytest.raises(Stopped):
+        gold.apply_changes(*journals, at("25"), *lake)
+    assert gold.apply_changes(*journals, at("25"), *lake).count() == 2
+    assert_rows(losses(layers.gold(spark, lake[1]).read()), [("P", 21, 1, 0.0), ("Q", 21, 1, 10.0), ("P", 22, 1, 0.0)])
+    assert files_under(f"{lake[1]}/event_date=2025-04-22") == untouched
+
+
 def test_amended_orders_and_late_failures_revise_only_their_asset_days(spark, lake):
     stored = layers.gold(spark, lake[1])
     archived = ("P", date(2025, 4, 1), 0.0, 45.0, 45.0, 96.88, 7.5, 1, 0, 24)
@@ -117,12 +152,13 @@ def test_amended_orders_and_late_failures_revise_only_their_asset_days(spark, la
 
 def test_a_backfill_replaces_its_days_and_no_others(spark, lake, arrivals, downtime):
     untouched = files_under(f"{lake[1]}/event_date=2025-04-21")
-    gold.backfill_gold(arrivals, *downtime, lake[1], date(2025, 4, 22), date(2025, 4, 24))
+    silver.store_silver(arrivals, lake[0])
+    gold.backfill_gold(*downtime, *lake, date(2025, 4, 22), date(2025, 4, 24))
     expected = [("P", 21, 1, 10.0), ("Q", 21, 1, 0.0), ("P", 23, 1, 4.0)]
     assert_rows(losses(layers.gold(spark, lake[1]).read()), expected)
     assert files_under(f"{lake[1]}/event_date=2025-04-21") == untouched
     with pytest.raises(ValueError, match="reversed"):
-        gold.backfill_gold(arrivals, *downtime, lake[1], date(2025, 4, 24), date(2025, 4, 22))
+        gold.backfill_gold(*downtime, *lake, date(2025, 4, 24), date(2025, 4, 22))
 
 
 def test_compaction_keeps_every_message_in_one_file_a_day(spark, awkward):

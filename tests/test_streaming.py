@@ -1,21 +1,24 @@
 """The streaming jobs when things go wrong: stops, replayed batches, failing writes and wrong clocks."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import Stopped, at, message, table
+from tests.comparison import assert_matches_sql, assert_rows, files_under
+from tests.made_up import FAILURES, ORDERS, Stopped, at, message, table
 from wellwarden import schemas
+from wellwarden.plans import silver
 from wellwarden.queries import streams
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers, raw_files
-from wellwarden.streaming import events, ingest, live_tables, sources
+from wellwarden.streaming import dedupe, events, ingest, live_tables, sources
 from wellwarden.streaming.job import StreamJob
 
 HOUR = timedelta(hours=1)
+LONG_AGO = at("21").replace(year=1969)
+KAFKA_RECORDS = "partition int, offset long, timestamp timestamp, value binary"
 
 
 @pytest.fixture
@@ -50,9 +53,9 @@ def into_output(start):
     return lambda job, topic, stage: start(job, topic, stage.output)
 
 
-# Per job: how it is started, a column that only lays out its table, and SQL for the table after all messages.
+# Per job: how it is started, the columns that only serve its table, and SQL for the table after all messages.
 JOBS = {
-    "silver": (start_silver, "", streams.STREAM_INGEST_SQL),
+    "silver": (start_silver, "event_date message_seq run_id", streams.STREAM_INGEST_SQL),
     "dead letters": (start_dead_letters, "", streams.STREAM_DEAD_LETTERS_SQL),
     "live kpis": (start_live_kpis, "", streams.STREAM_LIVE_KPIS_SQL),
     "unexplained down": (start_unexplained_down, "", streams.STREAM_UNEXPLAINED_DOWN_SQL),
@@ -84,7 +87,7 @@ def test_a_restart_that_replays_a_batch_neither_loses_nor_repeats_rows(session,
         with StreamJob(session, str(tmp_path)) as job:
             written = start(job, topic, stage)
     assert [progress.batchId for progress in job.queries[0].recentProgress] == [0, 1]
-    assert_matches_sql(written.read().drop(layout), sql, awkward)
+    assert_matches_sql(written.read().drop(*layout.split()), sql, awkward)
 
 
 def delivered(session, folder, *batches):
@@ -104,7 +107,7 @@ def test_the_earliest_batch_wins_and_no_reading_is_too_late(session, tmp_path):
     assert_rows(layers.read_silver(session, str(tmp_path / "silver")).select("status"), [("first",), ("late",)])
 
 
-def test_bounded_state_forgets_old_keys_but_loses_no_timely_message(session, tmp_path):
+def test_timely_silver_keeps_no_state_and_loses_no_timely_message(session, tmp_path):
     noon, decades_ahead = at("21 12:00"), at("21").replace(year=2044)
     batches = [
         [message(1, noon, "P", noon + HOUR), message(2, noon, "P", noon - HOUR), message(3, noon, "P", decades_ahead)],
@@ -112,15 +115,17 @@ def test_bounded_state_forgets_old_keys_but_loses_no_timely_message(session, tmp
         [message(5, noon, "P", noon - HOUR), message(6, noon, "Q", noon - HOUR)],
         [message(7, at("22"), "P"), message(8, at("22"), "Q", noon)],
         [message(9, at("23"), "P")],
+        [message(10, noon, "P"), message(11, noon, "lagging"), message(12, LONG_AGO, "P")],
     ]
     with StreamJob(session, str(tmp_path / "checkpoints")) as job:
         topic = delivered(session, tmp_path, *batches)
         ingest.write_timely_silver(job, topic, str(tmp_path / "silver"), str(tmp_path / "untimely"))
 
     kept = [("P", time) for time in (noon - HOUR, noon, noon + HOUR, at("22"), at("23"))] + [("Q", noon - HOUR)]
+    kept += [("lagging", noon), ("P", LONG_AGO)]
     assert_rows(layers.read_silver(session, str(tmp_path / "silver")).select(schemas.READING_KEY), kept)
     assert_rows(layers.bronze(session, str(tmp_path / "untimely")).read().select("message_seq"), [(3,), (8,)])
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert job.queries[0].lastProgress.stateOperators == []
 
 
 def test_one_failing_write_stops_the_others(session, tmp_path):
@@ -131,7 +136,7 @@ def test_one_failing_write_stops_the_others(session, tmp_path):
     with pytest.raises(StreamingQueryException), StreamJob(session, str(tmp_path / "checkpoints"), "1 second") as job:
         ingest.write_bronze(job, topic, str(tmp_path / "bronze"))
         job.process("failing", topic, fail)
-    assert session.streams.active == []
+    assert job.queries and not any(query.isActive for query in job.queries)
 
 
 def test_one_write_that_ends_stops_the_others(session, tmp_path):
@@ -140,7 +145,7 @@ def test_one_write_that_ends_stops_the_others(session, tmp_path):
         ingest.ingest(job, topic, str(tmp_path / "bronze"), str(tmp_path / "silver"))
         job.catch_up()
         job.queries[0].stop()
-    assert session.streams.active == []
+    assert job.queries and not any(query.isActive for query in job.queries)
 
 
 def test_a_replay_delivers_every_row_in_order_over_several_batches(session, tmp_path):
@@ -166,7 +171,98 @@ def test_a_topic_is_joined_at_its_latest_message_unless_a_time_is_given():
 
 def test_broker_records_become_messages_in_the_order_of_their_offsets(spark):
     records = [(0, 7, at("21"), b"a"), (1, 7, at("21"), b"b"), (0, 8, at("21"), None)]
-    as_the_connector_gives_them = "partition int, offset long, timestamp timestamp, value binary"
-    messages = sources.as_messages(table(spark, as_the_connector_gives_them, records))
-    assert messages.schema == schemas.MESSAGES
+    messages = sources.as_messages(table(spark, KAFKA_RECORDS, records))
+    assert messages.drop("topic_partition", "topic_offset").schema == schemas.MESSAGES
     assert [row.payload for row in messages.orderBy("message_seq").collect()] == [b"a", b"b", None]
+
+
+def test_messages_of_several_partitions_are_taken_in_the_order_they_were_received(session, tmp_path):
+    sent = [(0, 1, "21 01:00", "RUNNING"), (1, 900, "21 02:00", "DOWN"), (0, 3, "21 03:00", "RUNNING")]
+    records = [(*place, *message(0, at(time), "P", status=status)[1:]) for *place, time, status in sent]
+    records.append((0, 2, *message(0, at("21 02:01"), "P", at("21 02:00"), status="repeat")[1:]))
+    table(session, KAFKA_RECORDS, records).write.parquet(str(tmp_path / "topic"))
+    topic = sources.as_messages(session.readStream.schema(KAFKA_RECORDS).parquet(str(tmp_path / "topic")))
+    with StreamJob(session, str(tmp_path / "checkpoints")) as job:
+        changes = events.status_changes(job, topic, str(tmp_path / "changes"))
+        ingest.ingest(job, topic, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+    streamed = layers.read_silver(session, str(tmp_path / "silver"))
+    for rows in (changes.read(), streamed, silver.cleaned_bronze(session, str(tmp_path / "bronze"))):
+        assert_rows(rows.select("event_ts", "status"), [(at(time), status) for *_, time, status in sent])
+
+
+def test_a_lagging_message_counts_and_one_behind_all_memory_is_set_aside(session, tmp_path):
+    times = [[LONG_AGO], [at("10"), at("21 12:00")], [at("21 06:00"), at("21 12:00"), at("10 01:00")]]
+    topic = delivered(session, tmp_path, *([message(0, time, "P", vibration_mm_s=5) for time in own] for own in times))
+    with StreamJob(session, str(tmp_path / "checkpoints")) as job:
+        sessions = live_tables.reporting_sessions(job, topic, str(tmp_path / "sessions"))
+        alerts = live_tables.vibration_alerts(job, topic, str(tmp_path / "alerts"), window_hours=1)
+
+    counted = [(time, 1) for time in (LONG_AGO, at("10"), at("21 06:00"), at("21 12:00"))]
+    assert_rows(sessions.read().select("session_start", "readings"), counted)
+    assert_rows(alerts.read().select("window_start", "high_readings"), counted)
+    for live in (sessions, alerts):
+        assert_rows(dedupe.stragglers(session, live.path).read().select("event_ts"), [(at("10 01:00"),)])
+    remembered = session.read.parquet(str(tmp_path / "checkpoints" / "reporting_sessions" / "keys"))
+    assert_rows(remembered.select("event_ts"), [(at("21 06:00"),), (at("21 12:00"),)])
+
+
+def test_a_job_that_joins_at_the_latest_message_skips_the_backlog_only_once(session, tmp_path):
+    def run_with(*published):
+        with StreamJob(session, str(tmp_path / "checkpoints")) as job:
+            source = sources.FolderSource(str(tmp_path / "inbox")).from_latest(session, job.checkpoints)
+            delivered(session, tmp_path, published)
+            ingest.write_bronze(job, source.read(session), str(tmp_path / "bronze"))
+
+    delivered(session, tmp_path, [message(1, at("25"), "backlog")])
+    run_with(message(2, at("21"), "live"))
+    delivered(session, tmp_path, [message(3, at("22"), "while stopped")])
+    run_with()
+    bronze = layers.bronze(session, str(tmp_path / "bronze"))
+    assert_rows(bronze.read().select("asset_id"), [("live",), ("while stopped",)])
+
+    corrupt(tmp_path.glob("bronze/*/arrival_date=2025-04-21/*.parquet"))
+    assert_rows(bronze.read(date(2025, 4, 22)).select("asset_id"), [("while stopped",)])
+
+
+def corrupt(files):
+    """Spoil files on purpose, so that reading one fails. Returns them."""
+    spoiled = set(files)
+    assert spoiled
+    for file in spoiled:
+        file.write_bytes(b"corrupted for the test")
+    return spoiled
+
+
+def test_a_batch_of_one_asset_leaves_other_shards_and_days_unread_and_unwritten(session, tmp_path):
+    def run_with(*published):
+        topic = delivered(session, tmp_path, published)
+        log = session.readStream.schema(FAILURES).parquet(str(tmp_path / "log"))
+        with StreamJob(session, str(tmp_path / "checkpoints")) as job:
+            return (
+                live_tables.latest_state(job, topic, str(tmp_path / "latest"), shards=64 * published[0][0]),
+                events.status_changes(job, topic, str(tmp_path / "changes"), shards=64),
+                events.failure_confirmation(job, topic, log, str(tmp_path / "confirmed")),
+            )
+
+    table(session, FAILURES, [("other", at("18"))]).write.parquet(str(tmp_path / "log"))
+    run_with(message(1, at("18"), "other", status="DOWN"))
+    spoiled = corrupt(tmp_path.glob("**/*=*/*.parquet"))
+    table(session, FAILURES, [("P", at("21"))]).write.mode("append").parquet(str(tmp_path / "log"))
+    latest, changes, confirmed = run_with(message(2, at("21 01:00"), "P", status="DOWN"))
+
+    assert spoiled <= files_under(tmp_path) and latest.shards == 64 and len(latest.partitions()) == 2
+    assert_rows(changes.read().select("asset_id"), [("other",), ("P",)])
+    assert_rows(confirmed.read_partitions(["2025-04-21"]).select("asset_id", "down_readings"), [("P", 1)])
+
+
+def test_a_down_reading_is_checked_against_the_orders_of_its_own_shard(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(events, "scratch_folder", lambda _: str(tmp_path / "scratch"))
+    orders = table(session, ORDERS, [("J", "other", at("20"), at("22"))])
+    topic = delivered(session, tmp_path, [])
+    with StreamJob(session, str(tmp_path / "checkpoints"), "200 milliseconds") as job:
+        alerts = events.unexplained_down(job, topic, orders, str(tmp_path / "alerts"), shards=64)
+        corrupt(files_under(tmp_path / "scratch"))
+        delivered(session, tmp_path, [message(1, at("21"), "P", status="DOWN")])
+        job.catch_up()
+        job.stop()
+    assert_rows(alerts.read(), [("P", at("21"), None)])

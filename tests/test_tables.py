@@ -10,8 +10,10 @@ import pytest
 from tests.comparison import assert_rows, files_under
 from tests.made_up import Stopped, at, stop_once, table
 from wellwarden import schemas
+from wellwarden.plans.silver import store_streamed_silver
+from wellwarden.session import with_settings
 from wellwarden.sources import layers, scratch, storage
-from wellwarden.sources.tables import AppendTable, PartitionedTable
+from wellwarden.sources.tables import AppendTable, PartitionedTable, around_days_of
 
 COUNTS = schemas.schema_of(event_date=schemas.DAY, asset_id=schemas.TEXT, readings=schemas.COUNT)
 MONDAY, TUESDAY = date(2025, 4, 21), date(2025, 4, 22)
@@ -70,14 +72,11 @@ def test_a_day_that_was_lost_in_mid_overwrite_comes_back(spark, days, monkeypatc
 
 
 @pytest.mark.parametrize("asked", [[], [None], [7], [3, 4, 5, 90, None], range(0, 100, 2)])
-def test_reading_around_some_days_misses_none_of_them(spark, tmp_path, asked):
+def test_reading_around_some_days_misses_none_of_them(spark, asked):
     def dated(numbers):
-        readings = [(str(number), None if number is None else at("01") + timedelta(number)) for number in numbers]
-        return layers.as_batch_silver(table(spark, schemas.SILVER, readings))
+        return table(spark, COUNTS, [(None if n is None else MONDAY + timedelta(n), str(n)) for n in numbers])
 
-    stored = layers.batch_silver(spark, str(tmp_path))
-    stored.replace(dated([None, *range(120)]))
-    found = {row.asset_id for row in stored.read_around(dated(asked)).collect()}
+    found = {row.asset_id for row in dated([None, *range(120)]).where(around_days_of(dated(asked))).collect()}
     in_between = range(99) if len(asked) > 16 else []
     assert set(map(str, asked)) <= found <= set(map(str, [*asked, *in_between]))
 
@@ -95,13 +94,14 @@ def test_appends_count_once_and_only_when_committed(spark, tmp_path):
 def test_silver_includes_plain_files_and_fills_in_their_absent_columns(spark, tmp_path):
     elsewhere = table(spark, "event_ts timestamp, asset_id string, status string", [(at("21"), "P", "DOWN")])
     pq.write_table(elsewhere.toArrow(), tmp_path / "earlier.parquet")
-    layers.streamed_silver(spark, str(tmp_path)).add(table(spark, schemas.SILVER, [("P", at("21"), 5.0)]), "batch")
+    store_streamed_silver(table(spark, schemas.SILVER, [("P", at("21"), 5.0)]), str(tmp_path))
     readings = layers.read_silver(spark, str(tmp_path)).select("asset_id", "event_ts", "temperature_c", "status")
     assert_rows(readings, [("P", at("21"), None, "DOWN"), ("P", at("21"), 5.0, None)])
+    assert [layers.read_silver(spark, str(tmp_path), [str(day)]).count() for day in (MONDAY, TUESDAY)] == [2, 0]
 
 
 def test_half_written_batch_silver_is_an_error_even_beside_streamed_silver(spark, tmp_path):
-    layers.streamed_silver(spark, str(tmp_path)).add(table(spark, schemas.SILVER, [("P", at("21"))]), "batch")
+    store_streamed_silver(table(spark, schemas.SILVER, [("P", at("21"))]), str(tmp_path))
     (tmp_path / "batch" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="completely written"):
         layers.read_silver(spark, str(tmp_path))
@@ -127,3 +127,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.make_session_folder(spark, str(tmp_path))
+
+
+def test_other_settings_apply_in_a_session_that_inherits_the_rest(tuned):
+    session = tuned({"spark.sql.shuffle.partitions": 3, "spark.wellwarden.sliceSeconds": 60})
+    moved = with_settings(session.range(5), {"spark.sql.shuffle.partitions": "2"})
+    assert (moved.count(), moved.sparkSession.conf.get("spark.wellwarden.sliceSeconds")) == (5, "60")
+    assert [own.conf.get("spark.sql.shuffle.partitions") for own in (session, moved.sparkSession)] == ["3", "2"]
+
+
+def test_a_loop_keeps_no_more_than_two_tables(spark):
+    relay, rows, folders = scratch.Relay(spark), spark.range(1), set()
+    for _ in range(4):
+        rows = relay.write(rows.selectExpr("id + 1 AS id"))
+        folders |= {Path(file).parent for file in rows.inputFiles()}
+    assert (rows.first().id, len(folders)) == (4, 2)

@@ -5,12 +5,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from wellwarden import schemas
 from wellwarden.cli.options import show
 from wellwarden.plans import bronze as bronze_jobs
 from wellwarden.plans import gold as gold_jobs
 from wellwarden.plans import publishing
 from wellwarden.plans import silver as silver_jobs
-from wellwarden.sources import layers, raw_files
+from wellwarden.sources import raw_files
+from wellwarden.sources.dataset import read_table
 from wellwarden.sources.serving import ServingTable
 
 log = logging.getLogger(__name__)
@@ -53,15 +55,32 @@ def rebuild_silver(spark: SparkSession, bronze: str, silver: str) -> None:
     silver_jobs.rebuild_from_bronze(spark, bronze, silver)
 
 
-def merge_silver(spark: SparkSession, bronze: str, silver: str) -> None:
-    """Add bronze's new readings to batch silver, instead of keeping them in streamed silver."""
-    silver_jobs.merge_into_silver(silver_jobs.cleaned_bronze(spark, bronze), silver)
+def merge_silver(spark: SparkSession, bronze: str, silver: str, arrived_from: date | None = None) -> None:
+    """Add the readings of bronze that silver lacks to batch silver."""
+    silver_jobs.merge_into_silver(silver_jobs.cleaned_bronze(spark, bronze, arrived_from), silver)
 
 
-def refresh_gold(spark: SparkSession, bronze: str, orders: str, failures: str, silver: str, gold: str) -> None:
-    """Add bronze's new readings to batch silver, and recompute the asset-days they touch."""
+def refresh_gold(
+    spark: SparkSession,
+    bronze: str,
+    orders: str,
+    failures: str,
+    silver: str,
+    gold: str,
+    arrived_from: date | None = None,
+) -> None:
+    """Add the readings of bronze that silver lacks, and recompute the asset-days they touch."""
     downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
-    gold_jobs.refresh_gold(silver_jobs.cleaned_bronze(spark, bronze), *downtime, silver, gold)
+    gold_jobs.refresh_gold(silver_jobs.cleaned_bronze(spark, bronze, arrived_from), *downtime, silver, gold)
+
+
+def apply_changes(
+    spark: SparkSession, order_changes: str, failure_changes: str, published_at: datetime, silver: str, gold: str
+) -> None:
+    """Recompute the asset-days that the journals of orders and failures have changed since gold was published."""
+    orders = read_table(spark, order_changes, schemas.ORDER_CHANGES)
+    failures = read_table(spark, failure_changes, schemas.FAILURE_CHANGES)
+    log.info("revised %d asset-days", gold_jobs.apply_changes(orders, failures, published_at, silver, gold).count())
 
 
 def revise_gold(spark: SparkSession, orders: str, failures: str, silver: str, gold: str) -> None:
@@ -75,7 +94,7 @@ def backfill_gold(
 ) -> None:
     """Recompute a range of days of gold, leaving the others as they are."""
     downtime = raw_files.read_work_orders(spark, orders), raw_files.read_failures(spark, failures)
-    gold_jobs.backfill_gold(layers.read_dated_silver(spark, silver), *downtime, gold, start, end)
+    gold_jobs.backfill_gold(*downtime, silver, gold, start, end)
 
 
 def compact_bronze(spark: SparkSession, bronze: str, output: str, file_mb: int = bronze_jobs.TARGET_FILE_MB) -> None:
@@ -96,6 +115,7 @@ COMMANDS = [
     rebuild_silver,
     merge_silver,
     refresh_gold,
+    apply_changes,
     revise_gold,
     backfill_gold,
     compact_bronze,

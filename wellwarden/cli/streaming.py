@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from wellwarden import schemas
 from wellwarden.sources import raw_files
-from wellwarden.streaming import events, ingest, live_tables
+from wellwarden.streaming import events, history, ingest, live_tables
 from wellwarden.streaming.job import StreamJob
+from wellwarden.streaming.resequence import Resequencer
+from wellwarden.streaming.sources import FolderSource, TopicSource
 
 
 def stream_ingest(job: StreamJob, messages: DataFrame, bronze: str, silver: str | None = None) -> None:
@@ -16,7 +19,7 @@ def stream_ingest(job: StreamJob, messages: DataFrame, bronze: str, silver: str
 
 
 def stream_timely_silver(job: StreamJob, messages: DataFrame, silver: str, untimely: str) -> None:
-    """Land the topic in streamed silver with bounded state."""
+    """Land the topic in streamed silver, setting aside messages that are too late or too early."""
     with job:
         ingest.write_timely_silver(job, messages, silver, untimely)
 
@@ -40,10 +43,10 @@ def stream_health(job: StreamJob, messages: DataFrame, output: str) -> None:
         live_tables.feed_health(job, messages, output)
 
 
-def stream_latest(job: StreamJob, messages: DataFrame, output: str) -> None:
+def stream_latest(job: StreamJob, messages: DataFrame, output: str, shards: int | None = None) -> None:
     """Keep each asset's newest reading."""
     with job:
-        live_tables.latest_state(job, messages, output)
+        live_tables.latest_state(job, messages, output, shards)
 
 
 def stream_vibration_alerts(job: StreamJob, messages: DataFrame, output: str) -> None:
@@ -58,10 +61,10 @@ def stream_sessions(job: StreamJob, messages: DataFrame, output: str) -> None:
         live_tables.reporting_sessions(job, messages, output)
 
 
-def stream_status_changes(job: StreamJob, messages: DataFrame, output: str) -> None:
+def stream_status_changes(job: StreamJob, messages: DataFrame, output: str, shards: int | None = None) -> None:
     """Append an event whenever an asset goes down or comes back."""
     with job:
-        events.status_changes(job, messages, output)
+        events.status_changes(job, messages, output, shards)
 
 
 def stream_unexplained_down(job: StreamJob, messages: DataFrame, orders: str, output: str) -> None:
@@ -76,6 +79,28 @@ def stream_confirmations(job: StreamJob, messages: DataFrame, failures: str, out
         events.failure_confirmation(job, messages, raw_files.stream_failures(job.spark, failures), output)
 
 
+def stream_order_history(
+    job: StreamJob, order_changes: str, output: str, batch_size: int | None = None, shards: int | None = None
+) -> None:
+    """Keep every version of every work order, from the changes that arrive in a folder."""
+    changes = FolderSource(order_changes, files_per_batch=batch_size, schema=schemas.ORDER_CHANGES)
+    with job:
+        history.work_order_history(job, changes.read(job.spark), output, shards)
+
+
+def stream_resequence(
+    job: StreamJob, servers: str, topic: str, partitions: int, output: str, shards: int | None = None
+) -> None:
+    """Number each asset's messages in their order of arrival across the partitions of a Kafka topic."""
+    with job:
+        Resequencer(job, output, partitions, shards).start(TopicSource(servers, topic).read(job.spark))
+
+
+def flush_resequence(job: StreamJob, partitions: int, output: str) -> None:
+    """Release the messages that stream-resequence still holds back, once the topic has ended."""
+    Resequencer(job, output, partitions).flush()
+
+
 COMMANDS = [
     stream_ingest,
     stream_timely_silver,
@@ -88,4 +113,7 @@ COMMANDS = [
     stream_status_changes,
     stream_unexplained_down,
     stream_confirmations,
+    stream_order_history,
+    stream_resequence,
+    flush_resequence,
 ]

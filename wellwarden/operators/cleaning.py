@@ -77,6 +77,17 @@ def merge_silver(*parts: DataFrame) -> DataFrame:
     return first_readings(stacked, "_part").drop("_part")
 
 
+def without_keys_of(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings, one per key, whose asset and instant ``stored`` lacks; null keys are equal.
+
+    The stored keys are first cut down to those on offer. Few readings are thus broadcast, and many stored ones are
+    scanned but not shuffled.
+    """
+    same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in ("event_ts", "asset_id")]
+    repeats = stored.select(schemas.READING_KEY).alias("stored").join(readings.alias("offered"), same_key, "left_semi")
+    return readings.alias("offered").join(repeats, same_key, "left_anti")
+
+
 def keyed(rows: DataFrame, time: str = "event_ts") -> DataFrame:
     """The rows that have both an asset and a time."""
     return rows.where(F.col("asset_id").isNotNull() & F.col(time).isNotNull())

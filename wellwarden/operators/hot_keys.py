@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellwarden import schemas
 from wellwarden.functions.columns import computed_once
 from wellwarden.session import shuffle_partitions, small_table
-from wellwarden.sources.scratch import Relay, materialize, materialize_sized
+from wellwarden.sources.scratch import Relay, materialize, materialize_sized, scratch_folder
 
 IN_ROW_SETTING = "spark.wellwarden.inRowValues"
 _DEFAULT_IN_ROW_VALUES = 50_000
@@ -25,14 +25,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", scratch: str | None = None
+) -> DataFrame:
     """Join many rows with a table of one row, or a bounded few, per key, such as a model per asset.
 
     The table is written and measured. Within the session's broadcast limit, Spark broadcasts it. Beyond that, each
-    key with more than one shuffle partition's share of the rows is salted over as many as it needs.
+    key with more than one shuffle partition's share of the rows is salted over as many as it needs. A loop names a
+    ``scratch`` folder of its own to write the table to in every pass.
     """
     spark = rows.sparkSession
-    per_key, size = materialize_sized(per_key)
+    per_key, size = materialize_sized(per_key, scratch)
     if size <= _broadcast_limit(spark):
         return rows.join(per_key, key, how)
 
@@ -102,9 +105,10 @@ def iterate_per_key(
 
     counted = materialize(join_per_key(counted, remaining.select(key), key))
     sums = F.struct(*(F.sum(term * F.col("copies")).alias(name) for name, term in terms(state, F.col("value")).items()))
-    passes = Relay(spark)
+    passes, scratch = Relay(spark), scratch_folder(spark)
     while not (unfinished := remaining.where(~state["done"])).isEmpty():
-        stepped = join_per_key(counted, unfinished, key).groupBy(key, "state").agg(sums.alias("sums"))
+        joined = join_per_key(counted, unfinished, key, scratch=scratch)
+        stepped = joined.groupBy(key, "state").agg(sums.alias("sums"))
         stepped = stepped.select(key, step(state, F.col("sums")).alias("state"))
         remaining = passes.write(remaining.where(state["done"]).unionByName(stepped))
     return states.where(state["done"]).unionByName(remaining)

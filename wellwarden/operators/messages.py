@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wellwarden import schemas
 from wellwarden.functions import numbers
+from wellwarden.functions.columns import record
 
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
@@ -60,6 +61,17 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(schemas.TELEMETRY.
     return decode_with_verdict(messages, fields).drop("payload", "readable")
 
 
+def with_arrival(messages: DataFrame) -> DataFrame:
+    """Add ``arrival``, which sorts messages in the order they came.
+
+    Those of a partitioned topic have no common sequence, so they go by ``broker_ts``, then partition, then offset.
+    Those without a ``topic_partition`` go by ``message_seq`` alone.
+    """
+    partition = F.col("topic_partition") if "topic_partition" in messages.columns else F.lit(None).cast("int")
+    received = F.when(partition.isNotNull(), F.col("broker_ts"))
+    return messages.withColumn("arrival", record(received=received, partition=partition, seq=F.col("message_seq")))
+
+
 def encode(readings: DataFrame) -> DataFrame:
     """Replace the nine fields of uncleaned readings by ``payload``, ready for the topic."""
     members = [

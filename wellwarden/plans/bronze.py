@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.functions import times
-from wellwarden.session import overriding
+from wellwarden.session import with_settings
 from wellwarden.sources import layers, storage
 from wellwarden.sources.tables import PartitionedTable
 
 TARGET_FILE_MB = 256
 
-_COMPACTED = schemas.schema_of(schemas.BRONZE, arrival_date=schemas.DAY)
+_COMPACTED = schemas.schema_of(schemas.STORED_BRONZE, arrival_date=schemas.DAY)
 
 
 def compact_bronze(
@@ -24,8 +24,8 @@ def compact_bronze(
     storage.require_apart(spark, bronze_path, compacted_path)
     bronze = layers.bronze(spark, bronze_path).read()
     table = PartitionedTable(spark, compacted_path, _COMPACTED, "arrival_date")
-    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_file_mb}m"}):
-        table.replace(bronze.withColumn("arrival_date", times.utc_day("broker_ts")))
+    dated = bronze.withColumn("arrival_date", times.utc_day("broker_ts"))
+    table.replace(with_settings(dated, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_file_mb}m"}))
 
     compacted = table.read()
     before, after = bronze.count(), compacted.count()

@@ -1,17 +1,18 @@
 """Jobs that build gold in full, recompute the asset-days whose inputs changed, or redo a range of days."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
-from wellwarden.operators import cleaning, kpis
+from wellwarden.functions import times
+from wellwarden.operators import cleaning, journals, kpis
 from wellwarden.plans.silver import unseen_readings
 from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.scratch import materialize
-from wellwarden.sources.tables import PartitionedTable, around_days_of
+from wellwarden.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def build_gold(
 def refresh_gold(
     readings: DataFrame, orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str
 ) -> DataFrame:
-    """Merge cleaned readings into batch silver and recompute only the asset-days that gain one.
+    """Add the cleaned readings that silver lacks to it, and recompute from all of it the asset-days that gain one.
 
     Returns those asset-days with their ``change``, inserted or updated. Gold is written before silver: after a stop
     in between, the readings still look new, so the retry computes the same rows again rather than skipping them.
@@ -54,12 +55,16 @@ def refresh_gold(
     spark = readings.sparkSession
     silver, gold = layers.batch_silver(spark, silver_path), layers.gold(spark, gold_path)
     gold.recover()
+    if not storage.exists(spark, silver.path):
+        silver.replace(layers.as_batch_silver(readings.limit(0)))
     unseen = materialize(unseen_readings(readings, silver_path))
     touched = materialize(cleaning.keyed(unseen).select(schemas.KPI_KEY).distinct())
 
-    telemetry = kpis.telemetry_daily(silver.read_around(touched).unionByName(unseen))
+    days = gold.partitions_of(touched)
+    known = layers.read_silver(spark, silver_path, days)
+    telemetry = kpis.telemetry_daily(known.unionByName(unseen.select(known.columns)))
     recomputed = kpis.kpis_of_days(telemetry.join(touched, schemas.KPI_KEY, "left_semi"), orders, failures)
-    stored = gold.read_partitions(gold.partitions_of(touched))
+    stored = gold.read_partitions(days)
     had_row = stored.select(*schemas.KPI_KEY, F.lit("updated").alias("change")).distinct()
     changes = materialize(recomputed.join(had_row, schemas.KPI_KEY, "left").fillna({"change": "inserted"}))
 
@@ -71,7 +76,7 @@ def refresh_gold(
 def revise_gold(orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
     """Recompute the stored asset-days whose orders or failures were added, amended or withdrawn, and return them.
 
-    They are found by comparing gold with the current rollups, so silver is read only around their days. A row whose
+    They are found by comparing gold with the current rollups, so silver is read only for their days. A row whose
     readings are no longer in silver, such as one from an archive, stays as it is.
     """
     spark = orders.sparkSession
@@ -80,27 +85,47 @@ def revise_gold(orders: DataFrame, failures: DataFrame, silver_path: str, gold_p
     figures = F.struct("downtime_minutes", "repair_count", "failure_count")
     stored = gold.read().select(*schemas.KPI_KEY, figures.alias("stored"))
     current = kpis.join_daily(stored, kpis.downtime_daily(orders, failures))
-    stale = materialize(current.where(F.col("stored") != figures).drop("stored").distinct())
+    return _reprice(current.where(F.col("stored") != figures).drop("stored").distinct(), silver_path, gold)
 
-    telemetry = kpis.telemetry_daily(layers.read_dated_silver(spark, silver_path).where(around_days_of(stale)))
-    revised = materialize(kpis.with_measures(stale.join(telemetry, schemas.KPI_KEY)).select(schemas.GOLD.names))
+
+def apply_changes(
+    order_changes: DataFrame, failure_changes: DataFrame, since: datetime, silver_path: str, gold_path: str
+) -> DataFrame:
+    """Bring gold, which knows what the journals recorded before ``since``, up to their end. Returns the revised rows.
+
+    Only the asset-days that a changed record was or now is on are recomputed, each from its final records rather
+    than by adding differences. Applying the same changes again, or after a stop, therefore gives the same table.
+    """
+    gold = layers.gold(order_changes.sparkSession, gold_path)
+    gold.recover()
+    orders, failures = journals.orders(order_changes), journals.failures(failure_changes)
+    touched = materialize(orders.days_changed(since).union(failures.days_changed(since)).distinct())
+    published = touched.join(gold.read_partitions(gold.partitions_of(touched)), schemas.KPI_KEY, "left_semi")
+    downtime = kpis.downtime_daily(orders.states(), failures.states())
+    return _reprice(kpis.join_daily(published, downtime), silver_path, gold)
+
+
+def _reprice(days: DataFrame, silver_path: str, gold: PartitionedTable) -> DataFrame:
+    """Upsert the KPIs of asset-days that come with their downtime and counts."""
+    days = materialize(days)
+    telemetry = kpis.telemetry_daily(layers.read_silver(gold.spark, silver_path, gold.partitions_of(days)))
+    revised = materialize(kpis.with_measures(days.join(telemetry, schemas.KPI_KEY)).select(schemas.GOLD.names))
     gold.upsert(revised, schemas.KPI_KEY)
     return revised
 
 
 def backfill_gold(
-    silver: DataFrame, orders: DataFrame, failures: DataFrame, gold_path: str, first: date, last: date
+    orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str, first: date, last: date
 ) -> None:
     """Recompute the days from ``first`` to ``last`` and replace just those, emptying any that has no readings."""
     if first > last:
         raise ValueError(f"the range {first} to {last} is reversed")
 
     def in_range(rows: DataFrame, time: str) -> DataFrame:
-        dated = rows if "event_date" in rows.columns else cleaning.with_event_date(rows, time)
-        return dated.where(F.col("event_date").between(first, last))
+        return rows.where(times.utc_day(time).between(first, last))
 
-    recomputed = kpis.kpis_by_asset_day(
-        in_range(silver, "event_ts"), in_range(orders, "start_ts"), in_range(failures, "failure_ts")
-    )
+    spark = orders.sparkSession
     days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
-    layers.gold(silver.sparkSession, gold_path).replace_partitions(recomputed, days)
+    readings = layers.read_silver(spark, silver_path, days)
+    recomputed = kpis.kpis_by_asset_day(readings, in_range(orders, "start_ts"), in_range(failures, "failure_ts"))
+    layers.gold(spark, gold_path).replace_partitions(recomputed, days)

@@ -1,20 +1,19 @@
 """Jobs that build, rebuild and extend silver."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.operators import cleaning, messages
-from wellwarden.sources import layers, raw_files
+from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.scratch import materialize
-from wellwarden.sources.tables import AppendTable
+from wellwarden.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-_REBUILT_SILVER = schemas.schema_of(schemas.schema_of(message_seq=schemas.COUNT), schemas.SILVER)
-
 
 def store_silver(readings: DataFrame, silver_path: str) -> None:
     """Make cleaned readings the batch silver. Streamed silver is left alone."""
@@ -22,14 +21,22 @@ def store_silver(readings: DataFrame, silver_path: str) -> None:
     log.info("wrote batch silver under %s", silver_path)
 
 
+def store_streamed_silver(readings: DataFrame, silver_path: str) -> PartitionedTable:
+    """Make cleaned readings the streamed silver. They belong to no run, so every streaming job knows their keys."""
+    table = layers.streamed_silver(readings.sparkSession, silver_path)
+    table.replace(cleaning.union_silver(cleaning.with_event_date(readings), table.read_partitions([])))
+    return table
+
+
 def cleaned_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """A JSON Lines feed cleaned, one reading per asset and instant."""
     return cleaning.build_silver(raw_files.read_telemetry(spark, feed_path), "arrival").select(schemas.SILVER.names)
 
 
-def cleaned_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Stored bronze cleaned; of each asset and instant, the first message."""
-    return cleaning.build_silver(layers.bronze(spark, bronze_path).read(), "message_seq")
+def cleaned_bronze(spark: SparkSession, bronze_path: str, first_day: date | None = None) -> DataFrame:
+    """Stored bronze cleaned, optionally from a day of arrival on; of each asset and instant, the first message."""
+    bronze = messages.with_arrival(layers.bronze(spark, bronze_path).read(first_day))
+    return cleaning.build_silver(bronze, "arrival")
 
 
 def build_silver(spark: SparkSession, feed_path: str, silver_path: str) -> DataFrame:
@@ -40,20 +47,21 @@ def build_silver(spark: SparkSession, feed_path: str, silver_path: str) -> DataF
 
 def rebuild_from_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Replace streamed silver by replaying bronze, and return it as stored, with each winner's ``message_seq``."""
-    table = AppendTable(spark, layers.streamed_silver(spark, silver_path).path, _REBUILT_SILVER)
-    table.replace(cleaned_bronze(spark, bronze_path))
-    return table.read()
+    table = store_streamed_silver(cleaned_bronze(spark, bronze_path), silver_path)
+    return table.read().select("message_seq", *schemas.SILVER.names)
 
 
 def unseen_readings(readings: DataFrame, silver_path: str) -> DataFrame:
-    """The topic's cleaned readings whose key batch silver lacks, ready to be appended to it.
+    """The topic's cleaned readings whose key no part of silver has, ready to be appended to batch silver.
 
-    Only the stored keys around the days they fall on are read.
+    Only the stored keys of the days they fall on are read.
     """
+    spark = readings.sparkSession
     offered = materialize(layers.as_batch_silver(readings, layers.TOPIC_FEED))
-    stored = layers.batch_silver(readings.sparkSession, silver_path).read_around(offered)
-    same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in ("event_ts", "asset_id")]
-    return offered.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
+    if not storage.exists(spark, f"{silver_path}/[^_.]*"):
+        return offered
+    days = layers.batch_silver(spark, silver_path).partitions_of(offered)
+    return cleaning.without_keys_of(offered, layers.read_silver(spark, silver_path, days))
 
 
 def merge_into_silver(readings: DataFrame, silver_path: str) -> DataFrame:

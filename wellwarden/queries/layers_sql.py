@@ -50,27 +50,60 @@ def telemetry_days_sql(silver: str) -> str:
         FROM ({silver}) WHERE asset_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL"""
 
 
-def joined_days_sql(silver: str) -> str:
+def typed_orders_sql(raw: str) -> str:
+    """SQL for raw orders with parsed times, and empty text and NaN as null."""
+    return f"""
+        SELECT * REPLACE (nullif(work_order_id, '') AS work_order_id, nullif(asset_id, '') AS asset_id,
+                          {instant_sql("start_ts")} AS start_ts, {instant_sql("end_ts")} AS end_ts,
+                          nullif(issue_code, '') AS issue_code, {present_sql("downtime_minutes")} AS downtime_minutes)
+        FROM ({raw})"""
+
+
+def typed_failures_sql(raw: str) -> str:
+    """SQL for raw failures with parsed times."""
+    return f"SELECT * REPLACE ({instant_sql('failure_ts')} AS failure_ts) FROM ({raw})"
+
+
+def order_days_sql(raw: str) -> str:
+    """SQL for the daily rollup of raw orders."""
+    return f"""
+        SELECT asset_id, CAST(start_ts AS DATE) AS event_date, coalesce(sum(downtime_minutes), 0) AS downtime_minutes,
+               count(work_order_id) AS repair_count
+        FROM ({typed_orders_sql(raw)}) WHERE asset_id IS NOT NULL AND start_ts IS NOT NULL GROUP BY ALL"""
+
+
+def failure_days_sql(raw: str) -> str:
+    """SQL for the daily rollup of raw failures."""
+    return f"""
+        SELECT asset_id, CAST(failure_ts AS DATE) AS event_date, count(*) AS failure_count
+        FROM ({typed_failures_sql(raw)}) WHERE asset_id IS NOT NULL AND failure_ts IS NOT NULL GROUP BY ALL"""
+
+
+def changes_sql(journal: str) -> str:
+    """SQL for a journal table with its times of recording in UTC."""
+    return f"SELECT * REPLACE (make_timestamp(epoch_us(recorded_ts)) AS recorded_ts) FROM {journal}"
+
+
+def joined_days_sql(silver: str, orders: str = "FROM work_orders", failures: str = "FROM failure_events") -> str:
     """SQL for the telemetry days of cleaned readings with their downtime, repairs and failures."""
     return f"""
         SELECT t.*, coalesce(o.downtime_minutes, 0) AS downtime_minutes, coalesce(o.repair_count, 0) AS repair_count,
                coalesce(f.failure_count, 0) AS failure_count
         FROM ({telemetry_days_sql(silver)}) t
-        LEFT JOIN ({ORDER_DAYS_SQL}) o USING (asset_id, event_date)
-        LEFT JOIN ({FAILURE_DAYS_SQL}) f USING (asset_id, event_date)"""
+        LEFT JOIN ({order_days_sql(orders)}) o USING (asset_id, event_date)
+        LEFT JOIN ({failure_days_sql(failures)}) f USING (asset_id, event_date)"""
 
 
-def gold_sql(silver: str) -> str:
-    """SQL for the daily KPIs of cleaned readings."""
+def gold_sql(silver: str, orders: str = "FROM work_orders", failures: str = "FROM failure_events") -> str:
+    """SQL for the daily KPIs of cleaned readings and raw orders and failures."""
     return f"""
         SELECT asset_id, event_date,
                {round2_sql("coalesce((1440 - downtime_minutes) / nullif(failure_count, 0), 0)")} AS mtbf_minutes,
                {round2_sql("coalesce(downtime_minutes / nullif(repair_count, 0), 0)")} AS mttr_minutes,
                downtime_minutes,
-               {round2_sql("greatest(0, least(1, 1 - downtime_minutes / 1440)) * 100")} AS availability_pct,
-               {round2_sql("(downtime_minutes / 60) * coalesce(avg_prod_rate, 0)")} AS production_loss_bbl,
+               {AVAILABILITY_SQL} AS availability_pct, {LOSS_SQL} AS production_loss_bbl,
                repair_count, failure_count, total_events
-        FROM ({joined_days_sql(silver)})"""
+        FROM ({joined_days_sql(silver, orders, failures)})"""
 
 
 def _number_sql(text: str) -> str:
@@ -90,6 +123,9 @@ def _member_sql(name: str) -> str:
     return f"CASE WHEN {is_number} THEN CAST(body ->> '{name}' AS DOUBLE) END AS {name}"
 
 
+AVAILABILITY_SQL = round2_sql("greatest(0, least(1, 1 - downtime_minutes / 1440)) * 100")
+LOSS_SQL = round2_sql("(downtime_minutes / 60) * coalesce(avg_prod_rate, 0)")
+
 SILVER_COLUMNS = ", ".join(schemas.SILVER.names)
 PLAUSIBLE_SQL = "event_ts BETWEEN TIMESTAMP '2024-04-28' AND TIMESTAMP '2025-04-29'"
 
@@ -120,23 +156,14 @@ READINGS_SQL = f"""
     FROM ({PARSED_FEED_SQL}) WHERE asset_id IS NOT NULL AND {PLAUSIBLE_SQL}
     QUALIFY line_no = min(line_no) OVER (PARTITION BY asset_id, event_ts)"""
 
-ORDERS_SQL = f"""
-    SELECT nullif(work_order_id, '') AS work_order_id, nullif(asset_id, '') AS asset_id,
-           {instant_sql("start_ts")} AS start_ts, {instant_sql("end_ts")} AS end_ts,
-           nullif(issue_code, '') AS issue_code, {present_sql("downtime_minutes")} AS downtime_minutes
-    FROM work_orders"""
-FAILURE_LOG_SQL = f"SELECT asset_id, {instant_sql('failure_ts')} AS failure_ts, failure_type FROM failure_events"
+ORDERS_SQL = typed_orders_sql("FROM work_orders")
+FAILURE_LOG_SQL = typed_failures_sql("FROM failure_events")
 FAILURES_SQL = f"""
     SELECT DISTINCT asset_id, failure_ts FROM ({FAILURE_LOG_SQL})
     WHERE asset_id IS NOT NULL AND failure_ts IS NOT NULL"""
 
-ORDER_DAYS_SQL = f"""
-    SELECT asset_id, CAST(start_ts AS DATE) AS event_date, coalesce(sum(downtime_minutes), 0) AS downtime_minutes,
-           count(work_order_id) AS repair_count
-    FROM ({ORDERS_SQL}) WHERE asset_id IS NOT NULL AND start_ts IS NOT NULL GROUP BY ALL"""
-FAILURE_DAYS_SQL = f"""
-    SELECT asset_id, CAST(failure_ts AS DATE) AS event_date, count(*) AS failure_count
-    FROM ({FAILURE_LOG_SQL}) WHERE asset_id IS NOT NULL AND failure_ts IS NOT NULL GROUP BY ALL"""
+ORDER_DAYS_SQL = order_days_sql("FROM work_orders")
+FAILURE_DAYS_SQL = failure_days_sql("FROM failure_events")
 GOLD_SQL = gold_sql(SILVER_SQL)
 
 STORED_KPIS_SQL = rf"""

@@ -60,7 +60,7 @@ class Stage:
 
     def store_topic_silver(self) -> None:
         """The topic's cleaned readings as streamed silver."""
-        layers.streamed_silver(self.spark, self.silver).replace(self.data.topic_silver())
+        silver.store_streamed_silver(self.data.topic_silver(), self.silver)
 
     def store_gold(self) -> PartitionedTable:
         """Gold from whatever silver is stored."""

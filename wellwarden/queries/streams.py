@@ -12,14 +12,17 @@ from wellwarden.operators import cleaning, messages
 from wellwarden.queries import layers_sql
 from wellwarden.queries.layers_sql import PARSED_TOPIC_SQL, SILVER_COLUMNS, TOPIC_SILVER_SQL, cleaned_sql, elapsed_sql
 from wellwarden.queries.staging import Stage
-from wellwarden.sources import layers, storage
+from wellwarden.schemas import COUNT, DAY, INSTANT, TEXT, schema_of
+from wellwarden.sources import layers
 from wellwarden.sources.tables import AppendTable, PartitionedTable
-from wellwarden.streaming import dedupe, events, ingest, live_tables, sources
+from wellwarden.streaming import dedupe, events, history, ingest, live_tables, sources
 
+JOINED_AT = datetime(2025, 4, 17, tzinfo=UTC)
 STOPPED_AT = datetime(2025, 4, 22, tzinfo=UTC)
 RESTARTED_AT = datetime(2025, 4, 22, 6, tzinfo=UTC)
 
 _BY_RECEIPT = ["broker_ts", "message_seq"]
+_FIRST_MESSAGES = schema_of(message_seq=COUNT, asset_id=TEXT, event_ts=INSTANT, run_id=TEXT, event_date=DAY)
 
 _LAG_SQL = elapsed_sql("event_ts", "broker_ts")
 _TIMELY_SQL = f"FROM ({PARSED_TOPIC_SQL}) WHERE asset_id IS NOT NULL AND abs({_LAG_SQL}) <= 3600"
@@ -61,7 +64,7 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = Stage(spark, data_dir)
     with stage.job() as job:
         ingest.write_bronze(job, stage.topic(), stage.bronze)
-    return layers.bronze(spark, stage.bronze).read().drop("broker_ts")
+    return layers.bronze(spark, stage.bronze).read().drop("broker_ts", "topic_partition")
 
 
 STREAM_BRONZE_SQL = f"SELECT * EXCLUDE (broker_ts) FROM ({layers_sql.BRONZE_SQL})"
@@ -70,11 +73,10 @@ STREAM_BRONZE_SQL = f"SELECT * EXCLUDE (broker_ts) FROM ({layers_sql.BRONZE_SQL}
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that a stream lets through for each asset and instant."""
     stage = Stage(spark, data_dir)
-    first = dedupe.first_arrivals(dedupe.timed_readings(stage.topic()).drop("broker_ts"))
-    passed = AppendTable(spark, stage.output, first.schema)
+    passed = PartitionedTable(spark, stage.output, _FIRST_MESSAGES)
     with stage.job() as job:
-        job.append_batches("first_arrivals", first, passed)
-    return passed.read()
+        dedupe.append_first_arrivals(job, "first_arrivals", dedupe.timed_readings(stage.topic()), passed)
+    return _rows_of(passed).drop("run_id")
 
 
 STREAM_DEDUPE_SQL = f"SELECT min(message_seq) AS message_seq, asset_id, event_ts FROM ({PARSED_TOPIC_SQL}) GROUP BY ALL"
@@ -102,27 +104,39 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INGEST_SQL = TOPIC_SILVER_SQL
 
 
-def stream_live_topic(spark: SparkSession, data_dir: str, *, lull_at: datetime = STOPPED_AT) -> DataFrame:
-    """Ingest as it runs in production: open-ended, picking up messages that are published after it started.
+def stream_live_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: sources.TopicSource | sources.FolderSource | None = None,
+    joined_at: datetime = JOINED_AT,
+    lull_at: datetime = STOPPED_AT,
+) -> DataFrame:
+    """Ingest as it runs in production: open-ended, from the latest message of a source. Returns each asset's rows.
 
-    A folder stands in for the broker. Messages are published before and after a lull, and the job is stopped once
-    it has caught up. Returns each asset's rows.
+    A given ``source`` is followed until one of the writes ends. Without one, a folder stands in for the broker: the
+    messages before ``joined_at`` are its backlog, the others are published while the job runs, before and after a
+    lull, and the job is stopped once it has caught up.
     """
     stage = Stage(spark, data_dir)
-    topic = sources.FolderSource(storage.make_session_folder(spark, stage.inbox)).read(spark)
+    backlog, live = stage.messages_around(joined_at)
+    if source is None:
+        backlog.write.parquet(stage.inbox)
     with stage.job(every="200 milliseconds") as job:
-        ingest.ingest(job, topic, stage.bronze, stage.silver)
-        for arrivals in stage.messages_around(lull_at):
-            arrivals.write.mode("append").parquet(stage.inbox)
-            job.catch_up()
-        job.stop()
+        topic = (source or sources.FolderSource(stage.inbox)).from_latest(spark, job.checkpoints)
+        ingest.ingest(job, topic.read(spark), stage.bronze, stage.silver)
+        if source is None:
+            for arrivals in (F.col("broker_ts") < lull_at, F.col("broker_ts") >= lull_at):
+                live.where(arrivals).write.mode("append").parquet(stage.inbox)
+                job.catch_up()
+            job.stop()
     bronze, silver = layers.bronze(spark, stage.bronze).read(), layers.read_silver(spark, stage.silver)
     return _rows_per_asset(bronze_rows=bronze, silver_rows=silver)
 
 
 STREAM_LIVE_TOPIC_SQL = f"""
     SELECT asset_id, count(*) AS bronze_rows, count(DISTINCT [event_ts]) AS silver_rows
-    FROM ({PARSED_TOPIC_SQL}) GROUP BY asset_id"""
+    FROM ({PARSED_TOPIC_SQL}) WHERE broker_ts >= TIMESTAMP '2025-04-17' GROUP BY asset_id"""
 
 
 def stream_resume(spark: SparkSession, data_dir: str, *, stopped_at: datetime = STOPPED_AT) -> DataFrame:
@@ -326,3 +340,26 @@ STREAM_UNEXPLAINED_DOWN_SQL = f"""
     SELECT d.asset_id, event_ts, max(end_ts) FILTER (end_ts <= event_ts) AS last_order_end
     FROM ({_DOWN_INSTANTS_SQL}) d LEFT JOIN ({layers_sql.ORDERS_SQL}) o ON o.asset_id = d.asset_id
     GROUP BY d.asset_id, event_ts HAVING count(*) FILTER (start_ts <= event_ts AND event_ts < end_ts) = 0"""
+
+
+def stream_work_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every work order and when it held, kept from changes that arrive late or twice."""
+    stage = Stage(spark, data_dir)
+    changes = stage.replay(stage.data.order_changes(), stage.inbox, ["change_seq"]).read(spark)
+    with stage.job() as job:
+        table = history.work_order_history(job, changes, stage.output)
+    return _rows_of(table)
+
+
+_ORDER_FIELDS = ", ".join(schemas.WORK_ORDERS.names)
+
+STREAM_WORK_ORDER_HISTORY_SQL = f"""
+    WITH counting AS (
+        SELECT *, CASE WHEN deleted IS NOT TRUE THEN struct_pack({_ORDER_FIELDS}) END AS version
+        FROM ({layers_sql.typed_orders_sql(layers_sql.changes_sql("work_order_changes"))})
+        QUALIFY change_seq = max(change_seq) OVER (PARTITION BY order_key, recorded_ts)),
+    turning AS (
+        FROM counting QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY order_key ORDER BY recorded_ts))
+    SELECT order_key, recorded_ts AS valid_from,
+           lead(recorded_ts) OVER (PARTITION BY order_key ORDER BY recorded_ts) AS valid_to, {_ORDER_FIELDS}
+    FROM turning QUALIFY deleted IS NOT TRUE"""

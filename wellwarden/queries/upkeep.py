@@ -1,20 +1,26 @@
-"""Keeping stored layers right: replays, merges, incremental refreshes, backfills and compaction."""
+"""Keeping stored layers right: replays, merges, incremental refreshes, revisions, backfills and compaction."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
-from wellwarden.operators import cleaning
+from wellwarden.analytics import restatements
+from wellwarden.operators import journals, kpis
 from wellwarden.plans import bronze, gold, silver
 from wellwarden.queries import layers_sql
+from wellwarden.queries.inputs import Inputs
 from wellwarden.queries.layers_sql import GOLD_SQL, SILVER_SQL, STORED_KPIS_SQL, TOPIC_SILVER_SQL
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers
+from wellwarden.sources.scratch import materialize
 from wellwarden.streaming import ingest
 
 BACKFILL_FIRST, BACKFILL_LAST = date(2025, 4, 10), date(2025, 4, 20)
+PUBLISHED_AT = datetime(2025, 4, 17, tzinfo=UTC)
+
+_REVISED_FIGURES = ["downtime_minutes", "repair_count", "failure_count"]
 
 
 def rebuild_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,82 @@ REFRESH_GOLD_INCREMENTAL_SQL = f"""
         FROM ({MERGE_FEEDS_INTO_SILVER_SQL}) GROUP BY ALL) USING (asset_id, event_date)"""
 
 
+def revise_gold_downtime(spark: SparkSession, data_dir: str, *, published_at: datetime = PUBLISHED_AT) -> DataFrame:
+    """Stored gold after the journals' later changes are applied, beside the figures it was published with."""
+    stage = Stage(spark, data_dir)
+    stage.store_silver()
+    order_changes, failure_changes = stage.data.order_changes(), stage.data.failure_changes()
+    known = journals.orders(order_changes).states(published_at), journals.failures(failure_changes).states(published_at)
+    table = gold.store_gold(layers.read_silver(spark, stage.silver), *known, stage.gold)
+    figures = (F.col(name).alias(f"previous_{name}") for name in _REVISED_FIGURES)
+    published = materialize(table.read().select(*schemas.KPI_KEY, *figures))
+    gold.apply_changes(order_changes, failure_changes, published_at, stage.silver, stage.gold)
+    return table.read().join(published, schemas.KPI_KEY)
+
+
+_JOURNALS = {"work_order_changes": "order_key", "failure_changes": "failure_key"}
+
+
+def _gold_known_sql(before: str) -> str:
+    states = (
+        f"""FROM ({layers_sql.changes_sql(journal)}) WHERE recorded_ts < TIMESTAMP '{before}'
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY recorded_ts DESC, change_seq DESC) = 1
+                AND deleted IS NOT TRUE"""
+        for journal, key in _JOURNALS.items()
+    )
+    return layers_sql.gold_sql(SILVER_SQL, *states)
+
+
+REVISE_GOLD_DOWNTIME_SQL = f"""
+    SELECT revised.*, {", ".join(f"published.{name} AS previous_{name}" for name in _REVISED_FIGURES)}
+    FROM ({_gold_known_sql("infinity")}) revised
+    JOIN ({_gold_known_sql("2025-04-17")}) published USING (asset_id, event_date)"""
+
+
+def gold_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each asset-day's downtime, repairs, failures and loss stood at on every later day."""
+    data = Inputs(spark, data_dir)
+    orders, failures = journals.orders(data.order_changes()), journals.failures(data.failure_changes())
+    return restatements.restatement_history(data.silver(), orders, failures)
+
+
+def _standing_sql(journal: str) -> str:
+    return f"""
+        SELECT *, CAST(recorded_ts AS DATE) AS since,
+               lead(since) OVER (PARTITION BY {_JOURNALS[journal]} ORDER BY recorded_ts, change_seq) AS until
+        FROM ({layers_sql.changes_sql(journal)}) QUALIFY deleted IS NOT TRUE"""
+
+
+GOLD_RESTATEMENT_HISTORY_SQL = f"""
+    WITH records AS MATERIALIZED (
+        SELECT asset_id, event_date, event_date AS since, NULL AS until, 1 AS reported, avg_prod_rate
+        FROM ({layers_sql.telemetry_days_sql(SILVER_SQL)})
+        UNION ALL BY NAME
+        SELECT asset_id, CAST(start_ts AS DATE) AS event_date, since, until, downtime_minutes, work_order_id
+        FROM ({layers_sql.typed_orders_sql(_standing_sql("work_order_changes"))})
+        UNION ALL BY NAME
+        SELECT asset_id, CAST(failure_ts AS DATE) AS event_date, since, until, failure_key
+        FROM ({layers_sql.typed_failures_sql(_standing_sql("failure_changes"))})),
+    days AS (
+        SELECT DISTINCT asset_id, event_date, greatest(unnest([since, until]), event_date) AS known_from FROM records),
+    known AS (
+        SELECT asset_id, event_date, known_from, coalesce(sum(downtime_minutes), 0) AS downtime_minutes,
+               count(work_order_id) AS repair_count, count(failure_key) AS failure_count,
+               max(avg_prod_rate) AS avg_prod_rate
+        FROM days JOIN records USING (asset_id, event_date)
+        WHERE since <= known_from AND (until IS NULL OR known_from < until)
+        GROUP BY ALL HAVING count(reported) > 0),
+    restated AS (
+        FROM known WINDOW so_far AS (PARTITION BY asset_id, event_date ORDER BY known_from)
+        QUALIFY known_from = event_date OR abs(downtime_minutes - lag(downtime_minutes) OVER so_far) > 1e-6
+             OR repair_count <> lag(repair_count) OVER so_far OR failure_count <> lag(failure_count) OVER so_far)
+    SELECT asset_id, event_date, known_from,
+           lead(known_from) OVER (PARTITION BY asset_id, event_date ORDER BY known_from) AS known_until,
+           downtime_minutes, repair_count, failure_count,
+           {layers_sql.AVAILABILITY_SQL} AS availability_pct, {layers_sql.LOSS_SQL} AS production_loss_bbl
+    FROM restated"""
+
+
 def backfill_gold_range(
     spark: SparkSession, data_dir: str, *, start: date = BACKFILL_FIRST, end: date = BACKFILL_LAST
 ) -> DataFrame:
@@ -68,10 +150,13 @@ def backfill_gold_range(
     stage = Stage(spark, data_dir)
     data = stage.data
     history = layers.gold(spark, stage.gold)
-    history.replace(data.stored_kpis().unionByName(data.gold()))
+    stage.store_silver()
+    orders, failures = data.orders(), data.failure_log()
+    from_the_file = kpis.kpis_by_asset_day(layers.read_silver(spark, stage.silver), orders, failures)
+    history.replace(data.stored_kpis().unionByName(from_the_file))
 
-    merged = cleaning.merge_silver(data.silver(), data.topic_silver())
-    gold.backfill_gold(merged, data.orders(), data.failure_log(), stage.gold, start, end)
+    silver.merge_into_silver(data.topic_silver(), stage.silver)
+    gold.backfill_gold(orders, failures, stage.silver, stage.gold, start, end)
     in_range = F.col("event_date").between(start, end)
     return history.read().withColumn("backfilled", F.coalesce(in_range, F.lit(False)))
 

@@ -9,6 +9,7 @@ INSTANT = T.TimestampType()
 DAY = T.DateType()
 FLAG = T.BooleanType()
 BYTES = T.BinaryType()
+SMALL_COUNT = T.IntegerType()
 
 
 def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -36,6 +37,7 @@ TELEMETRY = schema_of(asset_id=TEXT, event_ts=TEXT, **_READING_VALUES)
 FILE_FEED = schema_of(schema_of(line_no=COUNT), TELEMETRY)
 MESSAGES = schema_of(message_seq=COUNT, broker_ts=INSTANT, payload=BYTES)
 BRONZE = schema_of(schema_of(message_seq=COUNT, broker_ts=INSTANT), TELEMETRY)
+STORED_BRONZE = schema_of(BRONZE, topic_partition=SMALL_COUNT)
 SILVER = schema_of(asset_id=TEXT, event_ts=INSTANT, **_READING_VALUES)
 GOLD = schema_of(
     asset_id=TEXT, event_date=DAY, **dict.fromkeys(KPI_MEASURES, NUMBER), **dict.fromkeys(KPI_COUNTS, COUNT)
@@ -45,8 +47,10 @@ WORK_ORDERS = schema_of(
     work_order_id=TEXT, asset_id=TEXT, start_ts=TEXT, end_ts=TEXT, issue_code=TEXT, downtime_minutes=NUMBER
 )
 FAILURES = schema_of(asset_id=TEXT, failure_ts=TEXT, failure_type=TEXT)
+ORDER_CHANGES = schema_of(schema_of(change_seq=COUNT, recorded_ts=INSTANT, order_key=COUNT, deleted=FLAG), WORK_ORDERS)
+FAILURE_CHANGES = schema_of(schema_of(change_seq=COUNT, recorded_ts=INSTANT, failure_key=COUNT, deleted=FLAG), FAILURES)
 KPI_EXPORT = schema_of(**dict.fromkeys(GOLD.names, TEXT))
-KPI_REQUESTS = schema_of(request_id=COUNT, row_limit=T.IntegerType(), asset_id=TEXT, start_date=DAY, end_date=DAY)
+KPI_REQUESTS = schema_of(request_id=COUNT, row_limit=SMALL_COUNT, asset_id=TEXT, start_date=DAY, end_date=DAY)
 QUALITY_RULES = schema_of(
     rule_id=COUNT, suite_name=TEXT, rule_type=TEXT, column_names=T.ArrayType(TEXT), min_value=NUMBER, max_value=NUMBER
 )

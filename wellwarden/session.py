@@ -1,9 +1,9 @@
 """Starting a session, and small helpers that work on any session."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,12 +22,18 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def start_session(name: str = "wellwarden", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session as it is, or a new one, whose master and sizing come from ``spark-submit`` or ``settings``."""
     if active := SparkSession.getActiveSession():
         return active
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_LISTING_SETTING, None) is None:
+        # One machine lists a few years of daily folders faster than it starts a job to do so.
+        spark.conf.set(_LISTING_SETTING, "1024")
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,24 +52,21 @@ def stream_partitions(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
-@contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, and put the earlier ones back afterwards.
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a session of its own with other SQL settings, so that no other query sees them."""
+    spark = rows.sparkSession
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
 
-    Other threads see them meanwhile. A setting that one of those has already applied is left for it to put back.
-    """
-    current = {name: spark.conf.get(name, None) for name in settings}
-    earlier = {name: value for name, value in current.items() if value != settings[name]}
-    for name in earlier:
-        spark.conf.set(name, settings[name])
+    view = f"wellwarden_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -9,6 +9,11 @@ from wellwarden import schemas
 from wellwarden.sources import storage
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder with a fixed schema. A missing one is an error."""
+    return spark.read.schema(schema).parquet(storage.require(spark, path, "table"))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Lazy scans of the tables under ``folder``, exactly as stored."""
@@ -36,6 +41,14 @@ class Dataset:
         """The failure log, with its times as text."""
         return self._scan("failure_events", schemas.FAILURES)
 
+    def order_changes(self) -> DataFrame:
+        """The maintenance system's journal: each order as it stood after every change."""
+        return self._scan("work_order_changes", schemas.ORDER_CHANGES)
+
+    def failure_changes(self) -> DataFrame:
+        """The failure log's journal: each entry as it stood after every change."""
+        return self._scan("failure_changes", schemas.FAILURE_CHANGES)
+
     def kpi_archive(self) -> DataFrame:
         """Earlier KPI exports, every column as text."""
         return self._scan("kpi_archive", schemas.KPI_EXPORT)
@@ -49,4 +62,4 @@ class Dataset:
         return self._scan("quality_rules", schemas.QUALITY_RULES)
 
     def _scan(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(storage.require(self.spark, self.path(table), "table"))
+        return read_table(self.spark, self.path(table), schema)

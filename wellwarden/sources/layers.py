@@ -2,34 +2,38 @@
 
 Silver has two sub-folders, so that rebuilding one feed never touches the other:
 
-    <silver>/batch/                  cleaned readings of the file feed
-    <silver>/stream/<run>-<batch>/   cleaned readings of the topic
+    <silver>/batch/event_date=<day>/    cleaned readings of the file feed
+    <silver>/stream/event_date=<day>/   cleaned readings of the topic
 
 Parquet files that another tool put directly into the silver folder are read along with them, and never written to.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.operators import cleaning, reports
+from wellwarden.schemas import COUNT, DAY, TEXT, schema_of
 from wellwarden.sources import storage
-from wellwarden.sources.tables import AppendTable, PartitionedTable, TimeSortedTable
+from wellwarden.sources.tables import AppendTable, PartitionedTable, partition_name
 
 FILE_FEED = "file"
 TOPIC_FEED = "topic"
 
-_STORED_SILVER = schemas.schema_of(schemas.SILVER, source=schemas.TEXT, event_date=schemas.DAY)
+_BATCH_SILVER = schema_of(schemas.SILVER, source=TEXT, event_date=DAY)
+_STREAMED_SILVER = schema_of(schemas.SILVER, message_seq=COUNT, run_id=TEXT, event_date=DAY)
 
 
 def bronze(spark: SparkSession, path: str) -> AppendTable:
-    """Every message of the topic, decoded but not cleaned."""
-    return AppendTable(spark, path, schemas.BRONZE)
+    """Every message of the topic, decoded but not cleaned, by the day it arrived."""
+    return AppendTable(spark, path, schemas.STORED_BRONZE, dated_by="broker_ts")
 
 
-def batch_silver(spark: SparkSession, silver_path: str) -> TimeSortedTable:
-    """Cleaned readings, each marked with its day and the feed it came from."""
-    return TimeSortedTable(spark, f"{silver_path}/batch", _STORED_SILVER)
+def batch_silver(spark: SparkSession, silver_path: str) -> PartitionedTable:
+    """Cleaned readings by day, each marked with the feed it came from."""
+    return PartitionedTable(spark, f"{silver_path}/batch", _BATCH_SILVER)
 
 
 def as_batch_silver(readings: DataFrame, feed: str = FILE_FEED) -> DataFrame:
@@ -37,31 +41,27 @@ def as_batch_silver(readings: DataFrame, feed: str = FILE_FEED) -> DataFrame:
     return cleaning.with_event_date(readings.select(*schemas.SILVER.names, F.lit(feed).alias("source")))
 
 
-def streamed_silver(spark: SparkSession, silver_path: str) -> AppendTable:
-    """Cleaned readings as the streaming job appends them."""
-    return AppendTable(spark, f"{silver_path}/stream", schemas.SILVER)
-
-
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Batch and streamed silver stacked. A reading in both appears twice; finding neither is an error."""
-    return cleaning.union_silver(*_silver_parts(spark, silver_path)).drop("source", "event_date")
-
+def streamed_silver(spark: SparkSession, silver_path: str) -> PartitionedTable:
+    """Cleaned readings by day, each with its message and the run of the streaming job that appended it."""
+    return PartitionedTable(spark, f"{silver_path}/stream", _STREAMED_SILVER)
 
-def read_dated_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """``read_silver`` with ``event_date``, a filter on which reaches the files of batch silver."""
-    parts = _silver_parts(spark, silver_path)
-    dated = [part if "event_date" in part.columns else cleaning.with_event_date(part) for part in parts]
-    return cleaning.union_silver(*dated).drop("source")
 
+def read_silver(spark: SparkSession, silver_path: str, days: Collection[str] | None = None) -> DataFrame:
+    """All parts of silver stacked. A reading in two of them appears twice; finding none of them is an error.
 
-def _silver_parts(spark: SparkSession, silver_path: str) -> list[DataFrame]:
-    tables = [batch_silver(spark, silver_path), streamed_silver(spark, silver_path)]
-    parts = [table.read() for table in tables if table.exists()]
+    With ``days``, which are partition names, no file of another day is listed or opened.
+    """
+    batch, streamed = batch_silver(spark, silver_path), streamed_silver(spark, silver_path)
+    if storage.exists(spark, batch.path) and not storage.exists(spark, f"{batch.path}/_SUCCESS"):
+        raise FileNotFoundError(f"no completely written Parquet table at {batch.path}")
+    tables = [table for table in (batch, streamed) if table.exists()]
+    parts = [table.read() if days is None else table.read_partitions(days) for table in tables]
     if storage.exists(spark, loose_files := f"{silver_path}/*.parquet"):
-        parts.append(spark.read.schema(schemas.SILVER).parquet(loose_files))
+        loose = cleaning.with_event_date(spark.read.schema(schemas.SILVER).parquet(loose_files))
+        parts.append(loose if days is None else loose.where(partition_name("event_date").isin(list(days))))
     if not parts:
         raise FileNotFoundError(f"no silver files under {silver_path}")
-    return parts
+    return cleaning.union_silver(*(part.select(schemas.SILVER.names) for part in parts))
 
 
 def gold(spark: SparkSession, path: str) -> PartitionedTable:

@@ -29,11 +29,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return storage.make_session_folder(spark, f"{shared_folder(spark).rstrip('/')}/wellwarden-{uuid.uuid4().hex}")
 
 
-def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, along with the size of the written table in bytes."""
+def materialize_sized(rows: DataFrame, scratch: str | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, along with the table's size in bytes. A ``scratch_folder`` may be given to use it again."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = f"{scratch or scratch_folder(spark)}/rows"
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path), storage.size_in_bytes(spark, path)
 
 

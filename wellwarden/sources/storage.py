@@ -1,5 +1,7 @@
 """File metadata through Hadoop's file system API, so that any path Spark can read works here too."""
 
+import time
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
@@ -85,18 +87,26 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def modified_millis(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """When each file that matches a pattern was last modified."""
-    system, location = _locate(spark, pattern)
-    return {status.getPath().toString(): status.getModificationTime() for status in system.globStatus(location) or []}
+def settle_note(spark: SparkSession, path: str, first_value: Callable[[], object]) -> str:
+    """The text of a note that is written once, the first time it is asked for."""
+    if not (text := read_note(spark, path)):
+        write_note(spark, path, text := str(first_value()))
+    return text
 
 
-def set_modified_millis(spark: SparkSession, path: str, millis: int) -> None:
-    """Date a file, and fail on stores that ignore the request."""
+def pass_moment(spark: SparkSession, folder: str) -> int:
+    """The present by the store's own clock, in milliseconds. Returns once new files in the folder are dated later."""
+    path = f"{folder}/_clock"
     system, location = _locate(spark, path)
-    system.setTimes(location, millis, -1)
-    if system.getFileStatus(location).getModificationTime() != millis:
-        raise OSError(f"the file system of {path} cannot set modification times")
+
+    def now() -> int:
+        write_note(spark, path, "tick")
+        return system.getFileStatus(location).getModificationTime()
+
+    moment = now()
+    while now() == moment:
+        time.sleep(0.02)
+    return moment
 
 
 def make_session_folder(spark: SparkSession, path: str) -> str:

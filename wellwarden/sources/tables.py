@@ -1,10 +1,11 @@
-"""The ways tables are kept as plain Parquet: sorted by time, by partition, and as a series of committed appends."""
+"""The ways tables are kept as plain Parquet: by partition, and as a series of committed appends."""
 
 import json
 import operator
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from itertools import batched, chain, pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellwarden.functions import times
-from wellwarden.session import overriding, small_table
+from wellwarden.session import small_table, with_settings
 from wellwarden.sources import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,46 +29,9 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _MAX_DAY_RANGES = 16
 
 
-@dataclass(frozen=True)
-class TimeSortedTable:
-    """A Parquet folder of rows with ``event_ts`` and ``event_date``, in which each file is sorted by time.
-
-    Deduplication leaves its rows in that order, so storing them costs no second shuffle, as a folder per day would.
-    A filter on the day still skips most of the table, through the statistics of row groups and pages.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def exists(self) -> bool:
-        """Whether a write was ever begun here."""
-        return storage.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """The whole table. One whose write was cut short is an error, rather than a table with rows missing."""
-        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
-            raise FileNotFoundError(f"no completely written Parquet table at {self.path}")
-        return self._scan()
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` fall on, and perhaps of some days in between."""
-        return self._scan().where(around_days_of(rows)) if self.exists() else small_table(self.spark, [], self.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self._write(rows, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files as they are."""
-        self._write(rows, "append")
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        in_order = rows.select(self.schema.names).sortWithinPartitions("event_ts")
-        in_order.write.mode(mode).options(**_MARK_SUCCESS).parquet(self.path)
+def partition_name(column: str) -> Column:
+    """A value as the name of its folder."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
 
 
 def around_days_of(rows: DataFrame) -> Column:
@@ -87,13 +51,15 @@ def around_days_of(rows: DataFrame) -> Column:
 class PartitionedTable:
     """A Parquet folder laid out by one column, usually the day, and changed a partition at a time.
 
-    It expects one writer at a time. Partitions are named by their values as text.
+    It expects one writer at a time. Partitions are named by their values as text. Files are sorted by
+    ``sorted_by``, if given, so that a filter on that column skips most of them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str = "event_date"
+    sorted_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was written here. A written table may still have no rows."""
@@ -105,8 +71,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
-        name = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in rows.select(self.partition).distinct().select(name).collect()}
+        values = rows.select(self.partition).distinct()
+        return {row[0] for row in values.select(partition_name(self.partition)).collect()}
 
     def read(self) -> DataFrame:
         """The whole table, in schema order."""
@@ -125,11 +91,17 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         storage.replaceable(self.spark, self.path)
-        self._overwrite(rows, "static")
+        self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored files as they are. A retry adds them again."""
-        rows.select(self.schema.names).write.mode("append").partitionBy(self.partition).parquet(self.path)
+        self._write(rows, "append")
+
+    def clear_partitions(self, names: Iterable[str]) -> None:
+        """Leave some partitions without rows."""
+        for name in names:
+            nothing = small_table(self.spark, [], self.schema).drop(self.partition)
+            nothing.write.mode("overwrite").parquet(self._folder(name))
 
     def replace_partitions(self, rows: DataFrame, replaced: Iterable[str] = (), change_id: str | None = None) -> None:
         """Overwrite the partitions that have rows, and empty any other in ``replaced``.
@@ -150,10 +122,8 @@ class PartitionedTable:
         """Finish a pending overwrite, if any, and tell the id of the latest change."""
         plan = json.loads(storage.read_note(self.spark, self._change("planned")) or "{}")
         if plan and plan["change_id"] != storage.read_note(self.spark, self._change("applied")):
-            staged = self._staged()
-            self._overwrite(staged, "dynamic")
-            for name in plan["emptied"]:
-                staged.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(name))
+            self._write(self._staged(), "overwrite", scope="dynamic")
+            self.clear_partitions(plan["emptied"])
             storage.write_note(self.spark, f"{self.path}/_SUCCESS", "")
             storage.write_note(self.spark, self._change("applied"), plan["change_id"])
         return plan.get("change_id")
@@ -175,16 +145,17 @@ class PartitionedTable:
         if touched or not self.exists():
             self.replace_partitions(combine(self.read_partitions(touched), changes), change_id=change_id)
 
-    def upsert(self, changes: DataFrame, keys: list[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: list[str], change_id: str | None = None) -> None:
         """Insert the rows, replacing stored ones with the same non-null keys, which must fix the partition."""
-        self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
+        self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), change_id)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
-        writer = balanced.write.mode("overwrite").options(partitionOverwriteMode=scope, **_MARK_SUCCESS)
-        with overriding(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer.partitionBy(self.partition).parquet(self.path)
+        balanced = with_settings(rows.select(self.schema.names), _SPREAD_SMALL_WRITES).hint("rebalance", self.partition)
+        if self.sorted_by:
+            balanced = balanced.sortWithinPartitions(self.partition, self.sorted_by)
+        writer = balanced.write.mode(mode).options(partitionOverwriteMode=scope, **_MARK_SUCCESS)
+        writer.partitionBy(self.partition).parquet(self.path)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"
@@ -201,25 +172,39 @@ class AppendTable:
     """A folder that streams append to, read through what was committed and nothing else.
 
     A part of it is committed either by the log of Spark's file sink or, when written as a batch, by ``_SUCCESS``.
+    A table that is ``dated_by`` a time column gets a folder per ``arrival_date`` from the file sink.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    dated_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was committed here. A committed table may still have no rows."""
-        return bool(self._marked("_SUCCESS") or self._marked("_spark_metadata"))
+        return storage.exists(self.spark, f"{self.path}/{{_SUCCESS,*/_SUCCESS,_spark_metadata,*/_spark_metadata}}")
 
-    def read(self) -> DataFrame:
-        """The committed rows of every run. A column that a part lacks is null."""
+    def read(self, first_day: date | None = None) -> DataFrame:
+        """The committed rows of every run, in a dated table optionally from a day on. Absent columns are null."""
         reader = self.spark.read.schema(self.schema)
         parts = [reader.parquet(folder) for folder in self._marked("_spark_metadata")]
         if batches := self._marked("_SUCCESS"):
             parts.append(reader.parquet(*batches))
         if not parts:
             raise FileNotFoundError(f"no committed Parquet files at {self.path}")
-        return reduce(DataFrame.unionByName, parts)
+        if first_day:
+            parts = [self.with_layout(part).where(F.col("arrival_date") >= first_day) for part in parts]
+        return reduce(DataFrame.unionByName, (part.select(self.schema.names) for part in parts))
+
+    def with_layout(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``arrival_date`` that a dated table is laid out by."""
+        if self.dated_by and "arrival_date" not in rows.columns:
+            return rows.withColumn("arrival_date", times.utc_day(self.dated_by))
+        return rows
+
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that the rows have."""
+        return rows.select([name for name in self.schema.names if name in rows.columns])
 
     def add(self, rows: DataFrame, part: str) -> None:
         """Append rows under a name. A retry under the same name takes the place of the first attempt."""
@@ -230,7 +215,7 @@ class AppendTable:
         self._write(rows, self.path)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.select(self.schema.names).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
+        self.own_columns(rows).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
 
     def _marked(self, marker: str) -> list[str]:
         found = storage.glob(self.spark, f"{self.path}/{{{marker},*/{marker}}}")

@@ -1,43 +1,130 @@
-"""Deduplication across batches that a flood of copies cannot pile onto one task.
+"""Deduplication across batches that a flood of copies cannot pile onto one task, and that drops nothing as late.
 
 ``dropDuplicates`` on a stream shuffles every copy of a key to the same task, and all unreadable messages share one
-key. An aggregation combines on the map side first, and can also pick the same winner as the batch job does.
+key. Everything here combines on the map side first, and picks the same winner as the batch job does. No watermark is
+used, since Spark silently discards whatever falls behind one.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellwarden import schemas
 from wellwarden.functions import times
 from wellwarden.operators import cleaning, messages
+from wellwarden.schemas import DAY, INSTANT, NUMBER, TEXT, schema_of
+from wellwarden.sources import storage
+from wellwarden.sources.tables import AppendTable, PartitionedTable, partition_name
+from wellwarden.streaming.job import StreamJob
 
 TIMELY_SECONDS = times.HOUR
 
+# How many days before the newest a job with bounded memory still knows, and so how far a partition may lag.
+REMEMBERED_DAYS = 2
 
-def per_key(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """A row for each key in a batch, with the ``aggregates`` so far and whether the key ``is_new`` in this batch.
-
-    If a key has a watermark, state behind it is dropped. Otherwise a key is remembered for ever.
-    """
-    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
-    return stamped.groupBy(*keys).agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("is_new"), *aggregates)
+_RECENT_KEYS = schema_of(asset_id=TEXT, event_ts=INSTANT, batch=TEXT, event_date=DAY)
+_STRAGGLERS = schema_of(asset_id=TEXT, event_ts=INSTANT, max_vibration_mm_s=NUMBER)
 
 
 def first_arrivals(
-    stream: DataFrame, keys: Sequence[str] = ("event_ts", "asset_id"), order: str = "message_seq"
+    stream: DataFrame, keys: Sequence[str] = ("event_ts", "asset_id"), order: str = "arrival"
 ) -> DataFrame:
-    """Each key once, from the first batch that has it, and there the row with the lowest ``order``. Nulls are equal."""
+    """Each key once, from the first batch that has it, and there the row with the lowest ``order``. Nulls are equal.
+
+    The state store keeps every winning row, so this is for streams that were cut down to little more than keys.
+    """
     others = [name for name in stream.columns if name not in keys]
-    if not others:
-        return per_key(stream, keys).where("is_new").select(stream.columns)
-    first = per_key(stream, keys, F.min_by(F.struct(*others), order).alias("_first")).where("is_new")
-    return first.select(*keys, "_first.*").select(stream.columns)
+    winner = [F.min_by(F.struct(*others), order).alias("_first")] if others else []
+    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
+    first = stamped.groupBy(*keys).agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"), *winner)
+    return first.where("_is_new").select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
+
+
+def append_first_arrivals(job: StreamJob, name: str, readings: DataFrame, table: PartitionedTable) -> None:
+    """Append each asset and instant once to a table by day, which is also the only memory of what was seen.
+
+    A batch is checked against the stored keys of its own days and span of time, so nothing is kept in the state
+    store and a replayed batch adds only what is missing. Rows carry the ``run_id`` of their checkpoint: a job that
+    starts afresh knows none of another run's keys, but all of those that have no run.
+    """
+    run_id = job.run_id(name)
+
+    def winners(batch: DataFrame) -> DataFrame:
+        return cleaning.with_event_date(cleaning.first_readings(batch, "arrival")).drop("arrival", "broker_ts")
+
+    def add(batch: DataFrame, _: str) -> None:
+        if table.exists():
+            stored = _stored_around(table, batch).where(F.coalesce(F.col("run_id") == run_id, F.lit(True)))
+            batch = cleaning.without_keys_of(batch, stored)
+        table.append(batch.withColumn("run_id", F.lit(run_id)))
+
+    job.process(name, readings, add, winners)
+
+
+def stragglers(spark: SparkSession, path: str) -> AppendTable:
+    """The readings that reached the live table at ``path`` after their day was forgotten. There may be no table."""
+    return AppendTable(spark, f"{path}/_stragglers", _STRAGGLERS)
+
+
+def process_recent_keys(
+    job: StreamJob,
+    name: str,
+    readings: DataFrame,
+    too_late: AppendTable,
+    handle: Callable[[DataFrame, str], None],
+    *aggregates: Column,
+) -> None:
+    """Call ``handle`` with a row per asset and instant of each batch: its ``aggregates`` and whether it ``is_new``.
+
+    Keys are kept in the checkpoint for ``REMEMBERED_DAYS`` before the newest. An older reading could be a repeat or
+    not, so it is appended to ``too_late`` instead.
+    """
+    keys = PartitionedTable(job.spark, f"{job.checkpoints}/{name}/keys", _RECENT_KEYS)
+
+    def per_key(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*schemas.READING_KEY).agg(times.utc_day("event_ts").alias("event_date"), *aggregates)
+
+    def take(batch: DataFrame, label: str) -> None:
+        if horizon := _forget_old_days(keys, label):
+            if not (forgotten := batch.where(F.col("event_date") < horizon)).isEmpty():
+                too_late.add(forgotten, label)
+            batch = batch.where(F.col("event_date") >= horizon)
+        earlier = _stored_around(keys, batch).where(F.col("batch") != label)
+        new = job.set_down(f"{name}/new", cleaning.without_keys_of(batch, earlier).withColumn("is_new", F.lit(True)))
+        keys.append(new.withColumn("batch", F.lit(label)))
+        marked = batch.join(new.select(*schemas.READING_KEY, "is_new"), schemas.READING_KEY, "left")
+        handle(marked.fillna({"is_new": False}), label)
+
+    job.process(name, readings, take, per_key)
+
+
+def _stored_around(table: PartitionedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows of the batch's days that lie between its first and last instant, or have none."""
+    days = F.collect_set(partition_name("event_date"))
+    names, *span = batch.agg(days, F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts"))).first()
+    within = F.col("event_ts").between(*(F.timestamp_micros(F.lit(micros).cast("long")) for micros in span))
+    return table.read_partitions(names).where(within | F.isnull("event_ts"))
+
+
+def _forget_old_days(keys: PartitionedTable, label: str) -> date | None:
+    """Drop the keys that earlier batches made too old, and tell the first day still known. A retry gets the same."""
+    path = f"{keys.path}/_horizon"
+    note = json.loads(storage.read_note(keys.spark, path) or "{}")
+    if note.get("batch") != label:
+        newest = max(map(date.fromisoformat, keys.partitions()), default=None)
+        horizon = newest and str(date.fromordinal(max(newest.toordinal() - REMEMBERED_DAYS, 1)))
+        keys.clear_partitions(day for day in keys.partitions() if (note.get("horizon") or "") <= day < horizon)
+        storage.write_note(keys.spark, path, json.dumps(note := {"batch": label, "horizon": horizon}))
+    return note["horizon"] and date.fromisoformat(note["horizon"])
 
 
 def timed_readings(topic: DataFrame, *fields: str) -> DataFrame:
-    """Decode the asset, the time and the given fields of each message, and parse the time."""
-    return cleaning.parse_timestamps(messages.decode(topic, ["asset_id", "event_ts", *fields]), "event_ts")
+    """Each message's asset, parsed time and the given fields, with its sequence, receipt and ``arrival``."""
+    received = messages.with_arrival(topic).select(*schemas.MESSAGES.names, "arrival")
+    return cleaning.parse_timestamps(messages.decode(received, ["asset_id", "event_ts", *fields]), "event_ts")
 
 
 def is_timely() -> Column:
@@ -50,12 +137,3 @@ def is_plausibly_timed() -> Column:
     """Whether a message's time would have passed the quality gate when it arrived. Null without a time."""
     age = times.elapsed("event_ts", "broker_ts")
     return age.between(-times.MAX_LEAD.total_seconds(), times.MAX_AGE.total_seconds())
-
-
-def timely(readings: DataFrame) -> DataFrame:
-    """The timely messages, under a watermark that none of them can fall behind.
-
-    One may run ahead of its arrival and the next lag behind, so the delay is twice the allowance, and a second more
-    because the bounds are inclusive. Filtering first keeps a wrong clock from dragging the watermark along.
-    """
-    return readings.where(is_timely()).withWatermark("event_ts", f"{2 * TIMELY_SECONDS + 1} seconds")

@@ -1,5 +1,7 @@
 """Jobs that pick events out of the topic: status changes, unexplained stops and confirmed failures."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -7,32 +9,34 @@ from wellwarden import schemas
 from wellwarden.analytics import failures, outages
 from wellwarden.functions import times
 from wellwarden.operators import cleaning, timeline
+from wellwarden.operators.hot_keys import join_per_key
 from wellwarden.schemas import COUNT, DAY, FLAG, INSTANT, NUMBER, TEXT, schema_of
-from wellwarden.sources.scratch import materialize
+from wellwarden.sources.scratch import scratch_folder
 from wellwarden.sources.tables import AppendTable, PartitionedTable
 from wellwarden.streaming import dedupe
 from wellwarden.streaming.job import StreamJob
-from wellwarden.streaming.live_tables import with_shard
+from wellwarden.streaming.shards import ShardedTable
 
 _ASSET = ["asset_id"]
 
 _CHANGES = schema_of(
     message_seq=COUNT, asset_id=TEXT, event_ts=INSTANT, status=TEXT, previous_status=TEXT, previous_minutes=NUMBER
 )
-_STATUSES = schema_of(asset_id=TEXT, status=TEXT, since_ts=INSTANT, event_ts=INSTANT, shard=COUNT)
+_STATUSES = schema_of(asset_id=TEXT, status=TEXT, since_ts=INSTANT, event_ts=INSTANT)
 _UNEXPLAINED = schema_of(asset_id=TEXT, event_ts=INSTANT, last_order_end=INSTANT)
-_EVIDENCE = schema_of(asset_id=TEXT, event_ts=INSTANT, is_failure=FLAG, day=COUNT, week=COUNT)
+_EVIDENCE = schema_of(asset_id=TEXT, event_ts=INSTANT, is_failure=FLAG, day=COUNT)
 _CONFIRMED = schema_of(asset_id=TEXT, failure_ts=INSTANT, down_readings=COUNT, first_down_ts=INSTANT, event_date=DAY)
 
 
-def status_changes(job: StreamJob, topic: DataFrame, path: str) -> AppendTable:
+def status_changes(job: StreamJob, topic: DataFrame, path: str, shards: int | None = None) -> AppendTable:
     """Append a row whenever an asset goes down or comes back. Repeats and out-of-order readings are skipped.
 
     A state function per asset would get all of a busy asset's batch in one task. Instead each asset's status is a
-    row of a table in the checkpoint, which enters the next batch as one more reading, ahead of all its messages.
+    row of a sharded table in the checkpoint. It enters the asset's next batch as one more reading, ahead of all its
+    messages, and the shards of other assets are neither read nor written.
     """
     changes = AppendTable(job.spark, path, _CHANGES)
-    statuses = PartitionedTable(job.spark, f"{job.checkpoints}/status_changes/statuses", _STATUSES, "shard")
+    statuses = ShardedTable.open(job, f"{job.checkpoints}/status_changes/statuses", _STATUSES, "asset_id", shards)
 
     def left_behind(earlier: WindowSpec) -> dict[str, Column]:
         return {
@@ -43,14 +47,14 @@ def status_changes(job: StreamJob, topic: DataFrame, path: str) -> AppendTable:
     def advance(batch: DataFrame, label: str) -> None:
         if statuses.recover() == label:
             return
-        known = statuses.read_partitions(statuses.partitions()).drop("shard")
+        known = statuses.read_for(batch)
         readings = batch.withColumn("since_ts", F.col("event_ts")).unionByName(known, allowMissingColumns=True)
         spells = job.set_down("status_changes/spells", _status_spells(readings))
         begun = timeline.with_preceding(spells, _ASSET, "first_ts", left_behind).where(F.isnotnull("message_seq"))
         # The statuses go last: once they carry the batch's label, its changes are known to be written.
         changes.add(begun.withColumn("event_ts", F.col("first_ts")), label)
         current = spells.where(F.isnull("next_ts")).withColumn("event_ts", F.col("last_ts"))
-        statuses.replace_partitions(with_shard(current), change_id=label)
+        statuses.upsert(statuses.with_shard(current.select(_STATUSES.names)), _ASSET, label)
 
     readings = dedupe.timed_readings(topic, "status")
     usable = readings.where(dedupe.is_timely() & F.col("status").isin(schemas.RUNNING, schemas.DOWN))
@@ -60,8 +64,8 @@ def status_changes(job: StreamJob, topic: DataFrame, path: str) -> AppendTable:
 
 def _status_spells(readings: DataFrame) -> DataFrame:
     """Runs of one status among the readings that arrived before every other of the same or a later time."""
-    # A stored status has no sequence number; inside a struct that null ranks lowest instead of being skipped.
-    arrival = F.struct("message_seq", "status", "since_ts")
+    # A stored status has no arrival; inside a struct that null ranks lowest instead of being skipped.
+    arrival = F.struct("arrival", "message_seq", "status", "since_ts")
     instants = readings.groupBy("event_ts", "asset_id").agg(F.min(arrival).alias("arrival"))
     from_here_on = instants.withColumn("earliest", F.col("arrival"))
     compared = timeline.accumulate(from_here_on, _ASSET, "event_ts", {"earliest": F.min}, reverse=True)
@@ -74,16 +78,23 @@ def _down_instants(topic: DataFrame) -> DataFrame:
     return readings.where(F.col("status") == schemas.DOWN).select(schemas.READING_KEY)
 
 
-def unexplained_down(job: StreamJob, topic: DataFrame, orders: DataFrame, path: str) -> AppendTable:
+def unexplained_down(
+    job: StreamJob, topic: DataFrame, orders: DataFrame, path: str, shards: int | None = None
+) -> AppendTable:
     """Append an alert for each DOWN reading that no work order covers, once, however late it arrives.
 
-    The orders are taken as they are when the job starts.
+    The orders are taken as they are when the job starts, and laid out by asset and time. A batch reads only the
+    shards of its assets, and there skips the orders that a later one had already outlasted.
     """
     alerts = AppendTable(job.spark, path, _UNEXPLAINED)
-    spans = materialize(cleaning.keyed(orders, "end_ts").select("asset_id", "start_ts", "end_ts"))
+    ends = cleaning.keyed(orders, "end_ts").groupBy("asset_id", "end_ts").agg(F.min("start_ts").alias("start_ts"))
+    ends = timeline.with_next_time(ends, _ASSET, "end_ts")
+    spans = ShardedTable.open(job, f"{scratch_folder(job.spark)}/orders", ends.schema, "asset_id", shards, "next_ts")
+    spans.append(spans.with_shard(ends))
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
-        relevant = spans.join(batch.select(_ASSET).distinct(), _ASSET, "left_semi")
+        earliest = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min("event_ts"))).first()[0]).cast("long"))
+        relevant = spans.read_for(batch, F.isnull("next_ts") | (F.col("next_ts") > earliest))
         alerts.add(outages.with_order_cover(batch, relevant).where(~F.col("covered")), label)
 
     job.process("unexplained_down", dedupe.first_arrivals(_down_instants(topic)), raise_alerts)
@@ -96,24 +107,28 @@ def failure_confirmation(
     """Keep, for every failure of a streamed log, the DOWN readings that confirm it. Either side may come first.
 
     A stream-to-stream join would pair each alarm of a burst with each reading of the stop. Instead both streams are
-    deduplicated into one table in the checkpoint, and each batch recounts the days of failures that it can affect.
+    deduplicated into a table by day in the checkpoint, and a batch recounts only the asset-days it can affect.
     """
     table = PartitionedTable(job.spark, path, _CONFIRMED)
-    evidence = PartitionedTable(job.spark, f"{job.checkpoints}/failure_confirmation/evidence", _EVIDENCE, "week")
+    evidence = PartitionedTable(job.spark, f"{job.checkpoints}/failure_confirmation/evidence", _EVIDENCE, "day")
     is_failure, day = F.col("is_failure"), F.col("day")
+    days_ahead, scratch = math.ceil(within_hours / 24), scratch_folder(job.spark)
 
     def recount(batch: DataFrame, _: str) -> None:
-        evidence.append(batch.withColumn("week", F.floor(day / 7)))
+        evidence.append(batch)
         reaches_back_to = times.period_number(times.shifted("event_ts", -within_hours * times.HOUR), times.DAY)
-        affected = batch.select(F.explode(F.sequence(F.when(is_failure, day).otherwise(reaches_back_to), day)))
-        days = {row[0] for row in affected.distinct().collect()}
-        later_days = {number + ahead for number in days for ahead in range(within_hours // 24 + 2)}
+        reach = F.sequence(F.when(is_failure, day).otherwise(reaches_back_to), day + days_ahead)
+        nearby = batch.select("asset_id", day.alias("own_day"), F.explode(reach).alias("day"))
+        wanted = nearby.groupBy("asset_id", "day").agg(F.bool_or(day <= F.col("own_day")).alias("affected"))
 
+        asset_day = F.struct("asset_id", "day").alias("asset_day")
+        stored = evidence.read_partitions(evidence.partitions_of(nearby)).select("*", asset_day)
         # A replayed batch has appended its rows twice.
-        seen = evidence.read_partitions(str(number // 7) for number in later_days).distinct()
-        logged = seen.where(is_failure & day.isin(days)).select("asset_id", F.col("event_ts").alias("failure_ts"))
-        counted = failures.confirmations(logged, seen.where(~is_failure & day.isin(later_days)), within_hours)
-        table.replace_partitions(cleaning.with_event_date(counted, "failure_ts"))
+        seen = join_per_key(stored, wanted.select(asset_day, "affected"), "asset_day", scratch=scratch).distinct()
+        logged = seen.where(is_failure & F.col("affected")).select("asset_id", F.col("event_ts").alias("failure_ts"))
+        counted = failures.confirmations(logged, seen.where(~is_failure), within_hours)
+        counted = job.set_down("failure_confirmation/counted", cleaning.with_event_date(counted, "failure_ts"))
+        table.upsert(counted, failures.FAILURE_KEY)
 
     alarms = cleaning.keyed(failure_log, "failure_ts").select("asset_id", F.col("failure_ts").alias("event_ts"))
     stops = _down_instants(topic)

@@ -21,8 +21,8 @@ def write_bronze(job: StreamJob, topic: DataFrame, bronze_path: str) -> None:
 
 def write_silver(job: StreamJob, topic: DataFrame, silver_path: str) -> None:
     """Append each asset and instant to streamed silver once, cleaned, however late it or its repeat arrives."""
-    readings = cleaning.clean_values(dedupe.timed_readings(topic, *schemas.READING_VALUES)).drop("broker_ts")
-    job.append_batches("silver", dedupe.first_arrivals(readings), layers.streamed_silver(job.spark, silver_path))
+    readings = cleaning.clean_values(dedupe.timed_readings(topic, *schemas.READING_VALUES))
+    dedupe.append_first_arrivals(job, "silver", readings, layers.streamed_silver(job.spark, silver_path))
 
 
 def ingest(job: StreamJob, topic: DataFrame, bronze_path: str, silver_path: str) -> None:
@@ -32,10 +32,13 @@ def ingest(job: StreamJob, topic: DataFrame, bronze_path: str, silver_path: str)
 
 
 def write_timely_silver(job: StreamJob, topic: DataFrame, silver_path: str, untimely_path: str) -> None:
-    """Like ``write_silver``, but remembering only two hours of keys. Other messages go to their own bronze table."""
-    readings = cleaning.clean_values(dedupe.timed_readings(topic, *schemas.READING_VALUES))
-    first = dedupe.first_arrivals(dedupe.timely(readings).drop("broker_ts"))
-    job.append_batches("timely_silver", first, layers.streamed_silver(job.spark, silver_path))
+    """Like ``write_silver`` for the timely messages. The others go to a bronze table of their own.
+
+    A batch then looks only at stored keys within an hour of its own arrival: a key is never consulted again once no
+    timely repeat can come, yet a partition that lags by any amount loses nothing.
+    """
+    readings = cleaning.clean_values(dedupe.timed_readings(topic, *schemas.READING_VALUES)).where(dedupe.is_timely())
+    dedupe.append_first_arrivals(job, "timely_silver", readings, layers.streamed_silver(job.spark, silver_path))
     untimely = _parsed_aside(messages.decode(topic)).where(~dedupe.is_timely())
     job.append("untimely", _as_sent(untimely), layers.bronze(job.spark, untimely_path))
 

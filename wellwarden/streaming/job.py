@@ -1,6 +1,5 @@
 """The writes of one streaming job: their checkpoints, their sinks and their shared fate."""
 
-import threading
 import uuid
 from collections.abc import Callable
 from typing import Self
@@ -8,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wellwarden.session import overriding, stream_partitions
+from wellwarden.session import stream_partitions, with_settings
 from wellwarden.sources import storage
 from wellwarden.sources.tables import AppendTable
 
@@ -32,9 +31,6 @@ _ON_DISK_DEFAULTS = {
 
 _POLL_SECONDS = 0.2
 
-# A stream copies the session's settings as it starts, so streams that need different ones take turns.
-_starting = threading.Lock()
-
 
 class StreamJob:
     """A context in which streams are started; leaving it waits for them, and never leaves one running.
@@ -68,20 +64,29 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame, table: AppendTable) -> None:
         """Append a stateless stream to a table exactly once, through Spark's file sink."""
-        writer = rows.select(table.schema.names).writeStream.format("parquet")
-        self._start(name, writer.option("path", f"{table.path}/{self._run_id(name)}"))
-
-    def append_batches(self, name: str, rows: DataFrame, table: AppendTable) -> None:
-        """Append a stateful stream to a table exactly once, as a folder per batch."""
-        self._for_each_batch(name, rows, table.add)
-
-    def process(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
+        writer = self._writer(table.with_layout(table.own_columns(rows))).format("parquet")
+        if table.dated_by:
+            writer = writer.partitionBy("arrival_date")
+        self._start(name, writer.option("path", f"{table.path}/{self.run_id(name)}"))
+
+    def process(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, str], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
         """Call ``handle`` with each batch and a label for it, which is the same when the batch is retried.
 
-        The batch is written out first. It can then be read many times, with adaptive plans, while the stream's
-        state is updated only once.
+        The batch goes through ``condense`` and is written out first. It can then be read many times, with adaptive
+        plans, while the stream's state is updated only once.
         """
-        self._for_each_batch(name, rows, lambda batch, label: handle(self.set_down(f"{name}/batch", batch), label))
+        run_id = self.run_id(name)
+
+        def take(batch: DataFrame, number: int) -> None:
+            handle(self.set_down(f"{name}/batch", condense(batch)), f"{run_id}-{number:08d}")
+
+        self._start(name, self._writer(rows).outputMode("update").foreachBatch(take))
 
     def set_down(self, place: str, rows: DataFrame) -> DataFrame:
         """Write a batch's rows to a place under the checkpoints, which the next batch reuses, and read them back."""
@@ -99,24 +104,18 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
-    def _for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
-        run_id = self._run_id(name)
-        writer = rows.writeStream.outputMode("update")
-        self._start(name, writer.foreachBatch(lambda batch, number: handle(batch, f"{run_id}-{number:08d}")))
+    def run_id(self, name: str) -> str:
+        """What tells a write's checkpoint from any earlier one. It stays the same across restarts."""
+        return storage.settle_note(self.spark, f"{self.checkpoints}/{name}/run_id", lambda: uuid.uuid4().hex)
 
-    def _run_id(self, name: str) -> str:
-        path = f"{self.checkpoints}/{name}/run_id"
-        if not (run_id := storage.read_note(self.spark, path)):
-            run_id = uuid.uuid4().hex
-            storage.write_note(self.spark, path, run_id)
-        return run_id
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        defaults = _STREAM_DEFAULTS | (_ON_DISK_DEFAULTS if storage.is_on_disk(self.spark, self.checkpoints) else {})
+        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
+        return with_settings(rows, {**settings, "spark.sql.shuffle.partitions": str(self.partitions)}).writeStream
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        defaults = _STREAM_DEFAULTS | (_ON_DISK_DEFAULTS if storage.is_on_disk(self.spark, self.checkpoints) else {})
-        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
-        with _starting, overriding(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.partitions)}):
-            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}"))
+        self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}"))
 
     def _wait(self) -> None:
         finished = any if self.every else all

@@ -16,8 +16,7 @@ from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import PartitionedTable, around_days_of
 from wellwarden.streaming import dedupe
 from wellwarden.streaming.job import StreamJob
-
-_ASSET_SHARDS = 8
+from wellwarden.streaming.shards import ShardedTable
 
 _LIVE_GOLD = schema_of(schemas.GOLD, rate_sum=NUMBER, rate_count=COUNT)
 _ALERTS = schema_of(
@@ -26,11 +25,6 @@ _ALERTS = schema_of(
 _SESSIONS = schema_of(asset_id=TEXT, session_start=INSTANT, session_end=INSTANT, readings=COUNT, event_date=DAY)
 
 
-def with_shard(rows: DataFrame) -> DataFrame:
-    """Add the ``shard`` by which tables of one row per asset are partitioned."""
-    return rows.withColumn("shard", F.pmod(F.xxhash64("asset_id"), F.lit(_ASSET_SHARDS)))
-
-
 def feed_health(job: StreamJob, topic: DataFrame, path: str) -> PartitionedTable:
     """Volume, unusable messages and arrival lag per hour of arrival. The state is one row per hour."""
     lag = F.when(F.isnotnull("asset_id"), times.elapsed("event_ts", "broker_ts"))
@@ -52,19 +46,18 @@ def feed_health(job: StreamJob, topic: DataFrame, path: str) -> PartitionedTable
     return table
 
 
-def latest_state(job: StreamJob, topic: DataFrame, path: str) -> PartitionedTable:
+def latest_state(job: StreamJob, topic: DataFrame, path: str, shards: int | None = None) -> PartitionedTable:
     """Each asset's newest plausibly timed reading. An older one that arrives late never replaces it."""
     readings = cleaning.keyed(dedupe.timed_readings(topic, *schemas.READING_VALUES)).where(dedupe.is_plausibly_timed())
-    newest_then_first = F.struct("event_ts", F.bitwise_not("message_seq"))
+    newest_then_first = F.struct(-F.unix_micros("event_ts"), "arrival")
     latest = (
         cleaning.clean_values(readings)
         .groupBy("asset_id")
-        .agg(F.max_by(F.struct("message_seq", *schemas.SILVER.names), newest_then_first).alias("latest"))
+        .agg(F.min_by(F.struct("message_seq", *schemas.SILVER.names), newest_then_first).alias("latest"))
         .select("latest.*")
-        .transform(with_shard)
     )
-    table = PartitionedTable(job.spark, path, latest.schema, "shard")
-    job.process("latest_state", latest, lambda batch, _: table.upsert(batch, ["asset_id"]))
+    table = ShardedTable.open(job, path, latest.schema, "asset_id", shards)
+    job.process("latest_state", table.with_shard(latest), lambda batch, _: table.upsert(batch, ["asset_id"]))
     return table
 
 
@@ -101,7 +94,8 @@ def vibration_alerts(
 ) -> PartitionedTable:
     """Per asset and hourly sliding window, the timely readings above the limit, and whether they raise an alert.
 
-    The state is the last two hours of high readings; the windows themselves live only in the table.
+    Only the keys of recent high readings are remembered; the windows themselves live in the table. A reading that
+    is delivered days behind the others is kept among the table's ``dedupe.stragglers``.
     """
     table = PartitionedTable(job.spark, path, _ALERTS)
 
@@ -124,15 +118,16 @@ def vibration_alerts(
 
     high = dedupe.timed_readings(topic, "vibration_mm_s").where(without_nan("vibration_mm_s") > limit_mm_s)
     # A repeat is not counted again, but it may carry a higher value.
-    seen = dedupe.per_key(dedupe.timely(high), schemas.READING_KEY, F.max("vibration_mm_s").alias("max_vibration_mm_s"))
-    job.process("vibration_alerts", seen, add)
+    highest, too_late = F.max("vibration_mm_s").alias("max_vibration_mm_s"), dedupe.stragglers(job.spark, path)
+    dedupe.process_recent_keys(job, "vibration_alerts", high.where(dedupe.is_timely()), too_late, add, highest)
     return table
 
 
 def reporting_sessions(job: StreamJob, topic: DataFrame, path: str, max_pause_hours: int = 3) -> PartitionedTable:
     """Each asset's periods of unbroken, timely reporting, open ones included, stored by the day they end.
 
-    The state is the last two hours of keys. A batch reads only the stored days on which a session may still grow.
+    Only recent keys are remembered, and a batch reads only the stored days on which a session may still grow. A
+    reading that is delivered days behind the others is kept among the table's ``dedupe.stragglers``.
     """
     table = PartitionedTable(job.spark, path, _SESSIONS)
     pause = max_pause_hours * times.HOUR
@@ -143,10 +138,10 @@ def reporting_sessions(job: StreamJob, topic: DataFrame, path: str, max_pause_ho
         first_open = batch.agg(times.utc_day(times.shifted(F.min("event_ts"), -pause)).cast("string")).first()[0]
         open_days = {day for day in table.partitions() if first_open and day >= first_open}
         stored = table.read_partitions(open_days).drop("event_date")
-        spans = timeline.as_spans(batch, ["asset_id"], "event_ts").union(stored)
+        spans = timeline.as_spans(batch.where("is_new"), ["asset_id"], "event_ts").union(stored)
         sessions = timeline.sessions(spans, ["asset_id"], pause).toDF(*stored.columns)
         table.replace_partitions(cleaning.with_event_date(sessions, "session_end"), open_days, label)
 
-    instants = dedupe.timely(dedupe.timed_readings(topic)).select(schemas.READING_KEY)
-    job.process("reporting_sessions", dedupe.first_arrivals(instants), extend)
+    timely = dedupe.timed_readings(topic).where(dedupe.is_timely())
+    dedupe.process_recent_keys(job, "reporting_sessions", timely, dedupe.stragglers(job.spark, path), extend)
     return table

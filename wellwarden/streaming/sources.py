@@ -1,13 +1,13 @@
 """Where a stream comes from.
 
-Both sources give ``message_seq``, ``broker_ts`` and ``payload``, so either can feed any job.
+Both sources give ``message_seq``, ``broker_ts`` and ``payload``, so either can feed any job. A topic also gives
+``topic_partition`` and ``topic_offset``, from which ``messages.with_arrival`` tells the order of its messages.
 """
 
-import math
-import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from wellwarden.session import stream_partitions
 from wellwarden.sources import storage
 
 _PARTITION_BITS = 16
+_SAMPLE_ROWS_PER_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -45,17 +46,23 @@ class TopicSource:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**options, **self.extra_options}
 
+    def from_latest(self, spark: SparkSession, checkpoints: str) -> Self:
+        """The source without its backlog. The connector keeps the starting offsets in the checkpoints itself."""
+        return replace(self, since=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream of messages."""
         return as_messages(spark.readStream.format("kafka").options(**self.options()).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The sequence is unique, and ordered within a partition, as far as Kafka orders."""
+    """Kafka records as messages. ``message_seq`` is unique, but ordered only within a partition."""
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_seq"),
         F.col("timestamp").alias("broker_ts"),
         F.col("value").alias("payload"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
     )
 
 
@@ -67,6 +74,13 @@ class FolderSource:
     since: datetime | None = None
     files_per_batch: int | None = None
     schema: StructType = field(default_factory=lambda: schemas.MESSAGES)
+    written_after_millis: int | None = None
+
+    def from_latest(self, spark: SparkSession, checkpoints: str) -> Self:
+        """The source without the files that were there when a job with these checkpoints first asked."""
+        folder = storage.require(spark, self.path, "message folder")
+        joined = storage.settle_note(spark, f"{checkpoints}/joined_at", lambda: storage.pass_moment(spark, folder))
+        return replace(self, written_after_millis=int(joined))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The folder as a stream."""
@@ -74,6 +88,8 @@ class FolderSource:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.parquet(storage.require(spark, self.path, "message folder"))
+        if self.written_after_millis is not None:
+            stream = stream.where(F.unix_millis("_metadata.file_modification_time") > self.written_after_millis)
         return stream if self.since is None else stream.where(F.col("broker_ts") >= self.since)
 
 
@@ -82,17 +98,24 @@ def replay(
 ) -> FolderSource:
     """Add stored rows to a folder, as a source that delivers them in ``order`` over several batches.
 
-    The rows are cut into ranges, one file each, and the files are dated in sequence after those already there.
+    A sample cuts the order into ranges. They are written one after the other, each as the same number of files, so
+    any store dates them in sequence by itself.
     """
     spark = rows.sparkSession
-    pattern = f"{path}/part-*.parquet"
-    earlier = storage.modified_millis(spark, pattern)
-    files = batches * (files_per_batch or stream_partitions(spark))
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
-    ranges.drop("_origin").write.mode("append").parquet(path)
-
-    added = [file for file in storage.glob(spark, pattern) if file not in earlier]
-    latest = max([time.time_ns() // 1_000_000, *earlier.values()])
-    for millis, file in enumerate(added, latest + 1):
-        storage.set_modified_millis(spark, file, millis)
-    return FolderSource(path, files_per_batch=math.ceil(len(added) / batches), schema=rows.schema)
+    files = files_per_batch or stream_partitions(spark)
+    drawn = rows.select(*order).dropna().orderBy(F.xxhash64(*order)).limit(_SAMPLE_ROWS_PER_BATCH * batches)
+    sample = sorted(drawn.collect())
+    cuts = [sample[len(sample) * number // batches] for number in range(1, batches)] if sample else []
+    passed = (F.struct(*order) >= F.struct(*map(F.lit, cut)).cast(drawn.schema) for cut in cuts)
+    batch = sum((beyond.cast("int") for beyond in passed), F.lit(0))
+
+    def count_files() -> int:
+        return len(storage.glob(spark, f"{path}/part-*.parquet"))
+
+    for number in range(len(cuts) + 1):
+        storage.pass_moment(spark, path)
+        wanted = count_files() + files
+        rows.where(batch == number).repartition(files).write.mode("append").parquet(path)
+        for _ in range(wanted - count_files()):
+            rows.limit(0).write.mode("append").parquet(path)
+    return FolderSource(path, files_per_batch=files, schema=rows.schema)
