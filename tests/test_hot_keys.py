@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows, largest_share, plan_of, rows_of
 from tests.made_up import FAILURES, at, table, write_dataset
+from wellwarden import schemas
 from wellwarden.analytics import common_cause
-from wellwarden.operators import ranking
+from wellwarden.operators import components, paging, ranking
 from wellwarden.operators.components import connected_components
-from wellwarden.operators.hot_keys import join_per_key
+from wellwarden.operators.hot_keys import join_per_key, salted_join
 from wellwarden.queries import failures
 
 
@@ -63,6 +64,19 @@ def test_components_follow_long_chains(spark):
     assert_rows(connected_components(table(spark, "low int, high int", edges)), expected)
 
 
+def test_the_edges_of_a_star_are_joined_by_many_tasks(as_if_large, monkeypatch):
+    shares = []
+
+    def watched_join(*arguments):
+        shares.append(largest_share(joined := salted_join(*arguments)))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", watched_join)
+    star = table(as_if_large, "low int, high int", [(0, 1), *((1, leaf) for leaf in range(2, 5000))])
+    assert_rows(connected_components(star), [(node, 0) for node in range(5000)])
+    assert shares and max(shares) < 1 / 2
+
+
 def test_one_trip_of_a_large_fleet_links_only_those_that_also_failed_together_on_another_day(spark):
     trip = spark.range(50_000).select(F.col("id").cast("string").alias("asset_id"), F.lit(at("21 10:00")))
     again = [("1", at("22")), ("2", at("22") + timedelta(seconds=2)), ("3", at("22") + timedelta(seconds=4.000001))]
@@ -81,6 +95,24 @@ def test_a_large_site_that_trips_twice_is_grouped_without_listing_its_billion_li
     assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)
 
 
+def test_two_trips_with_jitter_are_grouped_without_listing_their_links(spark):
+    trip = F.explode(F.lit([at("21 10:00:01"), at("22 23:59:59.5")])).alias("trip")
+    site = spark.range(50_000).select(F.col("id").cast("string").alias("asset_id"), "id", trip)
+    # Up to 1.5 seconds, so that the second trip straddles midnight. A latecomer is close to the last third only.
+    jittered = site.select("asset_id", F.timestamp_micros(F.unix_micros("trip") + 30 * F.col("id")))
+    latecomer = [("late", at("21 10:00:04")), ("late", at("23 00:00:02.5"))]
+    groups = common_cause.common_cause_groups(table(spark, FAILURES, latecomer).union(jittered))
+    expected = [("0", 50_001, 49_999, 33_334), ("0", 50_001, 50_000, 16_666), ("0", 50_001, 16_666, 1)]
+    assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)
+
+
+def test_identical_page_requests_are_answered_by_many_tasks(as_if_large):
+    requests = table(as_if_large, schemas.KPI_REQUESTS, [(number, 1) for number in range(2000)]).repartition(24)
+    pages = paging.answer_requests(requests, table(as_if_large, schemas.GOLD, [("P",), ("Q",)]))
+    assert_rows(pages.select("request_id", "position", "asset_id"), [(number, 1, "P") for number in range(2000)])
+    assert largest_share(pages) < 1 / 2
+
+
 def test_twins_around_midnight_are_grouped_as_if_every_pair_were_compared(spark, tmp_path):
     dice, log = random.Random(5), []
     for history in range(160):

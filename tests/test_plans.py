@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from wellwarden.operators import reports
-from wellwarden.queries import gold, serving
+from wellwarden.queries import gold, maintenance, sensors, serving
 from wellwarden.queries.inputs import Inputs
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers
@@ -49,13 +49,13 @@ def test_filters_on_stored_layers_skip_other_days(spark, awkward):
     day = date(2025, 4, 21)
     page = plan_of(reports.kpi_page(stage.store_gold().read(), "HOT", start=day))
     assert re.search(r"PartitionFilters: .*>= 2025-04-21", page) and "EqualTo(asset_id,HOT)" in page
-    readings = plan_of(layers.read_dated_silver(spark, stage.silver).where(F.col("event_date") == day))
-    assert "EqualTo(event_date,2025-04-21)" in readings
+    files = layers.read_silver(spark, stage.silver, [str(day)]).inputFiles()
+    assert files and all("/event_date=2025-04-21/" in file for file in files)
 
 
-def test_silver_is_in_time_order_without_a_sort_of_its_own(spark, fleet):
-    stored = layers.as_batch_silver(Inputs(spark, fleet).silver())
-    assert operators_of(stored.sortWithinPartitions("event_ts")) == operators_of(stored)
+def test_chained_analyses_do_not_repeat_their_earlier_steps(spark, fleet):
+    assert operators_of(maintenance.maintenance_outages(spark, fleet)).count("Exchange") <= 4
+    assert "telemetry_readings" not in plan_of(sensors.reading_sample_per_asset(spark, fleet))
 
 
 def test_filters_do_not_make_spark_parse_again(spark, fleet):

@@ -1,12 +1,14 @@
 """Assets that keep failing together, which points to a shared cause such as one power supply.
 
-The links are pairs of assets, so some pairs must be formed. Four things keep them few and spread out:
+The links are pairs of assets, so some pairs must be formed. Five things keep them few and spread out:
 
+* Instants that are within the tolerance of exactly the same others, such as those of a trip that fits within it,
+  are one event and take its first instant. This changes no coincidence.
 * An asset has one row per moment, a period as long as the tolerance, however many alarms it raises in it.
 * A link needs two days, so each asset searches for partners on all days but its most crowded one. One trip of
   the whole fleet therefore forms no pairs; that day is only checked for pairs already found on another.
-* Twins, assets whose shared failures fall on the very same instants, are one node. A site that logs the same trips
-  for all its assets therefore forms no pairs among them.
+* Twins, assets whose shared failures are the same events, are one node. A site whose assets all log the same trips
+  therefore forms no pairs among them.
 * A crowded moment is searched by many tasks.
 """
 
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from wellwarden.functions import times
 from wellwarden.functions.columns import record
 from wellwarden.functions.numbers import or_zero
+from wellwarden.operators import timeline
 from wellwarden.operators.components import connected_components
 from wellwarden.operators.hot_keys import join_per_key
 from wellwarden.sources.scratch import materialize
@@ -31,7 +34,8 @@ def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2) -> Data
     """
     if times.DAY % tolerance_seconds:
         raise ValueError("the tolerance must divide a day")
-    present = materialize(_with_asset_summary(_shared_moments(failures, tolerance_seconds)))
+    events = _as_events(failures, tolerance_seconds)
+    present = materialize(_with_asset_summary(_shared_moments(events, tolerance_seconds)))
     assets = present.select("asset_id", "history", "recurs").distinct()
     alike = assets.groupBy("history", "recurs")
     nodes = materialize(alike.agg(F.min("asset_id").alias("node"), F.count("*").alias("twins")))
@@ -45,6 +49,20 @@ def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2) -> Data
     return grouped.select("asset_id", "group_id", "group_size", "links")
 
 
+def _as_events(failures: DataFrame, seconds: int) -> DataFrame:
+    """Each failure moved to the first instant of its UTC day that has the same earliest and latest neighbour.
+
+    Only distinct instants are compared, so the microseconds in the tolerance bound what one task sees.
+    """
+    time = F.col("failure_ts")
+    instants, ends = materialize(failures.select(time).distinct()), {"earliest": (F.min, time), "latest": (F.max, time)}
+    reach = timeline.fold_spans(instants, instants, [], "failure_ts", "failure_ts", (-seconds, seconds), ends, True)
+    alike = Window.partitionBy(*ends, times.utc_day(time))
+    moved = reach.select(time, F.min(time).over(alike).alias("event_ts")).where(F.col("event_ts") != time)
+    dated = join_per_key(failures, moved, "failure_ts", "left")
+    return dated.select("asset_id", F.coalesce("event_ts", time).alias("failure_ts"))
+
+
 def _with_degree(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes whose assets have ``links``: to all twins of each partner, and to their own if they recur."""
     ends = [record(node=F.col(f"{one}.asset_id"), partners=F.col(f"{other}.twins")) for one, other in _BOTH_WAYS]
@@ -67,7 +85,7 @@ def _links(present: DataFrame, tolerance_seconds: int) -> DataFrame:
     task = F.pmod(F.xxhash64("asset_id"), F.ceil(F.col("crowd") / _SEARCHERS_PER_TASK))
     searchers = present.where(F.col("day") != F.col("crowded_day")).withColumn("task", task)
     searched = searchers.groupBy("moment").agg(F.collect_set("task").alias("tasks"))
-    partners = present.join(searched, "moment").withColumn("task", F.explode("tasks")).drop("tasks")
+    partners = join_per_key(present, searched, "moment").withColumn("task", F.explode("tasks")).drop("tasks")
     found = materialize(
         searchers.alias("a")
         .join(partners.alias("b"), ["moment", "task"])

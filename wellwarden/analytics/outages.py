@@ -24,7 +24,7 @@ def merge_orders(orders: DataFrame) -> DataFrame:
     ends = materialize(starts).withColumn("busy_until", F.col("end_ts"))
     earlier = timeline.accumulate(ends, _ASSET, "start_ts", {"busy_until": F.max}, include_own=False)
     opens = F.isnull("busy_until") | (F.col("start_ts") > F.col("busy_until"))
-    marked = earlier.withColumn("outage_start", F.when(opens, F.col("start_ts")))
+    marked = materialize(earlier.withColumn("outage_start", F.when(opens, F.col("start_ts"))).drop("busy_until"))
     return (
         timeline.accumulate(marked, _ASSET, "start_ts", {"outage_start": F.max})
         .groupBy("asset_id", "outage_start")

@@ -62,15 +62,13 @@ def chatty_assets(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items summary of 2 / ``min_share`` counters cannot miss one of them, and only its candidates are
     then counted. So neither memory nor the shuffle grows with the fleet.
     """
-    senders = materialize(raw.select("asset_id").dropna())
-    total = senders.count()
+    senders = raw.select("asset_id").dropna()
     candidates = senders.stat.freqItems(["asset_id"], min_share / 2).first()[0]
-    return (
-        senders.where(F.col("asset_id").isin(candidates))
-        .groupBy("asset_id")
-        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
-        .where(F.try_divide("estimated_rows", "total_rows") >= min_share)
-    )
+    candidate = F.when(F.col("asset_id").isin(candidates), F.col("asset_id"))
+    counts = senders.groupBy(candidate.alias("asset_id")).agg(F.count("*").alias("estimated_rows"))
+    totalled = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
+    chatty = F.isnotnull("asset_id") & (F.col("estimated_rows") / F.col("total_rows") >= min_share)
+    return totalled.select(F.inline("counts"), "total_rows").where(chatty)
 
 
 def sample_per_asset(silver: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
@@ -79,7 +77,7 @@ def sample_per_asset(silver: DataFrame, size: int = 50, seed: int = 0) -> DataFr
     The lowest hashes win, so the draw does not depend on order or partitioning, and each task forwards only its own
     best ``size`` rows of an asset.
     """
-    readings = cleaning.keyed(silver).select(schemas.SILVER.names)
+    readings = materialize(cleaning.keyed(silver).select(schemas.SILVER.names))
     lottery = Window.partitionBy("asset_id").orderBy(F.xxhash64(F.lit(seed), *schemas.READING_KEY), "event_ts")
     drawn = readings.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size).drop("draw")
     return drawn.join(readings.groupBy("asset_id").agg(F.count("*").alias("asset_rows")), "asset_id")

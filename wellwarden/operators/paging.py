@@ -3,15 +3,21 @@
 Each KPI row is listed twice, once for the fleet and once for its asset, and the listing is numbered in page order.
 Whatever its filters, a request then wants one unbroken range of numbers. Finding the range takes a look at one row
 per day, and fetching it is a join on the number, so the work follows the size of the table and of the answers.
+
+Popular requests are answered once: ranges are found per distinct set of filters, and lines are fetched per distinct
+block. Both are handed to the requests through joins that split hot keys.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellwarden import schemas
+from wellwarden.functions.columns import record
 from wellwarden.operators import ranking, reports
+from wellwarden.operators.hot_keys import join_per_key
 
 _FLEET = ""
+_BLOCK_LINES = 50
 
 # Days are numbers here, so that open bounds and undated rows, which come first, can lie beyond every real day.
 _OLDEST, _NEWEST, _UNDATED = -(2**40), 2**40, 2**40 + 1
@@ -21,13 +27,14 @@ def _limit() -> Column:
     return F.coalesce("row_limit", F.lit(reports.DEFAULT_PAGE_ROWS))
 
 
-def _is_valid() -> Column:
+def is_valid() -> Column:
+    """Whether a request's limit is in range."""
     return _limit().between(1, reports.MAX_PAGE_ROWS)
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """The requests that get no answer because their limit is out of range."""
-    return requests.where(~_is_valid())
+    return requests.where(~is_valid())
 
 
 def answer_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
@@ -40,26 +47,34 @@ def answer_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
     unbounded = F.col("start_date").isNull() & F.col("end_date").isNull()
     newest = F.when(unbounded, _UNDATED).otherwise(F.coalesce(F.unix_date("end_date"), F.lit(_NEWEST)))
     oldest = F.coalesce(F.unix_date("start_date"), F.lit(_OLDEST))
-    bounds = requests.where(_is_valid()).select(
-        "request_id",
-        _limit().alias("row_limit"),
-        F.coalesce("asset_id", F.lit(_FLEET)).alias("scope"),
-        F.posexplode(F.array(newest, oldest)).alias("side", "day"),
-    )
-    ranges = (
+    scope = F.coalesce("asset_id", F.lit(_FLEET))
+    filters = record(scope=scope, newest=newest, oldest=oldest)
+    asked = requests.where(is_valid()).select("request_id", _limit().alias("row_limit"), filters.alias("filters"))
+    ranges = join_per_key(asked, _ranges(listing, asked.select("filters").distinct()), "filters")
+
+    last_line = F.least("last_line", F.col("first_line") + F.col("row_limit") - 1)
+    block = F.explode(F.sequence("first_line", last_line, F.lit(_BLOCK_LINES)))
+    wanted = ranges.select("request_id", "first_line", last_line.alias("last_line"), block.alias("block"))
+    line = F.explode(F.sequence("block", F.col("block") + _BLOCK_LINES - 1))
+    blocks = wanted.select("block").distinct().withColumn("line", line).join(listing.drop("scope"), "line")
+    position = (F.col("line") - F.col("first_line") + 1).cast("int")
+    lines = join_per_key(wanted, blocks, "block").where(F.col("line") <= F.col("last_line"))
+    return lines.select("request_id", position.alias("position"), *schemas.GOLD.names)
+
+
+def _ranges(listing: DataFrame, filters: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each set of filters that matches any."""
+    sides = F.posexplode(F.array("filters.newest", "filters.oldest")).alias("side", "day")
+    bounds = filters.select("filters", "filters.scope", sides)
+    return (
         bounds.join(_lines_by_day(listing, bounds), ["scope", "day"])
-        .groupBy("request_id", "row_limit")
+        .groupBy("filters")
         .agg(
             F.min(F.when(F.col("side") == 0, F.col("first_line"))).alias("first_line"),
             F.max(F.when(F.col("side") == 1, F.col("last_line"))).alias("last_line"),
         )
         .where(F.col("first_line") <= F.col("last_line"))
     )
-    page_rows = F.least(F.col("last_line") - F.col("first_line") + 1, F.col("row_limit")).cast("int")
-    wanted = ranges.withColumn("position", F.explode(F.sequence(F.lit(1), page_rows))).select(
-        "request_id", "position", (F.col("first_line") + F.col("position") - 1).alias("line")
-    )
-    return wanted.join(listing, "line").select("request_id", "position", *schemas.GOLD.names)
 
 
 def _lines_by_day(listing: DataFrame, bounds: DataFrame) -> DataFrame:
