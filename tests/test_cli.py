@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.made_up import at, table
 from wellwarden import cli, schemas
+from wellwarden.plans.silver import store_streamed_silver
 from wellwarden.sources import layers
 
 FEED = [
@@ -52,6 +53,24 @@ def test_the_daily_run_step_by_step(run):
     assert "|67.5|96.88|90.0|" in run(f"summary {SERVED}")
     assert "|1|P|67.5|93.75|" in run(f"top-loss {SERVED}")
 
+    page = json.loads(run(f"page {SERVED} --output-format json"))
+    assert (page["count"], [item["event_date"] for item in page["items"]]) == (2, ["2031-05-02", "2031-05-01"])
+    assert json.loads(run(f"page {SERVED} --asset unheard --output-format json")) == {"count": 0, "items": []}
+    assert json.loads(run(f"summary {SERVED} --output-format json"))["total_production_loss_bbl"] == 67.5
+    assert run(f"top-loss {SERVED} --limit 1 --output-format csv").splitlines()[1:] == ['1,"P",67.5,93.75']
+
+
+def test_editing_a_suite_file_changes_the_verdict(run, tmp_path):
+    run("build-silver --feed {lake}/feed.jsonl --silver {lake}/silver")
+    run(f"build-gold {RAW} {LAYERS}")
+    check = "check-suites --suites {lake}/suites/*.yml --silver {lake}/silver --kpis {lake}/gold"
+    run(check, status=cli.BAD_INPUT)
+    run("write-suites --output {lake}/suites")
+    assert "|3|expect_column_values_to_be_between|3|3|fail|" in run(check, status=cli.RULES_FAILED)
+    suite = tmp_path / "suites" / "silver.yml"
+    suite.write_text(suite.read_text().replace("1924992000", "2000000000"))
+    run(check)
+
 
 def test_publishing_fails_while_it_is_blocked(run):
     publish = f"publish --feed {{lake}}/feed.jsonl {RAW} {LAYERS} {SERVED} --now 2031-05-01"
@@ -76,7 +95,7 @@ def test_from_messages_to_gold_by_streaming_or_by_refreshing(spark, run, tmp_pat
 
 
 def test_a_declared_rule_that_cannot_be_evaluated_fails_the_check(spark, run, tmp_path):
-    layers.streamed_silver(spark, str(tmp_path / "silver")).replace(table(spark, schemas.SILVER, [("P", at("21"))]))
+    store_streamed_silver(table(spark, schemas.SILVER, [("P", at("21"))]), str(tmp_path / "silver"))
     layers.gold(spark, str(tmp_path / "gold")).replace(table(spark, schemas.GOLD, []))
     check = "check-rules --rules {lake}/rules --silver {lake}/silver --kpis {lake}/gold"
     for number, (column, status) in enumerate([("asset_id", 0), ("misspelt", cli.RULES_FAILED)]):

@@ -74,7 +74,10 @@ def test_a_rule_that_cannot_be_evaluated_stops_no_other(spark):
     assert_rows(report, [(number, *result) for number, (_, *result) in enumerate(declared)])
 
 
-def test_too_many_declared_rules_are_refused_rather_than_cut_off(spark):
-    rules = table(spark, schemas.QUALITY_RULES, [(number,) for number in range(quality.MAX_DECLARED_RULES + 1)])
-    with pytest.raises(ValueError, match="rules are declared"):
-        quality.run_declared_rules(rules, {})
+def test_any_number_of_declared_rules_is_answered(spark):
+    sound = [(3000 * limit, "gold", "between", ["value"], None, float(limit)) for limit in range(5)]
+    unknown = [(number,) for number in range(12_000) if number % 3000]
+    rules = table(spark, schemas.QUALITY_RULES, sorted(sound + unknown))
+    report = quality.run_declared_rules(rules, {"gold": spark.range(5).toDF("value")}, at_once=5000)
+    expected = [(rule[0], "fail" if count else "pass", count) for rule, count in zip(sound, [4, 3, 2, 1, 0])]
+    assert_rows(report, expected + [(number, "error", None) for number, in unknown])

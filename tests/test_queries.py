@@ -30,6 +30,13 @@ AT_RISK_WHEN_EMPTY = [
     "stream_resume",
     "stream_live_kpis",
     "stream_reporting_sessions",
+    "stream_status_changes",
+    "stream_failure_confirmation",
+    "stream_unexplained_down",
+    "stream_work_order_history",
+    "revise_gold_downtime",
+    "run_suite_files",
+    "backtest_vibration_limits",
 ]
 
 CASES = [(name, dataset) for dataset in ("awkward", "fleet") for name in SPECIFIED]

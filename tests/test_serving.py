@@ -13,6 +13,7 @@ from tests.made_up import table
 from wellwarden import schemas
 from wellwarden.operators import reports
 from wellwarden.plans import publishing
+from wellwarden.queries import serving as queries
 from wellwarden.sources import layers
 from wellwarden.sources.serving import CatalogTable, DatabaseTable
 
@@ -97,3 +98,9 @@ def test_only_plain_table_names_are_accepted(spark, name):
         CatalogTable(spark, name)
     with pytest.raises(ValueError, match="does not match"):
         DatabaseTable(spark, "jdbc:derby:memory:unused", name)
+
+
+def test_queries_take_an_asset_and_refuse_an_unsafe_table_name(spark, awkward):
+    assert_rows(queries.filter_by_asset(spark, awkward, asset_id="pmp-1").select("asset_id").distinct(), [("pmp-1",)])
+    with pytest.raises(ValueError, match="does not match"):
+        queries.kpi_page(spark, awkward, table="kpis; --")

@@ -2,9 +2,11 @@
 
 from datetime import date
 
-from wellwarden.cli.options import show
+from wellwarden import schemas
+from wellwarden.cli.options import emit, show
 from wellwarden.operators import reports
 from wellwarden.plans import publishing
+from wellwarden.sources.dataset import read_table
 from wellwarden.sources.serving import ServingTable
 
 
@@ -14,19 +16,20 @@ def page(
     start: date | None = None,
     end: date | None = None,
     limit: int = reports.DEFAULT_PAGE_ROWS,
+    output_format: str = "table",
 ) -> None:
     """Show the newest served KPIs."""
-    show(reports.kpi_page(served.read(), asset, start, end, limit))
+    emit(reports.kpi_page(served.read(), asset, start, end, limit), output_format)
 
 
-def summary(served: ServingTable) -> None:
+def summary(served: ServingTable, output_format: str = "table") -> None:
     """Show total loss, mean availability and total downtime of the served KPIs."""
-    show(reports.kpi_summary(served.read()))
+    emit(reports.kpi_summary(served.read()), output_format)
 
 
-def top_loss(served: ServingTable, limit: int = reports.TOP_ASSETS) -> None:
+def top_loss(served: ServingTable, limit: int = reports.TOP_ASSETS, output_format: str = "table") -> None:
     """Show the assets that lost the most production."""
-    show(reports.top_loss_assets(served.read(), limit), limit)
+    emit(reports.top_loss_assets(served.read(), limit), output_format, limit)
 
 
 def dashboard(served: ServingTable, gold: str, limit: int = reports.DEFAULT_PAGE_ROWS) -> None:
@@ -37,4 +40,10 @@ def dashboard(served: ServingTable, gold: str, limit: int = reports.DEFAULT_PAGE
     show(kpis.orderBy(*reports.newest_first(kpis, undated_first=False)), limit)
 
 
-COMMANDS = [page, summary, top_loss, dashboard]
+def export_responses(served: ServingTable, requests: str, output: str) -> None:
+    """Write the page of every logged request, and the summary, as JSON documents."""
+    logged = read_table(served.spark, requests, schemas.KPI_REQUESTS)
+    publishing.export_responses(logged, served.read(), output)
+
+
+COMMANDS = [page, summary, top_loss, dashboard, export_responses]

@@ -2,14 +2,18 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellwarden import schemas
 from wellwarden.cli.options import show
 from wellwarden.operators import quality
 from wellwarden.plans import publishing
 from wellwarden.session import small_table
-from wellwarden.sources import layers, storage
+from wellwarden.sources import layers
+from wellwarden.sources.dataset import read_table
+from wellwarden.sources.scratch import materialize
+from wellwarden.sources.suites import read_suites, write_standard_suites
 
 
 def check(spark: SparkSession, silver: str, gold: str, now: datetime | None = None) -> bool:
@@ -28,12 +32,29 @@ def check_kpis(spark: SparkSession, kpis: str) -> bool:
 
 def check_rules(spark: SparkSession, rules: str, silver: str, kpis: str) -> bool:
     """Evaluate declared rules on silver and stored KPIs. One that cannot be evaluated counts as failed."""
-    declared = spark.read.schema(schemas.QUALITY_RULES).parquet(storage.require(spark, rules, "rules"))
-    tables = quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis))
-    report = quality.run_declared_rules(declared, tables)
-    verdicts = report.orderBy("rule_id").collect()
-    show(small_table(spark, verdicts, report.schema), quality.MAX_DECLARED_RULES)
-    return all(row.verdict == "pass" for row in verdicts)
+    declared = read_table(spark, rules, schemas.QUALITY_RULES)
+    return _all_pass(quality.run_declared_rules(declared, _tables(spark, silver, kpis)), "rule_id")
 
 
-COMMANDS = [check, check_kpis, check_rules]
+def check_suites(spark: SparkSession, suites: str, silver: str, kpis: str) -> bool:
+    """Evaluate YAML suites on silver and stored KPIs. An entry that cannot be evaluated counts as failed."""
+    report = quality.run_suites(read_suites(spark, suites), _tables(spark, silver, kpis))
+    return _all_pass(materialize(report), "suite_name", "position")
+
+
+def write_suites(spark: SparkSession, output: str) -> None:
+    """Put the standard YAML suites into a folder, to be edited there."""
+    print(write_standard_suites(spark, output))
+
+
+def _tables(spark: SparkSession, silver: str, kpis: str) -> dict[str, DataFrame]:
+    return quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis))
+
+
+def _all_pass(report: DataFrame, *order: str) -> bool:
+    passed = F.col("verdict") == "pass"
+    show(report.orderBy(passed, *order))
+    return report.where(~passed).isEmpty()
+
+
+COMMANDS = [check, check_kpis, check_rules, check_suites, write_suites]

@@ -1,15 +1,18 @@
 """From options to arguments. A command is a plain function, and a parameter's name decides which option sets it."""
 
 import argparse
+import csv
 import inspect
 import json
 import os
+import sys
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wellwarden.operators import reports
+from wellwarden.operators import reports, responses
 from wellwarden.session import start_session
 from wellwarden.sources import serving
 from wellwarden.streaming.job import StreamJob
@@ -25,6 +28,12 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _output_format(text: str) -> str:
+    if text not in ("table", "json", "csv"):
+        raise argparse.ArgumentTypeError("choose table, json or csv")
+    return text
+
+
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "feed": (str, "telemetry as JSON Lines: a file, a folder or a pattern"),
     "orders": (str, "work orders as CSV with a header"),
@@ -34,6 +43,15 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "gold": (str, "the gold folder"),
     "kpis": (str, "gold, or any Parquet export of it"),
     "rules": (str, "a Parquet table of declared rules"),
+    "suites": (str, "a YAML suite file, or a pattern for several"),
+    "requests": (str, "a Parquet log of page requests"),
+    "order_changes": (str, "the journal of work orders, as Parquet"),
+    "failure_changes": (str, "the journal of failures, as Parquet"),
+    "published_at": (instant, "gold already reflects the changes recorded before this"),
+    "arrived_from": (date.fromisoformat, "read bronze only from this day of arrival on"),
+    "output_format": (_output_format, "how to print: table, json or csv"),
+    "shards": (int, "how many shards a new table gets; by default four per shuffle partition"),
+    "partitions": (int, "how many partitions the topic has"),
     "data": (str, "a dataset folder"),
     "name": (str, "the name of a query"),
     "parameters": (json.loads, """the query's parameters as a JSON object, such as '{"now": "2026-01-31"}'"""),
@@ -115,3 +133,15 @@ def call(function: Callable, options: argparse.Namespace) -> object:
 def show(rows: DataFrame, limit: int = reports.MAX_PAGE_ROWS) -> None:
     """Print the first rows with their values in full."""
     rows.show(limit, truncate=False)
+
+
+def emit(rows: DataFrame, output_format: str, limit: int = reports.MAX_PAGE_ROWS) -> None:
+    """Print a bounded answer. As JSON, rows with a ``position`` are ``count`` and ``items``, and a lone row itself."""
+    if output_format == "json":
+        document = responses.listing(rows) if "position" in rows.columns else responses.as_json(F.struct("*"))
+        print(rows.select(document).first()[0])
+    elif output_format == "csv":
+        writer = csv.writer(sys.stdout, lineterminator="\n", quoting=csv.QUOTE_STRINGS)
+        writer.writerows([rows.columns, *rows.collect()])
+    else:
+        show(rows, limit)

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -15,11 +16,23 @@ from wellwarden import schemas
 from wellwarden.functions import times
 from wellwarden.functions.numbers import or_zero, without_nan
 from wellwarden.session import small_table
+from wellwarden.sources.scratch import scratch_folder
 
 REPORT = schemas.schema_of(rule=schemas.TEXT, checked_rows=schemas.COUNT, violations=schemas.COUNT, passed=schemas.FLAG)
 
-# Declared rules become columns of a plan, so a rule table beyond this size is refused as a mistake.
-MAX_DECLARED_RULES = 10_000
+_ENTRIES = schemas.schema_of(
+    suite_name=schemas.TEXT, position=schemas.SMALL_COUNT, expectation_type=schemas.TEXT, sound=schemas.FLAG
+)
+
+# Rules become columns of a plan, so more than this many are evaluated in several scans.
+RULES_AT_ONCE = 250
+
+# The types that a suite file may name, and the declared rules they stand for.
+EXPECTATION_TYPES = {
+    "expect_column_values_to_not_be_null": "not_null",
+    "expect_compound_columns_to_be_unique": "unique",
+    "expect_column_values_to_be_between": "between",
+}
 
 
 @dataclass(frozen=True)
@@ -42,6 +55,14 @@ class KeyRule:
 Rule = RowRule | KeyRule
 
 
+@dataclass(frozen=True)
+class Suite:
+    """A suite's name and its entries as they were written, sound or not."""
+
+    name: str
+    entries: Sequence[object]
+
+
 def not_null(name: str, value: Column | str) -> Rule:
     """The value must be present. Empty text is present."""
     return RowRule(name, F.isnull(value))
@@ -158,41 +179,89 @@ def suites(silver: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
     return {"silver": silver.withColumn("event_ts_epoch", F.unix_seconds("event_ts")), "gold": gold}
 
 
-def run_declared_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate rules given as ``QUALITY_RULES`` rows against the table of their suite.
+def run_declared_rules(declared: DataFrame, tables: Mapping[str, DataFrame], at_once: int = RULES_AT_ONCE) -> DataFrame:
+    """Evaluate any number of rules given as ``QUALITY_RULES`` rows against the table of their suite.
 
     The verdict is pass, fail, or error for a rule that cannot be evaluated.
     """
-    declarations = declared.limit(MAX_DECLARED_RULES + 1).collect()
-    if len(declarations) > MAX_DECLARED_RULES:
-        raise ValueError(f"more than {MAX_DECLARED_RULES} rules are declared")
-
-    reports = []
-    for suite, table in tables.items():
-        rules = [_declared_rule(row, table.schema) for row in declarations if row.suite_name == suite]
-        reports.append(evaluate(table, [rule for rule in rules if rule is not None]))
-    results = reduce(DataFrame.unionByName, reports).withColumn("rule_id", F.col("rule").cast("long"))
-    verdict = F.when(F.isnull("passed"), "error").when(F.col("passed"), "pass").otherwise("fail")
-    return declared.join(results, "rule_id", "left").select("rule_id", verdict.alias("verdict"), "violations")
-
-
-def _declared_rule(declared: Row, schema: StructType) -> Rule | None:
-    name, columns = str(declared.rule_id), declared.column_names
-    if not columns or not set(columns) <= set(schema.names):
+    spark = declared.sparkSession
+    folder = scratch_folder(spark)
+    for declarations in batched(declared.toLocalIterator(), at_once):
+        reports = []
+        for suite, table in tables.items():
+            own = (row for row in declarations if row.suite_name == suite)
+            rules = (
+                _declared_rule(table.schema, row.rule_id, row.rule_type, row.column_names, row.min_value, row.max_value)
+                for row in own
+            )
+            reports.append(evaluate(table, [rule for rule in rules if rule is not None]))
+        reduce(DataFrame.unionByName, reports).write.mode("append").parquet(folder)
+    results = spark.read.schema(REPORT).parquet(folder).withColumn("rule_id", F.col("rule").cast("long"))
+    verdict = _verdict(F.isnotnull("passed"))
+    return declared.join(results, "rule_id", "left").select("rule_id", verdict, "violations")
+
+
+def run_suites(given: Sequence[Suite], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A verdict for each entry of each suite, by its ``position`` from 1. A suite's name begins with its table's.
+
+    An entry that cannot be evaluated, or is for none of the tables, has the verdict error and stops no other.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    entries, reports = [], [small_table(spark, [], REPORT)]
+    for suite in given:
+        table, rules = tables.get(suite.name.partition("_")[0]), []
+        for position, entry in enumerate(suite.entries, 1):
+            name = f"{position} {suite.name}"
+            rule = None if table is None else _expectation_rule(table.schema, name, entry)
+            kind = entry.get("type") if isinstance(entry, Mapping) else None
+            entries.append((suite.name, position, None if kind is None else str(kind), rule is not None))
+            rules.append(rule or RowRule(name, F.lit(False)))
+        if table is not None:
+            reports += [evaluate(table, some) for some in batched(rules, RULES_AT_ONCE)]
+
+    listed = small_table(spark, entries, _ENTRIES).withColumn("rule", F.concat_ws(" ", "position", "suite_name"))
+    violations = F.when(F.col("sound"), F.col("violations")).alias("violations")
+    judged = listed.join(reduce(DataFrame.unionByName, reports), "rule", "left")
+    return judged.select(*_ENTRIES.names[:3], "checked_rows", violations, _verdict(F.col("sound")))
+
+
+def _verdict(evaluated: Column) -> Column:
+    return F.when(~evaluated, "error").when(F.col("passed"), "pass").otherwise("fail").alias("verdict")
+
+
+def _expectation_rule(schema: StructType, name: str, entry: object) -> Rule | None:
+    """An entry's rule. An argument that is unknown or of the wrong type makes it unsound, rather than being ignored."""
+    match entry:
+        case {"type": str(kind), "kwargs": {"column": column, **bounds}}:
+            columns = [column]
+        case {"type": str(kind), "kwargs": {"column_list": list(columns), **bounds}}:
+            pass
+        case _:
+            return None
+    low, high = bounds.pop("min_value", None), bounds.pop("max_value", None)
+    if bounds or any(type(bound) not in (int, float, type(None)) for bound in (low, high)):
+        return None
+    return _declared_rule(schema, name, EXPECTATION_TYPES.get(kind), columns, low, high)
+
+
+def _declared_rule(
+    schema: StructType, name: object, kind: str | None, columns: list | None, low: float | None, high: float | None
+) -> Rule | None:
+    if not columns or not all(column in schema.names for column in columns):
         return None
-    if declared.rule_type == "unique":
-        return unique(name, columns)
+    if kind == "unique":
+        return unique(str(name), columns)
     if len(columns) > 1:
         return None
 
-    kind = schema[columns[0]].dataType
-    value = without_nan(columns[0]) if kind == schemas.NUMBER else F.col(columns[0])
-    if declared.rule_type == "not_null":
-        return not_null(name, value)
-    if declared.rule_type == "between" and isinstance(kind, NumericType):
-        return between(name, value, _bound(declared.min_value), _bound(declared.max_value))
+    column_type = schema[columns[0]].dataType
+    value = without_nan(columns[0]) if column_type == schemas.NUMBER else F.col(columns[0])
+    if kind == "not_null":
+        return not_null(str(name), value)
+    if kind == "between" and isinstance(column_type, NumericType):
+        return between(str(name), value, _bound(low), _bound(high))
     return None
 
 
 def _bound(declared: float | None) -> float | None:
-    return None if declared is None or math.isnan(declared) else declared
+    return None if declared is None or math.isnan(declared) else float(declared)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wellwarden.functions import times
-from wellwarden.operators import paging, quality, reports
+from wellwarden.operators import paging, quality, reports, responses
 from wellwarden.plans import gold, silver
 from wellwarden.sources import layers, serving, storage
 from wellwarden.sources.scratch import materialize
@@ -109,6 +109,19 @@ def answer_request_log(requests: DataFrame, kpis: DataFrame, rejected_path: str)
     return paging.answer_requests(requests, kpis)
 
 
+def export_responses(requests: DataFrame, kpis: DataFrame, path: str) -> DataFrame:
+    """Replace a folder by JSON Lines, one per page and one for the summary, and return the documents as read back.
+
+    A line says what it answers, and has the document itself as its member ``body``.
+    """
+    spark = requests.sparkSession
+    documents = responses.kpi_responses(requests, kpis)
+    envelope = responses.as_json(F.struct(*(name for name in documents.columns if name != "body")))
+    line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"body":'), "body", F.lit("}"))
+    documents.select(line).write.mode("overwrite").text(storage.replaceable(spark, path))
+    return spark.read.schema(responses.RESPONSES).json(path, mode="FAILFAST")
+
+
 def fetch_dashboard(table: ServingTable, gold_path: str) -> tuple[str | None, DataFrame]:
     """What the dashboard shows: the newest page of ``serving``, else all of gold as the ``fallback``, else nothing."""
     return serving.first_available(

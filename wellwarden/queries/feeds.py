@@ -1,12 +1,15 @@
 """Audits of the two telemetry feeds: repeats, what cleaning did, disagreements, schema drift and volume."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwarden import schemas
 from wellwarden.analytics import feeds, sketches
-from wellwarden.operators import messages
+from wellwarden.operators import cleaning, messages
+from wellwarden.plans import register
 from wellwarden.queries import layers_sql
-from wellwarden.queries.inputs import Inputs
+from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.layers_sql import PARSED_FEED_SQL, SILVER_SQL
 from wellwarden.queries.staging import Stage
 
@@ -91,3 +94,35 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_chatty_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that send at least 1% of all rows of both feeds."""
     return sketches.chatty_assets(_both_feeds(Inputs(spark, data_dir), ["asset_id"]))
+
+
+def build_asset_register(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = NOW,
+    reporting_hours: float = register.REPORTING_HOURS,
+    silent_days: float = register.SILENT_DAYS,
+    path: str | None = None,
+) -> DataFrame:
+    """Every asset that any feed mentions, its misspelled ids united, as reporting, silent, retired or unmonitored."""
+    stage = Stage(spark, data_dir)
+    data = stage.data
+    topic = messages.decode(data.payloads(), schemas.READING_KEY)
+    readings = cleaning.parse_timestamps(cleaning.union_silver(data.raw_readings(), topic), "event_ts")
+    sources = readings, data.orders(), data.failure_log()
+    return register.store_register(*sources, path or stage.output, now, reporting_hours, silent_days)
+
+
+BUILD_ASSET_REGISTER_SQL = rf"""
+    WITH sightings AS (
+        SELECT asset_id AS spelling, event_ts AS seen_ts, event_ts AS reading_ts FROM ({layers_sql.STACKED_SILVER_SQL})
+        UNION ALL SELECT asset_id, start_ts, NULL FROM ({layers_sql.ORDERS_SQL})
+        UNION ALL SELECT asset_id, failure_ts, NULL FROM ({layers_sql.FAILURE_LOG_SQL}))
+    SELECT regexp_replace(translate(trim(spelling, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                          '[\x{{2010}}-\x{{2015}}]', '-', 'g') AS asset_id,
+           count(DISTINCT spelling) AS spellings, min(seen_ts) AS first_seen_ts, max(seen_ts) AS last_seen_ts,
+           max(reading_ts) AS last_reading_ts,
+           CASE WHEN last_reading_ts IS NULL THEN 'unmonitored' WHEN last_reading_ts >= '2025-04-27' THEN 'reporting'
+                WHEN last_seen_ts >= '2025-04-21' THEN 'silent' ELSE 'retired' END AS state
+    FROM sightings WHERE trim(spelling, ' ') <> '' AND seen_ts BETWEEN '2024-04-28' AND '2025-04-28' GROUP BY 1"""

@@ -15,6 +15,7 @@ from wellwarden.queries.inputs import NOW, Inputs
 from wellwarden.queries.layers_sql import PARSED_FEED_SQL, PLAUSIBLE_SQL, SILVER_SQL, STORED_KPIS_SQL, present_sql
 from wellwarden.queries.staging import Stage
 from wellwarden.session import small_table
+from wellwarden.sources import layers, suites
 from wellwarden.sources.serving import ServingTable
 
 # The rows that break each rule. ``copy`` numbers the rows of one key, and ``copies`` counts them.
@@ -203,6 +204,41 @@ RUN_DECLARED_RULES_SQL = f"""
         USING (rule_id)"""
 
 
+def run_suite_files(spark: SparkSession, data_dir: str, *, suite_files: str | None = None) -> DataFrame:
+    """The verdict of every entry of YAML suites, by default the standard ones, on both feeds' silver and the KPIs."""
+    stage = Stage(spark, data_dir)
+    loaded = suites.read_suites(spark, suite_files or suites.write_standard_suites(spark, f"{stage.root}/suites"))
+    stage.prepare(stage.store_silver, stage.store_topic_silver)
+    return quality.run_suites(loaded, quality.suites(layers.read_silver(spark, stage.silver), stage.data.stored_kpis()))
+
+
+def _entries_sql(suite: str, table: str, *entries: tuple[str, str]) -> str:
+    listed = ", ".join(
+        f"{{position: {position}, expectation_type: 'expect_{kind}', checked_rows: count(*),"
+        f" violations: count(*) FILTER ({broken})}}"
+        for position, (kind, broken) in enumerate(entries, 1)
+    )
+    return f"SELECT '{suite}' AS suite_name, unnest([{listed}], recursive := true) FROM ({table})"
+
+
+_SILVER_ENTRIES_SQL = _entries_sql(
+    "silver_expectations",
+    f"SELECT *, count(*) OVER (PARTITION BY asset_id, event_ts) AS copies FROM ({layers_sql.STACKED_SILVER_SQL})",
+    ("column_values_to_not_be_null", "asset_id IS NULL"),
+    ("compound_columns_to_be_unique", "copies > 1"),
+    ("column_values_to_be_between", "event_ts < '2024-01-01' OR event_ts >= '2031-01-01 00:00:01'"),
+)
+_GOLD_ENTRIES_SQL = _entries_sql(
+    "gold_expectations",
+    STORED_KPIS_SQL,
+    ("column_values_to_not_be_null", "asset_id IS NULL"),
+    ("column_values_to_be_between", "availability_pct NOT BETWEEN 0 AND 100"),
+)
+RUN_SUITE_FILES_SQL = f"""
+    SELECT *, CASE violations WHEN 0 THEN 'pass' ELSE 'fail' END AS verdict
+    FROM ({_SILVER_ENTRIES_SQL} UNION ALL {_GOLD_ENTRIES_SQL})"""
+
+
 def quality_gate(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The quality job: all ten rules on the stored silver of both feeds and on the gold built from it."""
     stage = Stage(spark, data_dir)

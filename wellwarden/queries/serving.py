@@ -13,6 +13,7 @@ from wellwarden.queries.inputs import Inputs
 from wellwarden.queries.layers_sql import STORED_KPIS_SQL, round2_sql
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers
+from wellwarden.sources.serving import CatalogTable
 
 REPORT_START, REPORT_END = date(2025, 1, 1), date(2025, 1, 31)
 
@@ -67,12 +68,13 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_SERVING_TABLE_SQL = STORED_KPIS_SQL
 
 
-def filter_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill-down from the ranking: the stored KPIs of the asset that lost the most production."""
+def filter_by_asset(spark: SparkSession, data_dir: str, *, asset_id: str | None = None) -> DataFrame:
+    """The stored KPIs of an asset, by default of the one that lost the most production."""
     kpis = Inputs(spark, data_dir).stored_kpis()
+    if asset_id is not None:
+        return reports.filter_by_asset(kpis, asset_id)
     priced = kpis.where((F.col("asset_id") != "") & F.isnotnull("production_loss_bbl"))
-    worst = reports.top_loss_assets(priced, 1).first()
-    return reports.filter_by_asset(kpis, worst.asset_id) if worst else priced
+    return kpis.join(F.broadcast(reports.top_loss_assets(priced, 1)), "asset_id", "left_semi")
 
 
 FILTER_BY_ASSET_SQL = f"""
@@ -101,9 +103,11 @@ def kpi_page(
     start: date | None = REPORT_START,
     end: date | None = REPORT_END,
     limit: int = reports.DEFAULT_PAGE_ROWS,
+    table: str | None = None,
 ) -> DataFrame:
-    """One page of stored KPIs, newest first, optionally of one asset and a range of days."""
-    return reports.kpi_page(Inputs(spark, data_dir).stored_kpis(), asset_id, start, end, limit)
+    """One page of the stored KPIs or of a serving table, newest first, optionally of one asset and a range of days."""
+    kpis = Inputs(spark, data_dir).stored_kpis() if table is None else CatalogTable(spark, table).read()
+    return reports.kpi_page(kpis, asset_id, start, end, limit)
 
 
 KPI_PAGE_SQL = f"""
@@ -147,6 +151,12 @@ KPI_SUMMARY_SQL = f"""
     FROM ({STORED_KPIS_SQL})"""
 
 
+def export_kpi_responses(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
+    """Every logged request's page, and the summary, as exported JSON documents."""
+    stage = Stage(spark, data_dir)
+    return publishing.export_responses(stage.data.kpi_requests(), stage.data.stored_kpis(), path or stage.output)
+
+
 def kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored asset-day with its five measures, numbered newest first."""
     return reports.kpi_view(Inputs(spark, data_dir).stored_kpis())
