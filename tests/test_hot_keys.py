@@ -67,14 +67,14 @@ def test_components_follow_long_chains(spark):
 def test_the_edges_of_a_star_are_joined_by_many_tasks(as_if_large, monkeypatch):
     shares = []
 
-    def watched_join(*arguments):
-        shares.append(largest_share(joined := salted_join(*arguments)))
+    def watched_join(*arguments, **keywords):
+        shares.append(largest_share(joined := salted_join(*arguments, **keywords)))
         return joined
 
     monkeypatch.setattr(components, "salted_join", watched_join)
     star = table(as_if_large, "low int, high int", [(0, 1), *((1, leaf) for leaf in range(2, 5000))])
     assert_rows(connected_components(star), [(node, 0) for node in range(5000)])
-    assert shares and max(shares) < 1 / 2
+    assert shares and max(shares) < 1 / 3
 
 
 def test_one_trip_of_a_large_fleet_links_only_those_that_also_failed_together_on_another_day(spark):

@@ -30,14 +30,14 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame, hubs: Mapping[object, int]) -> DataFrame:
     """Reconnect each node's higher neighbours to the lowest node around it."""
-    joined = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "left", hubs)
+    joined = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "left", hubs, split_by="high")
     return joined.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
 
 
 def _small_star(edges: DataFrame, hubs: Mapping[object, int]) -> DataFrame:
     """Reconnect each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = salted_join(edges, _lowest_neighbours(edges, "high"), "high", "inner", hubs)
+    joined = salted_join(edges, _lowest_neighbours(edges, "high"), "high", "inner", hubs, split_by="low")
     return joined.select(F.col("lowest").alias("low"), moved.alias("high")).distinct()
 
 

@@ -18,6 +18,9 @@ _DEFAULT_IN_ROW_VALUES = 50_000
 # Keys that need more steps than this take the rest as distributed aggregations.
 _IN_ROW_STEPS = 1_000
 
+# Salts are hashed onto partitions and collide there, which evens out only if each is well under a partition's share.
+_SALTS_PER_PARTITION = 8
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -46,16 +49,26 @@ def join_per_key(
 
 
 def ways_to_split(spark: SparkSession, counts: Iterable[tuple[object, int]], total: int) -> dict[object, int]:
-    """For each key with more than one shuffle partition's share of ``total`` rows, how many partitions it fills."""
+    """For each key with more than one shuffle partition's share of ``total`` rows, how many ways to split it."""
     partitions = shuffle_partitions(spark)
     hot = ((name, count) for name, count in counts if name is not None and partitions * count > total)
-    return {name: math.ceil(partitions * count / total) for name, count in hot}
+    return {name: math.ceil(_SALTS_PER_PARTITION * partitions * count / total) for name, count in hot}
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str, hot: Mapping[object, int], strategy: str | None = None
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str,
+    hot: Mapping[object, int],
+    split_by: str | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join on a key, splitting the rows of each ``hot`` key that many ways. ``strategy`` is an optional join hint."""
+    """Join on a key, splitting the rows of each ``hot`` key that many ways. ``strategy`` is an optional join hint.
+
+    Rows are split by a column that varies within a key, or else by their partition of origin, which tells even
+    identical rows apart. Either is the same when a task is retried.
+    """
     spark = rows.sparkSession
     ways = F.lit(1)
     if hot:
@@ -64,8 +77,8 @@ def salted_join(
         rows, per_key = rows.join(ways_by_key, key, "left"), per_key.join(ways_by_key, key, "left")
         ways = F.coalesce("_ways", ways)
 
-    # The partition of origin splits even identical rows. Every salt meets a copy, so any salt gives the same result.
-    salt = F.pmod(F.spark_partition_id(), F.when(F.isnull(key), shuffle_partitions(spark)).otherwise(ways))
+    spread = F.xxhash64(split_by) if split_by else F.spark_partition_id()
+    salt = F.pmod(spread, F.when(F.isnull(key), shuffle_partitions(spark)).otherwise(ways))
     salted = rows.withColumn("_salt", salt).drop("_ways")
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
     return salted.join(copied.hint(strategy) if strategy else copied, [key, "_salt"], how).drop("_salt")
