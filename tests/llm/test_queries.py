@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.comparison import assert_rows
 from tests.llm.brute_force import lowest_reachable
-from wellwarden.llm import queries
+from wellwarden.llm import command, queries
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,10 @@ def test_simhash_groups_follow_from_the_written_fingerprints(spark, fleet, docs)
     roots = lowest_reachable(np.bitwise_count(bits[:, None] ^ bits) <= 2)
     assert groups.component_id.tolist() == groups.doc_id.iloc[roots].tolist()
     assert groups.component_id.nunique() <= groups.text.nunique() < len(groups)
+
+
+def test_the_command_writes_a_mix_about_as_large_as_the_corpus(spark, fleet, docs, tmp_path):
+    command.main(arguments=["source_mix", "--data", fleet, "--output", str(tmp_path / "mix")])
+    mix = pd.read_parquet(tmp_path / "mix")
+    assert mix.shuffle_key.is_monotonic_increasing and len(mix.merge(docs[["doc_id", "text"]])) == len(mix)
+    assert mix.n_chars.sum() == pytest.approx(docs.n_chars.sum(), rel=0.2)
