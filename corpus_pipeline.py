@@ -8,7 +8,7 @@ never repeats an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellwarden.llm import language, mixing, queries, simhash, toxicity
+from wellwarden.llm import command, language, mixing, queries, simhash, toxicity
 from wellwarden.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,7 +50,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` in place of its text, and digests of their round trip. A null text has no ids."""
-    return queries.round_trip(docs.select(DOCUMENT_COLUMNS)).drop("text")
+    return queries.round_trip(docs.select(DOCUMENT_COLUMNS))
 
 
 STAGES = [
@@ -68,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    command.main([run])
