@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_note(spark: SparkSession, path: str):
+    """Without the checksum file that Hadoop keeps on a local disk, which would reject a note edited by hand."""
+    system, location = _locate(spark, path)
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system."""
     system, location = _locate(spark, path)
@@ -67,7 +73,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is none."""
-    system, location = _locate(spark, path)
+    system, location = _locate_note(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -79,7 +85,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
-    system, location = _locate(spark, path)
+    system, location = _locate_note(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
