@@ -15,6 +15,8 @@ from wellwarden.sources.scratch import materialize
 
 CENTRES = schemas.schema_of(regime=IntegerType(), **dict.fromkeys(schemas.SENSORS, schemas.NUMBER))
 
+_SETTLED_SHARE = 0.001
+
 
 def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6, starts: int = 3) -> DataFrame:
     """The ``regime`` of every reading that has all four values. A new folder gets the centres, in sensor units.
@@ -45,10 +47,13 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
 
 def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int) -> KMeansModel:
     """The tightest of several fits, since one can get stuck. Seeding is widened until a fit leaves no regime empty."""
+    # An extreme reading squeezes all others together, so convergence is measured against the spread of the bulk.
+    bulk = pooled.approxQuantile(schemas.SENSORS, [0.1, 0.9], 0.01)
+    tolerance = _SETTLED_SHARE * max(high - low for low, high in bulk)
 
     def fit(seed: int, seeding_steps: int) -> KMeansModel:
         # The block solver, which Spark would choose, fails when seeding finds fewer centres than asked for.
-        search = KMeans(k=regimes, seed=seed, initSteps=seeding_steps, maxIter=100, tol=0.002, solver="row")
+        search = KMeans(k=regimes, seed=seed, initSteps=seeding_steps, maxIter=100, tol=tolerance, solver="row")
         return search.setWeightCol("weight").setPredictionCol("regime").fit(pooled)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
