@@ -81,13 +81,16 @@ def test_reading_around_some_days_misses_none_of_them(spark, asked):
     assert set(map(str, asked)) <= found <= set(map(str, [*asked, *in_between]))
 
 
-def test_appends_count_once_and_only_when_committed(spark, tmp_path):
+def test_appends_count_once_and_only_when_committed(spark, tmp_path, monkeypatch):
     appends = AppendTable(spark, str(tmp_path / "appends"), COUNTS)
     assert not appends.exists()
     appends.replace(table(spark, COUNTS, STORED[:1]))
-    for part, row in [("a", STORED[1]), ("b", STORED[2]), ("b", STORED[2]), ("c", STORED[3])]:
+    for part, row in [("a", STORED[1]), ("b", STORED[2]), ("b", STORED[2])]:
         appends.add(table(spark, COUNTS, [row]), part)
-    Path(appends.path, "c", "_SUCCESS").unlink()
+    stop_once(monkeypatch, storage, "write_note", lambda _, path, text: text == "[]")
+    with pytest.raises(Stopped):
+        appends.add(table(spark, COUNTS, STORED[3:]), "c")
+    appends.add(table(spark, COUNTS, []), "d")
     assert_rows(appends.read(), STORED[:3])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellwarden.functions import times
+from wellwarden.schemas import DAY, TEXT, schema_of
 from wellwarden.session import small_table, with_settings
 from wellwarden.sources import storage
 
@@ -171,8 +172,9 @@ class PartitionedTable:
 class AppendTable:
     """A folder that streams append to, read through what was committed and nothing else.
 
-    A part of it is committed either by the log of Spark's file sink or, when written as a batch, by ``_SUCCESS``.
-    A table that is ``dated_by`` a time column gets a folder per ``arrival_date`` from the file sink.
+    Each run of Spark's file sink has a folder with its own log. Batches that a job adds itself lie under ``batches``,
+    where a note lists only those that were begun and not finished. A table that is ``dated_by`` a time column has a
+    folder per day in either, so that a filter on the day skips the rest.
     """
 
     spark: SparkSession
@@ -180,43 +182,51 @@ class AppendTable:
     schema: StructType
     dated_by: str | None = None
 
+    @property
+    def layout(self) -> list[str]:
+        """The column that the folders are named by, if any."""
+        return [] if self.dated_by is None else ["arrival_date" if self.dated_by == "broker_ts" else "event_date"]
+
     def exists(self) -> bool:
-        """Whether anything was committed here. A committed table may still have no rows."""
-        return storage.exists(self.spark, f"{self.path}/{{_SUCCESS,*/_SUCCESS,_spark_metadata,*/_spark_metadata}}")
+        """Whether anything was written here. A written table may still have no rows."""
+        return storage.exists(self.spark, f"{self.path}/{{_SUCCESS,batches,_spark_metadata,*/_spark_metadata}}")
 
     def read(self, first_day: date | None = None) -> DataFrame:
         """The committed rows of every run, in a dated table optionally from a day on. Absent columns are null."""
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(folder) for folder in self._marked("_spark_metadata")]
-        if batches := self._marked("_SUCCESS"):
-            parts.append(reader.parquet(*batches))
+        days = dict.fromkeys(self.layout, DAY)
+        reader = self.spark.read.schema(schema_of(self.schema, **days, batch=TEXT))
+        logs = storage.glob(self.spark, f"{self.path}/{{_spark_metadata,*/_spark_metadata}}")
+        parts = [reader.parquet(log.removesuffix("/_spark_metadata")) for log in logs]
+        if storage.exists(self.spark, self._batches):
+            parts.append(reader.parquet(self._batches).where(~F.col("batch").isin(self._unfinished())))
+        if storage.exists(self.spark, f"{self.path}/_SUCCESS"):
+            parts.append(self.laid_out(reader.parquet(f"{self.path}/*.parquet")))
         if not parts:
             raise FileNotFoundError(f"no committed Parquet files at {self.path}")
         if first_day:
-            parts = [self.with_layout(part).where(F.col("arrival_date") >= first_day) for part in parts]
+            parts = [part.where(F.col(*days) >= first_day) for part in parts]
         return reduce(DataFrame.unionByName, (part.select(self.schema.names) for part in parts))
 
-    def with_layout(self, rows: DataFrame) -> DataFrame:
-        """The rows with the ``arrival_date`` that a dated table is laid out by."""
-        if self.dated_by and "arrival_date" not in rows.columns:
-            return rows.withColumn("arrival_date", times.utc_day(self.dated_by))
-        return rows
-
-    def own_columns(self, rows: DataFrame) -> DataFrame:
-        """Those of the table's columns that the rows have."""
-        return rows.select([name for name in self.schema.names if name in rows.columns])
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that the rows have, and the day of a dated table."""
+        days = (times.utc_day(self.dated_by).alias(name) for name in self.layout)
+        return rows.select(*(name for name in self.schema.names if name in rows.columns), *days)
 
-    def add(self, rows: DataFrame, part: str) -> None:
-        """Append rows under a name. A retry under the same name takes the place of the first attempt."""
-        self._write(rows, f"{self.path}/{part}")
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Append rows under a label. A retry with the same rows takes the place of the first attempt."""
+        others = [other for other in self._unfinished() if other != label]
+        storage.write_note(self.spark, f"{self._batches}/_unfinished", json.dumps([*others, label]))
+        writer = self.laid_out(rows).withColumn("batch", F.lit(label)).write.partitionBy(*self.layout, "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._batches)
+        storage.write_note(self.spark, f"{self._batches}/_unfinished", json.dumps(others))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. Streams may go on appending afterwards."""
-        self._write(rows, self.path)
+        self.laid_out(rows).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.path)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self.own_columns(rows).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
+    @property
+    def _batches(self) -> str:
+        return f"{self.path}/batches"
 
-    def _marked(self, marker: str) -> list[str]:
-        found = storage.glob(self.spark, f"{self.path}/{{{marker},*/{marker}}}")
-        return [path.removesuffix(f"/{marker}") for path in found]
+    def _unfinished(self) -> list[str]:
+        return json.loads(storage.read_note(self.spark, f"{self._batches}/_unfinished") or "[]")

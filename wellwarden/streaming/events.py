@@ -35,7 +35,7 @@ def status_changes(job: StreamJob, topic: DataFrame, path: str, shards: int | No
     row of a sharded table in the checkpoint. It enters the asset's next batch as one more reading, ahead of all its
     messages, and the shards of other assets are neither read nor written.
     """
-    changes = AppendTable(job.spark, path, _CHANGES)
+    changes = AppendTable(job.spark, path, _CHANGES, dated_by="event_ts")
     statuses = ShardedTable.open(job, f"{job.checkpoints}/status_changes/statuses", _STATUSES, "asset_id", shards)
 
     def left_behind(earlier: WindowSpec) -> dict[str, Column]:
@@ -86,7 +86,7 @@ def unexplained_down(
     The orders are taken as they are when the job starts, and laid out by asset and time. A batch reads only the
     shards of its assets, and there skips the orders that a later one had already outlasted.
     """
-    alerts = AppendTable(job.spark, path, _UNEXPLAINED)
+    alerts = AppendTable(job.spark, path, _UNEXPLAINED, dated_by="event_ts")
     ends = cleaning.keyed(orders, "end_ts").groupBy("asset_id", "end_ts").agg(F.min("start_ts").alias("start_ts"))
     ends = timeline.with_next_time(ends, _ASSET, "end_ts")
     spans = ShardedTable.open(job, f"{scratch_folder(job.spark)}/orders", ends.schema, "asset_id", shards, "next_ts")

@@ -64,9 +64,7 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame, table: AppendTable) -> None:
         """Append a stateless stream to a table exactly once, through Spark's file sink."""
-        writer = self._writer(table.with_layout(table.own_columns(rows))).format("parquet")
-        if table.dated_by:
-            writer = writer.partitionBy("arrival_date")
+        writer = self._writer(table.laid_out(rows)).format("parquet").partitionBy(table.layout)
         self._start(name, writer.option("path", f"{table.path}/{self.run_id(name)}"))
 
     def process(

@@ -46,7 +46,7 @@ class Resequencer:
 
     def __init__(self, job: StreamJob, path: str, partitions: int, shards: int | None = None) -> None:
         self.job, self.partitions = job, partitions
-        self.released = AppendTable(job.spark, path, schema_of(_HELD, asset_seq=COUNT))
+        self.released = AppendTable(job.spark, path, schema_of(_HELD, asset_seq=COUNT), dated_by="broker_ts")
         self._folder = f"{job.checkpoints}/{_NAME}"
         self._counts = ShardedTable.open(job, f"{self._folder}/counts", _COUNTS, "asset_id", shards)
 
