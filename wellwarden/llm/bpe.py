@@ -117,7 +117,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     """Replace each text by the ``token_ids`` of ``encode`` and the ``decoded_text`` that ``decode`` makes of them.
 
     Both are several times as large as the text. They are made in one Python worker and handed back a piece at a
-    time, which takes far less memory than the two steps in a row.
+    time, which takes far less memory than the two steps in a row. Null, empty and repeated rows fare as they do there.
     """
     coders = share(docs.sparkSession, (Encoder(tokenizer_file), Decoder(tokenizer_file)))
     others = docs.drop(text, *ENCODED.names, *DECODED.names).schema

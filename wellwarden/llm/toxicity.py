@@ -220,7 +220,7 @@ def _candidate_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     words = materialize(counted.groupBy("word").agg(*sums))
     toxic, clean = words.agg(*sums).first()
     if not toxic or not clean:
-        return []
+        return {}
 
     usual = min(toxic / (toxic + clean), 0.5)
     per_toxic, per_clean = math.log(_INSULT_PRECISION / usual), math.log((1 - _INSULT_PRECISION) / (1 - usual))
