@@ -102,10 +102,11 @@ def replay(
     any store dates them in sequence by itself.
     """
     spark = rows.sparkSession
-    files = files_per_batch or stream_partitions(spark)
     drawn = rows.select(*order).dropna().orderBy(F.xxhash64(*order)).limit(_SAMPLE_ROWS_PER_BATCH * batches)
     sample = sorted(drawn.collect())
-    cuts = [sample[len(sample) * number // batches] for number in range(1, batches)] if sample else []
+    cuts = sorted({sample[len(sample) * number // batches] for number in range(batches) if sample})[1:]
+    # A table that the sample holds whole is not worth more than a file per batch.
+    files = (files_per_batch or stream_partitions(spark)) if len(sample) == _SAMPLE_ROWS_PER_BATCH * batches else 1
     passed = (F.struct(*order) >= F.struct(*map(F.lit, cut)).cast(drawn.schema) for cut in cuts)
     batch = sum((beyond.cast("int") for beyond in passed), F.lit(0))
 
