@@ -127,10 +127,12 @@ def drop_near_duplicates(
     named = docs.select(identity.alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
     prints = materialize(with_fingerprints(named, shingle_words).select("id", "fingerprint"))
     firsts = _first_of_groups(prints, max_distance, bucket_size)
-    kept = firsts.where(F.col("first") == F.col("own")).select(F.col("first").alias("id"))
-    # Repeated rows are thinned before the shuffle, which the join then reuses.
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.isnull("text")))
-    return named.select("id", "row", copy.alias("copy")).where("copy = 1").join(kept, "id", "left_semi").select("row.*")
+    # As text, the identity has one type on both sides, so the join reuses the shuffle that thins repeated rows.
+    name = F.concat_ws(":", "id.content", "id.key").alias("name")
+    kept = firsts.where(F.col("first") == F.col("own")).withColumnRenamed("own", "id").select(name)
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("no_text"))
+    single = named.select(name, "row", F.isnull("text").alias("no_text")).withColumn("copy", copy).where("copy = 1")
+    return single.join(kept, "name", "left_semi").select("row.*")
 
 
 def _first_of_groups(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
