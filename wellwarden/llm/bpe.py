@@ -26,8 +26,8 @@ DECODED = schema_of(decoded_text=TEXT)
 # The bytes that a byte-level vocabulary writes as themselves. The others take the characters from U+0100 on.
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-# The more text is encoded together, the more of its words are repeats.
-_BYTES_AT_ONCE = 8 * 2**20
+# The more text is encoded together, the more of its words are repeats, but a worker needs about 20 times its size.
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 class Encoder:
@@ -52,7 +52,7 @@ class Encoder:
         return _through_distinct(self._splitter.runs([text.encode() for text in texts]), self._encode_runs)
 
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
-        words = pa.array(self._splitter.words(runs.to_numpy(zero_copy_only=False).tolist()), pa.list_(pa.binary()))
+        words = self._splitter.words(runs.to_numpy(zero_copy_only=False).tolist())
         added = self._added_ids.take(pc.index_in(runs, self._added))
         return pc.coalesce(added, _through_distinct(words, self._encode_words))
 

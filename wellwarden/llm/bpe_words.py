@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -47,7 +48,9 @@ class WordSplitter:
         added = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
         self._added = regex.compile(b"|".join(map(regex.escape, added)) or b"(?!)")
         self._normalizers = [_normalizer(step["type"]) for step in _steps(settings["normalizer"])]
-        self._word = regex.compile(_word_pattern(settings))
+        # Many runs are split in one call, each ended by a NUL that no word may include.
+        within_run = _word_pattern(settings).replace(r"\S", r"[^\s]").replace(r"[^\s", r"[^\x00\s")
+        self._word_or_end = regex.compile(rf"\x00|{within_run}")
         without_merges = settings | {"model": settings["model"] | {"vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(without_merges))
 
@@ -68,22 +71,23 @@ class WordSplitter:
         runs = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         return pa.ListArray.from_arrays(pa.array(bounds.searchsorted(text_bounds), pa.int32()), runs)
 
-    def words(self, runs: list[str]) -> list[list[str]]:
-        """The normalised words of each run.
+    def words(self, runs: list[str]) -> pa.ListArray:
+        """The normalised words of each run, as bytes.
 
         Python and the library know different versions of Unicode, so a run with a character on which they might
         disagree is split by the library.
         """
-        if not runs:
-            return []
-        joined = "\0".join(run.replace("\0", " ") for run in runs)
+        doubtful = set(filter(_is_doubtful, set("".join(runs))))
+        joined = "\0".join([*(run.replace("\0", " ") for run in runs), ""] if "\0" in doubtful else [*runs, ""])
         normal = reduce(lambda text, step: step(text), self._normalizers, joined)
-        words = list(map(self._word.findall, normal.split("\0")))
-        if doubtful := set(filter(_is_doubtful, set("".join(runs)))):
-            for number, run in enumerate(runs):
-                if not doubtful.isdisjoint(run):
-                    words[number] = self._library_words(run)
-        return words
+        found = pa.array(self._word_or_end.findall(normal), pa.binary())
+        is_end = pc.equal(found, b"\0").to_numpy(zero_copy_only=False)
+        offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(runs)))
+        words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found.filter(~is_end))
+        if not doubtful:
+            return words
+        exact = [None if doubtful.isdisjoint(run) else self._library_words(run) for run in runs]
+        return pc.coalesce(pa.array(exact, words.type), words)
 
     def _library_words(self, run: str) -> list[str]:
         normal = self._library.normalizer.normalize_str(run) if self._normalizers else run

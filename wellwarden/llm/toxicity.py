@@ -46,7 +46,7 @@ _STEEPNESS = 6
 _TOKEN = re.compile(r"""\w+(?:['’]\w+)?|[\n!",.:;?«»“”„]""")
 _STEM_LENGTHS = range(4, 9)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_COUNTED_AT_ONCE = 2**24
+_COUNTED_AT_ONCE = 8 * 2**20
 
 # The share of toxic documents expected among those with an insult, and of labels expected to be wrong.
 _INSULT_PRECISION = 0.9
