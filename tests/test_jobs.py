@@ -100,11 +100,15 @@ def test_a_refresh_stopped_between_gold_and_silver_can_be_rerun(spark, lake, arr
     assert layers.read_silver(spark, lake[0]).count() == 6
 
 
-def test_a_refresh_beside_streamed_silver_equals_a_full_rebuild(spark, lake, downtime):
+@pytest.mark.parametrize("streamed_too", [False, True])
+def test_a_refresh_beside_streamed_silver_equals_a_full_rebuild(spark, lake, downtime, streamed_too):
     streamed = [("P", at("21 01:00"), 40.0), ("P", at("21 02:00"), 40.0)]
     silver.store_streamed_silver(readings(spark, *streamed), lake[0])
     gold.store_gold(layers.read_silver(spark, lake[0]), *downtime, lake[1])
-    gold.refresh_gold(readings(spark, *streamed, ("P", at("21 03:00"), 30.0)), *downtime, *lake)
+    with_one_more = readings(spark, *streamed, ("P", at("21 03:00"), 30.0))
+    if streamed_too:
+        silver.store_streamed_silver(with_one_more, lake[0])
+    gold.refresh_gold(with_one_more, *downtime, *lake)
     assert_rows(losses(layers.gold(spark, lake[1]).read()), [("P", 21, 4, 30.0), ("Q", 21, 1, 0.0), ("P", 22, 1, 0.0)])
     assert layers.read_silver(spark, lake[0]).count() == 7
 

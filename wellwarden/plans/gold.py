@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellwarden import schemas
 from wellwarden.functions import times
 from wellwarden.operators import cleaning, journals, kpis
-from wellwarden.plans.silver import unseen_readings
+from wellwarden.plans.silver import compare_with_silver
 from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.tables import PartitionedTable
@@ -47,26 +47,26 @@ def build_gold(
 def refresh_gold(
     readings: DataFrame, orders: DataFrame, failures: DataFrame, silver_path: str, gold_path: str
 ) -> DataFrame:
-    """Add the cleaned readings that silver lacks to it, and recompute from all of it the asset-days that gain one.
+    """Add the cleaned readings that silver lacks to it, and recompute those of their asset-days that have gained one.
 
-    Returns those asset-days with their ``change``, inserted or updated. Gold is written before silver: after a stop
-    in between, the readings still look new, so the retry computes the same rows again rather than skipping them.
+    An asset-day has gained if all of silver now holds another number of readings than gold counted, so readings that
+    the stream had already stored are caught up as well. Returns those asset-days with their ``change``, inserted or
+    updated. A retry finishes whichever of the two tables was left behind.
     """
     spark = readings.sparkSession
     silver, gold = layers.batch_silver(spark, silver_path), layers.gold(spark, gold_path)
     gold.recover()
-    if not storage.exists(spark, silver.path):
-        silver.replace(layers.as_batch_silver(readings.limit(0)))
-    unseen = materialize(unseen_readings(readings, silver_path))
-    touched = materialize(cleaning.keyed(unseen).select(schemas.KPI_KEY).distinct())
+    offered, known = compare_with_silver(readings, silver_path)
+    unseen = materialize(cleaning.without_keys_of(offered, known))
 
-    days = gold.partitions_of(touched)
-    known = layers.read_silver(spark, silver_path, days)
     telemetry = kpis.telemetry_daily(known.unionByName(unseen.select(known.columns)))
-    recomputed = kpis.kpis_of_days(telemetry.join(touched, schemas.KPI_KEY, "left_semi"), orders, failures)
-    stored = gold.read_partitions(days)
-    had_row = stored.select(*schemas.KPI_KEY, F.lit("updated").alias("change")).distinct()
-    changes = materialize(recomputed.join(had_row, schemas.KPI_KEY, "left").fillna({"change": "inserted"}))
+    telemetry = telemetry.join(offered.select(schemas.KPI_KEY).distinct(), schemas.KPI_KEY, "left_semi")
+    stored = gold.read_partitions(gold.partitions_of(offered))
+    counted = stored.groupBy(*schemas.KPI_KEY).agg(F.max("total_events").alias("counted"))
+    gained = telemetry.join(counted, schemas.KPI_KEY, "left").where(~F.col("counted").eqNullSafe(F.col("total_events")))
+    recomputed = kpis.with_measures(kpis.join_daily(gained, kpis.downtime_daily(orders, failures)))
+    change = F.when(F.isnull("counted"), "inserted").otherwise("updated")
+    changes = materialize(recomputed.select(*schemas.GOLD.names, change.alias("change")))
 
     gold.upsert(changes.drop("change"), schemas.KPI_KEY)
     silver.append(unseen)

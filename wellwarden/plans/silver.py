@@ -51,23 +51,23 @@ def rebuild_from_bronze(spark: SparkSession, bronze_path: str, silver_path: str)
     return table.read().select("message_seq", *schemas.SILVER.names)
 
 
-def unseen_readings(readings: DataFrame, silver_path: str) -> DataFrame:
-    """The topic's cleaned readings whose key no part of silver has, ready to be appended to batch silver.
+def compare_with_silver(readings: DataFrame, silver_path: str) -> tuple[DataFrame, DataFrame]:
+    """The topic's cleaned readings as batch silver would store them, and what all of silver has for their days.
 
-    Only the stored keys of the days they fall on are read.
+    Batch silver is begun empty if there is none, so that an append which is cut short leaves a readable table.
     """
     spark = readings.sparkSession
+    table = layers.batch_silver(spark, silver_path)
     offered = materialize(layers.as_batch_silver(readings, layers.TOPIC_FEED))
-    if not storage.exists(spark, f"{silver_path}/[^_.]*"):
-        return offered
-    days = layers.batch_silver(spark, silver_path).partitions_of(offered)
-    return cleaning.without_keys_of(offered, layers.read_silver(spark, silver_path, days))
+    if not storage.exists(spark, table.path):
+        table.replace(offered.limit(0))
+    return offered, layers.read_silver(spark, silver_path, table.partitions_of(offered))
 
 
 def merge_into_silver(readings: DataFrame, silver_path: str) -> DataFrame:
-    """Add the topic's new keys to batch silver, and return that as stored. A retry finds nothing left to add."""
+    """Add the keys that no part of silver has to batch silver, and return that. A retry finds nothing left to add."""
     table = layers.batch_silver(readings.sparkSession, silver_path)
-    table.append(unseen_readings(readings, silver_path))
+    table.append(cleaning.without_keys_of(*compare_with_silver(readings, silver_path)))
     return table.read()
 
 
