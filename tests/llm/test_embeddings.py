@@ -36,6 +36,14 @@ def test_every_close_pair_meets_in_exactly_one_cell_and_far_cells_are_spared():
     assert np.mean([len(own) for own in cells]) < 2
 
 
+def test_the_threshold_is_decided_in_double_precision():
+    cosines = np.array([1, 0.98 + 1e-12, 0.98 - 1e-12])
+    rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(64, 2)))[0]
+    vectors = np.column_stack([cosines, np.sqrt(1 - cosines**2) * [0, 1, -1]]) @ rotation.T
+    ((left, right),) = embeddings.close_vectors(vectors, np.arange(3), None, 0.98)
+    assert (left.tolist(), right.tolist()) == ([0], [1])
+
+
 def test_odd_vectors_link_with_nothing_and_odd_rows_stay(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]

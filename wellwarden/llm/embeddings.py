@@ -167,18 +167,11 @@ def _join_tile(members: pa.Table, diagonal: bool, min_cosine: float) -> pa.Table
     """For each point with a link in the tile: how many rows it links to, and the lowest point it reaches there."""
     members = members.sort_by("point")
     vectors, copies = _scaled(members["vector"].combine_chunks()), members["copies"].to_numpy()
-    squares = np.einsum("ij,ij->i", vectors, vectors)
     rows = np.flatnonzero(members["in_row"].to_numpy())
-    columns = rows if diagonal else np.flatnonzero(~members["in_row"].to_numpy())
+    columns = None if diagonal else np.flatnonzero(~members["in_row"].to_numpy())
 
     links, lowest = np.zeros(len(copies), np.int64), np.arange(len(copies))
-    at_once = max(_DISTANCES_AT_ONCE // max(len(columns), 1), 64)
-    others = vectors[columns].T
-    for start in range(0, len(rows), at_once):
-        strip = rows[start : start + at_once]
-        close = vectors[strip] @ others / np.sqrt(np.outer(squares[strip], squares[columns])) >= min_cosine
-        left, right = np.nonzero(close & (strip[:, None] < columns) if diagonal else close)
-        left, right = strip[left], columns[right]
+    for left, right in close_vectors(vectors, rows, columns, min_cosine):
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         lowest = _unite(lowest, left, right)
@@ -187,6 +180,29 @@ def _join_tile(members: pa.Table, diagonal: bool, min_cosine: float) -> pa.Table
     return pa.table({"point": names.take(linked), "links": links[linked], "lowest": names.take(lowest[linked])})
 
 
+def close_vectors(
+    vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray | None, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs between two sets of indices, or within ``rows`` alone, a bounded strip at a time.
+
+    Single precision rules out the pairs that miss by more than it can err. Double precision decides the others.
+    """
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    rough = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    rough_limit = min_cosine - (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    within, columns = columns is None, rows if columns is None else columns
+    others, at_once = rough[columns], max(_DISTANCES_AT_ONCE // max(len(columns), 1), 128)
+    for start in range(0, len(rows), at_once):
+        strip, skipped = rows[start : start + at_once], start if within else 0
+        near = rough[strip] @ others[skipped:].T >= rough_limit
+        if within:
+            near[:, : len(strip)] &= strip[:, None] < strip
+        left, right = strip[near.any(axis=1)], columns[skipped:][near.any(axis=0)]
+        close = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= min_cosine
+        found = np.nonzero(close & (left[:, None] < right) if within else close)
+        yield left[found[0]], right[found[1]]
+
+
 def _unite(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's lowest reachable node, once the edges are added."""
     while (apart := lowest[left] != lowest[right]).any():
