@@ -17,6 +17,7 @@ from wellwarden.functions import times
 from wellwarden.functions.numbers import or_zero
 from wellwarden.models import condition
 from wellwarden.operators import cleaning, timeline
+from wellwarden.operators.hot_keys import join_per_key
 from wellwarden.sources.scratch import materialize
 
 _DEPARTURE_LIMITS = (0.15, 0.5)
@@ -33,7 +34,11 @@ def described_failures(readings: DataFrame, failure_log: DataFrame) -> DataFrame
     running = cleaning.running_only(readings)
     seen = running.select(*schemas.READING_KEY, *levels)
     last_seen = timeline.as_of(failures, seen, ["asset_id"], "failure_ts", "event_ts", times.DAY, same_instant=False)
-    compared = cleaning.with_event_date(last_seen).join(condition.daily_condition(running), schemas.KPI_KEY)
+    # A burst of alarms puts many failures on one asset-day.
+    asset_day = F.struct(*schemas.KPI_KEY)
+    dated = materialize(cleaning.with_event_date(last_seen).withColumn("asset_day", asset_day))
+    usual = condition.daily_condition(running).withColumn("asset_day", asset_day).drop(*schemas.KPI_KEY)
+    compared = join_per_key(dated, usual, "asset_day")
 
     features = [_recency("own_previous_ts", _BURST_SECONDS)]
     for name in condition.levels():
