@@ -251,7 +251,7 @@ def test_a_batch_of_one_asset_leaves_other_shards_and_days_unread_and_unwritten(
     latest, changes, confirmed = run_with(message(2, at("21 01:00"), "P", status="DOWN"))
 
     assert spoiled <= files_under(tmp_path) and latest.shards == 64 and len(latest.partitions()) == 2
-    assert_rows(changes.read().select("asset_id"), [("other",), ("P",)])
+    assert_rows(changes.read(date(2025, 4, 21)).select("asset_id"), [("P",)])
     assert_rows(confirmed.read_partitions(["2025-04-21"]).select("asset_id", "down_readings"), [("P", 1)])
 
 

@@ -190,7 +190,7 @@ STREAM_CHECKPOINT_RESET_SQL = f"""
 
 
 def stream_dedupe_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed silver of the messages within an hour of their arrival, deduplicated with state that stays small."""
+    """Streamed silver of the messages within an hour of their arrival, deduplicated without state that grows."""
     stage = Stage(spark, data_dir)
     with stage.job() as job:
         ingest.write_timely_silver(job, stage.topic(_BY_RECEIPT), stage.silver, untimely_path=stage.output)

@@ -34,13 +34,14 @@ def first_arrivals(
 ) -> DataFrame:
     """Each key once, from the first batch that has it, and there the row with the lowest ``order``. Nulls are equal.
 
-    The state store keeps every winning row, so this is for streams that were cut down to little more than keys.
+    The order is left out of the result. The state store keeps every winning row, so this is for streams that were
+    cut down to little more than their keys.
     """
-    others = [name for name in stream.columns if name not in keys]
+    others = [name for name in stream.columns if name not in (*keys, order)]
     winner = [F.min_by(F.struct(*others), order).alias("_first")] if others else []
     stamped = stream.withColumn("_batch_ts", F.current_timestamp())
     first = stamped.groupBy(*keys).agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"), *winner)
-    return first.where("_is_new").select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
+    return first.where("_is_new").select(*keys, *(f"_first.{name}" for name in others))
 
 
 def append_first_arrivals(job: StreamJob, name: str, readings: DataFrame, table: PartitionedTable) -> None:

@@ -83,8 +83,8 @@ def live_kpis(job: StreamJob, topic: DataFrame, orders: DataFrame, failures: Dat
         )
         return kpis.with_measures(kpis.join_daily(days, downtime.where(around_days_of(readings))))
 
-    readings = cleaning.keyed(dedupe.timed_readings(topic, "production_rate_bbl_hr")).drop("broker_ts")
-    first = cleaning.with_event_date(dedupe.first_arrivals(readings))
+    readings = cleaning.keyed(dedupe.timed_readings(topic, "production_rate_bbl_hr"))
+    first = cleaning.with_event_date(dedupe.first_arrivals(readings.drop("broker_ts", "message_seq")))
     job.process("live_kpis", first, lambda batch, label: table.merge(batch, revised, label))
     return table
 
