@@ -110,6 +110,13 @@ def test_half_written_batch_silver_is_an_error_even_beside_streamed_silver(spark
         layers.read_silver(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("folder", ["batch", "stream/run-00000001"])
+def test_silver_that_is_not_stored_by_day_is_refused(spark, tmp_path, folder):
+    table(spark, schemas.SILVER, [("P", at("21"))]).write.parquet(str(tmp_path / folder))
+    with pytest.raises(ValueError, match="not stored by day"):
+        layers.read_silver(spark, str(tmp_path), [str(MONDAY)])
+
+
 @pytest.mark.parametrize("rows", [[], [("P", None)], [("P", MONDAY), ("P", None)]], ids=["none", "undated", "both"])
 def test_gold_is_read_as_stored_kpis(spark, tmp_path, rows):
     layers.gold(spark, str(tmp_path / "gold")).replace(table(spark, schemas.GOLD, rows))

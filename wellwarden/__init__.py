@@ -1,3 +1,3 @@
 """Reliability and production-loss analytics for field equipment, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -22,6 +22,9 @@ from wellwarden.sources.tables import AppendTable, PartitionedTable, partition_n
 FILE_FEED = "file"
 TOPIC_FEED = "topic"
 
+# Files and per-batch folders as version 0.1 wrote them. A read by day would overlook their rows.
+_UNDATED_LAYOUTS = "{batch,stream}/{*.parquet,*-????????}"
+
 _BATCH_SILVER = schema_of(schemas.SILVER, source=TEXT, event_date=DAY)
 _STREAMED_SILVER = schema_of(schemas.SILVER, message_seq=COUNT, run_id=TEXT, event_date=DAY)
 
@@ -54,6 +57,8 @@ def read_silver(spark: SparkSession, silver_path: str, days: Collection[str] | N
     batch, streamed = batch_silver(spark, silver_path), streamed_silver(spark, silver_path)
     if storage.exists(spark, batch.path) and not storage.exists(spark, f"{batch.path}/_SUCCESS"):
         raise FileNotFoundError(f"no completely written Parquet table at {batch.path}")
+    if storage.exists(spark, f"{silver_path}/{_UNDATED_LAYOUTS}"):
+        raise ValueError(f"silver under {silver_path} is not stored by day; build it anew in another folder")
     tables = [table for table in (batch, streamed) if table.exists()]
     parts = [table.read() if days is None else table.read_partitions(days) for table in tables]
     if storage.exists(spark, loose_files := f"{silver_path}/*.parquet"):
