@@ -39,6 +39,36 @@ def test_clauses_decide_rather_than_words(spark):
     assert sorted(row.doc_id for row in scored.where("score >= 0.5").select("doc_id").collect()) == [*range(len(TOXIC))]
 
 
+@pytest.mark.parametrize(
+    ("sentence", "threatens"),
+    [
+        ("I will find you and hurt you.", True),
+        ("We'll hunt you down and kill you.", True),
+        ("I want to strangle you", True),
+        ("I am going to burn your house down.", True),
+        ("Just go kill yourself", True),
+        ("You should kill yourself.", True),
+        ("Morgen werden wir euch töten.", True),
+        ("Je vais te tuer.", True),
+        ("Te voy a matar.", True),
+        ("You will burn more calories.", False),
+        ("You should kill the process.", False),
+        ("Careful, you will hurt yourself.", False),
+        ("Please don't hurt yourself.", False),
+        ("This will destroy your data.", False),
+        ("Smoking will kill you.", False),
+        ("The beam can blind you, burn you or kill you.", False),
+        ("Beat your eggs well.", False),
+        ("We will beat your price.", False),
+        ("I don't want to hurt you.", False),
+        ("I will not find you and hurt you.", False),
+    ],
+)
+def test_a_threat_needs_someone_who_means_it_and_someone_it_would_hit(sentence, threatens):
+    clauses = toxicity.ClauseMatcher({}).clauses(sentence)
+    assert (sum(clause["weight"] for clause in clauses) >= 1) == threatens
+
+
 def test_clauses_come_with_their_spans_kinds_and_weights():
     text = "Größe 😀 fine.\nWell, you total idiot! I will hurt you"
     clauses = toxicity.ClauseMatcher({"idiot": 2.0}).clauses(text)

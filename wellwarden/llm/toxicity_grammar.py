@@ -19,8 +19,14 @@ class Symbol(IntEnum):
     INSULT = auto()
     HARM = auto()
     INTENT = auto()
+    VOW = auto()
+    URGE = auto()
     SPEAKER = auto()
     TARGET = auto()
+    OBJECT = auto()
+    REFLEXIVE = auto()
+    POSSESSIVE = auto()
+    VICTIM = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -28,6 +34,7 @@ class Symbol(IntEnum):
     STOP = auto()
     LINE = auto()
     MENACE = auto()
+    COMMAND = auto()
     ABUSE = auto()
     THREAT = auto()
 
@@ -35,14 +42,36 @@ class Symbol(IntEnum):
 CLAUSE_ENDS = frozenset({Symbol.PAUSE, Symbol.STOP, Symbol.LINE})
 MATCH_KINDS = {Symbol.ABUSE: "insult", Symbol.THREAT: "threat"}
 
-# The closed word classes, in English, German, French and Spanish, and the punctuation.
+# What was seen last, and the symbol that makes a threat of it.
+_THREATS = frozenset(
+    {
+        ("menace", Symbol.TARGET),
+        ("menace", Symbol.OBJECT),
+        ("object", Symbol.MENACE),
+        ("menaced owner", Symbol.VICTIM),
+        ("command", Symbol.REFLEXIVE),
+    }
+)
+
+# The closed word classes, in English, German, French and Spanish, and the punctuation. A vow is an intent that
+# needs no word for the speaker, and an object is a target that may stand before its verb.
 WORD_CLASSES = {
-    Symbol.FILLER: "a all am an and are be been is or the think to was were bist ein eine ist sind es est un une eres",
-    Symbol.INTENSIFIER: "absolute complete fucking really so such total utter very echt sehr tellement très muy tan",
+    Symbol.FILLER: (
+        "a all am an and are be been down is or the think to was were bist ein eine ist sind es est un une eres"
+    ),
+    Symbol.INTENSIFIER: (
+        "absolute complete fucking just really so such total utter very echt sehr tellement très muy tan"
+    ),
     Symbol.HARM: "beat burn choke destroy hurt kill murder punch shoot stab strangle töten umbringen tuer matar",
-    Symbol.INTENT: "going gonna i'll shall should we'll will werde werden allons vais vamos voy",
+    Symbol.INTENT: "going gonna shall wanna want will",
+    Symbol.VOW: "i'll we'll werde werden allons vais vamos voy",
+    Symbol.URGE: "go please should",
     Symbol.SPEAKER: "i i'm we ich wir je nous yo",
-    Symbol.TARGET: "u ya you you're your yourself yourselves dich dir du euch te toi tu vous tú usted",
+    Symbol.TARGET: "u ya you you're dir du toi tu tú usted",
+    Symbol.OBJECT: "dich euch te vous",
+    Symbol.REFLEXIVE: "yourself yourselves",
+    Symbol.POSSESSIVE: "your",
+    Symbol.VICTIM: "children daughter dog face family father home house husband kids life mother son wife",
     Symbol.NEGATION: "ain't aren't don't isn't never no not wasn't won't wouldn't kein keine nicht jamais pas nunca",
     Symbol.REPORT: "called claimed quoted reported said says shouted told wrote yelled nannte sagte dit dijo llamó",
     Symbol.QUOTE: '" « » “ ” „',
@@ -94,24 +123,51 @@ def _insult(intensified: bool, symbol: Symbol) -> tuple[State, Symbol, float]:
 
 
 def _threat(mood: str, symbol: Symbol) -> tuple[State, Symbol, float]:
-    """A violent verb is a menace when it is announced, or opens a clause as a command."""
+    """A violent verb is a menace when the speaker announces it, and a command when it is urged or opens a clause.
+
+    An announcement carries over another verb aimed at the target, as in "I will find you and hurt you".
+    """
     if symbol == Symbol.HARM:
-        return "plain", Symbol.WORD if mood == "plain" else Symbol.MENACE, 1.0
-    if symbol in CLAUSE_ENDS or symbol == Symbol.QUOTE:
-        return "opening", symbol, 1.0
-    announced = symbol == Symbol.INTENT or mood == "announced" and symbol != Symbol.WORD
-    return "announced" if announced else "plain", symbol, 1.0
+        meanings = {"announced": Symbol.MENACE, "denied": Symbol.MENACE, "opening": Symbol.COMMAND}
+        return "plain", meanings.get(mood, Symbol.WORD), 1.0
+    match mood, symbol:
+        case _, Symbol.PAUSE | Symbol.STOP | Symbol.LINE | Symbol.QUOTE:
+            mood = "opening"
+        case ("opening" | "addressed", Symbol.URGE) | ("opening", Symbol.INTENSIFIER):
+            mood = "opening"
+        case (_, Symbol.VOW) | ("speaker", Symbol.INTENT | Symbol.URGE) | ("acting", Symbol.TARGET):
+            mood = "announced"
+        case "speaker" | "announced", Symbol.NEGATION:
+            mood = "denied"
+        case "announced", Symbol.WORD:
+            mood = "acting"
+        case "announced" | "denied", _:
+            mood = "plain" if symbol in (Symbol.WORD, Symbol.VICTIM) else mood
+        case "speaker" | "addressed", Symbol.FILLER | Symbol.INTENSIFIER:
+            pass
+        case _:
+            mood = {Symbol.SPEAKER: "speaker", Symbol.TARGET: "addressed"}.get(symbol, "plain")
+    return mood, symbol, 1.0
 
 
 def _target(seen: str, symbol: Symbol) -> tuple[State, Symbol, float]:
-    """Abuse weighs more when it is aimed at someone, and a menace is a threat only then."""
-    if symbol == Symbol.TARGET:
-        return ("target", Symbol.THREAT, THREATENED) if seen == "menace" else ("target", symbol, 1.0)
-    if symbol == Symbol.MENACE:
-        return ("nothing", Symbol.THREAT, THREATENED) if seen == "target" else ("menace", symbol, 1.0)
-    if symbol == Symbol.WORD or symbol in CLAUSE_ENDS:
-        return "nothing", symbol, 1.0
-    return seen, symbol, TARGETED if symbol == Symbol.ABUSE and seen == "target" else 1.0
+    """Abuse weighs more when it is aimed at someone. A violent verb is a threat only when someone is its object."""
+    if (seen, symbol) in _THREATS:
+        return "target", Symbol.THREAT, THREATENED
+    match symbol:
+        case Symbol.ABUSE if seen in ("target", "object", "menaced owner"):
+            return seen, symbol, TARGETED
+        case Symbol.WORD | Symbol.VICTIM:
+            return "nothing", Symbol.WORD, 1.0
+        case Symbol.PAUSE | Symbol.STOP | Symbol.LINE:
+            seen = "nothing"
+        case Symbol.POSSESSIVE if seen == "menace":
+            seen = "menaced owner"
+        case Symbol.TARGET | Symbol.REFLEXIVE | Symbol.POSSESSIVE:
+            seen = "target"
+        case Symbol.OBJECT | Symbol.MENACE | Symbol.COMMAND:
+            seen = symbol.name.lower()
+    return seen, symbol, 1.0
 
 
 def _negation(negated: bool, symbol: Symbol) -> tuple[State, Symbol, float]:
