@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wellwarden.llm.sampling import uniform
 from wellwarden.operators.hot_keys import join_per_key
+from wellwarden.operators.ranking import numbered
 from wellwarden.schemas import NUMBER, TEXT, schema_of
 from wellwarden.session import shuffle_partitions, small_table
 from wellwarden.sources.scratch import materialize
@@ -62,8 +63,8 @@ def mix_sources(
 
     Each has its ``copy`` number from 0, the document's number of ``copies``, and its source's ``target_weight`` and
     ``rate``. A document that draws no copy is absent, as are sources without a rate. Texts are carried whole, null
-    and empty ones too. Rows with the same key and source, null included, draw alike and tie in the order. An empty
-    table gives an empty result.
+    and empty ones too. Repeated rows, and rows with equal or null keys, each draw on their own. An empty table
+    gives an empty result.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     named = docs.select(
@@ -71,7 +72,7 @@ def mix_sources(
         _source_name(F.col(source)).alias("name"),
         F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(source).cast("string")).alias("identity"),
     )
-    rated = join_per_key(named, _distributions(rates), "name")
+    rated = join_per_key(_tell_repeats_apart(named), _distributions(rates), "name")
     draw = uniform("identity")
     counted = rated.withColumn("copies", F.col("fewest") + F.size(F.filter("cumulative", lambda mass: mass < draw)))
     counted = counted.select("row", "identity", "copies", "target_weight", "rate")
@@ -91,6 +92,22 @@ def mix_sources(
     return dealt.select(row.alias("row")).select("row.*").sortWithinPartitions("shuffle_key")
 
 
+def _tell_repeats_apart(named: DataFrame) -> DataFrame:
+    """Give the rows that share an ``identity`` one each, or they would all be left out or all land in one task.
+
+    Only those rows are numbered, by a sort that can split them. Their content orders them, so any layout of the input
+    gives the same numbers up to rows that are interchangeable.
+    """
+    repeated = materialize(named.groupBy("identity").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return named
+    marked = join_per_key(named, repeated, "identity", "left")
+    repeats = marked.where(F.isnotnull("count")).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    repeats = numbered(repeats, [F.col("identity"), F.col("content")])
+    repeats = repeats.withColumn("identity", F.xxhash64("identity", "position"))
+    return marked.where(F.isnull("count")).select(named.columns).union(repeats.select(named.columns))
+
+
 def _source_name(source: Column) -> Column:
     """A join key that tells null from every text."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
