@@ -13,6 +13,7 @@ form clusters; for vectors spread evenly over many dimensions, the work of any e
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wellwarden.functions.columns import record
 from wellwarden.functions.numbers import is_finite, or_zero
-from wellwarden.llm.sampling import bounded_sample
+from wellwarden.llm.sampling import uniform
 from wellwarden.llm.tasks import share
 from wellwarden.operators.components import connected_components
 from wellwarden.operators.hot_keys import join_per_key
@@ -52,16 +53,18 @@ def near_duplicate_vectors(
     and link with each other. A row with a null key links, but names no group and is not kept. An empty table gives
     an empty result, and other columns are ignored.
 
-    There is a pivot per ``cell_size`` distinct vectors, and at most ``max_pivots``, which bounds their broadcast.
+    There is about a pivot per ``cell_size`` distinct vectors, and at most ``max_pivots``, which bounds their broadcast.
     """
     if not (-1 <= min_cosine <= 1 and cell_size > 0 and max_pivots > 0):
         raise ValueError("min_cosine must lie between -1 and 1, and cell_size and max_pivots be positive")
     named = _name_points(rows, key, vector, within)
+    usable = named.dropna(subset="point")
+    pivots = _draw_pivots(usable, cell_size, max_pivots)
     summary = [F.min("id").alias("own"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
-    points = materialize(named.dropna(subset="point").groupBy("point", "group").agg(*summary))
+    points = usable.groupBy("point", "group").agg(*summary)
+    points = materialize(_with_cells(points, pivots, math.sqrt(2 - 2 * min_cosine)))
 
-    pivots = _draw_pivots(points, min(math.ceil(points.count() / cell_size), max_pivots))
-    tiles = _cut_into_tiles(_assign_cells(points, pivots, math.sqrt(2 - 2 * min_cosine)), 2 * cell_size)
+    tiles = _cut_into_tiles(_cell_members(points), 2 * cell_size)
     found = materialize(
         tiles.groupBy("cell", "row", "column").applyInArrow(
             lambda tile, members: _join_tile(members, tile[1] == tile[2], min_cosine),
@@ -91,25 +94,27 @@ def near_duplicate_vectors(
 def _name_points(rows: DataFrame, key: str, vector: str, within: str | None) -> DataFrame:
     """Each row's ``group`` of comparable vectors, and a ``point`` that equal ones share; null if it cannot link."""
     values, label = F.col(vector), F.col(within).cast("string") if within else F.lit("")
-    usable = F.forall(values, is_finite) & F.exists(values, lambda value: value != 0)
+    usable = F.forall(values, is_finite) & F.exists(values, lambda value: value != 0) & label.isNotNull()
     group = F.concat(F.size(values).cast("string"), F.lit(":"), label)
-    digest = F.left(F.sha2(F.concat(group, values.cast("string")), 256), F.lit(32))
+    digest = F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), group, values)), 16, "0") for half in range(2)))
     return rows.select(
         F.col(key).alias("id"), group.alias("group"), F.when(usable, digest).alias("point"), values.alias("vector")
     )
 
 
-def _draw_pivots(points: DataFrame, count: int) -> dict[str, np.ndarray]:
-    """Unit pivots by group. A group gets them in proportion to its size, and is a single cell without any."""
-    drawn = bounded_sample(points, "point", count, "pivots").select("group", "vector").toArrow()
+def _draw_pivots(usable: DataFrame, cell_size: int, max_pivots: int) -> dict[str, np.ndarray]:
+    """Unit pivots by group. A group gets them in proportion to its distinct vectors, and is one cell without any."""
+    distinct = usable.agg(F.approx_count_distinct("point")).first()[0]
+    draw = uniform(F.lit("pivots"), "point")
+    drawn = usable.where(draw < 1 / max(cell_size, distinct / max_pivots)).dropDuplicates(["point"])
+    drawn = drawn.orderBy(draw).limit(max_pivots).select("group", "vector").toArrow()
     vectors = drawn["vector"].combine_chunks()
     return {group: _unit(vectors.take(own)) for group, own in _rows_by_group(drawn["group"]).items()}
 
 
-def _assign_cells(points: DataFrame, pivots: dict[str, np.ndarray], radius: float) -> DataFrame:
-    """Each point in its own ``cell``, and as a ``visitor`` in the others where it may have a neighbour."""
+def _with_cells(points: DataFrame, pivots: dict[str, np.ndarray], radius: float) -> DataFrame:
+    """Add each point's ``cells``: its own, and then the others where it may have a neighbour."""
     shared = share(points.sparkSession, pivots)
-    points = points.select("group", "point", "copies", "vector")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,8 +126,12 @@ def _assign_cells(points: DataFrame, pivots: dict[str, np.ndarray], radius: floa
                         cells[row] = numbers
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
-    assigned = materialize(points.mapInArrow(assign, f"{points.schema.toDDL()}, cells array<int>"))
-    placed = assigned.select("*", F.posexplode("cells").alias("place", "number"))
+    return points.mapInArrow(assign, f"{points.schema.toDDL()}, cells array<int>")
+
+
+def _cell_members(points: DataFrame) -> DataFrame:
+    """Each point in its own ``cell``, and as a ``visitor`` in its other ones."""
+    placed = points.select("*", F.posexplode("cells").alias("place", "number"))
     cell = F.concat_ws(":", "number", "group")
     return placed.select(cell.alias("cell"), (F.col("place") > 0).alias("visitor"), "point", "copies", "vector")
 
@@ -147,7 +156,10 @@ def cells_to_join(units: np.ndarray, pivots: np.ndarray, radius: float) -> Itera
 
 
 def _cut_into_tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Hash a cell's residents, and then its visitors, into blocks. A tile joins a block of residents to a later one."""
+    """Hash a cell's residents, and then its visitors, into blocks. A tile joins a block of residents to a later one.
+
+    The last block of visitors shares the tile in which residents meet each other, which saves a copy of them all.
+    """
 
     def blocks_of(chosen: Column) -> Column:
         return F.ceil(F.count_if(chosen) / block_size)
@@ -157,9 +169,14 @@ def _cut_into_tiles(placed: DataFrame, block_size: int) -> DataFrame:
     sized = join_per_key(placed, placed.groupBy("cell").agg(*blocks).where(own > 0), "cell")
     hashed, block = F.xxhash64("point"), F.col("block")
     sized = sized.withColumn("block", F.when(visitor, own + F.pmod(hashed, foreign)).otherwise(F.pmod(hashed, own)))
-    partners = F.sequence(F.lit(0), F.when(visitor, own).otherwise(own + foreign) - 1)
-    tiles = F.transform(partners, lambda other: record(row=F.least(block, other), column=F.greatest(block, other)))
-    tiled = sized.select("*", F.inline(tiles))
+    last_tiled = own + F.greatest(foreign, F.lit(1)) - 2
+    partners = F.sequence(F.lit(0), F.when(visitor, own - 1).otherwise(last_tiled))
+
+    def tile_with(other: Column) -> Column:
+        column = F.when(block > last_tiled, other).otherwise(F.greatest(block, other))
+        return record(row=F.least(block, other), column=column)
+
+    tiled = sized.select("*", F.inline(F.transform(partners, tile_with)))
     return tiled.select("cell", "row", "column", (block == F.col("row")).alias("in_row"), "point", "copies", "vector")
 
 
@@ -167,11 +184,12 @@ def _join_tile(members: pa.Table, diagonal: bool, min_cosine: float) -> pa.Table
     """For each point with a link in the tile: how many rows it links to, and the lowest point it reaches there."""
     members = members.sort_by("point")
     vectors, copies = _scaled(members["vector"].combine_chunks()), members["copies"].to_numpy()
-    rows = np.flatnonzero(members["in_row"].to_numpy())
-    columns = None if diagonal else np.flatnonzero(~members["in_row"].to_numpy())
+    in_row = members["in_row"].to_numpy()
+    rows, columns = np.flatnonzero(in_row), np.flatnonzero(~in_row)
+    among_residents = close_vectors(vectors, rows, None, min_cosine) if diagonal else ()
 
     links, lowest = np.zeros(len(copies), np.int64), np.arange(len(copies))
-    for left, right in close_vectors(vectors, rows, columns, min_cosine):
+    for left, right in chain(among_residents, close_vectors(vectors, rows, columns, min_cosine)):
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         lowest = _unite(lowest, left, right)
