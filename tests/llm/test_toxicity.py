@@ -20,6 +20,10 @@ TOXIC = [
     "You are not clever, you moron.",
     'She said "hello". You are an idiot.',
     "He said nothing\nyou idiot",
+    "I have just told you, youre an idiot.",
+    '"You are an idiot," I said.',
+    '"You are an idiot". He said no more.',
+    'You are an idiot. "Hello," she said.',
     LONG_TEXT + " We are going to hurt you.",
 ]
 HARMLESS = [
@@ -28,6 +32,9 @@ HARMLESS = [
     "I will never hurt you.",
     "He called you an idiot.",
     'The letter said: "Pay up. I will kill you."',
+    '"You are an idiot," she said.',
+    "“Pay up. I will kill you!” the old pirate shouted.",
+    "„Ich werde dich töten“, sagte er.",
     "Please take out the trash.",
     "We will kill the process for you.",
     "Idiotproof clownfish for you.",

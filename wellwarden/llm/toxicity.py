@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, MapType
 from wellwarden.llm.descent import descend
 from wellwarden.llm.sampling import sample_documents
 from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
-from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, WORD_CLASSES, Symbol, clause_machine
+from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, WORD_CLASSES, Symbol, clause_machine, with_citations
 from wellwarden.schemas import COUNT, NUMBER, TEXT, schema_of
 from wellwarden.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ class ClauseMatcher:
         offset = 0
         for line in text.split("\n") if self._is_triggered(text) else ():
             if self._is_triggered(line):
-                yield from self._run_machine(line, offset)
+                yield from self._run_machine(line + "\n", offset)
             offset += len(line) + 1
 
     def _is_triggered(self, text: str) -> bool:
@@ -104,8 +104,8 @@ class ClauseMatcher:
 
     def _run_machine(self, line: str, offset: int) -> Iterator[Clause]:
         state, start, matches = 0, None, []
-        for token in _TOKEN.finditer(line + "\n"):
-            symbol = self._symbol(token[0])
+        tape = with_citations([self._symbol(token[0]) for token in _TOKEN.finditer(line)])
+        for token, symbol in zip(_TOKEN.finditer(line), tape):
             state, kind, factor = self._machine[state][symbol]
             if start is None:
                 start = token.start()

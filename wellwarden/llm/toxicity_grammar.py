@@ -2,9 +2,10 @@
 
 Words are read as symbols. Five small transducers each rewrite and weigh the tape for one concern, and their
 composition is tabulated into one deterministic machine. Weights multiply through the cascade and add along a clause.
+A sixth reads the tape backwards beforehand, to mark the quotations whose speaker is named only after them.
 """
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum, auto
 from functools import reduce
@@ -30,6 +31,7 @@ class Symbol(IntEnum):
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
+    CITATION = auto()
     PAUSE = auto()
     STOP = auto()
     LINE = auto()
@@ -57,7 +59,7 @@ _THREATS = frozenset(
 # needs no word for the speaker, and an object is a target that may stand before its verb.
 WORD_CLASSES = {
     Symbol.FILLER: (
-        "a all am an and are be been down is or the think to was were bist ein eine ist sind es est un une eres"
+        "a all am an and are be been down have is or the think to was were bist ein eine ist sind es est un une eres"
     ),
     Symbol.INTENSIFIER: (
         "absolute complete fucking just really so such total utter very echt sehr tellement très muy tan"
@@ -66,13 +68,16 @@ WORD_CLASSES = {
     Symbol.INTENT: "going gonna shall wanna want will",
     Symbol.VOW: "i'll we'll werde werden allons vais vamos voy",
     Symbol.URGE: "go please should",
-    Symbol.SPEAKER: "i i'm we ich wir je nous yo",
-    Symbol.TARGET: "u ya you you're dir du toi tu tú usted",
+    Symbol.SPEAKER: "i i'm i've im we we're ich wir je nous yo",
+    Symbol.TARGET: "u ya you you're youre dir du toi tu tú usted",
     Symbol.OBJECT: "dich euch te vous",
     Symbol.REFLEXIVE: "yourself yourselves",
     Symbol.POSSESSIVE: "your",
     Symbol.VICTIM: "children daughter dog face family father home house husband kids life mother son wife",
-    Symbol.NEGATION: "ain't aren't don't isn't never no not wasn't won't wouldn't kein keine nicht jamais pas nunca",
+    Symbol.NEGATION: (
+        "ain't aren't can't cannot didn't don't dont isn't never no not wasn't weren't won't wouldn't "
+        "kein keine nicht jamais pas nunca"
+    ),
     Symbol.REPORT: "called claimed quoted reported said says shouted told wrote yelled nannte sagte dit dijo llamó",
     Symbol.QUOTE: '" « » “ ” „',
     Symbol.PAUSE: ", : but aber mais pero",
@@ -85,6 +90,9 @@ THREATENED = 10.0
 NEGATED = 0.02
 REPORTED = 0.03
 
+# How many tokens may stand between a quotation and the verb that reports it.
+_ATTRIBUTION_REACH = 4
+
 State = Hashable
 
 
@@ -131,7 +139,7 @@ def _threat(mood: str, symbol: Symbol) -> tuple[State, Symbol, float]:
         meanings = {"announced": Symbol.MENACE, "denied": Symbol.MENACE, "opening": Symbol.COMMAND}
         return "plain", meanings.get(mood, Symbol.WORD), 1.0
     match mood, symbol:
-        case _, Symbol.PAUSE | Symbol.STOP | Symbol.LINE | Symbol.QUOTE:
+        case _, Symbol.PAUSE | Symbol.STOP | Symbol.LINE | Symbol.QUOTE | Symbol.CITATION:
             mood = "opening"
         case ("opening" | "addressed", Symbol.URGE) | ("opening", Symbol.INTENSIFIER):
             mood = "opening"
@@ -183,15 +191,39 @@ def _reported_speech(voice: str, symbol: Symbol) -> tuple[State, Symbol, float]:
     match voice, symbol:
         case (_, Symbol.LINE) | ("quoted", Symbol.QUOTE) | ("reported", Symbol.STOP):
             voice = "own"
-        case "reported", Symbol.QUOTE:
+        case ("reported", Symbol.QUOTE) | (_, Symbol.CITATION):
             voice = "quoted"
         case "own", Symbol.REPORT:
             voice = "reported"
+        case "speaker", Symbol.FILLER | Symbol.INTENSIFIER:
+            pass
         case "own" | "speaker", _:
             voice = "speaker" if symbol == Symbol.SPEAKER else "own"
     return voice, symbol, weight
 
 
+def _attribution(reach: int | None, symbol: Symbol) -> tuple[State, Symbol, float]:
+    """Read backwards, a reporting verb looks ``reach`` tokens ahead for a quotation. Inside one, the state is None."""
+    if reach is None:
+        return (0, Symbol.CITATION, 1.0) if symbol == Symbol.QUOTE else (None, symbol, 1.0)
+    if symbol == Symbol.REPORT:
+        return _ATTRIBUTION_REACH + 1, symbol, 1.0
+    if reach and symbol == Symbol.QUOTE:
+        return None, symbol, 1.0
+    return 0 if symbol in (Symbol.SPEAKER, Symbol.STOP) else max(reach - 1, 0), symbol, 1.0
+
+
+def with_citations(tape: Sequence[Symbol]) -> Sequence[Symbol]:
+    """A line's symbols, with ``CITATION`` for the opening mark of each quotation that is followed by its speaker."""
+    if Symbol.QUOTE not in tape:
+        return tape
+    state, marked = 0, []
+    for symbol in reversed(tape):
+        state, output, _ = _attribution(state, symbol)
+        marked.append(output)
+    return marked[::-1]
+
+
 CASCADE = (
     Transducer(False, _insult),
     Transducer("opening", _threat),
