@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import accumulate, pairwise
 
 import pytest
@@ -106,6 +107,17 @@ def test_two_trips_with_jitter_are_grouped_without_listing_their_links(spark):
     assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)
 
 
+def test_a_site_whose_assets_also_fail_in_twos_is_grouped_without_listing_its_links(spark):
+    site = spark.range(50_000).select(F.col("id").cast("string").alias("asset_id"), "id")
+    with_a_neighbour = F.timestamp_seconds(F.unix_seconds(F.lit(at("01"))) + 10 * F.floor(F.col("id") / 2))
+    log = site.select("asset_id", F.explode(F.array(F.lit(at("21 10:00")), F.lit(at("22 10:00")), with_a_neighbour)))
+    # The guest is in one trip only, and so is linked to just the two that it also meets on another day.
+    guest = [("guest", at("01")), ("guest", at("21 10:00"))]
+    groups = common_cause.common_cause_groups(table(spark, FAILURES, guest).union(log))
+    expected = [("0", 50_001, 49_999, 49_998), ("0", 50_001, 50_000, 2), ("0", 50_001, 2, 1)]
+    assert_rows(groups.groupBy("group_id", "group_size", "links").count(), expected)
+
+
 def test_identical_page_requests_are_answered_by_many_tasks(as_if_large):
     requests = table(as_if_large, schemas.KPI_REQUESTS, [(number, 1) for number in range(2000)]).repartition(24)
     pages = paging.answer_requests(requests, table(as_if_large, schemas.GOLD, [("P",), ("Q",)]))
@@ -113,7 +125,10 @@ def test_identical_page_requests_are_answered_by_many_tasks(as_if_large):
     assert largest_share(pages) < 1 / 2
 
 
-def test_twins_around_midnight_are_grouped_as_if_every_pair_were_compared(spark, tmp_path):
+@pytest.mark.parametrize("small_crowd", [0, 2, 4, 32])
+def test_twins_around_midnight_are_grouped_as_if_every_pair_were_compared(spark, tmp_path, monkeypatch, small_crowd):
+    grouping = partial(common_cause.common_cause_groups, small_crowd=small_crowd)
+    monkeypatch.setattr(common_cause, "common_cause_groups", grouping)
     dice, log = random.Random(5), []
     for history in range(160):
         midnights = [at("01") + timedelta(days=3 * (history // 4) + dice.randrange(3)) for _ in range(3)]

@@ -1,15 +1,16 @@
 """Assets that keep failing together, which points to a shared cause such as one power supply.
 
-The links are pairs of assets, so some pairs must be formed. Five things keep them few and spread out:
+The links are pairs of assets, so some pairs must be formed. Six things keep them few and spread out:
 
 * Instants that are within the tolerance of exactly the same others, such as those of a trip that fits within it,
   are one event and take its first instant. This changes no coincidence.
 * An asset has one row per moment, a period as long as the tolerance, however many alarms it raises in it.
-* A link needs two days, so each asset searches for partners on all days but its most crowded one. One trip of
+* Only the assets of a small crowd are paired outright. A moment with a larger one is a trip.
+* A link needs two days, so each asset searches trips for partners on all days but its most crowded one. One trip of
   the whole fleet therefore forms no pairs; that day is only checked for pairs already found on another.
-* Twins, assets whose shared failures are the same events, are one node. A site whose assets all log the same trips
-  therefore forms no pairs among them.
-* A crowded moment is searched by many tasks.
+* Twins, assets that log the same trips, are one node there, whatever else each of them logs. A site that trips as a
+  whole therefore forms no pairs among its assets.
+* A trip is searched by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,26 +28,69 @@ _SEARCHERS_PER_TASK = 256
 _BOTH_WAYS = [("low", "high"), ("high", "low")]
 
 
-def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2) -> DataFrame:
+def common_cause_groups(failures: DataFrame, tolerance_seconds: int = 2, small_crowd: int = 32) -> DataFrame:
     """Each linked asset with its group's lowest id and size, and its own number of ``links``.
 
-    Two assets are linked if they failed within the tolerance of each other on two or more UTC days.
+    Two assets are linked if they failed within the tolerance of each other on two or more UTC days. ``small_crowd``
+    is the most assets of one moment that are paired outright; it changes the work and never the result.
     """
     if times.DAY % tolerance_seconds:
         raise ValueError("the tolerance must divide a day")
-    events = _as_events(failures, tolerance_seconds)
-    present = materialize(_with_asset_summary(_shared_moments(events, tolerance_seconds)))
+    shared = materialize(_shared_moments(_as_events(failures, tolerance_seconds), tolerance_seconds))
+    trips, encounters = shared.where(F.col("crowd") > small_crowd), shared.where(F.col("crowd") <= small_crowd)
+    trip_degrees, trip_edges = _linked_by_trips(trips, tolerance_seconds)
+    further = materialize(_further_links(encounters, trips, tolerance_seconds))
+
+    degrees = trip_degrees.union(further.select(F.explode(F.array("low", "high")), F.lit(1)))
+    degrees = degrees.groupBy("asset_id").agg(F.sum("links").alias("links"))
+    members = connected_components(trip_edges.union(further)).toDF("asset_id", "group_id")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    grouped = join_per_key(members, sizes, "group_id").join(degrees, "asset_id")
+    return grouped.select("asset_id", "group_id", "group_size", "links")
+
+
+def _linked_by_trips(trips: DataFrame, tolerance_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """How many ``links`` trips alone give each asset, and a few edges that connect the same assets as they do."""
+    present = materialize(_with_asset_summary(trips))
     assets = present.select("asset_id", "history", "recurs").distinct()
     alike = assets.groupBy("history", "recurs")
     nodes = materialize(alike.agg(F.min("asset_id").alias("node"), F.count("*").alias("twins")))
     first_twins = nodes.select(F.col("node").alias("asset_id"), "twins")
     links = materialize(_links(join_per_key(present, first_twins, "asset_id"), tolerance_seconds))
 
-    roots = connected_components(links.select(F.col("low.asset_id").alias("low"), F.col("high.asset_id").alias("high")))
-    members = _with_degree(nodes, links).join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
-    sizes = members.groupBy("group_id").agg(F.sum("twins").alias("group_size"))
-    grouped = join_per_key(assets, join_per_key(members, sizes, "group_id"), "history")
-    return grouped.select("asset_id", "group_id", "group_size", "links")
+    linked = join_per_key(assets, _with_degree(nodes, links), "history")
+    between_nodes = links.select(F.col("low.asset_id").alias("low"), F.col("high.asset_id").alias("high"))
+    to_twins = linked.where(F.col("node") < F.col("asset_id")).select("node", "asset_id")
+    return linked.select("asset_id", "links"), between_nodes.union(to_twins)
+
+
+def _further_links(encounters: DataFrame, trips: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The pairs ``low`` and ``high`` that are linked only with the help of an encounter in a small crowd.
+
+    The trips of a pair are looked up from the asset that has fewer of them.
+    """
+    encounters = join_per_key(encounters, trips.groupBy("asset_id").count(), "asset_id", "left")
+    quieter_first = F.struct("a.count", "a.asset_id") < F.struct("b.count", "b.asset_id")
+    met = encounters.alias("a").join(encounters.alias("b"), "moment")
+    meeting = ["a.asset_id", F.col("b.asset_id").alias("partner"), "a.day"]
+    met = materialize(met.where(quieter_first & _coincide(tolerance_seconds)).select(meeting).distinct())
+
+    own_trips = join_per_key(met.select("asset_id", "partner").distinct(), trips, "asset_id")
+    partner_then = [F.col("a.partner") == F.col("b.asset_id"), F.col("a.moment") == F.col("b.moment")]
+    tripped = own_trips.alias("a").join(trips.alias("b"), partner_then).where(_coincide(tolerance_seconds))
+    days = met.unionByName(tripped.select(*meeting, F.col("a.day").alias("trip_day")), allowMissingColumns=True)
+    is_further = (F.min("day") < F.max("day")) & F.min("trip_day").eqNullSafe(F.max("trip_day"))
+    pair = [F.least("asset_id", "partner").alias("low"), F.greatest("asset_id", "partner").alias("high")]
+    return days.groupBy(pair).agg(is_further.alias("is_further")).where("is_further").select("low", "high")
+
+
+def _coincide(tolerance_seconds: int) -> Column:
+    """Whether two assets' rows ``a`` and ``b`` of one moment hold a coincidence that starts in it."""
+
+    def follows(one: str, other: str) -> Column:
+        return F.col(f"{other}.first_ts") <= times.shifted(f"{one}.last_own_ts", tolerance_seconds)
+
+    return (F.col("a.asset_id") != F.col("b.asset_id")) & (follows("a", "b") | follows("b", "a"))
 
 
 def _as_events(failures: DataFrame, seconds: int) -> DataFrame:
@@ -73,13 +117,6 @@ def _with_degree(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links(present: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The linked pairs ``low`` and ``high``, each a struct with its ``asset_id`` and its number of ``twins``."""
-
-    def coincide() -> Column:
-        def follows(one: str, other: str) -> Column:
-            return F.col(f"{other}.first_ts") <= times.shifted(f"{one}.last_own_ts", tolerance_seconds)
-
-        return (F.col("a.asset_id") != F.col("b.asset_id")) & (follows("a", "b") | follows("b", "a"))
-
     traits = ["crowded_moments", "asset_id", "crowded_day", "twins"]
     members = [F.struct(*(f"{side}.{name}" for name in traits)) for side in "ab"]
     task = F.pmod(F.xxhash64("asset_id"), F.ceil(F.col("crowd") / _SEARCHERS_PER_TASK))
@@ -89,7 +126,7 @@ def _links(present: DataFrame, tolerance_seconds: int) -> DataFrame:
     found = materialize(
         searchers.alias("a")
         .join(partners.alias("b"), ["moment", "task"])
-        .where(coincide())
+        .where(_coincide(tolerance_seconds))
         .groupBy(F.least(*members).alias("quieter"), F.greatest(*members).alias("busier"))
         .agg((F.min("a.day") < F.max("a.day")).alias("linked"))
     )
@@ -100,7 +137,7 @@ def _links(present: DataFrame, tolerance_seconds: int) -> DataFrame:
     confirmed = (
         undecided.join(skipped.alias("a"), F.col("quieter.asset_id") == F.col("a.asset_id"))
         .join(skipped.alias("b"), busier_then)
-        .where(coincide())
+        .where(_coincide(tolerance_seconds))
     )
     ends = [F.struct(f"{end}.asset_id", f"{end}.twins") for end in ("quieter", "busier")]
     pair = [F.least(*ends).alias("low"), F.greatest(*ends).alias("high")]
