@@ -34,6 +34,28 @@ BROKEN = {
     '{"name": "ab", "notes": {"a": 1}}': ["$.notes.*: type"],
 }
 
+COMPOSED = {
+    "$defs": {"a/place": {"type": "object", "required": ["city"]}},
+    "properties": {
+        "from": {"$ref": "#/$defs/a~1place", "required": ["date"]},
+        "to": {"anyOf": [{"$ref": "#/$defs/a~1place"}, {"type": "null"}]},
+        "fare": {"oneOf": [{"type": "integer"}, {"exclusiveMinimum": 0, "exclusiveMaximum": 2}]},
+        "seat": {"allOf": [{"type": "string", "format": "seat"}, {"not": {"const": "roof"}}]},
+        "stops": {"uniqueItems": True, "items": {"$ref": "#/$defs/a~1place"}},
+    },
+}
+
+BROKEN_WHEN_COMPOSED = {
+    "{}": [],
+    '{"from": {"city": 1, "date": 2}, "to": null, "fare": 2, "seat": "4a", "stops": []}': [],
+    '{"to": {"city": 1}, "fare": 0, "stops": [{"city": 1}, {"city": "1"}]}': [],
+    '{"from": {}}': ["$.from.date: required", "$.from.city: required"],
+    '{"to": {}, "fare": 1}': ["$.to: anyOf", "$.fare: oneOf"],
+    '{"fare": 2.5, "seat": "roof"}': ["$.fare: oneOf", "$.seat: not"],
+    '{"fare": 0.5, "seat": 4}': ["$.seat: type"],
+    '{"stops": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': ["$.stops: uniqueItems", "$.stops[*].city: required"],
+}
+
 CANONICAL = {
     ' { "b" : [1.50, {"z":null, "y":"\\u0041"}],\n"a":1.0 } ': '{"a":1,"b":[1.5,{"y":"A","z":null}]}',
     **dict.fromkeys(['{"a":1} x', '{"a":1}]', '{"a":1},2', '{"a":1,"a":2}', "{'a':1}", "{", "", None]),
@@ -48,10 +70,25 @@ def test_each_broken_keyword_is_named_with_its_path(spark):
     assert_rows(texts(spark, BROKEN).select("text", violations(F.col("parsed"), SCHEMA)), BROKEN.items())
 
 
+def test_schemas_combine_and_refer_to_their_definitions(spark):
+    found = texts(spark, BROKEN_WHEN_COMPOSED).select("text", violations(F.col("parsed"), COMPOSED))
+    assert_rows(found, BROKEN_WHEN_COMPOSED.items())
+
+
 def test_only_one_whole_value_parses_and_is_written_in_one_way(spark):
     assert_rows(texts(spark, CANONICAL).select("text", F.to_json("parsed")), CANONICAL.items())
 
 
-def test_a_keyword_that_is_not_checked_is_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("parsed"), {"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    ("inner", "reason"),
+    [
+        ({"patternProperties": {}}, "patternProperties"),
+        ({"anyOf": [{"multipleOf": 2}]}, "multipleOf"),
+        ({"$ref": "#"}, "recursive"),
+        ({"$ref": "#/$defs/absent"}, "names no member"),
+        ({"$ref": "other.json"}, "names no member"),
+    ],
+)
+def test_what_cannot_be_checked_is_refused(spark, inner, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.col("parsed"), {"properties": {"a": inner}})

@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import getitem
 from typing import Any
 
 from pyspark.sql import Column
@@ -9,10 +11,15 @@ from pyspark.sql import functions as F
 
 Schema = Mapping[str, Any]
 
-_ANNOTATIONS = {"$schema", "default", "description", "examples", "title"}
-_ASSERTIONS = {"type", "enum", "pattern", "properties", "required", "additionalProperties", "items"}
+_ANNOTATIONS = {"$comment", "$id", "$schema", "default", "deprecated", "description", "examples", "format", "title"}
+_DEFINITIONS = {"$defs", "definitions"}
+_ASSERTIONS = {"type", "enum", "const", "pattern", "required", "exclusiveMinimum", "exclusiveMaximum", "uniqueItems"}
+# The keywords that hold one schema, and those that hold a list of them.
+_WITH_SCHEMA = {"additionalProperties", "items", "not"}
+_WITH_SCHEMAS = {"allOf", "anyOf", "oneOf"}
 # The keywords that bound a value from below and above, by the type they apply to.
 _BOUNDS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
+_KEYWORDS = _ANNOTATIONS.union(_ASSERTIONS, _WITH_SCHEMA, _WITH_SCHEMAS, *_BOUNDS.values(), {"$ref", "properties"})
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -26,13 +33,43 @@ def parse_json(text: Column) -> Column:
     return F.when(F.try_variant_get(pair, "$[1]", "long") == marker, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """What a variant breaks of a schema, as texts like ``$.limit: maximum``. A null value, being absent, breaks none.
 
-    A keyword that is not implemented raises ``ValueError``, rather than passing everything.
+    A keyword that is not implemented raises ``ValueError``, rather than passing everything. So does a ``$ref`` that
+    is recursive or leads out of the schema. ``format`` is an annotation, as the standard has it by default.
     """
-    if unknown := schema.keys() - _ANNOTATIONS.union(_ASSERTIONS, *_BOUNDS.values()):
-        raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
+    return _violations(value, _inlined(schema, schema), "$")
+
+
+def _inlined(schema: Schema, root: Schema, followed: tuple[str, ...] = ()) -> Schema:
+    """The schema with what each ``$ref`` points to as one more of its ``allOf``."""
+    if unknown := schema.keys() - _KEYWORDS - _DEFINITIONS:
+        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    inlined = dict(schema)
+    for keyword, inner in schema.items():
+        if keyword == "properties":
+            inlined[keyword] = {name: _inlined(member, root, followed) for name, member in inner.items()}
+        elif keyword in _WITH_SCHEMAS:
+            inlined[keyword] = [_inlined(option, root, followed) for option in inner]
+        elif keyword in _WITH_SCHEMA and isinstance(inner, Mapping):
+            inlined[keyword] = _inlined(inner, root, followed)
+    if pointer := schema.get("$ref"):
+        if pointer in followed:
+            raise ValueError(f"the schema reference {pointer} is recursive")
+        inlined["allOf"] = [*inlined.get("allOf", ()), _inlined(_pointed_to(root, pointer), root, (*followed, pointer))]
+    return inlined
+
+
+def _pointed_to(root: Schema, pointer: str) -> Schema:
+    steps = (step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/"))
+    try:
+        return reduce(getitem, steps, {"#": root})
+    except (KeyError, TypeError):
+        raise ValueError(f"the schema reference {pointer} names no member of the schema") from None
+
+
+def _violations(value: Column, schema: Schema, path: str) -> Column:
     own = [F.when(broken, problem) for broken, problem in _assertions(value, schema, path)]
     found = [F.array_compact(F.array(*own).cast("array<string>")), *_nested_violations(value, schema, path)]
     nothing = F.array().cast("array<string>")
@@ -52,6 +89,14 @@ def _type_of(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
 
 
+def _canonical(constant: Any) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
+def _count_satisfied(value: Column, schemas: list[Schema]) -> Column:
+    return sum(((F.size(_violations(value, schema, "$")) == 0).cast("int") for schema in schemas), F.lit(0))
+
+
 def _unlisted_members(value: Column, schema: Schema) -> Column:
     return F.map_values(F.map_filter(_members(value), lambda name, _: ~name.isin(list(schema.get("properties", ())))))
 
@@ -66,8 +111,16 @@ def _assertions(value: Column, schema: Schema, path: str) -> Iterator[tuple[Colu
         is_integer = F.coalesce(F.rint(number) == number, F.lit(False))
         yield ~(kind.isin(allowed) | is_integer & ("integer" in allowed)), f"{path}: type"
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        yield ~F.to_json(value).isin(choices), f"{path}: enum"
+        yield ~F.to_json(value).isin([_canonical(choice) for choice in schema["enum"]]), f"{path}: enum"
+    if "const" in schema:
+        yield F.to_json(value) != _canonical(schema["const"]), f"{path}: const"
+    if "exclusiveMinimum" in schema:
+        yield number <= schema["exclusiveMinimum"], f"{path}: exclusiveMinimum"
+    if "exclusiveMaximum" in schema:
+        yield number >= schema["exclusiveMaximum"], f"{path}: exclusiveMaximum"
+    if schema.get("uniqueItems"):
+        spelled = F.transform(_items(value), lambda item: F.to_json(item))
+        yield F.array_distinct(spelled) != spelled, f"{path}: uniqueItems"
     if "pattern" in schema:
         yield ~string.rlike(schema["pattern"]), f"{path}: pattern"
     measures = {"number": number, "string": F.length(string), "array": F.array_size(_items(value))}
@@ -80,14 +133,22 @@ def _assertions(value: Column, schema: Schema, path: str) -> Iterator[tuple[Colu
         yield ~F.map_contains_key(_members(value), name), f"{path}.{name}: required"
     if schema.get("additionalProperties") is False:
         yield F.array_size(_unlisted_members(value, schema)) > 0, f"{path}: additionalProperties"
+    if "anyOf" in schema:
+        yield _count_satisfied(value, schema["anyOf"]) == 0, f"{path}: anyOf"
+    if "oneOf" in schema:
+        yield _count_satisfied(value, schema["oneOf"]) != 1, f"{path}: oneOf"
+    if "not" in schema:
+        yield _count_satisfied(value, [schema["not"]]) > 0, f"{path}: not"
 
 
 def _nested_violations(value: Column, schema: Schema, path: str) -> Iterator[Column]:
     def of_each(values: Column, inner: Schema, inner_path: str) -> Column:
-        return F.array_distinct(F.flatten(F.transform(values, lambda item: violations(item, inner, inner_path))))
+        return F.array_distinct(F.flatten(F.transform(values, lambda item: _violations(item, inner, inner_path))))
 
+    for inner in schema.get("allOf", ()):
+        yield _violations(value, inner, path)
     for name, inner in schema.get("properties", {}).items():
-        yield violations(F.try_element_at(_members(value), F.lit(name)), inner, f"{path}.{name}")
+        yield _violations(F.try_element_at(_members(value), F.lit(name)), inner, f"{path}.{name}")
     if isinstance(schema.get("additionalProperties"), Mapping):
         yield of_each(_unlisted_members(value, schema), schema["additionalProperties"], f"{path}.*")
     if "items" in schema:
