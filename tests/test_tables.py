@@ -152,3 +152,10 @@ def test_a_loop_keeps_no_more_than_two_tables(spark):
         rows = relay.write(rows.selectExpr("id + 1 AS id"))
         folders |= {Path(file).parent for file in rows.inputFiles()}
     assert (rows.first().id, len(folders)) == (4, 2)
+
+
+def test_replacing_an_appended_table_spares_a_folder_of_other_things(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(ValueError, match="other than a table"):
+        AppendTable(spark, str(tmp_path), COUNTS).replace(table(spark, COUNTS, STORED))
+    assert (tmp_path / "notes.txt").exists()
