@@ -115,6 +115,36 @@ def test_insults_of_an_unknown_language_are_learned_and_hold_on_unseen_documents
     assert_rows(flagged, [(number,) for number in [*range(400, 600, 4), *range(600, 650)]])
 
 
+def flooded(spark, copies, edited=False):
+    """400 documents, every tenth toxic, followed by copies of one long toxic text, and the labels of all."""
+    dice = random.Random(3)
+    texts = [prose(dice, 200) + " Grobak grobil grobut." * (number % 10 == 0) for number in range(400)]
+    long_text = prose(dice, 2000) + " You are an idiot." * 10
+    texts += [f"{long_text} {prose(dice, 3)}" if edited else long_text for _ in range(copies)]
+    labels = [(number, int(number % 10 == 0 or number >= 400)) for number in range(len(texts))]
+    return documents(spark, texts), table(spark, "doc_id long, toxic int", labels)
+
+
+@pytest.mark.parametrize("edited", [False, True], ids=["copies", "near copies"])
+def test_clean_documents_stay_clean_when_a_long_toxic_text_holds_a_third_of_the_rows(spark, edited):
+    docs, labels = flooded(spark, 200, edited)
+    flagged = toxicity.score_toxicity(docs, toxicity.learn_insults(docs, labels)).where("score >= 0.5")
+    assert_rows(flagged.select("doc_id"), [(number,) for number in [*range(0, 400, 10), *range(400, 600)]])
+
+
+def test_equal_texts_count_once_whatever_their_keys(spark):
+    docs, labels = flooded(spark, 200)
+    assert toxicity.learn_insults(docs.union(docs), labels) == toxicity.learn_insults(*flooded(spark, 1))
+
+
+def test_every_insult_of_an_example_is_learned(spark):
+    dice = random.Random(4)
+    words = [f"q{vowel}{last}" for vowel in "aeiou" for last in "bdfgklmn"]
+    texts = [prose(dice, 8000) + " " + " ".join(words) * (number < 10) for number in range(40)]
+    labels = table(spark, "doc_id long, toxic int", [(number, int(number < 10)) for number in range(40)])
+    assert set(words) <= set(toxicity.learn_insults(documents(spark, texts), labels))
+
+
 @pytest.mark.parametrize("labels", [[], [(5, 1), (5, 0), (1, 1)], [(2, 0), (6, 0)]], ids=["none", "toxic", "clean"])
 def test_nothing_is_learned_without_both_kinds_of_examples(spark, labels):
     labelled = table(spark, "doc_id long, toxic int", labels)

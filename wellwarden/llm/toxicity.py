@@ -5,7 +5,6 @@ strongly; it has a built-in core and can be extended from labelled documents, in
 over the texts without a shuffle.
 """
 
-import heapq
 import math
 import re
 import string
@@ -17,12 +16,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from wellwarden.llm.descent import descend
-from wellwarden.llm.sampling import sample_documents
+from wellwarden.llm.sampling import bounded_sample, sample_documents
 from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
 from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, WORD_CLASSES, Symbol, clause_machine, with_citations
 from wellwarden.schemas import COUNT, NUMBER, TEXT, schema_of
@@ -36,6 +35,7 @@ BUILT_IN_INSULTS = {
 
 CLAUSE = schema_of(start=COUNT, end=COUNT, kind=TEXT, weight=NUMBER)
 SCORES = schema_of(score=NUMBER, clauses=ArrayType(CLAUSE))
+_EXPOSURES = schema_of(terms=ArrayType(IntegerType()), factors=ArrayType(NUMBER))
 
 # The weight that makes a text toxic is 1 for a short one and grows with the square root of its length, so that a book
 # is not condemned for a few mild words. It stays below the weight of one threat.
@@ -82,12 +82,12 @@ class ClauseMatcher:
             found.append({"start": start, "end": end, "kind": max(weighed)[1], "weight": sum(w for w, _ in weighed)})
         return found
 
-    def exposures(self, text: str, limit: int) -> list[tuple[str, float]]:
-        """The ``limit`` heaviest terms in the text, each with the sum of the factors that the grammar gives it."""
+    def exposures(self, text: str, bar: float) -> dict[str, float]:
+        """Every term in the text, in alphabetical order, with the sum of its factors over the text's ``bar``."""
         factors = Counter()
         for token, kind, factor in chain.from_iterable(matches for _, _, matches in self._matches(text)):
-            factors.update(dict.fromkeys(self._terms(token) if kind == "insult" else (), factor))
-        return heapq.nlargest(limit, factors.items(), key=lambda item: (self._insults[item[0]], item[0]))
+            factors.update(dict.fromkeys(self._terms(token) if kind == "insult" else (), factor / bar))
+        return dict(sorted(factors.items()))
 
     def _matches(self, text: str) -> Iterator[Clause]:
         """The machine starts afresh on each line and matches nothing without a trigger, so other lines are skipped."""
@@ -153,38 +153,46 @@ def learn_insults(
     label: str = "toxic",
     max_examples: int = 100_000,
     max_terms: int = 20_000,
-    terms_per_example: int = 32,
 ) -> dict[str, float]:
     """The built-in lexicon, extended by the words and stems that explain which documents are labelled 1.
 
-    At most ``max_examples`` labelled keys are drawn by hash. Up to ``max_terms`` terms that are rare in the clean
-    ones become candidates. Their weights maximise the likelihood of the labels under the grammar, from the
-    ``terms_per_example`` likeliest candidates of each example, so a word that only accompanies real insults
+    At most ``max_examples`` labelled texts are drawn by hash, and equal texts with one label count once. Up to
+    ``max_terms`` terms that are rare in the clean ones become candidates. Their weights maximise the likelihood of
+    the labels under the grammar, from every candidate in every example, so a word that only accompanies real insults
     gets none. Null keys and labels are ignored, and a key with both labels is toxic. Without examples of both
     kinds, nothing is learned.
     """
     known = labels.dropna(subset=label).groupBy(F.col(key).alias("key")).agg(F.max(F.col(label) == 1).alias("toxic"))
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
-    examples = sample_documents(texts, known, "key", max_examples, "toxicity")
+    examples = _distinct_examples(texts, known, max_examples)
     candidates = _candidate_terms(examples, max_terms)
     if not candidates:
         return dict(BUILT_IN_INSULTS)
 
     matcher = share(docs.sparkSession, ClauseMatcher(candidates))
+    numbers = share(docs.sparkSession, {term: number for number, term in enumerate(candidates)})
 
     def exposures(piece: pa.Array) -> tuple[list, list]:
-        wholes = decoded(piece)
-        terms = [matcher.value.exposures(whole, terms_per_example) for whole in wholes]
-        return terms, [round(_bar(whole), 1) for whole in wholes]
-
-    exposed = with_computed(examples, F.col("text"), exposures, schema_of(terms=MapType(TEXT, NUMBER), bar=NUMBER))
-    pattern = F.struct("toxic", "bar", F.map_entries("terms").alias("terms"))
-    # Copies of a document expose the same terms, and count once.
-    patterns = exposed.where(F.size("terms") > 0).groupBy("key").agg(F.max(pattern).alias("pattern"))
-    learned = _fit_weights(sorted(patterns.select("pattern.*").distinct().collect()), candidates)
+        found = [matcher.value.exposures(whole, round(_bar(whole), 1)) for whole in decoded(piece)]
+        return [[numbers.value[term] for term in own] for own in found], [list(own.values()) for own in found]
+
+    exposed = with_computed(examples, F.col("text"), exposures, _EXPOSURES)
+    # Near copies of a document expose the same terms, and count once.
+    patterns = exposed.where(F.size("terms") > 0).select("toxic", "terms", "factors").distinct()
+    ordered = patterns.withColumn("order", F.xxhash64("toxic", "terms", "factors")).toArrow().sort_by("order")
+    learned = _fit_weights(ordered, candidates)
     return BUILT_IN_INSULTS | {term: max(weight, BUILT_IN_INSULTS.get(term, 0)) for term, weight in learned.items()}
 
 
+def _distinct_examples(texts: DataFrame, known: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct pairs of a text and its label. Only their digests are shuffled."""
+    drawn = sample_documents(texts, known, "key", limit, "toxicity")
+    digest = F.concat(F.sha2("text", 256), F.col("toxic").cast("string")).alias("digest")
+    stored = materialize(drawn.select("text", "toxic", digest, F.monotonically_increasing_id().alias("row")))
+    firsts = bounded_sample(stored.groupBy("digest").agg(F.min("row").alias("row")), "digest", limit, "toxicity")
+    return stored.join(F.broadcast(firsts.select("row")), "row").select("text", "toxic")
+
+
 def _bar(text: str) -> float:
     return min(math.sqrt(1 + len(text) / _TYPICAL_LENGTH), _HIGHEST_BAR)
 
@@ -234,14 +242,13 @@ def _candidate_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     return dict(likeliest.collect())
 
 
-def _fit_weights(examples: list[Row], evidence: Mapping[str, float]) -> dict[str, float]:
+def _fit_weights(examples: pa.Table, evidence: Mapping[str, float]) -> dict[str, float]:
     """Maximum likelihood with a price on every weight, by descent on the weights' logarithms."""
-    if not examples:
+    if not examples.num_rows:
         return {}
-    numbers = {term: number for number, term in enumerate(evidence)}
-    entries = [(row, numbers[term], factor / own.bar) for row, own in enumerate(examples) for term, factor in own.terms]
-    rows, terms, factors = map(np.array, zip(*entries))
-    toxic = np.array([own.toxic for own in examples])
+    rows = np.repeat(np.arange(examples.num_rows), pc.list_value_length(examples["terms"]).to_numpy())
+    terms, factors = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "factors"))
+    toxic = examples["toxic"].to_numpy()
     prices = _WEIGHT_PRICE / np.array(list(evidence.values()))
 
     def gradient(logarithms: np.ndarray) -> np.ndarray:
@@ -250,7 +257,7 @@ def _fit_weights(examples: list[Row], evidence: Mapping[str, float]) -> dict[str
         scores = _score(totals)
         labelled_toxic = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * scores
         pulls = _STEEPNESS * scores * (1 - scores) / totals / np.where(toxic, labelled_toxic, labelled_toxic - 1)
-        return weights * (prices - np.bincount(terms, factors * pulls[rows], len(numbers)))
+        return weights * (prices - np.bincount(terms, factors * pulls[rows], len(evidence)))
 
     weights = np.exp(descend(gradient, -np.log1p(prices))).clip(max=_HEAVIEST_TERM).round(3)
-    return {term: weight for term, weight in zip(numbers, weights.tolist()) if weight >= 0.05}
+    return {term: weight for term, weight in zip(evidence, weights.tolist()) if weight >= 0.05}
