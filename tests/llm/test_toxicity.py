@@ -76,6 +76,21 @@ def test_a_threat_needs_someone_who_means_it_and_someone_it_would_hit(sentence,
     assert (sum(clause["weight"] for clause in clauses) >= 1) == threatens
 
 
+def test_an_aimed_insult_decides_at_any_length_and_stray_words_do_not(spark):
+    aimed = ["You are an idiot.", "You clown."]
+    others = ["You are not a total idiot.", "He called you an idiot.", "Trash, garbage and useless ugly trash."]
+    texts = aimed + [f"{LONG_TEXT}\n{sentence}" for sentence in aimed + others]
+    scored = toxicity.score_toxicity(documents(spark, texts)).select("doc_id", "score")
+    scores = [score for _, score in sorted(scored.collect())]
+    assert scores[:2] == scores[2:4]
+    assert min(scores[:4]) >= 0.5 > max(scores[4:])
+
+
+def test_the_fit_counts_terms_as_scoring_does():
+    matcher, text = toxicity.ClauseMatcher({"idiot": 1.0}), f"{LONG_TEXT}\nYou idiot. An idiot."
+    assert matcher.exposures(text, 7.0)["idiot"] == matcher.weigh(text)[1] == pytest.approx(3 + 1 / 7)
+
+
 def test_clauses_come_with_their_spans_kinds_and_weights():
     text = "Größe 😀 fine.\nWell, you total idiot! I will hurt you"
     clauses = toxicity.ClauseMatcher({"idiot": 2.0}).clauses(text)

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from wellwarden.llm.descent import descend
 from wellwarden.llm.sampling import bounded_sample, sample_documents
 from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
-from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, WORD_CLASSES, Symbol, clause_machine, with_citations
+from wellwarden.llm.toxicity_grammar import CLAUSE_ENDS, TARGETED, WORD_CLASSES, Symbol, clause_machine, with_citations
 from wellwarden.schemas import COUNT, NUMBER, TEXT, schema_of
 from wellwarden.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ CLAUSE = schema_of(start=COUNT, end=COUNT, kind=TEXT, weight=NUMBER)
 SCORES = schema_of(score=NUMBER, clauses=ArrayType(CLAUSE))
 _EXPOSURES = schema_of(terms=ArrayType(IntegerType()), factors=ArrayType(NUMBER))
 
-# The weight that makes a text toxic is 1 for a short one and grows with the square root of its length, so that a book
-# is not condemned for a few mild words. It stays below the weight of one threat.
+# A weight of 1 makes a text toxic. Stray, negated and reported words are divided by a bar that grows with the square
+# root of its length, so that a book is not condemned for a few of them. Aimed insults and threats count in full.
 _TYPICAL_LENGTH = 2000
 _HIGHEST_BAR = 7.0
 _STEEPNESS = 6
@@ -76,17 +76,22 @@ class ClauseMatcher:
 
     def clauses(self, text: str) -> list[dict]:
         """The matched clauses: their spans in code points, the kind of their heaviest match, and their weights."""
-        found = []
+        return self.weigh(text)[0]
+
+    def weigh(self, text: str) -> tuple[list[dict], float]:
+        """The ``clauses``, and what they count for together in a text of this length."""
+        found, total, bar = [], 0.0, _bar(text)
         for start, end, matches in self._matches(text):
             weighed = [(factor * self._weight(token, kind), kind) for token, kind, factor in matches]
             found.append({"start": start, "end": end, "kind": max(weighed)[1], "weight": sum(w for w, _ in weighed)})
-        return found
+            total += sum(_diluted(factor, bar) * self._weight(token, kind) for token, kind, factor in matches)
+        return found, total
 
     def exposures(self, text: str, bar: float) -> dict[str, float]:
-        """Every term in the text, in alphabetical order, with the sum of its factors over the text's ``bar``."""
+        """Every term in the text, in alphabetical order, with what its uses count for under the text's ``bar``."""
         factors = Counter()
         for token, kind, factor in chain.from_iterable(matches for _, _, matches in self._matches(text)):
-            factors.update(dict.fromkeys(self._terms(token) if kind == "insult" else (), factor / bar))
+            factors.update(dict.fromkeys(self._terms(token) if kind == "insult" else (), _diluted(factor, bar)))
         return dict(sorted(factors.items()))
 
     def _matches(self, text: str) -> Iterator[Clause]:
@@ -131,16 +136,15 @@ class ClauseMatcher:
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = BUILT_IN_INSULTS, text: str = "text") -> DataFrame:
     """Add ``clauses``, every matched clause of the whole text, and a ``score`` from 0 to 1.
 
-    The score passes 0.5 when the clauses together outweigh the bar for the text's length. A null or empty text has
-    no clauses and scores 0. Repeated rows stay, and an empty table gives an empty result.
+    The score passes 0.5 when the clauses together weigh 1. Aimed insults and threats count in full at any length;
+    stray, negated and reported words count for less the longer the text is. A null or empty text has no clauses and
+    scores 0. Repeated rows stay, and an empty table gives an empty result.
     """
     matcher = share(docs.sparkSession, ClauseMatcher(insults))
 
     def scores(piece: pa.Array) -> tuple[np.ndarray, list]:
-        texts = decoded(piece)
-        clauses = [matcher.value.clauses(whole) for whole in texts]
-        weights = np.array([sum(clause["weight"] for clause in own) for own in clauses])
-        return _score(weights / [_bar(whole) for whole in texts]), clauses
+        clauses, totals = zip(*map(matcher.value.weigh, decoded(piece)))
+        return _score(np.array(totals)), list(clauses)
 
     return with_computed(docs, utf8(text), scores, SCORES)
 
@@ -197,8 +201,13 @@ def _bar(text: str) -> float:
     return min(math.sqrt(1 + len(text) / _TYPICAL_LENGTH), _HIGHEST_BAR)
 
 
-def _score(weight_over_bar: np.ndarray) -> np.ndarray:
-    return 1 - 1 / (1 + weight_over_bar**_STEEPNESS)
+def _diluted(factor: float, bar: float) -> float:
+    """A match's factor in its text. Only a match that is aimed, unnegated and unreported reaches ``TARGETED``."""
+    return factor if factor >= TARGETED else factor / bar
+
+
+def _score(totals: np.ndarray) -> np.ndarray:
+    return 1 - 1 / (1 + totals**_STEEPNESS)
 
 
 def _folded(text: str) -> str:
