@@ -14,7 +14,7 @@ from wellwarden.sources.scratch import materialize
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 MAX_TOXICITY = 0.5
-# Low enough that a text of a word or two passes. Unrelated profiles have cosines of 0, give or take 0.02.
+# What even a word or two must reach; longer texts need more. Unrelated profiles have cosines of 0, give or take 0.02.
 MIN_LANGUAGE_SCORE = 0.04
 
 
@@ -27,10 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that resemble a language of the dataset. A null ``lang`` becomes the identified one.
 
-    Texts that are null or have no letter go. Repeated rows stay.
+    The longer a text, the closer it must be, as the dataset's own documents are. Texts that are null or have no
+    letter go. Repeated rows stay.
     """
-    identified = language.identify_language(docs, queries.dataset_prototypes(spark, sf_dir))
-    known = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    prototypes = queries.dataset_prototypes(spark, sf_dir)
+    typical = queries.dataset_typical_scores(spark, sf_dir, prototypes)
+    identified = language.identify_with_thresholds(docs, prototypes, typical)
+    known = identified.where(F.col("score") >= F.greatest("min_score", F.lit(MIN_LANGUAGE_SCORE)))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The documents here, the abusive one included, are made up for the tests."""
 
 import random
+import string
 
 import pytest
 from tokenizers import Tokenizer
@@ -44,6 +45,25 @@ def test_each_stage_removes_its_own_cases_and_takes_odd_rows(spark, dataset, tok
     assert docs.count() == len(present[4])
 
 
+def test_unlearned_languages_go_while_short_and_repetitive_texts_stay(spark, fleet):
+    dice = random.Random(2)
+    # Sentences and random letters made up for the test.
+    unlearned = [
+        "Il treno per Roma parte domani mattina dalla stazione centrale e arriva nel pomeriggio.",
+        "Huomenna aamulla juna lähtee Helsingistä ja saapuu iltapäivällä Ouluun.",
+        "Jutro rano pociąg odjeżdża z Warszawy i przyjeżdża po południu do Krakowa.",
+        " ".join("".join(dice.choices(string.ascii_lowercase, k=dice.randint(2, 9))) for _ in range(300)),
+    ]
+    learned = [
+        "The end.",
+        "Und der",
+        "the end " * 500,
+        "The train to London leaves tomorrow morning from the central station and arrives in the afternoon.",
+    ]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, unlearned + learned), fleet)
+    assert {row.text for row in kept.collect()} == set(learned)
+
+
 def test_a_run_ends_in_the_token_ids_of_clean_documents(spark, dataset, tokenizer_dir):
     library = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
     texts = {key: text for key, text, *_ in CLEAN + PLANTED[-1:]}

@@ -10,7 +10,7 @@ All sums are of whole numbers, so prototypes do not depend on how the rows are p
 import hashlib
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellwarden.llm.tasks import decoded, pieces, share, utf8, with_computed
-from wellwarden.schemas import NUMBER, TEXT, schema_of
+from wellwarden.schemas import COUNT, NUMBER, TEXT, schema_of
 
 UNDETERMINED = "und"
 PREDICTIONS = schema_of(lang_pred=TEXT, score=NUMBER)
 
 _TRIGRAMS_AT_ONCE = 512
+# Random letter vectors blur a cosine by one over the root of the dimensions. This many such errors are forgiven.
+_FORGIVEN_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,18 @@ class Prototypes:
 
     def nearest(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and its cosine held between 0 and 1."""
+        return self.measure(texts)[:2]
+
+    def measure(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``nearest``, and each text's size: its number of distinct trigrams, which repetition does not raise."""
+        alphabet, trigrams, owners, counts = _count_trigrams(texts)
+        sizes = np.bincount(owners, minlength=len(texts))
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        profiles = bundle(texts, np.arange(len(texts)), self.vectors.shape[1])
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), sizes
+        profiles = _bundle_counted((alphabet, trigrams, owners, counts), np.arange(len(texts)), self.vectors.shape[1])
         cosines = _unit(profiles) @ _unit(self.vectors).T
         languages = np.where(profiles.any(axis=1), np.array(self.languages)[cosines.argmax(axis=1)], UNDETERMINED)
-        return languages, cosines.max(axis=1).round(12).clip(0, 1)
+        return languages, cosines.max(axis=1).round(12).clip(0, 1), sizes
 
 
 def letter_vector(letter: str, dimensions: int) -> np.ndarray:
@@ -55,7 +63,11 @@ def bundle(texts: Sequence[str], groups: np.ndarray, dimensions: int) -> np.ndar
 
     A trigram that a text has n times counts ``1 + floor(log2 n)``, so that one repeated word does not drown the rest.
     """
-    alphabet, trigrams, owners, counts = _count_trigrams(texts)
+    return _bundle_counted(_count_trigrams(texts), groups, dimensions)
+
+
+def _bundle_counted(counted: tuple, groups: np.ndarray, dimensions: int) -> np.ndarray:
+    alphabet, trigrams, owners, counts = counted
     letters = np.stack([letter_vector(letter, dimensions) for letter in alphabet])
     rotated = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
     is_new = np.diff(trigrams, prepend=-1) != 0
@@ -112,6 +124,47 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
     return with_computed(docs, utf8(text), lambda texts: model.value.nearest(decoded(texts)), PREDICTIONS)
 
 
+def learn_typical_scores(
+    docs: DataFrame, prototypes: Prototypes, text: str = "text", lang: str = "lang"
+) -> dict[str, np.ndarray]:
+    """For each language, rows of a size and the median cosine of its texts of about that size, from size 0 upwards.
+
+    Every row that has a language and a letter counts, for the language nearest to it. Sizes are grouped by doubling.
+    """
+    model = share(docs.sparkSession, prototypes)
+    labelled = docs.where(F.col(lang).isNotNull()).select(utf8(text).alias("text"))
+    schema = schema_of(PREDICTIONS, size=COUNT)
+    measured = with_computed(labelled, F.col("text"), lambda texts: model.value.measure(decoded(texts)), schema)
+    groups = measured.where(F.col("size") > 0).groupBy("lang_pred", F.floor(F.log2("size")))
+    # Rounded, a group has at most 101 different scores to keep for its median.
+    medians = groups.agg(F.avg("size"), F.median(F.round("score", 2)))
+    curves = defaultdict(lambda: [(0.0, 0.0)])
+    for language, _, size, score in sorted(medians.collect()):
+        curves[language].append((size, score))
+    return {language: np.array(points) for language, points in curves.items()}
+
+
+def identify_with_thresholds(
+    docs: DataFrame, prototypes: Prototypes, typical: Mapping[str, np.ndarray], text: str = "text"
+) -> DataFrame:
+    """``identify_language``, with the ``min_score`` that a text of this size needs to pass as its nearest language.
+
+    That is halfway from an unrelated text's cosine, 0, to the ``typical`` one, less the blur of the random vectors.
+    """
+    model = share(docs.sparkSession, prototypes)
+    blur = _FORGIVEN_ERRORS / np.sqrt(prototypes.vectors.shape[1])
+
+    def identified(piece: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        languages, scores, sizes = model.value.measure(decoded(piece))
+        expected = np.zeros(len(piece))
+        for language in typical.keys() & set(languages):
+            own, (known_sizes, medians) = languages == language, typical[language].T
+            expected[own] = np.interp(np.sqrt(sizes[own]), np.sqrt(known_sizes), medians)
+        return languages, scores, (expected / 2 - blur).clip(min=0)
+
+    return with_computed(docs, utf8(text), identified, schema_of(PREDICTIONS, min_score=NUMBER))
+
+
 def _require_few(languages: float, limit: int) -> None:
     if languages > limit:
         raise ValueError(f"more than {limit} languages: check the language column, or raise max_languages")

@@ -54,6 +54,11 @@ def dataset_prototypes(spark: SparkSession, data_dir: str) -> language.Prototype
     return language.learn_prototypes(LANGUAGE_FOLD.others(read_table(spark, data_dir, "documents")))
 
 
+def dataset_typical_scores(spark: SparkSession, data_dir: str, prototypes: language.Prototypes) -> dict:
+    """The cosines that the documents behind ``dataset_prototypes`` reach, by language and size."""
+    return language.learn_typical_scores(LANGUAGE_FOLD.others(read_table(spark, data_dir, "documents")), prototypes)
+
+
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Replace the text by ``token_ids``, ``n_tokens``, and SHA-256 digests of the ids and of what they decode to.
 
