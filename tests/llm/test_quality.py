@@ -1,6 +1,7 @@
 """The junk here is made up for the tests by corrupting made-up prose."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -51,6 +52,26 @@ def test_a_model_from_a_bounded_sample_holds_on_unseen_documents(spark):
     assert scored.where("(score >= 0.5) = (doc_id % 4 != 0)").count() > 0.97 * 400
 
 
+def test_the_prior_counts_every_document_however_few_examples_are_drawn(spark):
+    good, junk = web_texts(5, [True, False])
+    # Enough junk for both halves to hold some, since each is scored by what the other teaches.
+    docs = documents(spark, [good] * 987 + [junk] * 13)
+    model = quality.learn_quality(docs, docs.where("doc_id < 100").select("doc_id"), max_examples=50)
+    assert model.prior == pytest.approx(0.987)
+    assert (model.scores(measured([good, junk])) >= 0.5).tolist() == [True, False]
+
+
+def test_sums_on_spark_give_the_model_that_sums_in_memory_give(tuned, monkeypatch):
+    # Each step is a Spark job, and a few show any difference between the two.
+    monkeypatch.setattr(quality, "descend", partial(quality.descend, steps=5))
+    spark = tuned({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    docs = documents(spark, web_texts(6, [number % 4 != 0 for number in range(300)])).repartition(3)
+    trusted = docs.where("doc_id < 150 AND doc_id % 4 != 0").select("doc_id")
+    in_memory, on_spark = quality.learn_quality(docs, trusted), quality.learn_quality(docs, trusted, max_collected=0)
+    assert on_spark.prior == in_memory.prior
+    assert on_spark.weights == pytest.approx(in_memory.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize("trusted", [[], [(None,), (1,), (4,), (5,), (5,)]], ids=["no examples", "odd examples"])
 def test_odd_rows_get_a_score_and_blank_ones_zero(spark, trusted):
     odd = odd_documents(spark, "score", "kind", "statistics")

@@ -1,4 +1,4 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Gradient descent for models whose weights fit in memory."""
 
 from collections.abc import Callable
 

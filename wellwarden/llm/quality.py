@@ -10,6 +10,7 @@ The classifier is linear in how far a text's statistics lie above and below thos
 
 import math
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wellwarden.llm.descent import descend, sigmoid
-from wellwarden.llm.sampling import bounded_sample
+from wellwarden.llm.sampling import sample_documents
 from wellwarden.llm.tasks import utf8, with_computed
 from wellwarden.schemas import NUMBER, schema_of
+from wellwarden.sources.scratch import materialize
 
 # Kinds of bytes whose shares are measured. Bytes beyond ASCII count with the lower-case letters.
 _BYTE_KINDS = {
@@ -43,6 +45,12 @@ STATISTICS = [*_BYTE_KINDS, "length", "word_length", "distinct_words", "stutter"
 _SPAN_WORDS = 100
 _MIN_SPREAD = 0.01
 _WEIGHT_DECAY = 1e-4
+_QUANTILE_STEPS = 2**14
+
+# Examples are dealt into two halves. A summand maps some rows of deviations, and their half, to an array. A summing
+# adds a summand up over all rows, and gives one sum for each half.
+Summand = Callable[[np.ndarray, int], np.ndarray]
+Summing = Callable[[Summand], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,30 +85,34 @@ def text_statistics(text: bytes) -> np.ndarray:
 
 
 def learn_quality(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", max_examples: int = 20_000
+    docs: DataFrame,
+    trusted: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    max_examples: int = 20_000,
+    max_collected: int = 250_000,
 ) -> QualityModel:
-    """Fit the classifier on the documents whose keys are in ``trusted``, against ``docs`` as unlabelled text.
+    """Fit the classifier on the documents whose keys are in ``trusted``, against all of ``docs`` as unlabelled text.
 
-    At most ``max_examples`` keys of each kind are drawn by hash, and only their statistics leave the executors. Null
-    keys and null or empty texts are no examples, and a repeated key is one. Without examples of both kinds, every
-    text scores 0.5.
+    At most ``max_examples`` distinct, non-null trusted keys are drawn by hash. Every row of ``docs`` counts towards
+    the prior and the risk. Up to ``max_collected`` rows of statistics are summed in memory; more stay in a table that
+    Spark sums at each step, which gives the same model. Null or empty texts are no examples. Without examples of both
+    kinds, every text scores 0.5.
     """
-    texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
-
-    def drawn(keys: DataFrame, kind: str) -> DataFrame:
-        distinct = keys.select(F.col(key).alias("key")).dropna().distinct()
-        return bounded_sample(distinct, "key", max_examples, kind).withColumn("kind", F.lit(kind))
+    texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text")).where(F.length("text") > 0)
 
     def measure(piece: pa.Array) -> list[list]:
         return [[text_statistics(whole) for whole in piece.to_pylist()]]
 
-    chosen = F.broadcast(drawn(trusted, "positive").union(drawn(docs, "unlabelled")))
-    examples = texts.where(F.length("text") > 0).join(chosen, "key")
-    measured = with_computed(examples, F.col("text"), measure, schema_of(statistics=ArrayType(NUMBER)))
-    table = measured.groupBy("kind", "key").agg(F.max("statistics").alias("statistics")).toArrow().sort_by("key")
-    statistics = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
-    is_positive = table["kind"].to_numpy() == "positive"
-    return fit_model(statistics[is_positive], statistics[~is_positive])
+    measured = with_computed(texts, F.col("text"), measure, schema_of(statistics=ArrayType(NUMBER)))
+    stored = materialize(measured.select("key", "statistics", F.xxhash64("key", "statistics").alias("draw")))
+    keys = trusted.select(F.col(key).alias("key")).distinct()
+    drawn = sample_documents(stored, keys, "key", max_examples, "positive")
+    positives = drawn.groupBy("key").agg(F.max("statistics").alias("statistics")).toArrow().sort_by("key")
+    unlabelled = stored.select("statistics", "draw")
+    if unlabelled.count() <= max_collected:
+        unlabelled = unlabelled.toArrow().sort_by("draw")
+    return fit_model(_matrix(positives), unlabelled)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -117,50 +129,90 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     return with_computed(docs, utf8(text), scores, schema_of(score=NUMBER))
 
 
-def fit_model(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Estimate the class prior from rows of statistics, then minimise the non-negative risk under the sigmoid loss."""
+def fit_model(positives: np.ndarray, unlabelled: np.ndarray | pa.Table | DataFrame) -> QualityModel:
+    """Estimate the class prior from rows of statistics, then minimise the non-negative risk under the sigmoid loss.
+
+    The unlabelled rows may be a table of ``statistics`` and a hash, ``draw``, that deals them into halves.
+    """
     width = positives.shape[1]
-    if not len(positives) or not len(unlabelled):
+    if not len(positives) or (unlabelled.isEmpty() if isinstance(unlabelled, DataFrame) else not len(unlabelled)):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
     low, centre, high = np.quantile(positives, [0.1, 0.5, 0.9], axis=0)
     spread = np.maximum(high - low, _MIN_SPREAD)
-    good, mixed = _deviations(positives, centre, spread), _deviations(unlabelled, centre, spread)
-    prior = estimate_prior(good, mixed)
+    good, mixed = _halves(positives, centre, spread), _summing(unlabelled, centre, spread)
+    trusted = _in_memory(good)
+    *by_half, start = _tell_apart(trusted, mixed, 2 * width + 1)
+    prior = estimate_prior(good, mixed, by_half)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (good_passed, good_slope), (mixed_passed, mixed_slope) = _passed(good, weights), _passed(mixed, weights)
+        (good_passed, good_slope), (mixed_passed, mixed_slope) = _passed(trusted, weights), _passed(mixed, weights)
         bad_slope = mixed_slope - prior * good_slope
         # A negative estimate of the risk on bad documents is overfitting, and is stepped back from.
         if mixed_passed - prior * good_passed < 0:
             return -bad_slope
         return bad_slope - prior * good_slope
 
-    start = _tell_apart(good, mixed)
-    start[-1] -= np.quantile(mixed @ start, 1 - prior)
+    # Descent starts from the cut that passes the prior's share. No deviation exceeds 1, which bounds the margins.
+    cuts = np.linspace(-1, 1, _QUANTILE_STEPS) * np.abs(start).sum()
+    start[-1] -= cuts[_share_above(mixed, [start, start], cuts) >= prior].max(initial=cuts[0])
     return QualityModel(centre, spread, descend(gradient, start, _WEIGHT_DECAY), prior)
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+def estimate_prior(good: list[np.ndarray], mixed: Summing, by_half: list[np.ndarray]) -> float:
     """The share of the unlabelled rows that are like the positive ones.
 
     Above a high enough score there are only good rows, so the unlabelled share there over the positive share is the
     prior. The score to cut at is the one with the lowest upper confidence bound. Each half of the rows is scored by
-    a classifier fitted on the other half.
+    the classifier in ``by_half`` that was fitted on the other half.
     """
-    if min(len(good), len(mixed)) < 2:
+    sizes = sum(map(len, good)), mixed(lambda rows, _: np.array(len(rows))).sum()
+    if min(sizes) < 2:
         return 0.5
-    good, mixed = map(np.random.default_rng(0).permutation, (good, mixed))
-    halves = [(half, _tell_apart(good[1 - half :: 2], mixed[1 - half :: 2])) for half in (0, 1)]
-    good_scores, mixed_scores = (
-        np.sort(np.concatenate([rows[half::2] @ weights for half, weights in halves])) for rows in (good, mixed)
-    )
-    good_above = 1 - np.searchsorted(good_scores, good_scores) / len(good)
-    mixed_above = 1 - np.searchsorted(mixed_scores, good_scores) / len(mixed)
-    slack = sum(math.sqrt(math.log(40) / (2 * len(rows))) for rows in (good, mixed))
+    crossed = by_half[::-1]
+    good_scores = np.sort(np.concatenate([rows @ weights for rows, weights in zip(good, crossed)]))
+    # Just below each score, so that equal rows fall on one side however their products were rounded.
+    cuts = good_scores - 1e-9
+    good_above, mixed_above = (_share_above(rows, crossed, cuts) for rows in (_in_memory(good), mixed))
+    slack = sum(math.sqrt(math.log(40) / (2 * size)) for size in sizes)
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 1))
 
 
+def _matrix(table: pa.Table) -> np.ndarray:
+    return table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
+def _halves(rows: np.ndarray | pa.Table, centre: np.ndarray, spread: np.ndarray) -> list[np.ndarray]:
+    """The deviations of rows of statistics, in two random halves."""
+    if isinstance(rows, pa.Table):
+        statistics, draws = _matrix(rows), rows["draw"].to_numpy()
+    else:
+        statistics, draws = np.random.default_rng(0).permutation(rows), np.arange(len(rows))
+    return [_deviations(statistics[draws % 2 == half], centre, spread) for half in (0, 1)]
+
+
+def _in_memory(halves: list[np.ndarray]) -> Summing:
+    return lambda summand: np.array([summand(rows, half) for half, rows in enumerate(halves)], float)
+
+
+def _summing(rows: np.ndarray | pa.Table | DataFrame, centre: np.ndarray, spread: np.ndarray) -> Summing:
+    """Sums over all the rows, wherever they are. A Spark task reads a batch at a time and hands on one sum."""
+    if not isinstance(rows, DataFrame):
+        return _in_memory(_halves(rows, centre, spread))
+
+    def total(summand: Summand) -> np.ndarray:
+        zero = _in_memory(_halves(np.empty((0, len(centre))), centre, spread))(summand)
+
+        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = (_in_memory(_halves(pa.table(batch), centre, spread))(summand) for batch in batches)
+            yield pa.record_batch({"sums": [sum(sums, zero).tobytes()]})
+
+        parts = rows.mapInArrow(partial_sum, "sums binary").collect()
+        return sum((np.frombuffer(part.sums).reshape(zero.shape) for part in parts), zero)
+
+    return total
+
+
 def _deviations(statistics: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """How far each statistic lies above and below the usual range, levelling off, and a constant."""
     distance = (statistics - centre) / spread
@@ -168,16 +220,42 @@ def _deviations(statistics: np.ndarray, centre: np.ndarray, spread: np.ndarray)
     return np.hstack([np.tanh(outside / 4), np.ones((len(statistics), 1))])
 
 
-def _passed(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _share_above(summing: Summing, by_half: list[np.ndarray], cuts: np.ndarray) -> np.ndarray:
+    """For each of the cuts, the share of the rows whose margin under their half's weights reaches it."""
+
+    def counts(rows: np.ndarray, half: int) -> np.ndarray:
+        return np.append(len(rows) - np.searchsorted(np.sort(rows @ by_half[half]), cuts), len(rows))
+
+    sums = summing(counts).sum(axis=0)
+    return sums[:-1] / sums[-1]
+
+
+def _passed(summing: Summing, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean score of the rows, which is their sigmoid loss if they are bad, and its gradient."""
-    scores = sigmoid(rows @ weights)
-    return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
+    def losses(rows: np.ndarray, _: int) -> np.ndarray:
+        scores = sigmoid(rows @ weights)
+        return np.append(scores * (1 - scores) @ rows, [scores.sum(), len(rows)])
+
+    sums = summing(losses).sum(axis=0)
+    return sums[-2] / sums[-1], sums[:-2] / sums[-1]
+
+
+def _tell_apart(good: Summing, mixed: Summing, width: int) -> np.ndarray:
+    """Logistic regressions of positive against unlabelled rows, which rank rows as the true classes would.
+
+    Three are fitted in the same passes: one on each half, and one on all rows.
+    """
+
+    def mean_slopes(summing: Summing, weights: np.ndarray) -> np.ndarray:
+        def slopes(rows: np.ndarray, half: int) -> np.ndarray:
+            return np.array([np.append(sigmoid(rows @ weights[fit]) @ rows, len(rows)) for fit in (half, 2)])
 
-def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    """Logistic regression of positive against unlabelled rows, which ranks rows as the true classes would."""
+        by_half = summing(slopes)
+        sums = np.vstack([by_half[:, 0], by_half[:, 1].sum(axis=0)])
+        return sums[:, :-1] / sums[:, -1:].clip(min=1)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return sigmoid(mixed @ weights) @ mixed / len(mixed) - sigmoid(-(good @ weights)) @ good / len(good)
+        return mean_slopes(mixed, weights) - mean_slopes(good, -weights)
 
-    return descend(gradient, np.zeros(good.shape[1]), _WEIGHT_DECAY)
+    return descend(gradient, np.zeros((3, width)), _WEIGHT_DECAY)
