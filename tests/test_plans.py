@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from wellwarden.operators import reports
-from wellwarden.queries import gold, maintenance, sensors, serving
+from wellwarden.operators.quality import Suite, run_suites
+from wellwarden.queries import gold, maintenance, quality, sensors, serving
 from wellwarden.queries.inputs import Inputs
 from wellwarden.queries.staging import Stage
 from wellwarden.sources import layers
@@ -19,6 +20,11 @@ def operators_of(frame):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
+def hashed_keys_of(frame):
+    """The grouping keys that the plan holds in hash tables."""
+    return re.findall(r"^\(\d+\) HashAggregate.*\nInput.*\nKeys \[\d+\]: (.*)", plan_of(frame), re.MULTILINE)
+
+
 def test_copies_are_dropped_before_they_are_shuffled(spark, fleet):
     operators = operators_of(Inputs(spark, fleet).silver())
     assert operators.count("Exchange") == 1
@@ -63,3 +69,12 @@ def test_filters_do_not_make_spark_parse_again(spark, fleet):
     filtered = readings.where(dedupe.is_timely() & (F.col("status") == "DOWN"))
     for parser in ("from_json", "RLIKE"):
         assert plan_of(filtered).count(parser) == plan_of(readings).count(parser) > 0
+
+
+def test_expectations_on_freshly_cleaned_readings_hold_no_table_of_keys(spark, awkward):
+    silver = Inputs(spark, awkward).silver()
+    entry = {"type": "expect_compound_columns_to_be_unique", "kwargs": {"column_list": ["asset_id", "event_ts"]}}
+    assert not hashed_keys_of(quality.run_expectation_suite(spark, awkward))
+    assert not hashed_keys_of(run_suites([Suite("silver_keys", [entry])], {"silver": silver}))
+    # The caller's own aggregations are planned as ever.
+    assert hashed_keys_of(silver.groupBy("event_ts", "asset_id").count())

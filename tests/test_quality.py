@@ -4,8 +4,10 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.made_up import at, table
 from wellwarden import schemas
 from wellwarden.operators import quality
@@ -54,6 +56,16 @@ def test_rules_on_different_keys_are_all_evaluated(spark):
     assert_rows(report, [("a", 4, 2, False), ("b", 4, 3, False), ("both", 4, 0, True), ("present", 4, 1, False)])
 
 
+def test_rows_that_come_sorted_by_their_key_are_all_counted(spark):
+    rows = table(spark, "a int, b int", [(1, 1), (1, None), (1, 3), (None, 4), (None, None), (3, 6)])
+    ordered = rows.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy("b")))
+    on_keys = [quality.unique("all", ["a"]), quality.no_duplicates("further", ["a"])]
+    on_rows = [quality.not_null("present", "b"), quality.between("early", F.col("place"), high=2)]
+    report = quality.evaluate(ordered, on_keys + on_rows)
+    assert "SortAggregate" in plan_of(report)
+    assert_rows(report.drop("passed"), [("all", 6, 5), ("further", 6, 3), ("present", 6, 2), ("early", 6, 1)])
+
+
 def test_a_rule_that_cannot_be_evaluated_stops_no_other(spark):
     silver = table(spark, schemas.SILVER, [("P", NOW, 20.0), ("P", NOW + TICK, 200.0), ("Q", None, None)])
     declared = [
