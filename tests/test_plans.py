@@ -78,3 +78,12 @@ def test_expectations_on_freshly_cleaned_readings_hold_no_table_of_keys(spark, a
     assert not hashed_keys_of(run_suites([Suite("silver_keys", [entry])], {"silver": silver}))
     # The caller's own aggregations are planned as ever.
     assert hashed_keys_of(silver.groupBy("event_ts", "asset_id").count())
+
+
+def test_direct_checks_on_silver_reuse_the_sort_and_shuffle_of_deduplication(spark, awkward):
+    report = quality.validate_silver(spark, awkward)
+    assert not hashed_keys_of(report)
+    checked, cleaned = operators_of(report), operators_of(Inputs(spark, awkward).silver())
+    assert checked.count("Sort") == cleaned.count("Sort")
+    # The one more gathers a row of totals from each task.
+    assert checked.count("Exchange") == cleaned.count("Exchange") + 1
