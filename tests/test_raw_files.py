@@ -1,12 +1,13 @@
 """Reading files as other systems write them. The files are made up, and some are corrupted on purpose."""
 
 import csv
+import gzip
 import json
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.made_up import at, table
 from wellwarden import schemas
 from wellwarden.plans import silver
@@ -89,3 +90,14 @@ def test_exported_failures_are_arrays_of_bounded_size(spark, tmp_path):
     arrays = [json.loads(text) for path in (tmp_path / "log").glob("part-*") if (text := path.read_text())]
     assert sorted(map(len, arrays)) == [5, 10, 10]
     assert sorted(tuple(failure.values()) for array in arrays for failure in array) == sorted(log)
+
+
+def test_the_exported_feed_is_compressed_into_files_of_bounded_size(spark, tmp_path):
+    feed = [(None, f"P{line % 7}", "2025-04-21T00:00:00Z", float(line)) for line in range(60_000)]
+    raw_files.write_telemetry(table(spark, schemas.FILE_FEED, feed).coalesce(1), str(tmp_path / "feed"))
+    files = [path.read_bytes() for path in sorted((tmp_path / "feed").glob("part-*"))]
+    texts = [gzip.decompress(file) for file in files]
+    assert [text.count(b"\n") for text in texts] == [50_000, 10_000]
+    assert 5 * sum(map(len, files)) < sum(map(len, texts))
+    arrived = raw_files.read_telemetry(spark, str(tmp_path / "feed")).orderBy("arrival")
+    assert rows_of(arrived.select(schemas.FILE_FEED.names[:4])) == feed

@@ -17,6 +17,11 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _ORDERS_PER_FILE = 500_000
 _FAILURES_PER_FILE = 20_000
 
+# Every line repeats the member names, which even the fastest level of gzip removes. A compressed file is read by one
+# task, and Spark fills tasks by compressed size plus a cost per file, so small files also bound a task's lines.
+_FEED_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_READINGS_PER_FILE = 50_000
+
 
 def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """The uncleaned readings of a JSON Lines feed, plus ``arrival``, which sorts them as they came.
@@ -30,8 +35,8 @@ def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_telemetry(readings: DataFrame, path: str) -> None:
-    """Export uncleaned readings as JSON Lines."""
-    readings.write.json(path)
+    """Export uncleaned readings as gzipped JSON Lines files."""
+    readings.write.options(maxRecordsPerFile=_READINGS_PER_FILE, **_FEED_COMPRESSION).json(path)
 
 
 def read_untyped_work_orders(spark: SparkSession, path: str) -> DataFrame:
