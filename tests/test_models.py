@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, largest_share, rows_of, run_sql
 from tests.made_up import FAILURES, ORDERS, READINGS, at, table
 from wellwarden import schemas
 from wellwarden.models import anomalies, diagnosis, failure_risk, flow, regimes, repair_time
@@ -158,6 +158,27 @@ def test_few_distinct_points_each_get_a_regime(spark, tmp_path, distinct):
     assert len(pairs) == len({regime for _, regime in pairs}) == distinct
 
 
+def test_regimes_are_fitted_on_every_point_with_a_bounded_number_per_task(spark, tmp_path, monkeypatch):
+    fitted = []
+
+    class WatchedKMeans(regimes.KMeans):
+        def fit(self, points):
+            fitted.append(points)
+            return super().fit(points)
+
+    monkeypatch.setattr(regimes, "KMeans", WatchedKMeans)
+    monkeypatch.setattr(regimes, "_POINTS_PER_TASK", 20, raising=False)
+    size = 30 * spark.sparkContext.defaultParallelism
+    values = [(str(point % 6), at("21"), point % 6 + point / size / 1000, 3.0, 900.0, 50.0) for point in range(size)]
+    found = regimes.operating_regimes(table(spark, READINGS, values * 2), str(tmp_path / "centres"))
+    pairs = set(rows_of(found.drop("event_ts")))
+    assert len(pairs) == len({regime for _, regime in pairs}) == 6
+    assert len(fitted) == 3
+    for points in fitted:
+        assert_rows(points.agg(F.count("*"), F.sum("weight")), [(size, 2 * size)])
+        assert largest_share(points) <= 20 / size
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark):
     dice = np.random.default_rng(5)
     mixed = dice.normal(size=(60, 3)) @ [[5, 0.1, 40], [0, 0.2, 10], [0, 0, 30]] + [70, 3, 900]

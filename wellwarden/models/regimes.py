@@ -11,12 +11,15 @@ from pyspark.sql.types import IntegerType
 from wellwarden import schemas
 from wellwarden.functions.numbers import finite, or_zero, varies
 from wellwarden.session import side_by_side, small_table
-from wellwarden.sources.scratch import materialize
+from wellwarden.sources.scratch import materialize, materialize_in_pieces
 
 CENTRES = schemas.schema_of(regime=IntegerType(), **dict.fromkeys(schemas.SENSORS, schemas.NUMBER))
 
 _SETTLED_SHARE = 0.001
 
+# A fit caches its points as objects several times their size in Parquet, so tasks are sized by points and not by bytes.
+_POINTS_PER_TASK = 500_000
+
 
 def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6, starts: int = 3) -> DataFrame:
     """The ``regime`` of every reading that has all four values. A new folder gets the centres, in sensor units.
@@ -31,10 +34,11 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
     points = complete.withColumns({name: or_zero(finite(value)) for name, value in zip(schemas.SENSORS, standard)})
 
     features = array_to_vector(F.array(*schemas.SENSORS))
-    pooled = materialize(points.groupBy(*schemas.SENSORS).agg(F.count("*").alias("weight")))
+    weighted = points.groupBy(*schemas.SENSORS).agg(F.count("*").alias("weight"))
+    pooled = materialize_in_pieces(weighted, _POINTS_PER_TASK)
     centres, assigned = [], points.withColumn("regime", F.lit(0))
     if size := pooled.count():
-        model = _best_clustering(pooled.withColumn("features", features), regimes, min(regimes, size), starts)
+        model = _best_clustering(pooled.withColumn("features", features), regimes, size, starts)
         centres, assigned = model.clusterCenters(), model.transform(points.withColumn("features", features))
 
     in_own_units = [
@@ -45,7 +49,7 @@ def operating_regimes(readings: DataFrame, centres_path: str, regimes: int = 6,
     return assigned.select(*schemas.READING_KEY, "regime")
 
 
-def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int) -> KMeansModel:
+def _best_clustering(pooled: DataFrame, regimes: int, size: int, starts: int) -> KMeansModel:
     """The tightest of several fits, since one can get stuck. Seeding is widened until a fit leaves no regime empty."""
     # An extreme reading squeezes all others together, so convergence is measured against the spread of the bulk.
     bulk = pooled.approxQuantile(schemas.SENSORS, [0.1, 0.9], 0.01)
@@ -59,9 +63,12 @@ def _best_clustering(pooled: DataFrame, regimes: int, expected: int, starts: int
     def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
+    # Each fit caches its own copy of the points, so fits take turns once one of them can keep all cores busy.
+    spark = pooled.sparkSession
+    in_turn = size > _POINTS_PER_TASK * spark.sparkContext.defaultParallelism
     for steps in (2, regimes, 4 * regimes):
         fits = [partial(fit, steps * starts + seed, steps) for seed in range(starts)]
-        best = max(side_by_side(pooled.sparkSession, *fits), key=quality)
-        if quality(best)[0] >= expected:
+        best = max([run() for run in fits] if in_turn else side_by_side(spark, *fits), key=quality)
+        if quality(best)[0] >= min(regimes, size):
             break
     return best
