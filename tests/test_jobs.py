@@ -12,7 +12,7 @@ from tests.comparison import assert_matches_sql, assert_rows, files_under, rows_
 from tests.made_up import FAILURES, ORDERS, Stopped, at, stop_once, table
 from wellwarden import schemas
 from wellwarden.plans import bronze, gold, publishing, silver
-from wellwarden.queries import upkeep
+from wellwarden.queries import quality, staging, upkeep
 from wellwarden.sources import layers, storage
 from wellwarden.sources.serving import CatalogTable
 from wellwarden.sources.tables import PartitionedTable
@@ -218,3 +218,22 @@ def test_quarantine_lets_it_through_even_after_a_stop(spark, deployment, served,
     assert_rows(losses(served.read()), [("P", 21, 1, 0.0)])
     reasons = spark.read.parquet(deployment.quarantine).select("asset_id", "reason")
     assert_rows(reasons, [(None, "no_asset"), ("P", "bad_time"), ("P", "out_of_range")])
+
+
+@pytest.fixture
+def staged(tmp_path, monkeypatch):
+    """The folder in which a query lays out its inputs and layers."""
+    monkeypatch.setattr(staging, "scratch_folder", lambda _: str(tmp_path))
+    return str(tmp_path)
+
+
+def assert_feed_is_whole_and_compact(spark, staged, data_dir):
+    feed = f"{staged}/raw/telemetry"
+    lines, text_bytes = spark.read.text(feed).agg(F.count("*"), F.sum(F.octet_length("value"))).first()
+    assert lines == spark.read.parquet(f"{data_dir}/telemetry_readings.parquet").count()
+    assert 3 * storage.size_in_bytes(spark, feed) < text_bytes
+
+
+def test_a_deployment_from_a_compressed_feed_reaches_the_same_verdict(spark, awkward, staged):
+    assert_matches_sql(quality.publish_if_valid(spark, awkward), quality.PUBLISH_IF_VALID_SQL, awkward)
+    assert_feed_is_whole_and_compact(spark, staged, awkward)
