@@ -12,8 +12,8 @@ from tests.comparison import assert_matches_sql, assert_rows, files_under, rows_
 from tests.made_up import FAILURES, ORDERS, Stopped, at, stop_once, table
 from wellwarden import schemas
 from wellwarden.plans import bronze, gold, publishing, silver
-from wellwarden.queries import quality, staging, upkeep
-from wellwarden.sources import layers, storage
+from wellwarden.queries import ingestion, quality, staging, upkeep
+from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.serving import CatalogTable
 from wellwarden.sources.tables import PartitionedTable
 
@@ -237,3 +237,10 @@ def assert_feed_is_whole_and_compact(spark, staged, data_dir):
 def test_a_deployment_from_a_compressed_feed_reaches_the_same_verdict(spark, awkward, staged):
     assert_matches_sql(quality.publish_if_valid(spark, awkward), quality.PUBLISH_IF_VALID_SQL, awkward)
     assert_feed_is_whole_and_compact(spark, staged, awkward)
+
+
+def test_silver_from_a_compressed_feed_keeps_the_first_line_across_many_files(spark, awkward, staged, monkeypatch):
+    monkeypatch.setattr(raw_files, "_READINGS_PER_FILE", 100, raising=False)
+    assert_matches_sql(ingestion.build_silver(spark, awkward), ingestion.BUILD_SILVER_SQL, awkward)
+    assert len(storage.glob(spark, f"{staged}/raw/telemetry/part-*")) > 1
+    assert_feed_is_whole_and_compact(spark, staged, awkward)
