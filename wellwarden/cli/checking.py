@@ -13,6 +13,7 @@ from wellwarden.session import small_table
 from wellwarden.sources import layers
 from wellwarden.sources.dataset import read_table
 from wellwarden.sources.scratch import materialize
+from wellwarden.sources.sizing import in_small_tasks
 from wellwarden.sources.suites import read_suites, write_standard_suites
 
 
@@ -25,7 +26,8 @@ def check(spark: SparkSession, silver: str, gold: str, now: datetime | None = No
 
 def check_kpis(spark: SparkSession, kpis: str) -> bool:
     """Check a KPI table from elsewhere before it is served."""
-    verdicts = quality.evaluate(layers.read_kpis(spark, kpis), quality.stored_kpi_rules()).collect()
+    stored = layers.read_kpis(in_small_tasks(spark, kpis), kpis)
+    verdicts = quality.evaluate(stored, quality.stored_kpi_rules()).collect()
     show(small_table(spark, verdicts, quality.REPORT))
     return not publishing.failed_rules(verdicts)
 
@@ -48,7 +50,8 @@ def write_suites(spark: SparkSession, output: str) -> None:
 
 
 def _tables(spark: SparkSession, silver: str, kpis: str) -> dict[str, DataFrame]:
-    return quality.suites(layers.read_silver(spark, silver), layers.read_kpis(spark, kpis))
+    session = in_small_tasks(spark, silver)
+    return quality.suites(layers.read_silver(session, silver), layers.read_kpis(session, kpis))
 
 
 def _all_pass(report: DataFrame, *order: str) -> bool:

@@ -17,6 +17,7 @@ from wellwarden.queries.staging import Stage
 from wellwarden.session import small_table
 from wellwarden.sources import layers, suites
 from wellwarden.sources.serving import ServingTable
+from wellwarden.sources.sizing import in_small_tasks
 
 # The rows that break each rule. ``copy`` numbers the rows of one key, and ``copies`` counts them.
 _VIOLATION_SQL = {
@@ -55,8 +56,13 @@ def _gate_sql(silver: str) -> str:
         UNION ALL FROM ({_report_sql(layers_sql.gold_sql(silver), *_GOLD_CHECKS, *_GOLD_EXPECTATIONS)})"""
 
 
+def _for_counting_keys(spark: SparkSession, data_dir: str, table: str = "telemetry_readings") -> Inputs:
+    return Inputs(in_small_tasks(spark, Inputs(spark, data_dir).path(table)), data_dir)
+
+
 def _check_feed(spark: SparkSession, data_dir: str, rule: quality.Rule) -> DataFrame:
-    return quality.evaluate(cleaning.parse_timestamps(Inputs(spark, data_dir).raw_readings(), "event_ts"), [rule])
+    feed = _for_counting_keys(spark, data_dir).raw_readings()
+    return quality.evaluate(cleaning.parse_timestamps(feed, "event_ts"), [rule])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ EXPECT_BETWEEN_SQL = _report_sql(STORED_KPIS_SQL, "expect_gold_availability")
 
 def validate_silver(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The three direct checks on the file feed's silver."""
-    return quality.evaluate(Inputs(spark, data_dir).silver(), quality.silver_checks(now))
+    return quality.evaluate(_for_counting_keys(spark, data_dir).silver(), quality.silver_checks(now))
 
 
 VALIDATE_SILVER_SQL = _report_sql(SILVER_SQL, *_SILVER_CHECKS)
@@ -137,7 +143,7 @@ VALIDATE_GOLD_SQL = _report_sql(layers_sql.GOLD_SQL, *_GOLD_CHECKS)
 
 def run_expectation_suite(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The built-in expectation suites: silver's on the file feed, and gold's on the stored KPIs."""
-    data = Inputs(spark, data_dir)
+    data = _for_counting_keys(spark, data_dir)
     on_silver = quality.evaluate(data.silver(), quality.silver_expectations(now))
     return on_silver.unionByName(quality.evaluate(data.stored_kpis(), quality.gold_expectations()))
 
@@ -149,7 +155,8 @@ RUN_EXPECTATION_SUITE_SQL = f"""
 
 def validate_stored_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check KPIs that came from elsewhere for null assets, impossible availability and repeated asset-days."""
-    return quality.evaluate(Inputs(spark, data_dir).stored_kpis(), quality.stored_kpi_rules())
+    kpis = _for_counting_keys(spark, data_dir, "kpi_archive").stored_kpis()
+    return quality.evaluate(kpis, quality.stored_kpi_rules())
 
 
 VALIDATE_STORED_KPIS_SQL = _report_sql(
@@ -159,7 +166,7 @@ VALIDATE_STORED_KPIS_SQL = _report_sql(
 
 def run_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every rule in the dataset's rule table, on silver or on the stored KPIs."""
-    data = Inputs(spark, data_dir)
+    data = _for_counting_keys(spark, data_dir)
     return quality.run_declared_rules(data.quality_rules(), quality.suites(data.silver(), data.stored_kpis()))
 
 
@@ -209,7 +216,8 @@ def run_suite_files(spark: SparkSession, data_dir: str, *, suite_files: str | No
     stage = Stage(spark, data_dir)
     loaded = suites.read_suites(spark, suite_files or suites.write_standard_suites(spark, f"{stage.root}/suites"))
     stage.prepare(stage.store_silver, stage.store_topic_silver)
-    return quality.run_suites(loaded, quality.suites(layers.read_silver(spark, stage.silver), stage.data.stored_kpis()))
+    silver = layers.read_silver(in_small_tasks(spark, stage.silver), stage.silver)
+    return quality.run_suites(loaded, quality.suites(silver, stage.data.stored_kpis()))
 
 
 def _entries_sql(suite: str, table: str, *entries: tuple[str, str]) -> str:
