@@ -1,12 +1,16 @@
 """A larger input makes more tasks, not larger ones."""
 
 import math
+import re
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from wellwarden import queries
 from wellwarden.operators import quality
+from wellwarden.plans import silver
+from wellwarden.queries import ingestion
+from wellwarden.queries.staging import Stage
 from wellwarden.session import shuffle_partitions
 from wellwarden.sources import sizing, storage
 
@@ -46,6 +50,15 @@ def test_checks_of_the_feed_take_as_many_tasks_as_its_size_needs(spark, fleet, c
     assert min(counting_tasks) >= tasks_for(spark, f"{fleet}/telemetry_readings.parquet") > shuffle_partitions(spark)
 
 
+def test_the_silver_job_deduplicates_in_as_many_partitions_as_its_feed_needs(spark, fleet, tiny_tasks):
+    stage = Stage(spark, fleet)
+    stage.export_feed()
+    plan = plan_of(silver.cleaned_feed(spark, stage.feed))
+    (partitions,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)
+    assert int(partitions) == tasks_for(spark, stage.feed) > shuffle_partitions(spark)
+    assert_matches_sql(silver.build_silver(spark, stage.feed, stage.silver), ingestion.BUILD_SILVER_SQL, fleet)
+
+
 def test_a_session_that_divides_its_work_more_finely_goes_on_doing_so(tuned, fleet):
     fine = tuned({"spark.sql.shuffle.partitions": 500, "spark.sql.files.maxPartitionBytes": "2MB"})
     session = sizing.in_small_tasks(fine, fleet)

@@ -10,6 +10,7 @@ from wellwarden import schemas
 from wellwarden.operators import cleaning, messages
 from wellwarden.sources import layers, raw_files, storage
 from wellwarden.sources.scratch import materialize
+from wellwarden.sources.sizing import partitioned_for
 from wellwarden.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,12 @@ def store_streamed_silver(readings: DataFrame, silver_path: str) -> PartitionedT
 
 
 def cleaned_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    """A JSON Lines feed cleaned, one reading per asset and instant."""
-    return cleaning.build_silver(raw_files.read_telemetry(spark, feed_path), "arrival").select(schemas.SILVER.names)
+    """A JSON Lines feed cleaned, one reading per asset and instant.
+
+    The shuffle widens with the feed, so that each task sorts its readings in memory instead of spilling them.
+    """
+    feed = raw_files.read_telemetry(partitioned_for(spark, feed_path), feed_path)
+    return cleaning.build_silver(feed, "arrival").select(schemas.SILVER.names)
 
 
 def cleaned_bronze(spark: SparkSession, bronze_path: str, first_day: date | None = None) -> DataFrame:
