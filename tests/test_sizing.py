@@ -8,8 +8,9 @@ import pytest
 from tests.comparison import assert_matches_sql, plan_of
 from wellwarden import queries
 from wellwarden.operators import quality
-from wellwarden.plans import silver
+from wellwarden.plans import publishing, silver
 from wellwarden.queries import ingestion
+from wellwarden.queries.inputs import NOW
 from wellwarden.queries.staging import Stage
 from wellwarden.session import shuffle_partitions
 from wellwarden.sources import sizing, storage
@@ -59,6 +60,15 @@ def test_the_silver_job_deduplicates_in_as_many_partitions_as_its_feed_needs(spa
     assert_matches_sql(silver.build_silver(spark, stage.feed, stage.silver), ingestion.BUILD_SILVER_SQL, fleet)
 
 
+def test_the_gate_takes_as_many_tasks_as_stored_silver_needs(spark, fleet, counting_tasks):
+    stage = Stage(spark, fleet)
+    stage.store_silver()
+    gold = stage.store_gold().read()
+    verdicts = publishing.run_gate(spark, stage.silver, stage.gold, NOW)
+    assert min(counting_tasks) >= tasks_for(spark, stage.silver) > shuffle_partitions(spark)
+    assert sorted(verdicts) == sorted(quality.gate_report(stage.data.silver(), gold, NOW).collect())
+
+
 def test_a_session_that_divides_its_work_more_finely_goes_on_doing_so(tuned, fleet):
     fine = tuned({"spark.sql.shuffle.partitions": 500, "spark.sql.files.maxPartitionBytes": "2MB"})
     session = sizing.in_small_tasks(fine, fleet)

@@ -13,6 +13,7 @@ from wellwarden.plans import gold, silver
 from wellwarden.sources import layers, serving, storage
 from wellwarden.sources.scratch import materialize
 from wellwarden.sources.serving import ServingTable
+from wellwarden.sources.sizing import in_small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ class Outcome:
 
 def run_gate(spark: SparkSession, silver_path: str, gold_path: str, now: datetime) -> list[Row]:
     """Check stored silver and gold, log every rule that fails, and return the ten verdicts."""
-    report = quality.gate_report(layers.read_silver(spark, silver_path), layers.gold(spark, gold_path).read(), now)
+    session = in_small_tasks(spark, silver_path)
+    report = quality.gate_report(layers.read_silver(session, silver_path), layers.gold(session, gold_path).read(), now)
     verdicts = report.collect()
     for verdict in verdicts:
         if not verdict.passed:
